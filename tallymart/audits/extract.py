@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.functions.rows import any_null, as_rows
-from tallymart.operators.constraints import ForeignKey, Unique, count_violations, max_length, not_null
+from tallymart.operators.constraints import (
+    ForeignKey,
+    Unique,
+    count_violations,
+    max_length,
+    not_null,
+)
 from tallymart.operators.counts import before_after_counts, column_profile, null_counts
 from tallymart.operators.ranking import preview
 from tallymart.operators.repairs import parse_dates
@@ -57,7 +63,7 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staged_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nulls in each column of the extract once its dates are typed, unreadable ones included."""
+    """The nulls in each column of the extract, counting unreadable dates as null."""
     staged = parse_dates(Warehouse(spark, data_dir)["raw_sales"], SALE_DATES)
     return null_counts(staged, staged.columns)
 

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tallymart.functions import measures as m
 from tallymart.functions.rows import nulls_last
 from tallymart.functions.text import folded_key
-from tallymart.operators.counts import distinct_rows, duplicate_keys
+from tallymart.operators.counts import distinct_rows, duplicate_keys, repeated_key_lookup
 from tallymart.operators.joins import rows_with_keys, with_group_values
 from tallymart.operators.repairs import drop_null_rows
 from tallymart.operators.sequences import rank_within_key
+from tallymart.operators.skew import attach
 from tallymart.plans.cleaning import PRECEDENCE, clean, repair
 from tallymart.plans.dimensions import CUSTOMER_DETAILS
 from tallymart.schemas import CLEAN_SALES
@@ -20,8 +21,8 @@ from tallymart.sources.warehouse import Warehouse
 
 ID_COLUMNS = ("order_id", "customer_id", "product_id", "salesperson_id")
 
-# Sketches of the input partitions are merged in this many groups before the final merge.
-SKETCH_MERGE_GROUPS = 256
+# The input partitions' sketches are merged in this many groups, so that no task merges all.
+SKETCH_GROUPS = 256
 
 
 def duplicate_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +40,7 @@ def rank_duplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """All repaired rows of each repeated order, numbered so that cleaning keeps number 1."""
     repaired = repair(Warehouse(spark, data_dir)["raw_sales"]).select(*CLEAN_SALES.names)
     sales = drop_null_rows(repaired, ["order_id"])
-    repeated = rows_with_keys(sales, duplicate_keys(sales, ["order_id"]), ["order_id"])
+    repeated = attach(sales, repeated_key_lookup(sales, ["order_id"]), how="left_semi")
     return rank_within_key(repeated, ["order_id"], nulls_last(PRECEDENCE), "row_num")
 
 
@@ -73,31 +74,26 @@ def key_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str, min_share: float = 0.005) -> DataFrame:
-    """The ids that dominate an extract, from one pass with a frequent-items sketch per column.
+    """The ids that dominate an extract, from one pass with frequent-items sketches.
 
-    Every id that holds ``min_share`` of the rows is listed, and none that holds less than
-    half of that. An estimate is off by less than a quarter of that share.
+    Every id that holds ``min_share`` of the rows is listed, and none that holds less than half
+    of that. A sketch overcounts by at most 3.5 / tracked of its rows, and its list misses at
+    most 1 / listed more. Both are an eighth of ``min_share``, so estimates are within a quarter.
     """
     raw = Warehouse(spark, data_dir)["raw_sales"]
-    tracked, listed = F.lit(math.ceil(14 / min_share)), F.lit(math.ceil(2 / min_share) + 1)
-    partial_sketches = raw.groupBy(F.spark_partition_id() % SKETCH_MERGE_GROUPS).agg(
-        F.count("*").alias("total_rows"),
-        *(
-            F.call_function("approx_top_k_accumulate", F.col(name), tracked).alias(name)
-            for name in ID_COLUMNS
-        ),
-    )
-    merged = (F.call_function("approx_top_k_combine", F.col(name), tracked) for name in ID_COLUMNS)
-    frequent = partial_sketches.agg(
-        F.sum("total_rows").alias("total_rows"),
-        *(
-            F.call_function("approx_top_k_estimate", sketch, listed).alias(name)
-            for name, sketch in zip(ID_COLUMNS, merged)
-        ),
+    listed, tracked = F.lit(math.ceil(8 / min_share)), F.lit(math.ceil(28 / min_share))
+    sketches = (
+        F.call_function("approx_top_k", F.col(name), listed, tracked).alias(name)
+        for name in ID_COLUMNS
     )
     return (
-        frequent.unpivot("total_rows", list(ID_COLUMNS), "column_name", "items")
-        .select("column_name", F.inline("items").alias("key_value", "row_estimate"), "total_rows")
+        raw.groupBy((F.spark_partition_id() % SKETCH_GROUPS).alias("group"))
+        .agg(*sketches)
+        .unpivot([], list(ID_COLUMNS), "column_name", "items")
+        .select("column_name", F.inline("items").alias("key_value", "rows"))
         .filter(F.isnotnull("key_value"))
+        .groupBy("column_name", "key_value")
+        .agg(F.sum("rows").alias("row_estimate"))
+        .withColumn("total_rows", raw.agg(F.count("*")).scalar())
         .filter(F.col("row_estimate") >= F.col("total_rows") * (0.75 * min_share))
     )

@@ -1,15 +1,21 @@
 WITH profiles AS (
-    UNPIVOT (SELECT 'raw_sales' AS table_name, ${column_profile} FROM raw_sales) ON * EXCLUDE (table_name)
+    UNPIVOT (SELECT 'raw_sales' AS table_name, ${column_profile} FROM raw_sales)
+    ON * EXCLUDE (table_name)
     UNION ALL
-    UNPIVOT (SELECT 'fact_sales' AS table_name, ${column_profile} FROM fact_sales) ON * EXCLUDE (table_name)
+    UNPIVOT (SELECT 'fact_sales' AS table_name, ${column_profile} FROM fact_sales)
+    ON * EXCLUDE (table_name)
     UNION ALL
-    UNPIVOT (SELECT 'dim_customers' AS table_name, ${column_profile} FROM dim_customers) ON * EXCLUDE (table_name)
+    UNPIVOT (SELECT 'dim_customers' AS table_name, ${column_profile} FROM dim_customers)
+    ON * EXCLUDE (table_name)
     UNION ALL
-    UNPIVOT (SELECT 'dim_products' AS table_name, ${column_profile} FROM dim_products) ON * EXCLUDE (table_name)
+    UNPIVOT (SELECT 'dim_products' AS table_name, ${column_profile} FROM dim_products)
+    ON * EXCLUDE (table_name)
     UNION ALL
-    UNPIVOT (SELECT 'dim_salesperson' AS table_name, ${column_profile} FROM dim_salesperson) ON * EXCLUDE (table_name)
+    UNPIVOT (SELECT 'dim_salesperson' AS table_name, ${column_profile} FROM dim_salesperson)
+    ON * EXCLUDE (table_name)
     UNION ALL
-    UNPIVOT (SELECT 'dim_dates' AS table_name, ${column_profile} FROM dim_dates) ON * EXCLUDE (table_name)
+    UNPIVOT (SELECT 'dim_dates' AS table_name, ${column_profile} FROM dim_dates)
+    ON * EXCLUDE (table_name)
 )
 SELECT table_name, name AS column_name,
     CASE value.kind WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int'

@@ -1,16 +1,17 @@
 """Auditing a stored star: its schemas, keys, references and date mapping."""
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.functions.rows import any_null, as_rows
 from tallymart.operators.counts import distinct_rows, row_counts
-from tallymart.operators.joins import rows_with_keys
+from tallymart.operators.joins import membership, rows_with_keys
 from tallymart.operators.repairs import incomplete_rows, select_where
-from tallymart.operators.shaping import coerce_schema, union_all
-from tallymart.operators.skew import Lookup, attach
+from tallymart.operators.shaping import coerce_schema, union_all, with_constants
+from tallymart.operators.skew import attach
 from tallymart.schemas import (
     KEYS,
     REFERENCES,
@@ -21,12 +22,29 @@ from tallymart.schemas import (
     UNKNOWN_LOCATION,
 )
 from tallymart.session import concurrently
+from tallymart.sources.scans import constant_rows
 from tallymart.sources.warehouse import Tables, Warehouse
 
 # The fact is audited on the order alone, since that is the key it is published under.
 AUDITED_KEYS = {name: KEYS[name][0] for name in STAR_TABLES}
 
 
+class Check(NamedTuple):
+    """One line of the audit."""
+
+    check_name: str
+    table_name: str
+    column_name: str
+
+
+CHECKS = (
+    *(Check("null_key", name, key) for name, key in AUDITED_KEYS.items()),
+    *(Check("duplicate_key", name, key) for name, key in AUDITED_KEYS.items()),
+    *(Check("orphan", "fact_sales", key) for key in REFERENCES),
+    Check("undated", "fact_sales", "date_id"),
+)
+
+
 def schema_comparison(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each column's declared and stored type, null where it is absent, and whether they agree."""
     records = []
@@ -43,27 +61,18 @@ def schema_comparison(spark: SparkSession, tables: Mapping[str, DataFrame]) -> D
             }
             for column in declared | stored
         ]
-    return spark.range(1).select(as_rows(records))
+    return constant_rows(spark, records)
 
 
 def key_violations(star: Tables) -> DataFrame:
     """The null and the repeated keys of the five tables, with the number of rows holding each."""
-    value = F.col("key_value")
-    problem = F.when(value.isNull(), "null_key").otherwise("duplicate_key").alias("problem")
-    keys = union_all(
-        star[name].select(F.lit(name).alias("table_name"), F.col(key).cast("string").alias("key_value"))
-        for name, key in AUDITED_KEYS.items()
-    )
-    counted = distinct_rows(keys, keys.columns).filter(value.isNull() | (F.col("row_count") > 1))
-    return counted.select("table_name", "key_value", problem, "row_count")
+    problem = F.when(F.isnull("key_value"), "null_key").otherwise("duplicate_key").alias("problem")
+    return _unsound_keys(star).select("table_name", "key_value", problem, "row_count")
 
 
 def orphans(star: Tables) -> DataFrame:
     """One row per sale and reference that is null or has no member, from one pass over the fact."""
-    members = (
-        Lookup(star[name].select(key, F.lit(True).alias(name)), [key])
-        for key, name in REFERENCES.items()
-    )
+    members = (membership(star[name], key, flag=name) for key, name in REFERENCES.items())
     suspects = attach(star["fact_sales"], *members).filter(any_null(REFERENCES.values()))
     references = as_rows(
         {"column_name": key, "key_value": F.col(key).cast("string"), "orphaned": F.isnull(name)}
@@ -80,45 +89,40 @@ def undated_sales(star: Tables) -> DataFrame:
 
 def audit_findings(star: Tables) -> DataFrame:
     """Every offending key and sale, with its check and the ``finding_count`` it adds to that."""
-    rows = F.col("row_count")
-    key_column = F.create_map(*(F.lit(part) for pair in AUDITED_KEYS.items() for part in pair))
+    holders = F.col("row_count")
     # A null key that repeats is a finding of both checks.
-    checks = as_rows(
+    key_checks = as_rows(
         [
-            {"check_name": "null_key", "finding_count": F.when(F.isnull("key_value"), rows)},
-            {"check_name": "duplicate_key", "finding_count": F.when(rows > 1, 1).cast("bigint")},
+            {"check_name": "null_key", "finding_count": F.when(F.isnull("key_value"), holders)},
+            {"check_name": "duplicate_key", "finding_count": F.when(holders > 1, 1)},
         ]
     )
-    keys = key_violations(star).select(
-        "table_name", key_column[F.col("table_name")].alias("column_name"), "key_value", rows, checks
-    )
-    in_fact = {"table_name": F.lit("fact_sales"), "finding_count": F.lit(1)}
-    undated = {"check_name": F.lit("undated"), "column_name": F.lit("date_id")}
-    return union_all(
-        [
-            keys.filter(F.isnotnull("finding_count")),
-            orphans(star).withColumns({"check_name": F.lit("orphan"), **in_fact}),
-            undated_sales(star)
-            .select(*SALE_KEY, F.col("date_id").cast("string").alias("key_value"))
-            .withColumns(undated | in_fact),
-        ]
+    keys = _unsound_keys(star).select("*", key_checks).filter(F.isnotnull("finding_count"))
+    orphaned = orphans(star).withColumn("check_name", F.lit("orphan"))
+    undated = undated_sales(star).select(
+        *SALE_KEY,
+        F.lit("undated").alias("check_name"),
+        F.lit("date_id").alias("column_name"),
+        F.col("date_id").cast("string").alias("key_value"),
     )
+    sales = with_constants(orphaned.unionByName(undated), table_name="fact_sales", finding_count=1)
+    return union_all([keys, sales])
 
 
 def audit_summary(star: Tables, findings: DataFrame) -> DataFrame:
     """The row count of each table and the number of findings of each check, 0 included."""
-    check = ["check_name", "table_name", "column_name"]
-
-    def checklist(name: str, key: str) -> DataFrame:
-        items = [("row_count", key, F.col("rows")), ("null_key", key, 0), ("duplicate_key", key, 0)]
-        if name == "fact_sales":
-            items += [*(("orphan", column, 0) for column in REFERENCES), ("undated", "date_id", 0)]
-        records = (dict(zip(("check_name", "column_name", "finding_count"), item)) for item in items)
-        size = star[name].agg(F.count("*").alias("rows"))
-        return size.select(F.lit(name).alias("table_name"), as_rows(records))
-
-    counts = union_all([findings, *(checklist(name, key) for name, key in AUDITED_KEYS.items())])
-    return counts.groupBy(*check).agg(F.sum("finding_count").alias("finding_count"))
+    sizes = (
+        with_constants(
+            star[name].agg(F.count("*").alias("finding_count")),
+            check_name="row_count",
+            table_name=name,
+            column_name=key,
+        )
+        for name, key in AUDITED_KEYS.items()
+    )
+    checklist = constant_rows(findings.sparkSession, (check._asdict() for check in CHECKS))
+    total = F.zeroifnull(F.sum("finding_count")).alias("finding_count")
+    return union_all([checklist, findings, *sizes]).groupBy(*Check._fields).agg(total)
 
 
 def write_audit(source: Warehouse, target: Warehouse, label: str = "") -> DataFrame:
@@ -174,6 +178,15 @@ def unknown_customer_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return select_where(Warehouse(spark, data_dir)["fact_sales"], F.col("customer_id") == UNKNOWN)
 
 
+def _unsound_keys(star: Tables) -> DataFrame:
+    def of_table(name: str, key: str) -> DataFrame:
+        unsound = distinct_rows(star[name], [key]).filter(F.isnull(key) | (F.col("row_count") > 1))
+        as_text = unsound.select(F.col(key).cast("string").alias("key_value"), "row_count")
+        return with_constants(as_text, table_name=name, column_name=key)
+
+    return union_all(of_table(name, key) for name, key in AUDITED_KEYS.items())
+
+
 def _as_stored(source: Warehouse) -> dict[str, DataFrame]:
     reads = (source.table(name).read_as_stored for name in STAR_TABLES)
     return dict(zip(STAR_TABLES, concurrently(source.spark, *reads)))

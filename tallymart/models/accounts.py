@@ -46,5 +46,5 @@ def link_accounts(raw: DataFrame) -> DataFrame:
 
 
 def link_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the customer ids under which the same sales were booked, through chains of any length."""
+    """Group the customer ids that booked the same sales, through chains of any length."""
     return link_accounts(Warehouse(spark, data_dir)["raw_sales"])

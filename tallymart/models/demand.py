@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.functions import measures as m
-from tallymart.functions.money import discount_or_zero, ratio
+from tallymart.functions.money import discount_or_zero
 from tallymart.operators.joins import with_group_values
 from tallymart.reports.slicers import CLEAR, Slicers
 from tallymart.reports.view import sales_with
@@ -54,7 +54,7 @@ def seasonal_demand(star: Tables) -> DataFrame:
     """
     units, discount = F.col("order_quantity"), discount_or_zero()
     ordinary = (units > 0) & (discount >= 0) & (discount < 1)
-    list_price = F.try_divide(F.sum("total_price"), F.sum(F.when(F.isnotnull("total_price"), units)))
+    list_price = F.sum("total_price") / F.sum(F.when(F.isnotnull("total_price"), units))
     seasons = (
         sales_with(star, "quarter", where=ordinary)
         .filter(F.isnotnull("quarter"))

@@ -33,12 +33,15 @@ def forecast_months(sales: DataFrame, by: str, cutoff: datetime.date, months: in
     monthly = materialize(aged.groupBy(by, "age").agg(m.net_revenue(), m.sale_count()))
     span = monthly.filter(age.between(1, MEMORY_MONTHS)).agg(F.max("age")).first()[0] or 1
 
+    def recorded(first_age: int) -> Column:
+        return F.array(*(_total("net_revenue", age == first_age - n) for n in range(months)))
+
     pattern = _pattern(span, months)
     groups = monthly.groupBy(by).agg(
         pattern.alias("own"),
         _total("sale_count", age.between(1, span)).alias("evidence"),
-        F.array(*(_total("net_revenue", age == -ahead) for ahead in range(months))).alias("actual"),
-        F.array(*(_total("net_revenue", age == 12 - ahead) for ahead in range(months))).alias("ago"),
+        recorded(0).alias("actual"),
+        recorded(12).alias("last_year"),
         (F.max("age") > 0).alias("has_history"),
     )
     groups = groups.filter("has_history").withColumn("all", monthly.agg(pattern).scalar())
@@ -50,7 +53,7 @@ def forecast_months(sales: DataFrame, by: str, cutoff: datetime.date, months: in
         {
             "month_start": F.add_months(F.lit(cutoff), ahead),
             "actual": F.col("actual")[ahead],
-            "last_year": F.col("ago")[ahead],
+            "last_year": F.col("last_year")[ahead],
             "forecast": trust * _project(own, span, ahead)
             + (1 - trust) * share * _project(pooled, span, ahead),
         }

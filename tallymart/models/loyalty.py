@@ -13,16 +13,14 @@ from tallymart.sources.warehouse import Warehouse
 RECENT_MONTHS = 12
 
 
-def repeat_probabilities(sales: DataFrame, cutoff: datetime.date, horizon_months: int) -> DataFrame:
-    """Each customer's chance of buying within the horizon after the cutoff, and whether they did.
+def repeat_probabilities(sales: DataFrame, cutoff: datetime.date, months: int) -> DataFrame:
+    """Each customer's chance of buying in the ``months`` from the cutoff, and whether they did.
 
-    The model is fitted one horizon earlier, where the outcome is known by the cutoff, so later
+    The model is fitted that much earlier, where the outcome is known by the cutoff, so later
     sales have no say. Without such a history, orders are assumed to go on at their recent rate.
     """
     today = F.lit(cutoff)
-    views = _order_as_of(F.add_months(today, -horizon_months), horizon_months), _order_as_of(
-        today, horizon_months
-    )
+    views = (_order_as_of(day, months) for day in (F.add_months(today, -months), today))
     orders = sales.groupBy("customer_id", "order_id").agg(F.array(*views).alias("views"))
     as_of, last_day = F.col("as_of"), F.col("last_day")
     customers = materialize(
@@ -38,7 +36,7 @@ def repeat_probabilities(sales: DataFrame, cutoff: datetime.date, horizon_months
     )
     features = [F.log1p(name) for name in ("recent_orders", "past_orders", "idle_weeks")]
     log_odds = fit_log_odds(customers.filter(as_of < today), features, "bought_again")
-    steady = 1 - F.exp(-(F.col("recent_orders") + 0.5) * horizon_months / RECENT_MONTHS)
+    steady = 1 - F.exp(-(F.col("recent_orders") + 0.5) * months / RECENT_MONTHS)
     chance = steady if log_odds is None else probability(log_odds)
     return customers.filter(as_of == today).select(
         "customer_id", "recent_orders", "bought_again", chance.alias("repeat_probability")
@@ -49,18 +47,18 @@ def predict_repeat_purchase(
     spark: SparkSession,
     data_dir: str,
     cutoff: datetime.date = datetime.date(2023, 7, 1),
-    horizon_months: int = 6,
+    months: int = 6,
 ) -> DataFrame:
-    """For every customer known at the cutoff, the chance of buying again within the horizon."""
+    """For every customer known at the cutoff, the chance of buying again within ``months``."""
     sales = dated_sales(Warehouse(spark, data_dir), where=is_identified())
-    return repeat_probabilities(sales, cutoff, horizon_months)
+    return repeat_probabilities(sales, cutoff, months)
 
 
-def _order_as_of(day: Column, horizon_months: int) -> Column:
+def _order_as_of(day: Column, months: int) -> Column:
     """An order seen from a day: its last sale before it, and whether it has one soon after."""
     sold = F.col("order_date")
     return F.struct(
         day.alias("as_of"),
         F.max(F.when(sold < day, sold)).alias("last_day"),
-        F.bool_or((sold >= day) & (sold < F.add_months(day, horizon_months))).alias("in_horizon"),
+        F.bool_or((sold >= day) & (sold < F.add_months(day, months))).alias("in_horizon"),
     )

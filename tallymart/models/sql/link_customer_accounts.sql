@@ -11,7 +11,9 @@ links AS (
 reach (customer_id, reached_id) AS (
     SELECT customer_id, customer_id FROM bookings
     UNION
-    SELECT reach.customer_id, links.linked_id FROM reach JOIN links ON links.customer_id = reach.reached_id
+    SELECT reach.customer_id, links.linked_id
+    FROM reach
+    JOIN links ON links.customer_id = reach.reached_id
 )
 SELECT customer_id, min(reached_id) AS buyer_id, count(*) AS account_count
 FROM reach

@@ -23,6 +23,15 @@ def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return distinct_rows(rows, keys).filter(F.col("row_count") > 1)
 
 
+def repeated_key_lookup(rows: DataFrame, keys: Sequence[str]) -> Lookup:
+    """A join that gives the rows of repeated keys their ``row_count``.
+
+    Spark would take these keys to be as many as the rows. Written down, their true size
+    decides whether the rows have to be shuffled to meet them.
+    """
+    return Lookup(materialize(duplicate_keys(rows, keys)), keys)
+
+
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One ``table_name`` and ``row_count`` per table."""
     return union_all(

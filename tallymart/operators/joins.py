@@ -48,6 +48,11 @@ def replace_rows(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> Dat
     return untouched.drop("_key").unionByName(rows)
 
 
+def membership(table: DataFrame, key: str, flag: str) -> Lookup:
+    """A join that sets ``flag`` on the rows whose key the table holds, however often it does."""
+    return Lookup(table.select(key).distinct().withColumn(flag, F.lit(True)), [key])
+
+
 def rows_with_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is among the wanted ones, repeats included."""
     return attach(rows, Lookup(wanted.select(*keys).distinct(), keys), how="left_semi")

@@ -7,7 +7,7 @@ task as a few rows per partition.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymart.functions.rows import nulls_last
@@ -29,7 +29,7 @@ def purge_duplicated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Remove every row of a key that occurs more than once. Rows without a key stay."""
     # Any two rows of a key prove that it repeats, so no more of them need to be shuffled.
     witnesses = _leading_rows(drop_null_rows(rows, keys), keys, [], 2)
-    counted = witnesses.withColumn("_copies", F.count("*").over(_per_key(keys)))
+    counted = witnesses.withColumn("_copies", F.count("*").over(Window.partitionBy(*keys)))
     single = counted.filter(F.col("_copies") == 1).drop("_copies")
     return single.unionByName(incomplete_rows(rows, keys))
 
@@ -74,11 +74,6 @@ def preview(rows: DataFrame, count: int, order: Sequence[Column | str] = ()) ->
 def _leading_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int
 ) -> DataFrame:
-    position = F.row_number().over(_per_key(keys).orderBy(*(order or keys)))
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*(order or keys)))
     numbered = rows.withColumn("_position", position)
     return numbered.filter(F.col("_position") <= count).drop("_position")
-
-
-def _per_key(keys: Sequence[str]) -> WindowSpec:
-    """Spark sorts fastest when the first eight bytes differ, which in padded ids they don't."""
-    return Window.partitionBy(F.xxhash64(*keys), *keys)

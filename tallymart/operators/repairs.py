@@ -10,6 +10,7 @@ from pyspark.sql.types import DateType
 from tallymart.functions.dates import day_first_date
 from tallymart.functions.rows import any_null
 from tallymart.functions.text import standard_text
+from tallymart.operators.shaping import with_computed_once
 
 
 def parse_dates(
@@ -29,7 +30,7 @@ def parse_dates(
         return F.when(text.isNotNull(), F.coalesce(day, failure))
 
     texts = [name for name in columns if rows.schema[name].dataType != DateType()]
-    return rows.withColumns({name: parsed(name) for name in texts})
+    return with_computed_once(rows, {name: parsed(name) for name in texts})
 
 
 def drop_null_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymart.operators.skew import Lookup, attach
+from tallymart.operators.skew import Lookup, attach, shuffle_width
 from tallymart.sources.scratch import materialize
 
 
@@ -38,7 +38,8 @@ def running_totals(
         (F.zeroifnull(F.sum(amount).over(so_far)) + F.zeroifnull(f"_before_{name}")).alias(name)
         for name, amount in amounts.items()
     )
-    offset = sliced.select("*", piece).join(F.broadcast(carried), "_piece", "left")
+    one_per_task = sliced.repartitionById(shuffle_width(rows), "_slice")
+    offset = one_per_task.select("*", piece).join(F.broadcast(carried), "_piece", "left")
     return offset.select(*rows.columns, *totals)
 
 
@@ -74,5 +75,6 @@ def _ordered_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame
     The partition that a row came from breaks ties, so that a flood of equal rows is cut up
     too. Spark draws new range bounds on every evaluation, hence the result is written down.
     """
-    ranged = rows.withColumn("_slice", F.spark_partition_id()).repartitionByRange(*order, "_slice")
+    origin = rows.withColumn("_slice", F.spark_partition_id())
+    ranged = origin.repartitionByRange(shuffle_width(rows), *order, "_slice")
     return materialize(ranged.withColumn("_slice", F.spark_partition_id()))

@@ -2,11 +2,14 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from tallymart.functions.rows import as_rows
+
 
 def conform_schema(rows: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
     """The declared columns in their order and types, followed by those in ``keep``.
@@ -44,6 +47,29 @@ def add_columns(rows: DataFrame, types: Mapping[str, DataType | str]) -> DataFra
     return rows.withColumns(added) if added else rows
 
 
+def with_computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like ``withColumns``, for costly expressions such as parsers.
+
+    Spark copies a projected expression into every later filter that uses it. It does not do so
+    with the output of a generator, so the values are generated as one row.
+    """
+    if not columns:
+        return rows
+    others = [name for name in rows.columns if name not in columns]
+    in_order = dict.fromkeys([*rows.columns, *columns])
+    return rows.select(*others, as_rows([columns])).select(*in_order)
+
+
+def with_constants(rows: DataFrame, /, **values: Any) -> DataFrame:
+    """Add columns that hold the same value in every row."""
+    return rows.withColumns({name: F.lit(value) for name, value in values.items()})
+
+
+def with_blank_row(rows: DataFrame) -> DataFrame:
+    """Add one row of nulls, so that an aggregate has its null group even without such rows."""
+    return append_rows(rows, rows.sparkSession.range(1, numPartitions=1).select())
+
+
 def drop_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Remove columns. Unlike with ``DataFrame.drop``, a misspelt name is an error."""
     if unknown := sorted(set(columns) - set(rows.columns)):

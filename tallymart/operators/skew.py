@@ -25,6 +25,11 @@ class Lookup(NamedTuple):
     keys: Sequence[str]
 
 
+def shuffle_width(rows: DataFrame) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark puts the table's size within the session's broadcast threshold."""
     setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
@@ -69,15 +74,11 @@ def _busiest_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _scatter(rows: DataFrame, hot: DataFrame, keys: Sequence[str], salt: str) -> DataFrame:
     """Salt by input partition: that separates identical rows too, and a retry repeats it."""
     crowded = F.isnotnull("_hot") | any_null(keys)
-    spread = F.when(crowded, F.spark_partition_id() % _salt_count(rows)).otherwise(0)
+    spread = F.when(crowded, F.spark_partition_id() % shuffle_width(rows)).otherwise(0)
     return rows.join(hot, list(keys), "left").withColumn(salt, spread).drop("_hot")
 
 
 def _replicate(table: DataFrame, hot: DataFrame, keys: Sequence[str], salt: str) -> DataFrame:
-    last = F.when(F.isnotnull("_hot"), _salt_count(table) - 1).otherwise(0)
+    last = F.when(F.isnotnull("_hot"), shuffle_width(table) - 1).otherwise(0)
     copies = F.explode(F.sequence(F.lit(0), last))
     return table.join(hot, list(keys), "left").withColumn(salt, copies).drop("_hot")
-
-
-def _salt_count(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -11,11 +11,11 @@ from tallymart.functions.rows import nulls_last
 from tallymart.operators.joins import lookup_join, new_rows_only
 from tallymart.operators.ranking import dedupe_keep_first, first_per_key
 from tallymart.operators.repairs import drop_null_rows
+from tallymart.operators.shaping import union_all
 from tallymart.plans.cleaning import PRECEDENCE, repair
 from tallymart.plans.dimensions import new_date_rows
 from tallymart.plans.facts import with_date_key
 from tallymart.schemas import DATE, FACT_SALES, SALE_DATES, SALE_KEY, schema_of
-from tallymart.session import concurrently
 from tallymart.sources.scratch import materialize
 from tallymart.sources.warehouse import Warehouse
 
@@ -23,15 +23,21 @@ log = logging.getLogger(__name__)
 
 BATCH = "batch_start"
 LABEL_PREFIX = "quarter-"
+LONGEST_QUARTER = datetime.timedelta(days=92)
 SALE_COLUMNS = [name for name in FACT_SALES.names if name != "date_id"]
 
 
 def finished_batches(target: Warehouse) -> set[datetime.date]:
-    """The batches on record. The record is the label of a batch's append to the fact, so a
-    batch cannot be recorded without its rows, nor have rows without being recorded."""
-    labels = target.table("fact_sales").labels()
-    starts = (label.removeprefix(LABEL_PREFIX) for label in labels if label.startswith(LABEL_PREFIX))
-    return set(map(datetime.date.fromisoformat, starts))
+    """The batches on record.
+
+    The record is the label of a batch's append to the fact, so a batch can neither be
+    recorded without its rows nor have rows without being recorded.
+    """
+    return {
+        datetime.date.fromisoformat(label.removeprefix(LABEL_PREFIX))
+        for label in target.table("fact_sales").labels()
+        if label.startswith(LABEL_PREFIX)
+    }
 
 
 def load_backlog(
@@ -50,14 +56,11 @@ def load_backlog(
         return []
 
     fact, dates = target.table("fact_sales"), target.table("dim_dates")
-    sales = materialize(_clean_each_batch(raw.filter(F.col(BATCH).isin(pending))))
+    sales = materialize(_clean_each_batch(raw, pending))
+    new_dates = materialize(new_date_rows(dates.read(), sales, BATCH), [BATCH])
     earliest = first_per_key(drop_null_rows(sales, SALE_KEY), SALE_KEY, [F.asc(BATCH)])
-    new_dates, new_sales = concurrently(
-        target.spark,
-        lambda: materialize(new_date_rows(dates.read(), sales, BATCH), [BATCH]),
-        lambda: materialize(new_rows_only(earliest, fact.read(), SALE_KEY), [BATCH]),
-    )
-    new_facts = with_date_key(new_sales, dates.read().unionByName(new_dates.drop(BATCH)))
+    unseen = new_rows_only(earliest, fact.read(), SALE_KEY)
+    new_facts = materialize(with_date_key(unseen, union_all([dates.read(), new_dates])), [BATCH])
     for start in pending:
         in_batch, label = F.col(BATCH) == start, f"{LABEL_PREFIX}{start}"
         dates.append(new_dates.filter(in_batch), label)
@@ -99,6 +102,11 @@ def resume_batch_loads(
     return backlog_sales(target)
 
 
-def _clean_each_batch(raw: DataFrame) -> DataFrame:
-    kept = dedupe_keep_first(repair(raw), [BATCH, "order_id"], nulls_last(PRECEDENCE))
+def _clean_each_batch(raw: DataFrame, starts: list[datetime.date]) -> DataFrame:
+    # Plain bounds on the stamp reach the scan, which then skips the files of other batches.
+    midnight = datetime.time(tzinfo=datetime.UTC)
+    first, last = (datetime.datetime.combine(day, midnight) for day in (starts[0], starts[-1]))
+    in_range = F.col("loaded_at").between(first, F.lit(last) + LONGEST_QUARTER)
+    batches = repair(raw.filter(in_range & F.col(BATCH).isin(starts)))
+    kept = dedupe_keep_first(batches, [BATCH, "order_id"], nulls_last(PRECEDENCE))
     return kept.select(BATCH, *SALE_COLUMNS, *SALE_DATES)

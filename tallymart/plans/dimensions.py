@@ -8,7 +8,7 @@ or renumbered, the sales are never changed, and loading the same sales again cha
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.functions.dates import calendar_parts
@@ -18,7 +18,7 @@ from tallymart.operators.joins import missing_keys, update_from
 from tallymart.operators.ranking import latest_non_null, latest_per_key
 from tallymart.operators.repairs import delete_where, drop_null_rows
 from tallymart.operators.sequences import assign_surrogate_keys
-from tallymart.operators.shaping import append_rows, retype_columns
+from tallymart.operators.shaping import append_rows, retype_columns, with_constants
 from tallymart.plans.cleaning import clean
 from tallymart.schemas import (
     KEYS,
@@ -80,7 +80,7 @@ def merge_dates(stored: DataFrame, sales: DataFrame) -> DataFrame:
 def merge_product_placeholders(stored: DataFrame, sales: DataFrame) -> DataFrame:
     """Add a placeholder without a price for every sold product that is not stored."""
     absent = missing_keys(drop_null_rows(sales, ["product_id"]), stored, ["product_id"])
-    return with_inserts(stored, absent.withColumns(_literals(UNKNOWN_PRODUCT)))
+    return with_inserts(stored, with_constants(absent, **UNKNOWN_PRODUCT))
 
 
 def new_date_rows(stored: DataFrame, sales: DataFrame, batch: str | None = None) -> DataFrame:
@@ -103,7 +103,7 @@ def new_location_rows(stored: DataFrame, fact: DataFrame) -> DataFrame:
     """A numbered placeholder location for every buying customer who has none."""
     absent = missing_keys(drop_null_rows(fact, ["customer_id"]), stored, ["customer_id"])
     numbered = assign_surrogate_keys(absent, ["customer_id"], "location_id", stored)
-    return numbered.withColumns(_literals(UNKNOWN_LOCATION))
+    return with_constants(numbered, **UNKNOWN_LOCATION)
 
 
 class DimensionLoad(NamedTuple):
@@ -207,7 +207,3 @@ def _unknown_member(stored_member: DataFrame) -> DataFrame:
     intact = F.bool_and(all_of(F.col(name).eqNullSafe(value) for name, value in values.items()))
     action = F.when(intact, "kept").when(~intact, "updated").otherwise("inserted")
     return stored_member.agg(action.alias(ACTION)).withColumns(values)
-
-
-def _literals(values: dict[str, str]) -> dict[str, Column]:
-    return {name: F.lit(value) for name, value in values.items()}

@@ -1,6 +1,6 @@
 """Loading and correcting the sales fact."""
 
-from typing import Literal
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,16 +57,23 @@ def append_new_facts(sales: DataFrame, target: Warehouse, label: str = "") -> Da
     return fact.append(with_date_key(unseen, target["dim_dates"]), label)
 
 
-def load_facts(raw: DataFrame, target: Warehouse, label: str = "") -> DataFrame:
-    """Clean an extract, extend the dates and the fact with it, and return the added facts."""
+class FactLoad(NamedTuple):
+    """The rows that a load added."""
+
+    dates: DataFrame
+    facts: DataFrame
+
+
+def load_facts(raw: DataFrame, target: Warehouse, label: str = "") -> FactLoad:
+    """Clean an extract, and extend the date dimension and the fact with it."""
     sales = target.table("sales_clean").replace(clean(raw), label)
     dates = target.table("dim_dates")
-    concurrently(
+    added_dates, _ = concurrently(
         target.spark,
         lambda: dates.append(new_date_rows(dates.read(), sales), label),
         lambda: write_rejects(sales, target, label),
     )
-    return append_new_facts(sales, target, label)
+    return FactLoad(added_dates, append_new_facts(sales, target, label))
 
 
 def apply_corrections(fact: DataFrame, raw: DataFrame) -> DataFrame:
@@ -92,7 +99,7 @@ def load_fact_incremental(
     source, target = Warehouse(spark, data_dir), Warehouse(spark, output_dir)
     target.start_from(source, "fact_sales", "dim_dates")
     stored = target["fact_sales"]
-    return with_inserts(stored, load_facts(source["raw_sales"], target))
+    return with_inserts(stored, load_facts(source["raw_sales"], target).facts)
 
 
 def merge_sale_corrections(

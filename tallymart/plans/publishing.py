@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.operators.constraints import RowRule, require
-from tallymart.operators.counts import duplicate_keys
-from tallymart.operators.joins import lookup_join
+from tallymart.operators.counts import repeated_key_lookup
+from tallymart.operators.joins import lookup_join, membership
 from tallymart.operators.repairs import delete_where, incomplete_rows
 from tallymart.operators.shaping import drop_columns
-from tallymart.operators.skew import Lookup, attach
+from tallymart.operators.skew import attach
 from tallymart.schemas import REFERENCES, UNKNOWN, UNKNOWN_LOCATION
 from tallymart.session import concurrently
 from tallymart.sources.scratch import cached
@@ -23,10 +23,10 @@ def with_broken_rules(star: Tables) -> DataFrame:
     That table is keyed on the order alone, and its non-null references must resolve.
     """
     fact = star["fact_sales"]
-    lookups = [Lookup(duplicate_keys(fact, ["order_id"]), ["order_id"])]
+    lookups = [repeated_key_lookup(fact, ["order_id"])]
     broken = [F.when(F.isnotnull("row_count"), "unique:order_id")]
     for key, dimension in REFERENCES.items():
-        lookups.append(Lookup(star[dimension].select(key, F.lit(True).alias(dimension)), [key]))
+        lookups.append(membership(star[dimension], key, flag=dimension))
         broken.append(F.when(F.isnotnull(key) & F.isnull(dimension), f"foreign_key:{key}"))
     rules = F.nullif(F.concat_ws(",", *broken), F.lit(""))
     return attach(fact, *lookups).select(*fact.columns, rules.alias("broken_rules"))

@@ -2,7 +2,7 @@ WITH split AS (
     SELECT *,
         regexp_full_match(line_text || ',', '(("([^"]|"")*"|[^",]*),){20}') AS well_formed,
         [
-            nullif(CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"') ELSE field END, '')
+            nullif(if(field LIKE '"%', replace(field[2:-2], '""', '"'), field), '')
             FOR field IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^",]*),', 1)
         ] AS fields
     FROM export_lines

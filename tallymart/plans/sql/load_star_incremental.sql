@@ -9,7 +9,9 @@ actions AS (
     UNION ALL SELECT 'dim_locations', 'inserted'
     FROM (SELECT customer_id FROM loaded_fact EXCEPT SELECT customer_id FROM dim_locations)
     WHERE customer_id IS NOT NULL
-    UNION ALL SELECT unnest(['dim_products', 'dim_salesperson', 'dim_dates', 'fact_sales', 'dim_locations']), NULL
+    -- A table that stays empty is listed too.
+    UNION ALL SELECT *, NULL
+    FROM unnest(['dim_products', 'dim_salesperson', 'dim_dates', 'fact_sales', 'dim_locations'])
 )
 SELECT table_name,
     count(*) FILTER (load_action <> 'inserted') AS rows_before,

@@ -1,12 +1,12 @@
 """A stored monthly summary that follows the fact loads."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.functions import measures as m
-from tallymart.operators.joins import lookup_join
-from tallymart.operators.skew import Lookup, attach
-from tallymart.plans.facts import load_facts
+from tallymart.operators.joins import lookup_join, rows_with_keys
+from tallymart.operators.shaping import union_all, with_blank_row
+from tallymart.plans.facts import FactLoad, load_facts
 from tallymart.reports.view import sales_with
 from tallymart.sources.scratch import materialize
 from tallymart.sources.warehouse import Tables, Warehouse
@@ -15,30 +15,36 @@ MONTH = ("year", "month")
 
 
 def summarise_months(sales: DataFrame) -> DataFrame:
-    """The summary rows of sales that carry their month and its ``added_count``."""
-    added = F.max("added_count").cast("bigint").alias("added_count")
-    totals = m.sale_count(), added, m.order_count(), m.revenue(), m.net_revenue()
-    return sales.groupBy(*MONTH).agg(*totals)
+    """Sales, orders and revenue per month. Undated sales form a month of their own."""
+    return sales.groupBy(*MONTH).agg(m.sale_count(), m.order_count(), m.revenue(), m.net_revenue())
 
 
-def reopened_months(star: Tables, added: DataFrame) -> DataFrame:
-    """Fresh summary rows for just the months in which the added sales fall.
+def changed_months(star: Tables, summary: DataFrame, load: FactLoad) -> DataFrame:
+    """New summary rows for just the months that a load into the star has changed.
 
-    Orders cannot be counted by addition, since an added sale may belong to a stored order.
+    They are made afresh rather than by addition, as an added sale may join a stored order.
     """
-    month = F.struct(*MONTH).alias("period")
-    dated = lookup_join(added, star["dim_dates"], "date_id", MONTH, how="left")
-    reopened = materialize(dated.groupBy(month).agg(F.count("*").alias("added_count")))
-    sales = sales_with(star, *MONTH).select("*", month)
-    return summarise_months(attach(sales, Lookup(reopened, ["period"]), how="inner"))
+    reopened = materialize(_reopened_months(star, load))
+    sales = rows_with_keys(sales_with(star, *MONTH).select("*", _period()), reopened, ["period"])
+    fresh = summarise_months(sales).select("*", _period()).drop(*MONTH)
+    before = summary.select(_period(), F.struct("sale_count", "added_count").alias("before"))
+    gained, sale_count = F.col("gained"), F.col("sale_count")
+    return (
+        reopened.join(fresh, "period", "left")
+        .join(before, "period", "left")
+        .fillna(0, ["sale_count", "order_count"])
+        .filter((gained > 0) | (sale_count != F.zeroifnull("before.sale_count")))
+        .withColumn("added_count", gained + F.zeroifnull("before.added_count"))
+        .select("period.*", *summary.drop(*MONTH).columns)
+    )
 
 
 def refresh_monthly_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str | None = None
 ) -> DataFrame:
-    """Load the extract into the fact, rewrite the months that it touches and return the summary.
+    """Load the extract into the fact, rewrite the months that change and return the summary.
 
-    ``added_count`` tells how many sales a month gained in the last load that touched it.
+    ``added_count`` tells how many sales a month has gained since the summary was first made.
     Running again under the same ``run_id``, which by default follows from the extract's
     files, finishes a stopped refresh and otherwise changes nothing.
     """
@@ -47,8 +53,24 @@ def refresh_monthly_summary(
     target.start_from(source, "fact_sales", "dim_dates")
     summary = target.table("monthly_summary")
     if not summary.exists():
-        stored = sales_with(target, *MONTH).withColumn("added_count", F.lit(0))
-        summary.replace(summarise_months(stored))
-    added = load_facts(source["raw_sales"], target, label)
-    summary.upsert(reopened_months(target, added), label)
-    return summary.read()
+        stored = summarise_months(sales_with(target, *MONTH))
+        summary.replace(stored.withColumn("added_count", F.lit(0)))
+    load = load_facts(source["raw_sales"], target, label)
+    summary.upsert(changed_months(target, summary.read(), load), label)
+    return summary.read().filter(F.col("sale_count") > 0)
+
+
+def _reopened_months(star: Tables, load: FactLoad) -> DataFrame:
+    """The months that may have changed, with the number of sales that each ``gained``.
+
+    Besides those of the added sales, these are the months of the added dates and the undated
+    one: a new date id can give a date to a stored sale that pointed at nothing.
+    """
+    added = lookup_join(load.facts, star["dim_dates"], "date_id", MONTH, how="left")
+    months = union_all([added.select(*MONTH, "order_id"), load.dates.select(*MONTH)])
+    return with_blank_row(months).groupBy(_period()).agg(F.count("order_id").alias("gained"))
+
+
+def _period() -> Column:
+    """Year and month as one join key, in which nulls match."""
+    return F.struct(*MONTH).alias("period")

@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.operators.counts import duplicate_keys
-from tallymart.operators.skew import Lookup, attach
+from tallymart.operators.counts import repeated_key_lookup
+from tallymart.operators.skew import attach
 from tallymart.reports.view import attribute_lookups, with_amounts
 from tallymart.sources.warehouse import Tables
 
@@ -22,7 +22,7 @@ def with_order_spread(star: Tables, *attributes: str) -> DataFrame:
     ``whole_orders`` is 1 for an order's only sale; other sales have its id in ``split_order``.
     """
     fact = star["fact_sales"]
-    split_orders = Lookup(duplicate_keys(fact, ["order_id"]), ["order_id"])
+    split_orders = repeated_key_lookup(fact, ["order_id"])
     sales = with_amounts(attach(fact, split_orders, *attribute_lookups(star, attributes)))
     split = F.isnotnull("row_count")
     spread = {"whole_orders": (~split).cast("int"), "split_order": F.when(split, F.col("order_id"))}

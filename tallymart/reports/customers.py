@@ -71,11 +71,16 @@ def customer_cohort_retention(
     """How many of each month's new customers buy in each later month."""
     sales = dated_sales(Warehouse(spark, data_dir), slicers=slicers, where=is_identified())
     # However much a customer buys, the calendar bounds their set of months.
-    months = F.collect_set(month_start("order_date")).alias("months")
-    visits = sales.groupBy("customer_id").agg(months)
-    visits = visits.select(F.array_min("months").alias("cohort_month"), F.explode("months"))
-    months_since = (month_number("col") - month_number("cohort_month")).alias("months_since")
-    active = visits.groupBy("cohort_month", months_since).agg(F.count("*").alias("active_customers"))
+    customers = sales.groupBy("customer_id").agg(
+        F.collect_set(month_start("order_date")).alias("months")
+    )
+    months_since = (month_number("month") - month_number("cohort_month")).alias("months_since")
+    active = (
+        customers.withColumn("cohort_month", F.array_min("months"))
+        .withColumn("month", F.explode("months"))
+        .groupBy("cohort_month", months_since)
+        .agg(F.count("*").alias("active_customers"))
+    )
     # Every member is active in the first month, so the busiest month gives the cohort's size.
     size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
     return active.withColumns(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallymart.functions import measures as m
 from tallymart.operators.counts import contribution_share
 from tallymart.operators.sequences import rank_descending
-from tallymart.operators.shaping import union_all
+from tallymart.operators.shaping import with_blank_row
 from tallymart.reports.slicers import CLEAR, Slicers
 from tallymart.reports.view import sales_with, with_member_name
 from tallymart.sources.warehouse import Tables, Warehouse
@@ -65,7 +65,7 @@ def sales_kpi_table(spark: SparkSession, data_dir: str, slicers: Slicers = CLEAR
     """All measures per salesperson, with a row for the total."""
     star = Warehouse(spark, data_dir)
     # A rollup of nothing has no total row. A blank sale brings it about and adds to no measure.
-    sales = union_all([sales_with(star, "profit", slicers=slicers), spark.range(1).select()])
+    sales = with_blank_row(sales_with(star, "profit", slicers=slicers))
     table = sales.rollup("salesperson_id").agg(
         F.grouping("salesperson_id").cast("boolean").alias("is_total"),
         m.order_count(),

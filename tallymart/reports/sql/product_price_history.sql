@@ -6,7 +6,8 @@ WITH days AS (
 ),
 changes AS (
     SELECT * FROM days
-    QUALIFY unit_price IS DISTINCT FROM lag(unit_price) OVER (PARTITION BY product_id ORDER BY order_date)
+    QUALIFY unit_price
+        IS DISTINCT FROM lag(unit_price) OVER (PARTITION BY product_id ORDER BY order_date)
 )
 SELECT product_id, order_date AS valid_from,
     lead(order_date) OVER (PARTITION BY product_id ORDER BY order_date) AS valid_to, unit_price

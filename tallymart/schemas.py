@@ -110,6 +110,15 @@ SCHEMAS = {
         state_list=ArrayType(TEXT),
         region_list=ArrayType(TEXT),
     ),
+    "monthly_summary": schema_of(
+        year=INT,
+        month=INT,
+        sale_count=BIGINT,
+        added_count=BIGINT,
+        order_count=BIGINT,
+        revenue=GROSS_TOTAL,
+        net_revenue=NET_TOTAL,
+    ),
     "latest_prices": schema_of(product_id=TEXT, unit_price=DecimalType(19, 4), price_date=DATE),
     "daily_revenue": schema_of(
         order_date=DATE,

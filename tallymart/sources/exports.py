@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.functions.csv_lines import has_plain_numbers, is_header, is_well_formed, text_fields
-from tallymart.operators.shaping import conform_schema
+from tallymart.operators.shaping import conform_schema, with_computed_once
 from tallymart.schemas import EXPORTED_SALE
+from tallymart.sources.scans import file_stream
 
 REJECTING_VERDICTS = ("bad_shape", "bad_number")
 
@@ -15,9 +16,13 @@ def export_line_stream(spark: SparkSession, export_dir: str) -> DataFrame:
 
     An export too large for one file may come in parts, in a subfolder ``file_name=<name>``.
     """
-    lines = spark.readStream.text(export_dir)
-    name = "file_name" if "file_name" in lines.columns else "_metadata.file_name"
-    return lines.select(F.col(name).cast("string").alias("file_name"), lines.value.alias("line_text"))
+    lines = file_stream(spark).text(export_dir)
+    if "file_name" in lines.columns:
+        name = F.col("file_name").cast("string")
+    else:
+        # Spark gives the name as it stands in a URI, where a plus sign is not a space.
+        name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return lines.select(name.alias("file_name"), F.col("value").alias("line_text"))
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
@@ -35,7 +40,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         .when(~has_plain_numbers(fields, EXPORTED_SALE), "bad_number")
         .otherwise("accepted")
     )
-    return lines.withColumn("fields", parsed).withColumn("verdict", verdict)
+    return with_computed_once(lines, {"fields": parsed}).withColumn("verdict", verdict)
 
 
 def accepted_sales(judged: DataFrame) -> DataFrame:

@@ -1,28 +1,30 @@
 """Folder lookups through Hadoop's file system API, so that any path Spark reads will do."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The file system that holds a path, and the path as that file system takes it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     return files.exists(location)
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in order."""
-    files, location = _locate(spark, pattern)
+    files, location = locate(spark, pattern)
     return sorted(status.getPath().toString() for status in files.globStatus(location) or [])
 
 
 def state_of(spark: SparkSession, path: str) -> tuple[int, int, int]:
     """The file count and size under a path and, for a single file, when it was last changed."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     content, status = files.getContentSummary(location), files.getFileStatus(location)
     changed = status.getModificationTime() if status.isFile() else 0
     return content.getFileCount(), content.getLength(), changed
-
-
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,8 +1,13 @@
-"""Reading tables that live outside a warehouse folder."""
+"""Rows from outside a warehouse folder: other formats, catalog tables, arriving files."""
+
+from collections.abc import Iterable, Mapping
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from tallymart.functions.rows import as_rows
 from tallymart.operators.shaping import add_columns, conform_schema
 
 FORMAT_OPTIONS = {
@@ -28,6 +33,16 @@ def scan_table(
     return spark.read.load(source, source_format, schema, **FORMAT_OPTIONS[source_format])
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader of arriving files that skips none for its age, as Spark would after a week."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
+def constant_rows(spark: SparkSession, records: Iterable[Mapping[str, Any]]) -> DataFrame:
+    """A few fixed rows. Unlike ``createDataFrame``, this needs no Python on the executors."""
+    return spark.range(1, numPartitions=1).select(as_rows(records))
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, which the optimizer removes from joins and unions."""
     types = {field.name: field.dataType for field in schema}

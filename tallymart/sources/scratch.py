@@ -4,11 +4,16 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymart.sources.folders import locate
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without the setting."""
@@ -27,16 +32,36 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write the rows to the shared folder and read them back.
+    """Write the rows to a new folder in the shared one and read them back.
 
     This cuts their lineage, fixes them for every later reader and tells Spark their true size.
+    The new folder lasts until the end of the enclosing :func:`scratch_scope` or application.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "stage")
     rows.write.partitionBy(*partition_by).parquet(path)
+    if (made := _made_in_scope.get()) is None:
+        files, location = locate(spark, path)
+        files.deleteOnExit(location)
+    else:
+        made.append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what :func:`materialize` writes in the block, so that a stream does not pile it up."""
+    made: list[str] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for path in made:
+            files, location = locate(spark, path)
+            files.delete(location, True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors while several outputs are written from them.

@@ -7,9 +7,8 @@ from tallymart.functions.rows import sortable_row
 from tallymart.operators.repairs import drop_null_rows, incomplete_rows, normalize_text
 from tallymart.plans.cleaning import LABEL_COLUMNS, PRECEDENCE, repair
 from tallymart.schemas import CLEAN_SALES
-from tallymart.sources.scratch import cached
 from tallymart.sources.warehouse import Warehouse
-from tallymart.streaming.runner import CATCH_UP, DISK_STATE, Pace, raw_sales_stream, run_stream
+from tallymart.streaming.runner import CATCH_UP, Pace, raw_sales_stream, run_aggregation
 
 
 def cleaned_updates(raw: DataFrame) -> DataFrame:
@@ -34,12 +33,11 @@ def stream_clean_sales(
     """Upsert arriving sales into ``sales_clean``, and return it: the rows of the batch job."""
     target = Warehouse(spark, output_dir)
     updates = cleaned_updates(raw_sales_stream(Warehouse(spark, data_dir), pace))
-    run_stream(updates, target, "clean", _write_batch, pace, DISK_STATE)
+    run_aggregation(updates, target, "clean", _write_batch, pace)
     return target.table("sales_clean").read_or_empty()
 
 
-def _write_batch(updates: DataFrame, target: Warehouse, label: str) -> None:
+def _write_batch(sales: DataFrame, target: Warehouse, label: str) -> None:
     table = target.table("sales_clean")
-    with cached(updates) as sales:
-        table.upsert(drop_null_rows(sales, ["order_id"]), label)
-        table.append(incomplete_rows(sales, ["order_id"]), f"{label}-unkeyed")
+    table.upsert(drop_null_rows(sales, ["order_id"]), label)
+    table.append(incomplete_rows(sales, ["order_id"]), f"{label}-unkeyed")

@@ -14,7 +14,7 @@ from tallymart.plans.cleaning import repair
 from tallymart.reports.view import with_amounts
 from tallymart.schemas import EXPORTED_SALE, KEYS, SALE_DATES, SALE_KEY
 from tallymart.sources.warehouse import Warehouse
-from tallymart.streaming.runner import CATCH_UP, DISK_STATE, Pace, raw_sales_stream, run_stream
+from tallymart.streaming.runner import CATCH_UP, Pace, raw_sales_stream, run_aggregation
 
 DAY_AND_REGION = KEYS["daily_revenue"]
 
@@ -70,7 +70,7 @@ def stream_latest_prices(
     """Keep ``latest_prices`` current, and return it. A late, older sale never sets a price."""
     target = Warehouse(spark, output_dir)
     prices = latest_prices(raw_sales_stream(Warehouse(spark, data_dir), pace))
-    run_stream(prices, target, "prices", partial(_upsert, "latest_prices"), pace, DISK_STATE)
+    run_aggregation(prices, target, "prices", partial(_upsert, "latest_prices"), pace)
     return target.table("latest_prices").read_or_empty()
 
 
@@ -80,7 +80,7 @@ def stream_quality_counts(
     """Keep ``quality_counts``, the extract's defects per import day, current and return it."""
     target = Warehouse(spark, output_dir)
     counts = quality_counts(raw_sales_stream(Warehouse(spark, data_dir), pace))
-    run_stream(counts, target, "quality", partial(_upsert, "quality_counts"), pace)
+    run_aggregation(counts, target, "quality", partial(_upsert, "quality_counts"), pace)
     return target.table("quality_counts").read_or_empty()
 
 
@@ -93,7 +93,7 @@ def stream_daily_revenue(
     """
     target = Warehouse(spark, output_dir)
     sales = first_arrivals(raw_sales_stream(Warehouse(spark, data_dir), pace))
-    run_stream(sales, target, "revenue", partial(_add_to_totals, data_dir), pace, DISK_STATE)
+    run_aggregation(sales, target, "revenue", partial(_add_to_totals, data_dir), pace)
     return target.table("daily_revenue").read_or_empty()
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymart.schemas import RAW_SALES
 from tallymart.sources import folders
+from tallymart.sources.scans import file_stream
+from tallymart.sources.scratch import materialize, scratch_scope
 from tallymart.sources.warehouse import Warehouse
 
 # State with an entry per order or product outgrows the heap, so it is kept on disk.
@@ -42,7 +44,7 @@ def raw_sales_stream(source: Warehouse, pace: Pace = CATCH_UP) -> DataFrame:
     landing = source.table("raw_sales").delivery
     if not folders.exists(source.spark, landing):
         raise FileNotFoundError(f"no raw sales at {landing}")
-    reader = source.spark.readStream.schema(RAW_SALES)
+    reader = file_stream(source.spark).schema(RAW_SALES)
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     # A file stream accepts a single file only if it is named by a pattern.
@@ -51,12 +53,7 @@ def raw_sales_stream(source: Warehouse, pace: Pace = CATCH_UP) -> DataFrame:
 
 
 def run_stream(
-    rows: DataFrame,
-    target: Warehouse,
-    name: str,
-    write_batch: BatchWriter,
-    pace: Pace = CATCH_UP,
-    settings: Mapping[str, str] | None = None,
+    rows: DataFrame, target: Warehouse, name: str, write_batch: BatchWriter, pace: Pace = CATCH_UP
 ) -> None:
     """Pass the new and changed rows of each micro-batch to ``write_batch`` until the stream ends.
 
@@ -65,10 +62,11 @@ def run_stream(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, Warehouse(batch.sparkSession, target.root), f"{name}-{batch_id}")
+        with scratch_scope(batch.sparkSession):
+            write_batch(batch, Warehouse(batch.sparkSession, target.root), f"{name}-{batch_id}")
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    with _session_settings(rows.sparkSession, settings or {}):
+    with _session_settings(rows.sparkSession, DISK_STATE):
         query = (
             rows.writeStream.outputMode("update")
             .option("checkpointLocation", f"{target.root}/_checkpoints/{name}")
@@ -82,6 +80,21 @@ def run_stream(
         query.stop()
 
 
+def run_aggregation(
+    rows: DataFrame, target: Warehouse, name: str, write_batch: BatchWriter, pace: Pace = CATCH_UP
+) -> None:
+    """Like :func:`run_stream`, for a stream with state.
+
+    Spark saves the state as a batch is computed. So each batch is computed in full and once,
+    even if ``write_batch`` reads it twice or, on a replay, not at all.
+    """
+
+    def write_computed(batch: DataFrame, warehouse: Warehouse, label: str) -> None:
+        write_batch(materialize(batch), warehouse, label)
+
+    run_stream(rows, target, name, write_computed, pace)
+
+
 @contextmanager
 def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open. A starting stream takes its own copy."""

@@ -4,7 +4,9 @@ from pathlib import Path
 import pytest
 
 from tallymart.session import build_session
-from tests.support import settings
+from tallymart.sources.warehouse import Warehouse
+from tests.awkward import write_awkward_warehouse
+from tests.support import settings, write_warehouse
 
 
 @pytest.fixture(scope="session")
@@ -37,3 +39,19 @@ def as_if_large(spark):
     }
     with settings(spark, large):
         yield
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_awkward_warehouse(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_warehouse(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def output(spark, tmp_path):
+    """An empty warehouse to write to."""
+    return Warehouse(spark, str(tmp_path / "output"))

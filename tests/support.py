@@ -5,15 +5,18 @@ import math
 from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallymart.crosscheck import crosscheck_sql
 from tallymart.schemas import SCHEMAS
+from tallymart.sources.warehouse import Table
 
 INPUT_TABLES = (
     "raw_sales",
@@ -128,7 +131,8 @@ def query(folder, sql):
         connection.execute("SET TimeZone = 'UTC'")
         for name in INPUT_TABLES:
             path = Path(folder) / f"{name}.parquet"
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).to_view(name)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -172,6 +176,26 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
+class Stopped(Exception):
+    """A stop that a test brings about."""
+
+
+@contextmanager
+def stopping_at(table_name, label=""):
+    """Expect the block to stop at a write to the table, which is left without its success mark."""
+    real_write = Table._write
+
+    def write(table, mode, rows, write_label, notes):
+        written = real_write(table, mode, rows, write_label, notes)
+        if table.name == table_name and write_label.startswith(label):
+            Path(table.history()[-1].path, "_SUCCESS").unlink()
+            raise Stopped("planned stop")
+        return written
+
+    with patch.object(Table, "_write", write), pytest.raises(Exception, match="planned stop"):
+        yield
+
+
 def _same_value(got, wanted):
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)
