@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymart.functions.rows import any_null, as_rows
+from tallymart.functions.rows import any_null, any_of, as_rows
 from tallymart.operators.constraints import (
     ForeignKey,
     Unique,
@@ -82,6 +82,27 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_violations(raw, rules)
 
 
+def implausible_sales(
+    spark: SparkSession, data_dir: str, max_delivery_days: int = 365
+) -> DataFrame:
+    """The cleaned sales whose values no rule repairs but that would distort the reports.
+
+    There is one row per sale and ``problem``. Stand-in dates show as an endless delivery.
+    """
+    amounts = ["order_quantity", "unit_price", "total_price", "discount"]
+    sales = clean(Warehouse(spark, data_dir)["raw_sales"], [*SALE_KEY, *SALE_DATES, *amounts])
+    quantity, price, total, discount = map(F.col, amounts)
+    problems = {
+        "endless_delivery": F.datediff("delivery_date", "order_date") > max_delivery_days,
+        "no_units": quantity <= 0,
+        "negative_total": total < 0,
+        "total_mismatch": total != quantity * price,
+        "discount_above_price": discount > 1,
+    }
+    found = F.array_compact(F.array(*(F.when(holds, name) for name, holds in problems.items())))
+    return sales.filter(any_of(problems.values())).withColumn("problem", F.explode(found))
+
+
 def cleaning_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows before and after cleaning, without writing anything."""
     raw = Warehouse(spark, data_dir)["raw_sales"]

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from decimal import Decimal
 from typing import Any, get_args
 
+from tallymart.functions.measures import MEASURES
+from tallymart.functions.money import DiscountUnit
 from tallymart.jobs import Job, all_jobs
 from tallymart.plans.cleaning import Duplicates
 from tallymart.plans.facts import DateMatch
@@ -25,6 +27,10 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "category": {"nargs": "+", "help": "only products of these categories"},
     "state": {"nargs": "+", "help": "only customers in these states"},
     "region": {"nargs": "+", "help": "only customers in these regions"},
+    "by": {"nargs": "*", "help": "columns of the fact or its dimensions to group by"},
+    "measures": {"nargs": "+", "choices": MEASURES, "metavar": "NAME", "help": "%(choices)s"},
+    "discount_unit": {"choices": get_args(DiscountUnit), "help": "how discounts are stated"},
+    "max_delivery_days": {"type": int, "help": "longest delivery that is believable"},
     "count": {"type": int, "help": "number of rows"},
     "places": {"type": int, "help": "places to list at each extreme"},
     "min_share": {"type": float, "help": "share of the rows from which an id is listed"},

@@ -5,6 +5,8 @@ sums and never averaged. Sums skip nulls, so a sale without a cost adds to reven
 to profit. Any other aggregate column can be used beside these.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -80,3 +82,16 @@ def margin() -> Column:
 def revenue_profit_ratio() -> Column:
     """The net revenue that it takes to earn one unit of profit."""
     return ratio(costed_net(), profit()).alias("revenue_profit_ratio")
+
+
+def _by_name(*measures: Callable[[], Column]) -> dict[str, Callable[[], Column]]:
+    return {measure.__name__: measure for measure in measures}
+
+
+REVENUE_MEASURES = _by_name(
+    sale_count, order_count, revenue, net_revenue, discount_amount, discount_pct, aov
+)
+PROFIT_MEASURES = _by_name(
+    profit, profit_before_discount, costed_net, uncosted_count, margin, revenue_profit_ratio
+)
+MEASURES = REVENUE_MEASURES | PROFIT_MEASURES

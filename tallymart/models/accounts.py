@@ -29,7 +29,7 @@ def link_accounts(raw: DataFrame) -> DataFrame:
         .agg(F.min("customer_id").alias("least"), F.max("customer_id").alias("greatest"))
         .filter(F.col("least") != F.col("greatest"))
     )
-    links = attach(bookings, Lookup(materialize(shared), SAME_SALE), how="inner")
+    links = attach(bookings, Lookup(materialize(shared), SAME_SALE, "inner"))
     roots = component_roots(links, "customer_id", "least").toDF("customer_id", "buyer_id")
     members = roots.union(roots.select("buyer_id", "buyer_id").distinct())
     linked = with_group_values(members, ["buyer_id"], F.count("*").alias("account_count"))

@@ -9,7 +9,7 @@ from tallymart.functions import measures as m
 from tallymart.functions.dates import month_number
 from tallymart.functions.money import ratio
 from tallymart.functions.rows import as_rows
-from tallymart.reports.view import dated_sales
+from tallymart.reports.view import is_dated, sales_with
 from tallymart.sources.scratch import materialize
 from tallymart.sources.warehouse import Warehouse
 
@@ -69,7 +69,7 @@ def forecast_category_revenue(
     months: int = 6,
 ) -> DataFrame:
     """Each category's forecast net revenue, beside what happened and the same month a year ago."""
-    sales = dated_sales(Warehouse(spark, data_dir), "category")
+    sales = sales_with(Warehouse(spark, data_dir), "category", during=is_dated())
     return forecast_months(sales, "category", cutoff, months)
 
 

@@ -1,12 +1,13 @@
 """Which customers will buy again."""
 
 import datetime
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.models.logistic import fit_log_odds, probability
-from tallymart.reports.view import dated_sales, is_identified
+from tallymart.reports.view import purchase_history
 from tallymart.sources.scratch import materialize
 from tallymart.sources.warehouse import Warehouse
 
@@ -16,11 +17,13 @@ RECENT_MONTHS = 12
 def repeat_probabilities(sales: DataFrame, cutoff: datetime.date, months: int) -> DataFrame:
     """Each customer's chance of buying in the ``months`` from the cutoff, and whether they did.
 
-    The model is fitted that much earlier, where the outcome is known by the cutoff, so later
-    sales have no say. Without such a history, orders are assumed to go on at their recent rate.
+    The model is fitted on the same season of the latest year whose outcome is known by the
+    cutoff, so later sales have no say. Without such a history, orders are assumed to go on at
+    their recent rate.
     """
     today = F.lit(cutoff)
-    views = (_order_as_of(day, months) for day in (F.add_months(today, -months), today))
+    same_season = F.add_months(today, -12 * math.ceil(months / 12))
+    views = (_order_as_of(day, months) for day in (same_season, today))
     orders = sales.groupBy("customer_id", "order_id").agg(F.array(*views).alias("views"))
     as_of, last_day = F.col("as_of"), F.col("last_day")
     customers = materialize(
@@ -50,8 +53,7 @@ def predict_repeat_purchase(
     months: int = 6,
 ) -> DataFrame:
     """For every customer known at the cutoff, the chance of buying again within ``months``."""
-    sales = dated_sales(Warehouse(spark, data_dir), where=is_identified())
-    return repeat_probabilities(sales, cutoff, months)
+    return repeat_probabilities(purchase_history(Warehouse(spark, data_dir)), cutoff, months)
 
 
 def _order_as_of(day: Column, months: int) -> Column:

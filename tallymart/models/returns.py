@@ -9,7 +9,7 @@ from tallymart.functions.money import discount_or_zero
 from tallymart.functions.text import is_return
 from tallymart.models.logistic import fit_log_odds, log_odds_of, probability
 from tallymart.operators.skew import Lookup, attach
-from tallymart.reports.view import dated_sales
+from tallymart.reports.view import sales_with
 from tallymart.schemas import SALE_KEY
 from tallymart.sources.scratch import materialize
 from tallymart.sources.warehouse import Warehouse
@@ -32,8 +32,9 @@ def return_probabilities(history: DataFrame, sales: DataFrame) -> DataFrame:
         "region_key": F.struct("region"),
         "depth": F.least(F.abs(discount_or_zero()), F.lit(1)),
     }
-    cells = history.withColumns(traits).groupBy(*traits, "product_id", "returned").count()
-    cells, sold = materialize(cells), F.col("count")
+    labelled = history.filter(F.isnotnull("returned")).withColumns(traits)
+    cells = materialize(labelled.groupBy(*traits, "product_id", "returned").count())
+    sold = F.col("count")
     sent_back = F.sum(sold * F.col("returned").cast("int"))
 
     returns, total = cells.agg(F.zeroifnull(sent_back), F.zeroifnull(F.sum(sold))).first()
@@ -58,10 +59,13 @@ def predict_returns(
     spark: SparkSession, data_dir: str, cutoff: datetime.date = datetime.date(2023, 1, 1)
 ) -> DataFrame:
     """Learn from the sales before the cutoff, and score the others beside what became of them."""
-    sales = dated_sales(Warehouse(spark, data_dir), "category", "region")
-    sales = sales.withColumn("returned", is_return("return_status"))
-    past = F.col("order_date") < cutoff
-    scored = return_probabilities(sales.filter(past & F.isnotnull("returned")), sales.filter(~past))
+    star, past = Warehouse(spark, data_dir), F.col("order_date") < cutoff
+
+    def sales_during(period: Column) -> DataFrame:
+        sales = sales_with(star, "category", "region", during=period)
+        return sales.withColumn("returned", is_return("return_status"))
+
+    scored = return_probabilities(sales_during(past), sales_during(~past))
     return scored.select(*SALE_KEY, "returned", "return_probability")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallymart.functions import measures as m
 from tallymart.reports.slicers import CLEAR, Slicers
-from tallymart.reports.view import dated_sales, is_identified
+from tallymart.reports.view import purchase_history
 from tallymart.sources.scratch import materialize
 from tallymart.sources.warehouse import Warehouse
 
@@ -42,7 +42,7 @@ def customer_segments(
     spark: SparkSession, data_dir: str, slicers: Slicers = CLEAR, segments: int = 5
 ) -> DataFrame:
     """Each customer's days since the last order, orders and net revenue, and their segment."""
-    sales = dated_sales(Warehouse(spark, data_dir), slicers=slicers, where=is_identified())
+    sales = purchase_history(Warehouse(spark, data_dir), slicers)
     customers = materialize(
         sales.groupBy("customer_id").agg(
             F.max("order_date").alias("last_order"),

@@ -23,13 +23,13 @@ def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return distinct_rows(rows, keys).filter(F.col("row_count") > 1)
 
 
-def repeated_key_lookup(rows: DataFrame, keys: Sequence[str]) -> Lookup:
+def repeated_key_lookup(rows: DataFrame, keys: Sequence[str], how: str = "left") -> Lookup:
     """A join that gives the rows of repeated keys their ``row_count``.
 
     Spark would take these keys to be as many as the rows. Written down, their true size
     decides whether the rows have to be shuffled to meet them.
     """
-    return Lookup(materialize(duplicate_keys(rows, keys)), keys)
+    return Lookup(materialize(duplicate_keys(rows, keys)), keys, how)
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -83,7 +83,7 @@ def join_fanout(
 
     The matches are counted, never produced, so this is safe to run on a join that explodes.
     """
-    matched = attach(rows, Lookup(distinct_rows(table, on), on), how="inner")
+    matched = attach(rows, Lookup(distinct_rows(table, on), on, "inner"))
     totals = matched.groupBy(*keys).agg(F.sum("row_count").alias("match_count"))
     return totals.filter(F.col("match_count") > 1)
 

@@ -12,7 +12,7 @@ def lookup_join(
     rows: DataFrame, table: DataFrame, key: str, columns: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Add columns from the table's row with the same key."""
-    return attach(rows, Lookup(table.select(key, *columns), [key]), how=how)
+    return attach(rows, Lookup(table.select(key, *columns), [key], how))
 
 
 def update_from(
@@ -55,12 +55,12 @@ def membership(table: DataFrame, key: str, flag: str) -> Lookup:
 
 def rows_with_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is among the wanted ones, repeats included."""
-    return attach(rows, Lookup(wanted.select(*keys).distinct(), keys), how="left_semi")
+    return attach(rows, Lookup(wanted.select(*keys).distinct(), keys, "left_semi"))
 
 
 def unmatched_rows(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is null or absent from the table, repeats included."""
-    return attach(rows, Lookup(table.select(*keys).distinct(), keys), how="left_anti")
+    return attach(rows, Lookup(table.select(*keys).distinct(), keys, "left_anti"))
 
 
 def missing_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -87,7 +87,7 @@ def new_rows_only(rows: DataFrame, target: DataFrame, keys: Sequence[str]) -> Da
     """
     stored, offered = target.select(*keys), rows.select(*keys)
     if not fits_broadcast(stored) and fits_broadcast(offered):
-        stored = stored.join(F.broadcast(offered), list(keys), "left_semi")
+        stored = stored.join(offered, list(keys), "left_semi")
     return rows.join(stored, list(keys), "left_anti").select(*rows.columns)
 
 

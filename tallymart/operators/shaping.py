@@ -70,6 +70,11 @@ def with_blank_row(rows: DataFrame) -> DataFrame:
     return append_rows(rows, rows.sparkSession.range(1, numPartitions=1).select())
 
 
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Regroup the few rows that a filter left of many, so that a write makes no tiny files."""
+    return rows.hint("rebalance")
+
+
 def drop_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Remove columns. Unlike with ``DataFrame.drop``, a misspelt name is an error."""
     if unknown := sorted(set(columns) - set(rows.columns)):

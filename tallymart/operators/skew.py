@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -15,14 +16,17 @@ from tallymart.sources.scratch import materialize
 HOT_KEY_COUNT = 1_000
 PROBE_FRACTION = 0.01
 
+# A right or full join would return the salted copies of an unmatched row.
+JOIN_TYPES = ("left", "inner", "left_semi", "left_anti")
 BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 
 
 class Lookup(NamedTuple):
-    """A table to join, and the columns to join it on."""
+    """A table to join, the columns to join it on, and one of the ``JOIN_TYPES``."""
 
     table: DataFrame
     keys: Sequence[str]
+    how: str = "left"
 
 
 def shuffle_width(rows: DataFrame) -> int:
@@ -38,30 +42,42 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(size) <= int(amount) * BYTE_UNITS[unit]
 
 
-def attach(rows: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:
-    """Join each lookup to the rows on columns of the rows, without a task per hot key.
+def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
+    """Join each lookup to the rows, on columns of the rows, without a task per hot key.
 
-    A lookup within the broadcast threshold is broadcast, so the rows don't move. For a
+    Spark broadcasts a lookup that is within its threshold, so the rows don't move. For a
     larger one, the rows of the busiest keys and of null keys are salted over all shuffle
     partitions, and the lookup's rows for those keys are copied to each.
 
-    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. The rows' columns come first.
+    The result has the rows' columns followed by those of each lookup.
     """
-    if how not in ("left", "inner", "left_semi", "left_anti"):
-        raise ValueError(f"cannot attach with a {how!r} join")
+    if refused := {lookup.how for lookup in lookups}.difference(JOIN_TYPES):
+        raise ValueError(f"cannot attach with the join types {sorted(refused)}")
+    # The optimizer moves nothing across a salt. So small joins that remove rows go before
+    # the shuffles, and small joins that only add columns go after them.
+    filtering, large, widening = [], [], []
+    for lookup in lookups:
+        small = widening if lookup.how == "left" else filtering
+        (small if fits_broadcast(lookup.table) else large).append(lookup)
+    joined = _join_each(_join_salted(_join_each(rows, filtering), large), widening)
+    added = (name for lookup in lookups for name in lookup.table.columns if name in joined.columns)
+    return joined.select(*dict.fromkeys([*rows.columns, *added]))
+
+
+def _join_each(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
+    for table, keys, how in lookups:
+        rows = rows.join(table, list(keys), how)
+    return rows
+
+
+def _join_salted(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
+    """Neighbouring lookups on the same keys share a salt, and with it a shuffle of the rows."""
     joined = rows
-    hot_keys: dict[str, DataFrame] = {}
-    for table, keys in lookups:
-        if fits_broadcast(table):
-            joined = joined.join(F.broadcast(table), list(keys), how)
-            continue
-        salt = "_salt_" + "_".join(keys)
-        if salt not in hot_keys:
-            hot_keys[salt] = _busiest_keys(rows, keys)
-            joined = _scatter(joined, hot_keys[salt], keys, salt)
-        joined = joined.join(_replicate(table, hot_keys[salt], keys, salt), [*keys, salt], how)
-    own = rows.columns
-    return joined.select(*own, *(c for c in joined.columns if c not in own and c not in hot_keys))
+    for keys, sharing in groupby(lookups, lambda lookup: tuple(lookup.keys)):
+        hot = _busiest_keys(rows, keys)
+        salted = [Lookup(_replicate(t, hot, keys), [*keys, "_salt"], how) for t, _, how in sharing]
+        joined = _join_each(_scatter(joined, hot, keys), salted).drop("_salt")
+    return joined
 
 
 def _busiest_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -71,14 +87,14 @@ def _busiest_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return F.broadcast(materialize(counts.orderBy(F.desc("_hot")).limit(HOT_KEY_COUNT)))
 
 
-def _scatter(rows: DataFrame, hot: DataFrame, keys: Sequence[str], salt: str) -> DataFrame:
+def _scatter(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Salt by input partition: that separates identical rows too, and a retry repeats it."""
     crowded = F.isnotnull("_hot") | any_null(keys)
     spread = F.when(crowded, F.spark_partition_id() % shuffle_width(rows)).otherwise(0)
-    return rows.join(hot, list(keys), "left").withColumn(salt, spread).drop("_hot")
+    return rows.join(hot, list(keys), "left").withColumn("_salt", spread).drop("_hot")
 
 
-def _replicate(table: DataFrame, hot: DataFrame, keys: Sequence[str], salt: str) -> DataFrame:
+def _replicate(table: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
     last = F.when(F.isnotnull("_hot"), shuffle_width(table) - 1).otherwise(0)
     copies = F.explode(F.sequence(F.lit(0), last))
-    return table.join(hot, list(keys), "left").withColumn(salt, copies).drop("_hot")
+    return table.join(hot, list(keys), "left").withColumn("_salt", copies).drop("_hot")

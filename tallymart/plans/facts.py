@@ -9,6 +9,7 @@ from tallymart.functions.rows import nulls_last
 from tallymart.operators.joins import new_rows_only, update_from
 from tallymart.operators.ranking import first_per_key
 from tallymart.operators.repairs import drop_null_rows, incomplete_rows
+from tallymart.operators.shaping import in_few_files
 from tallymart.operators.skew import Lookup, attach
 from tallymart.plans.cleaning import clean, repair
 from tallymart.plans.dimensions import ACTION, new_date_rows, with_inserts
@@ -47,7 +48,7 @@ def missing_key_reason() -> Column:
 def write_rejects(sales: DataFrame, target: Warehouse, label: str = "") -> DataFrame:
     """Keep the extract's sales that lack an order or a product in ``sales_rejects``."""
     rejects = incomplete_rows(sales, SALE_KEY).withColumn("reason", missing_key_reason())
-    return target.table("sales_rejects").replace(rejects, label)
+    return target.table("sales_rejects").replace(in_few_files(rejects), label)
 
 
 def append_new_facts(sales: DataFrame, target: Warehouse, label: str = "") -> DataFrame:

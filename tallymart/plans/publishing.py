@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymart.functions import measures as m
 from tallymart.operators.constraints import RowRule, require
 from tallymart.operators.counts import repeated_key_lookup
 from tallymart.operators.joins import lookup_join, membership
@@ -52,6 +53,17 @@ def publish_sales(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return write_published_sales(Warehouse(spark, data_dir), Warehouse(spark, output_dir))
 
 
+def publish_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales and revenue that publishing would keep, and leave out for each reason."""
+    outcome = (
+        F.when(F.isnotnull("broken_rules"), "quarantined")
+        .when(F.col("customer_id") == UNKNOWN, "unknown_customer")
+        .otherwise("published")
+    )
+    sales = with_broken_rules(Warehouse(spark, data_dir))
+    return sales.groupBy(outcome.alias("outcome"), "broken_rules").agg(m.sale_count(), m.revenue())
+
+
 def enrich_locations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from tallymart.operators.counts import contribution_share
 from tallymart.operators.ranking import top_bottom
 from tallymart.operators.sequences import running_totals
 from tallymart.reports.slicers import CLEAR, Slicers
-from tallymart.reports.view import dated_sales, is_identified, sales_with, with_member_name
+from tallymart.reports.view import is_identified, purchase_history, sales_with, with_member_name
 from tallymart.schemas import NET_TOTAL
 from tallymart.sources.warehouse import Warehouse
 
@@ -69,7 +69,7 @@ def customer_cohort_retention(
     spark: SparkSession, data_dir: str, slicers: Slicers = CLEAR
 ) -> DataFrame:
     """How many of each month's new customers buy in each later month."""
-    sales = dated_sales(Warehouse(spark, data_dir), slicers=slicers, where=is_identified())
+    sales = purchase_history(Warehouse(spark, data_dir), slicers)
     # However much a customer buys, the calendar bounds their set of months.
     customers = sales.groupBy("customer_id").agg(
         F.collect_set(month_start("order_date")).alias("months")
@@ -96,7 +96,7 @@ def customer_reorder_gaps(
     Only a customer's distinct days are gathered, which the calendar bounds. Further orders on
     those days are gaps of 0, and it is enough to know how many there are.
     """
-    sales = dated_sales(Warehouse(spark, data_dir), slicers=slicers, where=is_identified())
+    sales = purchase_history(Warehouse(spark, data_dir), slicers)
     orders = sales.groupBy("customer_id", "order_id").agg(F.min("order_date").alias("day"))
     customers = orders.groupBy("customer_id").agg(
         F.count("*").alias("order_count"), F.sort_array(F.collect_set("day")).alias("days")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallymart.functions import measures as m
 from tallymart.functions.rows import as_rows
 from tallymart.reports.slicers import CLEAR, SLICER_COLUMNS, Slicers, cube_grain
-from tallymart.reports.view import dated_sales, is_identified, sales_with
+from tallymart.reports.view import purchase_history, sales_with
 from tallymart.sources.warehouse import Warehouse
 
 # 2^13 HyperLogLog registers give a standard error of 1.2%, and 2^12 Theta entries one of 1.6%.
@@ -47,7 +47,7 @@ def approx_active_customers(
     merged twice instead of 365 times. Theta sketches depend only on the set of customers,
     so neither repeat sales nor the order of the rows moves an estimate.
     """
-    sales = dated_sales(Warehouse(spark, data_dir), slicers=slicers, where=is_identified())
+    sales = purchase_history(Warehouse(spark, data_dir), slicers)
     buyers = F.theta_sketch_agg(_token("customer_id"), THETA_SIZE_LOG2).alias("buyers")
     days = sales.groupBy("order_date").agg(m.sale_count(), buyers)
 

@@ -1,10 +1,14 @@
-"""The headline figures."""
+"""The headline figures, and measures at a grain of the reader's choice."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymart.functions import measures as m
+from tallymart.functions.money import DiscountUnit
 from tallymart.reports.slicers import CLEAR, Slicers
 from tallymart.reports.view import sales_with
+from tallymart.schemas import FACT_SALES
 from tallymart.sources.warehouse import Warehouse
 
 
@@ -25,3 +29,22 @@ def regional_sales(spark: SparkSession, data_dir: str, slicers: Slicers = CLEAR)
     """Orders, net revenue and profit by the customer's region and state."""
     sales = sales_with(Warehouse(spark, data_dir), "region", "state", "profit", slicers=slicers)
     return sales.groupBy("region", "state").agg(m.order_count(), m.net_revenue(), m.profit())
+
+
+def evaluate_measures(
+    spark: SparkSession,
+    data_dir: str,
+    by: Sequence[str] = ("year", "quarter", "category"),
+    measures: Sequence[str] = tuple(m.MEASURES),
+    slicers: Slicers = CLEAR,
+    discount_unit: DiscountUnit = "fraction",
+) -> DataFrame:
+    """Any of the measures by any columns of the star, for a question that no report answers."""
+    if unknown := sorted(set(measures) - set(m.MEASURES)):
+        raise ValueError(f"no such measures: {unknown}")
+    attributes = [column for column in by if column not in FACT_SALES.names]
+    if set(measures) & set(m.PROFIT_MEASURES):
+        attributes.append("profit")
+    star = Warehouse(spark, data_dir)
+    sales = sales_with(star, *attributes, slicers=slicers, discount_unit=discount_unit)
+    return sales.groupBy(*by).agg(*(m.MEASURES[name]() for name in measures))

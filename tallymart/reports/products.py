@@ -1,4 +1,4 @@
-"""Returns, missing costs and price changes of the products."""
+"""Profit, returns, missing costs and price changes of the products."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -7,6 +7,7 @@ from tallymart.functions import measures as m
 from tallymart.functions.money import ratio
 from tallymart.functions.text import is_return
 from tallymart.operators.counts import contribution_share
+from tallymart.operators.ranking import top_bottom
 from tallymart.operators.repairs import drop_null_rows
 from tallymart.plans.cleaning import clean
 from tallymart.reports.slicers import CLEAR, Slicers
@@ -14,6 +15,19 @@ from tallymart.reports.view import sales_with
 from tallymart.sources.warehouse import Warehouse
 
 
+def top_bottom_products(
+    spark: SparkSession, data_dir: str, slicers: Slicers = CLEAR, places: int = 5
+) -> DataFrame:
+    """The products that earn the most and the least profit in each category."""
+    star = Warehouse(spark, data_dir)
+    sales = sales_with(star, "profit", slicers=slicers)
+    products = sales.groupBy("product_id").agg(m.net_revenue(), m.discount_pct(), m.profit())
+    named = products.join(star["dim_products"], "product_id", "left").select(
+        "category", "product_id", "product_name", "net_revenue", "discount_pct", "profit"
+    )
+    return top_bottom(named, "profit", "product_id", places, within=["category"])
+
+
 def return_impact(spark: SparkSession, data_dir: str, slicers: Slicers = CLEAR) -> DataFrame:
     """Return rates, and the net revenue that returns take back, by kind of product."""
     sales = sales_with(Warehouse(spark, data_dir), "category", "sub_category", slicers=slicers)

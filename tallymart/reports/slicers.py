@@ -25,10 +25,6 @@ class Slicers:
         if any(isinstance(values, str | int) for values in asdict(self).values()):
             raise TypeError("a slicer takes a list of values, not a single value")
 
-    def chosen(self) -> dict[str, Sequence]:
-        """The listed values of each filter that is not clear."""
-        return {name: values for name, values in asdict(self).items() if values}
-
 
 CLEAR = Slicers()
 
@@ -38,13 +34,18 @@ def comparable(slicer: str, value: Column) -> Column:
     return value if slicer == "year" else standard_text(value)
 
 
+def slicer_conditions(slicers: Slicers) -> dict[str, Column]:
+    """The condition that each filter in use sets on its column."""
+    return {
+        name: comparable(name, F.col(name)).isin([comparable(name, F.lit(v)) for v in values])
+        for name, values in asdict(slicers).items()
+        if values
+    }
+
+
 def apply_slicers(sales: DataFrame, slicers: Slicers) -> DataFrame:
-    """The sales that pass the filters."""
-    conditions = [
-        comparable(name, F.col(name)).isin([comparable(name, F.lit(value)) for value in values])
-        for name, values in slicers.chosen().items()
-    ]
-    return sales.filter(all_of(conditions)) if conditions else sales
+    """Filter rows that carry the slicer columns already, such as a saved sales view."""
+    return sales.filter(all_of(slicer_conditions(slicers).values()))
 
 
 def cube_grain() -> Column:

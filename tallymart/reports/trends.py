@@ -8,7 +8,7 @@ from tallymart.functions.dates import month_number, month_start
 from tallymart.functions.money import ratio
 from tallymart.operators.counts import contribution_share
 from tallymart.reports.slicers import CLEAR, Slicers
-from tallymart.reports.view import dated_sales, sales_with
+from tallymart.reports.view import is_dated, sales_with
 from tallymart.sources.warehouse import Warehouse
 
 
@@ -36,7 +36,7 @@ def seasonal_sales(spark: SparkSession, data_dir: str, slicers: Slicers = CLEAR)
 
 def category_growth(spark: SparkSession, data_dir: str, slicers: Slicers = CLEAR) -> DataFrame:
     """Each category's monthly net revenue, year to date, and growth on a month and a year ago."""
-    sales = dated_sales(Warehouse(spark, data_dir), "category", slicers=slicers)
+    sales = sales_with(Warehouse(spark, data_dir), "category", slicers=slicers, during=is_dated())
     months = sales.groupBy("category", month_start("order_date")).agg(m.net_revenue())
     timeline = Window.partitionBy("category").orderBy(month_number("month_start"))
     this_year = Window.partitionBy("category", F.year("month_start")).orderBy("month_start")

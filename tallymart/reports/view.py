@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.functions.money import DiscountUnit, sale_cost, sale_net
+from tallymart.functions.rows import all_of
 from tallymart.operators.joins import lookup_join
 from tallymart.operators.shaping import retype_columns
 from tallymart.operators.skew import Lookup, attach
-from tallymart.reports.slicers import CLEAR, Slicers, apply_slicers
+from tallymart.reports.slicers import CLEAR, Slicers, slicer_conditions
 from tallymart.schemas import KEYS, NET_TOTAL, REFERENCES, SCHEMAS, UNKNOWN
 from tallymart.sources.warehouse import Tables, Warehouse
 
@@ -21,16 +22,24 @@ ATTRIBUTES = {
 ALL_ATTRIBUTES = tuple(column for columns in ATTRIBUTES.values() for column in columns)
 
 
-def attribute_lookups(star: Tables, attributes: Iterable[str]) -> list[Lookup]:
-    """The joins that supply the attributes, and no others. ``profit`` asks for the unit cost."""
-    wanted = {"unit_cost" if name == "profit" else name for name in attributes}
+def attribute_lookups(
+    star: Tables, attributes: Iterable[str], **conditions: Column
+) -> list[Lookup]:
+    """The joins that supply the attributes, and no others. ``profit`` asks for the unit cost.
+
+    A condition on an attribute filters its table, and the join then drops the other sales.
+    """
+    wanted = {"unit_cost" if name == "profit" else name for name in [*attributes, *conditions]}
     if unknown := wanted.difference(ALL_ATTRIBUTES):
         raise ValueError(f"no such attributes: {sorted(unknown)}")
-    return [
-        Lookup(star[name].select(*KEYS[name], *needed), KEYS[name])
-        for name, columns in ATTRIBUTES.items()
-        if (needed := [column for column in columns if column in wanted])
-    ]
+    lookups = []
+    for name, columns in ATTRIBUTES.items():
+        if needed := [column for column in columns if column in wanted]:
+            table, how = star[name].select(*KEYS[name], *needed), "left"
+            if required := [conditions[column] for column in needed if column in conditions]:
+                table, how = table.filter(all_of(required)), "inner"
+            lookups.append(Lookup(table, KEYS[name], how))
+    return lookups
 
 
 def with_amounts(sales: DataFrame, discount_unit: DiscountUnit = "fraction") -> DataFrame:
@@ -45,24 +54,29 @@ def sales_with(
     *attributes: str,
     slicers: Slicers = CLEAR,
     where: Column | None = None,
+    during: Column | None = None,
     discount_unit: DiscountUnit = "fraction",
 ) -> DataFrame:
     """The sales that pass the slicers, with their ``net_revenue`` and the named attributes.
 
     An attribute is a column of a dimension, ``unit_cost`` or ``profit``. A sale whose member
-    is missing stays, with null attributes. ``where`` filters the fact before any join.
+    is missing stays, with null attributes. ``where`` is a further condition on the fact's own
+    columns, and ``during`` one on the ``order_date``.
     """
     fact = star["fact_sales"] if where is None else star["fact_sales"].filter(where)
-    sales = attach(fact, *attribute_lookups(star, [*attributes, *slicers.chosen()]))
-    return with_amounts(apply_slicers(sales, slicers), discount_unit)
+    conditions = slicer_conditions(slicers) | ({} if during is None else {"order_date": during})
+    sales = attach(fact, *attribute_lookups(star, attributes, **conditions))
+    return with_amounts(sales, discount_unit)
 
 
-def dated_sales(
-    star: Tables, *attributes: str, slicers: Slicers = CLEAR, where: Column | None = None
-) -> DataFrame:
-    """Like :func:`sales_with`, for the sales that have an ``order_date``."""
-    sales = sales_with(star, "order_date", *attributes, slicers=slicers, where=where)
-    return sales.filter(F.isnotnull("order_date"))
+def purchase_history(star: Tables, slicers: Slicers = CLEAR) -> DataFrame:
+    """The sales that have both a real customer and an ``order_date``."""
+    return sales_with(star, slicers=slicers, where=is_identified(), during=is_dated())
+
+
+def is_dated() -> Column:
+    """Whether a sale has an order date."""
+    return F.isnotnull("order_date")
 
 
 def is_identified() -> Column:

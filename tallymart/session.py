@@ -17,7 +17,7 @@ SETTINGS = {
     # Beyond 2,000 partitions Spark averages shuffle block sizes, which would hide skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Keep a sketch per day or report cell in a hash table instead of sorting the sales.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # A multi-table load generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows plan building.

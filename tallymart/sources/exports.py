@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.functions.csv_lines import has_plain_numbers, is_header, is_well_formed, text_fields
-from tallymart.operators.shaping import conform_schema, with_computed_once
+from tallymart.operators.shaping import conform_schema, in_few_files, with_computed_once
 from tallymart.schemas import EXPORTED_SALE
 from tallymart.sources.scans import file_stream
 
@@ -51,5 +51,5 @@ def accepted_sales(judged: DataFrame) -> DataFrame:
 
 def rejected_lines(judged: DataFrame) -> DataFrame:
     """The malformed lines with their file and the reason. Blanks and headers are no fault."""
-    rejected = judged.filter(F.col("verdict").isin(*REJECTING_VERDICTS))
+    rejected = in_few_files(judged.filter(F.col("verdict").isin(*REJECTING_VERDICTS)))
     return rejected.select("file_name", "line_text", F.col("verdict").alias("reason"))

@@ -1,4 +1,4 @@
-"""Rows from outside a warehouse folder: other formats, catalog tables, arriving files."""
+"""Reading rows from files, catalog tables and folders in which files arrive."""
 
 from collections.abc import Iterable, Mapping
 from typing import Any
@@ -19,15 +19,19 @@ FORMAT_OPTIONS = {
 
 
 def scan_table(
-    spark: SparkSession, source: str, schema: StructType, source_format: str = "parquet"
+    spark: SparkSession,
+    source: str | list[str],
+    schema: StructType | None,
+    source_format: str = "parquet",
 ) -> DataFrame:
-    """Read files, or with the format ``table`` a catalog table, under a declared schema.
+    """Read files or, with the format ``table``, a catalog table; without a schema, as stored.
 
-    Nothing is inferred, and a record that does not fit fails the read. For CSV files of
-    uneven quality use :func:`tallymart.plans.ingest.import_export_files` instead.
+    A record that does not fit the schema fails the read. For CSV files of uneven quality use
+    :func:`tallymart.plans.ingest.import_export_files` instead.
     """
     if source_format == "table":
-        return conform_schema(spark.table(source), schema)
+        stored = spark.table(source)
+        return stored if schema is None else conform_schema(stored, schema)
     if source_format not in FORMAT_OPTIONS:
         raise ValueError(f"unknown source format {source_format!r}")
     return spark.read.load(source, source_format, schema, **FORMAT_OPTIONS[source_format])

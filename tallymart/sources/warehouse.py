@@ -29,7 +29,7 @@ from tallymart.operators.shaping import conform_schema
 from tallymart.schemas import KEYS, SCHEMAS
 from tallymart.session import concurrently
 from tallymart.sources import folders
-from tallymart.sources.scans import empty_table
+from tallymart.sources.scans import empty_table, scan_table
 from tallymart.sources.scratch import new_folder
 
 log = logging.getLogger(__name__)
@@ -137,7 +137,7 @@ class Table:
         return replace_rows(rows, newest, KEYS[self.name])
 
     def _scan(self, writes: Sequence[Write], schema: StructType | None) -> DataFrame:
-        return self.spark.read.load([write.path for write in writes], "parquet", schema)
+        return scan_table(self.spark, [write.path for write in writes], schema)
 
     def _write(self, mode: str, rows: DataFrame, label: str, notes: Sequence[str]) -> DataFrame:
         if not LABEL.fullmatch(label):

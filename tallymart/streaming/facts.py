@@ -8,6 +8,7 @@ from tallymart.functions.rows import any_of, nulls_last
 from tallymart.operators.joins import new_rows_only
 from tallymart.operators.ranking import first_per_key
 from tallymart.operators.repairs import drop_null_rows
+from tallymart.operators.shaping import in_few_files
 from tallymart.plans.cleaning import repair
 from tallymart.plans.dimensions import new_date_rows
 from tallymart.plans.facts import CORRECTABLE, missing_key_reason, with_date_key
@@ -66,4 +67,4 @@ def stream_fact_load(
 def _unusable_rows(raw: DataFrame) -> DataFrame:
     undated = any_of(day_first_date(F.col(name)).isNull() for name in SALE_DATES)
     reason = F.when(undated, "no_date").otherwise(missing_key_reason())
-    return raw.withColumn("reason", reason).filter(F.isnotnull("reason"))
+    return in_few_files(raw.withColumn("reason", reason).filter(F.isnotnull("reason")))

@@ -17,6 +17,8 @@ from tallymart.sources.warehouse import Warehouse
 from tallymart.streaming.runner import CATCH_UP, Pace, raw_sales_stream, run_aggregation
 
 DAY_AND_REGION = KEYS["daily_revenue"]
+# These tables are far smaller than the sales, so their upserts are folded in often.
+MAX_PENDING_UPSERTS = 20
 
 
 def latest_prices(raw: DataFrame) -> DataFrame:
@@ -98,7 +100,10 @@ def stream_daily_revenue(
 
 
 def _upsert(name: str, rows: DataFrame, target: Warehouse, label: str) -> None:
-    target.table(name).upsert(rows, label)
+    table = target.table(name)
+    table.upsert(rows, label)
+    if len(table.current_writes()) > MAX_PENDING_UPSERTS:
+        table.compact()
 
 
 def _add_to_totals(data_dir: str, sales: DataFrame, target: Warehouse, label: str) -> None:
@@ -115,4 +120,4 @@ def _add_to_totals(data_dir: str, sales: DataFrame, target: Warehouse, label: st
         .groupBy(*DAY_AND_REGION)
         .agg(*totals, F.max("touched").alias("touched"))
     )
-    table.upsert(revised.filter("touched"), label)
+    _upsert(table.name, revised.filter("touched"), target, label)

@@ -1,16 +1,45 @@
-"""Every job with an exact result gives that of its DuckDB statement."""
+"""Every job with an exact result gives that of its DuckDB statement, by plans that scale."""
+
+import re
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallymart.crosscheck import STATEMENTS
 from tallymart.jobs import all_jobs
-from tests.support import assert_crosschecks
+from tests.support import assert_crosschecks, plan_of
 
 JOBS = all_jobs()
 STATEMENT_OF = {name: name for name in JOBS if name in STATEMENTS}
 STATEMENT_OF["stream_clean_sales"] = "clean_sales"
 WITHOUT_STATEMENT = sorted(set(JOBS) - set(STATEMENT_OF) - {"import_export_files"})
 
+ALL_PAIRS_OR_PYTHON = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow")
+# A window without partitions, other than the one over a single row per slice.
+GLOBAL_WINDOW = re.compile(r"Window \[.*\) AS [^]]*](, \[(?!_slice)[^]]* NULLS \w+])?$", re.M)
+
+
+def run_checking_plans(spark, name, data_dir):
+    """Run a job, and check the plan of its result and of everything that it writes."""
+    write = DataFrameWriter.parquet
+    with patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=write) as writes:
+        result = JOBS[name](spark, data_dir)
+    for rows in [result, *(call.args[0]._df for call in writes.call_args_list)]:
+        plan = plan_of(rows)
+        assert not ALL_PAIRS_OR_PYTHON.search(plan), plan
+        assert not GLOBAL_WINDOW.search(plan), plan
+    return result
+
+
+@pytest.mark.parametrize(
+    ("window", "is_global"),
+    [("", True), ("order by id", True), ("partition by id % 2 order by id", False)],
+)
+def test_a_window_without_partitions_would_be_noticed(spark, window, is_global):
+    plan = plan_of(spark.range(9).selectExpr(f"sum(id) over ({window}) as total"))
+    assert bool(GLOBAL_WINDOW.search(plan)) == is_global
+
 
 @pytest.mark.parametrize("name", STATEMENT_OF)
 def test_on_sample_tables(spark, sample_dir, name):
@@ -20,7 +49,8 @@ def test_on_sample_tables(spark, sample_dir, name):
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", STATEMENT_OF)
 def test_on_awkward_rows_with_the_plans_of_a_large_run(spark, awkward_dir, name):
-    assert_crosschecks(JOBS[name](spark, awkward_dir), awkward_dir, STATEMENT_OF[name])
+    result = run_checking_plans(spark, name, awkward_dir)
+    assert_crosschecks(result, awkward_dir, STATEMENT_OF[name])
 
 
 @pytest.mark.parametrize("name", STATEMENT_OF)
@@ -28,6 +58,12 @@ def test_on_empty_tables(spark, empty_dir, name):
     assert_crosschecks(JOBS[name](spark, empty_dir), empty_dir, STATEMENT_OF[name])
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("name", WITHOUT_STATEMENT)
+def test_estimates_and_models_with_the_plans_of_a_large_run(spark, awkward_dir, name):
+    assert run_checking_plans(spark, name, awkward_dir).toArrow().num_rows > 0
+
+
 @pytest.mark.parametrize("name", WITHOUT_STATEMENT)
 def test_estimates_and_models_of_nothing_are_empty(spark, empty_dir, name):
     assert JOBS[name](spark, empty_dir).collect() == []

@@ -31,7 +31,7 @@ def members(spark):
 @pytest.mark.usefixtures("either_size")
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_attaching_equals_a_plain_join(skewed, members, how):
-    attached = attach(skewed, Lookup(members, ["key"]), how=how)
+    attached = attach(skewed, Lookup(members, ["key"], how))
     assert rows_of(attached) == rows_of(skewed.join(members, "key", how))
 
 
@@ -64,7 +64,7 @@ def test_two_lookups_on_one_key_shuffle_the_rows_once(skewed, members):
 
 def test_a_join_that_would_repeat_salted_copies_is_refused(skewed, members):
     with pytest.raises(ValueError, match="full"):
-        attach(skewed, Lookup(members, ["key"]), how="full")
+        attach(skewed, Lookup(members, ["key"], "full"))
 
 
 @pytest.mark.usefixtures("either_size")

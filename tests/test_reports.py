@@ -7,11 +7,11 @@ import pytest
 from tallymart.crosscheck import STATEMENTS, crosscheck_sql
 from tallymart.jobs import all_jobs
 from tallymart.reports.customers import customer_cohort_retention, customer_reorder_gaps
-from tallymart.reports.overview import kpi_cards
+from tallymart.reports.overview import evaluate_measures, kpi_cards
 from tallymart.reports.selections import sliced_kpis, slicer_cube
-from tallymart.reports.slicers import Slicers
+from tallymart.reports.slicers import Slicers, apply_slicers
 from tallymart.reports.trends import category_growth
-from tallymart.reports.view import sales_with
+from tallymart.reports.view import sales_view, sales_with
 from tallymart.sources.warehouse import Warehouse
 from tests.awkward import SELECTIONS
 from tests.support import (
@@ -20,6 +20,7 @@ from tests.support import (
     day,
     fact_sale,
     frame,
+    plan_of,
     rows_of,
     write_warehouse,
 )
@@ -54,11 +55,29 @@ def test_saved_selections_filter_as_slicers_do(spark, awkward_dir):
     assert rows_of(sliced_kpis(spark, awkward_dir)) == one_by_one
 
 
+def test_slicing_the_view_equals_slicing_the_star(spark, awkward_dir):
+    view = sales_view(spark, awkward_dir)
+    for _, *lists in SELECTIONS:
+        sliced = sales_view(spark, awkward_dir, Slicers(*lists))
+        assert rows_of(apply_slicers(view, Slicers(*lists))) == rows_of(sliced)
+
+
 def test_slips_in_a_request_are_refused(spark, empty_dir):
     with pytest.raises(TypeError, match="list of values"):
         Slicers(category="Toys")
     with pytest.raises(ValueError, match="colour"):
-        sales_with(Warehouse(spark, empty_dir), "colour")
+        evaluate_measures(spark, empty_dir, by=["colour"])
+    with pytest.raises(ValueError, match="charm"):
+        evaluate_measures(spark, empty_dir, measures=["charm"])
+
+
+def test_a_year_is_selected_before_the_sales_are_shuffled_to_a_large_dimension(spark, sample_dir):
+    stored = Warehouse(spark, sample_dir)
+    many = spark.range(10**9).selectExpr("string(id) as customer_id", "'Ann' as customer_name")
+    star = {name: stored[name] for name in ("fact_sales", "dim_dates")} | {"dim_customers": many}
+    plan = plan_of(sales_with(star, "customer_name", slicers=Slicers(year=[2022])))
+    assert plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin [date_id")
+    assert "EqualTo(year,2022)" in plan
 
 
 def test_a_view_needs_only_the_tables_that_supply_its_attributes(spark):

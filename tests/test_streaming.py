@@ -110,6 +110,15 @@ def test_the_fact_takes_each_sale_once_across_stops(spark, awkward_dir, landing,
     assert set(rows_of(rejects, "reason")) == {("no_date",), ("no_order_id",), ("no_product_id",)}
 
 
+def test_a_live_table_folds_its_upserts(spark, awkward_dir, landing, output, monkeypatch):
+    monkeypatch.setattr("tallymart.streaming.monitors.MAX_PENDING_UPSERTS", 2)
+    sales = landing.sales
+    landing.deliver(sales[:50], sales[50:200], sales[200:300], sales[300:])
+    totals = stream_daily_revenue(spark, landing.root, output.root, FILE_BY_FILE)
+    assert_crosschecks(totals, awkward_dir, "stream_daily_revenue")
+    assert len(output.table("daily_revenue").current_writes()) == 2
+
+
 def test_a_file_that_was_written_long_before_it_landed_is_read(spark, awkward_dir, landing, output):
     landing.deliver(landing.sales[:100])
     stream_quality_counts(spark, landing.root, output.root)
