@@ -41,7 +41,7 @@ def rank_duplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     repaired = repair(Warehouse(spark, data_dir)["raw_sales"]).select(*CLEAN_SALES.names)
     sales = drop_null_rows(repaired, ["order_id"])
     repeated = attach(sales, repeated_key_lookup(sales, ["order_id"], "left_semi"))
-    return rank_within_key(repeated, ["order_id"], nulls_last(PRECEDENCE), "row_num")
+    return rank_within_key(materialize(repeated), ["order_id"], nulls_last(PRECEDENCE), "row_num")
 
 
 def customer_attribute_versions(spark: SparkSession, data_dir: str) -> DataFrame:
