@@ -3,15 +3,22 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DAY_FIRST_FORMAT = "d-M-yyyy"
-# Spark's parser alone would also take signed years, the year 0 and days such as 001.
-DAY_FIRST_SHAPE = r"\A *[0-9]{1,2}-[0-9]{1,2}-(?!0000)[0-9]{4} *\z"
+# Spark's own date formats would also take signed years, the year 0 and days such as 001.
+DAY_FIRST = r"\A *(\d\d?)-(\d\d?)-(?!0000)(\d{4}) *\z"
+ZERO_PADDED = r"\A\d\d-\d\d-[1-9]\d\d\d\z"
 SECONDS_PER_DAY = 86_400
 
 
 def day_first_date(text: Column) -> Column:
-    """The day written as ``5-3-2024`` or ``05-03-2024``, outer spaces aside; otherwise null."""
-    return F.when(text.rlike(DAY_FIRST_SHAPE), F.try_to_date(F.trim(text), DAY_FIRST_FORMAT))
+    """The day written as ``5-3-2024`` or ``05-03-2024``, outer spaces aside; otherwise null.
+
+    Nearly all dates are zero-padded, and turning those round by position takes half the time.
+    """
+    octets = text.cast("binary")
+    by_position = F.concat(octets.substr(7, 4), octets.substr(3, 4), octets.substr(1, 2))
+    by_pattern = F.regexp_replace(F.regexp_substr(text, F.lit(DAY_FIRST)), DAY_FIRST, "$3-$2-$1")
+    year_first = F.when(text.rlike(ZERO_PADDED), by_position.cast("string")).otherwise(by_pattern)
+    return year_first.try_cast("date")
 
 
 def utc_date(timestamp: Column | str) -> Column:

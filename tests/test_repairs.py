@@ -1,6 +1,9 @@
 """Row repairs and changes of shape."""
 
+import calendar
+import datetime
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from pyspark.errors import PySparkException
@@ -8,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallymart.operators import repairs, shaping
 from tallymart.schemas import BIGINT, DATE, INT, TEXT, schema_of
-from tests.support import day, frame, plan_of, rows_of
+from tests.support import day, frame, plan_of, rows_of, settings
 
 # Made-up date texts, most of them corrupted on purpose.
 READABLE = {
@@ -43,6 +46,18 @@ def test_only_real_days_written_day_first_are_read(spark):
     assert dict(rows_of(repairs.parse_dates(texts, ["day"]))) == expected
 
 
+def test_padded_and_unpadded_dates_agree_with_the_calendar_in_any_time_zone(spark):
+    expected = {}
+    for d, m, year in product(range(33), range(14), (999, 1582, 1900, 2000, 2011, 2024)):
+        real = 1 <= m <= 12 and 1 <= d <= calendar.monthrange(year, m)[1]
+        spellings = f"{d}-{m}-{year:04}", f"{d:02}-{m:02}-{year:04}"
+        expected |= dict.fromkeys(spellings, datetime.date(year, m, d) if real else None)
+    texts = frame(spark, "text string, day string", zip(expected, expected))
+    # Samoa's clocks skipped 30 December 2011.
+    with settings(spark, {"spark.sql.session.timeZone": "Pacific/Apia"}):
+        assert dict(rows_of(repairs.parse_dates(texts, ["day"]))) == expected
+
+
 def test_another_date_format_can_be_named_and_dates_pass_through(spark):
     rows = frame(spark, "text string, typed date", [(" 2024/03/05", "2020-01-02"), ("x", None)])
     parsed = repairs.parse_dates(rows, ["text", "typed"], "yyyy/MM/dd")
