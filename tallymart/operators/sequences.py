@@ -18,36 +18,30 @@ def running_totals(
     order: Sequence[Column | str],
     amounts: Mapping[str, Column],
     within: Sequence[str] = (),
+    slices: int | None = None,
 ) -> DataFrame:
-    """Add, for each named amount, its sum up to and including the row. Nulls count as 0."""
-    sliced = _ordered_slices(rows, [*within, *order])
-    piece = F.struct("_slice", *within).alias("_piece")
+    """Add, for each named amount, its sum up to and including the row. Nulls count as 0.
+
+    Unless a number of ``slices`` is given, Spark makes as few as the size of the rows allows.
+    """
+    sliced = _ordered_slices(rows, [*within, *order], slices)
+    slice_count = max(len(sliced.inputFiles()), 1)
+    one_per_task = sliced.repartitionById(slice_count, "_slice")
     so_far = Window.partitionBy("_slice", *within).orderBy(*order)
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    earlier = Window.partitionBy(*within).orderBy("_slice")
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-
-    # Only the first group of a slice can have begun earlier: at most one row per slice.
-    carried = (
-        sliced.groupBy("_slice", *within)
-        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-        .select(piece, *(F.sum(name).over(earlier).alias(f"_before_{name}") for name in amounts))
-        .dropna(how="all", subset=[f"_before_{name}" for name in amounts])
-    )
-    totals = (
-        (F.zeroifnull(F.sum(amount).over(so_far)) + F.zeroifnull(f"_before_{name}")).alias(name)
-        for name, amount in amounts.items()
-    )
-    one_per_task = sliced.repartitionById(shuffle_width(rows), "_slice")
-    offset = one_per_task.select("*", piece).join(F.broadcast(carried), "_piece", "left")
-    return offset.select(*rows.columns, *totals)
+    totals = {name: F.zeroifnull(F.sum(amount).over(so_far)) for name, amount in amounts.items()}
+    if slice_count > 1:
+        pieces = one_per_task.withColumn("_piece", F.struct("_slice", *within))
+        one_per_task = pieces.join(_carried_over(sliced, amounts, within), "_piece", "left")
+        totals = {name: total + F.zeroifnull(f"_before_{name}") for name, total in totals.items()}
+    return one_per_task.select(*rows.columns, *(t.alias(name) for name, t in totals.items()))
 
 
 def rank_within_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str
 ) -> DataFrame:
     """Number each key's rows from 1 without gaps. Identical rows get consecutive numbers."""
-    return running_totals(rows, order, {name: F.lit(1)}, within=keys)
+    return running_totals(rows, order, {name: F.lit(1)}, keys, slices=shuffle_width(rows))
 
 
 def assign_surrogate_keys(
@@ -69,12 +63,33 @@ def rank_descending(rows: DataFrame, metric: str, name: str) -> DataFrame:
     return attach(rows.select("*", score), Lookup(materialize(ranks), ["_score"])).drop("_score")
 
 
-def _ordered_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def _ordered_slices(
+    rows: DataFrame, order: Sequence[Column | str], slices: int | None
+) -> DataFrame:
     """The rows with a ``_slice`` number that never falls along the order.
 
     The partition that a row came from breaks ties, so that a flood of equal rows is cut up
     too. Spark draws new range bounds on every evaluation, hence the result is written down.
     """
     origin = rows.withColumn("_slice", F.spark_partition_id())
-    ranged = origin.repartitionByRange(shuffle_width(rows), *order, "_slice")
+    ranged = origin.repartitionByRange(*([slices] if slices else []), *order, "_slice")
     return materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+
+
+def _carried_over(
+    sliced: DataFrame, amounts: Mapping[str, Column], within: Sequence[str]
+) -> DataFrame:
+    """What a group holds before each slice that it continues in.
+
+    Only the first group of a slice can have begun earlier, so this is at most a row per slice.
+    """
+    earlier = Window.partitionBy(*within).orderBy("_slice")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    before = {f"_before_{name}": F.sum(name).over(earlier) for name in amounts}
+    return F.broadcast(
+        sliced.groupBy("_slice", *within)
+        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        .withColumns(before)
+        .dropna(how="all", subset=list(before))
+        .select(F.struct("_slice", *within).alias("_piece"), *before)
+    )

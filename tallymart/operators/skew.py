@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.functions.rows import any_null
+from tallymart.operators.shaping import in_few_files
 from tallymart.sources.scratch import materialize
 
-# How many of the busiest keys are spread over tasks, and the share of rows read to spot
-# them. Both steer only where a row is joined; every row is joined either way.
-HOT_KEY_COUNT = 1_000
+# A hot key is cut into pieces of which this many make up a task's fair share of the rows, and
+# is spotted in this fraction of them. Both steer only where a row is joined, never whether.
+PIECES_PER_TASK = 8
 PROBE_FRACTION = 0.01
 
 # A right or full join would return the salted copies of an unmatched row.
@@ -46,8 +47,8 @@ def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     """Join each lookup to the rows, on columns of the rows, without a task per hot key.
 
     Spark broadcasts a lookup that is within its threshold, so the rows don't move. For a
-    larger one, the rows of the busiest keys and of null keys are salted over all shuffle
-    partitions, and the lookup's rows for those keys are copied to each.
+    larger one, the rows of each hot key are salted into as many pieces as its share calls for,
+    and the lookup's rows for that key are copied to each. Null keys are spread out too.
 
     The result has the rows' columns followed by those of each lookup.
     """
@@ -64,6 +65,20 @@ def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     return joined.select(*dict.fromkeys([*rows.columns, *added]))
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that are too large for one piece, with their number of ``_pieces``.
+
+    Shares add up to 1, so there are fewer such keys than ``PIECES_PER_TASK`` per shuffle
+    partition, whatever the data. They are written down so that both sides see the same ones.
+    """
+    counts = rows.select(*keys).sample(PROBE_FRACTION, seed=0).groupBy(*keys)
+    counts, held = counts.agg(F.count("*").alias("_held")), F.col("_held")
+    share = held / counts.agg(F.sum(held)).scalar()
+    pieces = F.ceil(share * PIECES_PER_TASK * shuffle_width(rows)).cast("int").alias("_pieces")
+    hot = counts.filter(held > 1).select(*keys, pieces).filter(F.col("_pieces") > 1)
+    return F.broadcast(materialize(in_few_files(hot)))
+
+
 def _join_each(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     for table, keys, how in lookups:
         rows = rows.join(table, list(keys), how)
@@ -74,27 +89,19 @@ def _join_salted(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     """Neighbouring lookups on the same keys share a salt, and with it a shuffle of the rows."""
     joined = rows
     for keys, sharing in groupby(lookups, lambda lookup: tuple(lookup.keys)):
-        hot = _busiest_keys(rows, keys)
+        hot = hot_keys(rows, keys)
         salted = [Lookup(_replicate(t, hot, keys), [*keys, "_salt"], how) for t, _, how in sharing]
         joined = _join_each(_scatter(joined, hot, keys), salted).drop("_salt")
     return joined
 
 
-def _busiest_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """At most ``HOT_KEY_COUNT`` keys, written down so that both join sides see the same ones."""
-    probed = rows.select(*keys).sample(PROBE_FRACTION, seed=0)
-    counts = probed.groupBy(*keys).agg(F.count("*").alias("_hot")).filter(F.col("_hot") > 1)
-    return F.broadcast(materialize(counts.orderBy(F.desc("_hot")).limit(HOT_KEY_COUNT)))
-
-
 def _scatter(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Salt by input partition: that separates identical rows too, and a retry repeats it."""
-    crowded = F.isnotnull("_hot") | any_null(keys)
-    spread = F.when(crowded, F.spark_partition_id() % shuffle_width(rows)).otherwise(0)
-    return rows.join(hot, list(keys), "left").withColumn("_salt", spread).drop("_hot")
+    origin = F.spark_partition_id()
+    salt = F.when(any_null(keys), origin).otherwise(F.zeroifnull(origin % F.col("_pieces")))
+    return rows.join(hot, list(keys), "left").withColumn("_salt", salt).drop("_pieces")
 
 
 def _replicate(table: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
-    last = F.when(F.isnotnull("_hot"), shuffle_width(table) - 1).otherwise(0)
-    copies = F.explode(F.sequence(F.lit(0), last))
-    return table.join(hot, list(keys), "left").withColumn("_salt", copies).drop("_hot")
+    salts = F.explode(F.sequence(F.lit(0), F.zeroifnull(F.col("_pieces") - 1)))
+    return table.join(hot, list(keys), "left").withColumn("_salt", salts).drop("_pieces")

@@ -4,7 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymart.operators import joins
-from tallymart.operators.skew import Lookup, attach, fits_broadcast
+from tallymart.operators.skew import (
+    PIECES_PER_TASK,
+    Lookup,
+    attach,
+    fits_broadcast,
+    hot_keys,
+    shuffle_width,
+)
 from tallymart.sources.scratch import materialize
 from tests.support import frame, plan_of, rows_of, settings
 
@@ -47,6 +54,13 @@ def test_hot_and_null_keys_are_spread_over_tasks(spark, skewed):
         assert busiest_task(attach(skewed, Lookup(names, ["key"]))) < 0.12
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_only_hot_keys_are_copied_and_in_proportion_to_their_share(skewed):
+    pieces = dict(rows_of(hot_keys(skewed, ["key"])))
+    assert set(pieces) == {None, 7}
+    assert pieces[7] == pytest.approx(PIECES_PER_TASK * shuffle_width(skewed) / 3, rel=0.2)
+
+
 def test_a_table_is_broadcast_only_within_the_threshold(spark, skewed, members):
     for threshold, fits in {"10MB": True, "1g": True, "1k": False, "-1": False}.items():
         with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.rows import nulls_last
 from tallymart.operators import ranking, sequences
-from tests.support import frame, plan_of, rows_of
+from tallymart.sources.scratch import materialize
+from tests.support import frame, plan_of, rows_of, settings
 
 
 @pytest.fixture
@@ -92,6 +93,23 @@ def test_running_totals_over_a_whole_table_skip_nulls(spark):
         assert running == total
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_totals_are_carried_over_slices_that_hold_only_nulls(spark):
+    amount = F.when(F.col("id") % 500 < 100, F.col("id") - 50)
+    rows = spark.range(1_000, numPartitions=4).withColumn("amount", amount)
+    totalled = sequences.running_totals(rows, [F.desc("id")], {"total": F.col("amount")})
+    by_window = F.zeroifnull(F.sum("amount").over(Window.orderBy(F.desc("id"))))
+    assert len(totalled.inputFiles()) == 8
+    assert rows_of(totalled) == rows_of(rows.withColumn("total", by_window))
+
+
+def test_a_few_new_keys_make_one_file_however_wide_the_cluster_shuffles(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "500"}):
+        keyed = sequences.assign_surrogate_keys(spark.range(2_000), [F.desc("id")], "key")
+        assert len(materialize(keyed).inputFiles()) == 1
+    assert rows_of(keyed) == [(number, 2_000 - number) for number in range(2_000)]
+
+
 @pytest.mark.parametrize(("stored_ids", "first"), [([], 1), ([3, 40], 41), ([-5], -4)])
 def test_surrogate_keys_follow_the_greatest_stored_one(spark, stored_ids, first):
     names = frame(spark, "name string", zip("cab")).repartition(3)
