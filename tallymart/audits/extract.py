@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymart.functions.rows import any_null, any_of, as_rows
 from tallymart.operators.constraints import (
     ForeignKey,
     Unique,
@@ -11,12 +10,11 @@ from tallymart.operators.constraints import (
     max_length,
     not_null,
 )
-from tallymart.operators.counts import before_after_counts, column_profile, null_counts
+from tallymart.operators.counts import column_profile, null_counts
 from tallymart.operators.ranking import preview
 from tallymart.operators.repairs import parse_dates
 from tallymart.operators.shaping import union_all
-from tallymart.plans.cleaning import clean
-from tallymart.schemas import GROSS_TOTAL, REFERENCES, SALE_DATES, SALE_KEY, STAR_TABLES, UNKNOWN
+from tallymart.schemas import REFERENCES, SALE_DATES, SALE_KEY, STAR_TABLES
 from tallymart.sources.exports import judge_lines
 from tallymart.sources.warehouse import Warehouse
 
@@ -53,12 +51,10 @@ def preview_raw_sales(spark: SparkSession, data_dir: str, count: int = 100) -> D
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored type, null count and longest text of every column of the extract and the star."""
-    source = Warehouse(spark, data_dir)
+    tables = Warehouse(spark, data_dir).as_stored("raw_sales", *STAR_TABLES)
     return union_all(
-        column_profile(source.table(name).read_as_stored()).select(
-            F.lit(name).alias("table_name"), "*"
-        )
-        for name in ("raw_sales", *STAR_TABLES)
+        column_profile(rows).select(F.lit(name).alias("table_name"), "*")
+        for name, rows in tables.items()
     )
 
 
@@ -80,66 +76,3 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
         *(ForeignKey(key, source[name]) for key, name in REFERENCES.items() if key in raw.columns),
     ]
     return count_violations(raw, rules)
-
-
-def implausible_sales(
-    spark: SparkSession, data_dir: str, max_delivery_days: int = 365
-) -> DataFrame:
-    """The cleaned sales whose values no rule repairs but that would distort the reports.
-
-    There is one row per sale and ``problem``. Stand-in dates show as an endless delivery.
-    """
-    amounts = ["order_quantity", "unit_price", "total_price", "discount"]
-    sales = clean(Warehouse(spark, data_dir)["raw_sales"], [*SALE_KEY, *SALE_DATES, *amounts])
-    quantity, price, total, discount = map(F.col, amounts)
-    problems = {
-        "endless_delivery": F.datediff("delivery_date", "order_date") > max_delivery_days,
-        "no_units": quantity <= 0,
-        "negative_total": total < 0,
-        "total_mismatch": total != quantity * price,
-        "discount_above_price": discount > 1,
-    }
-    found = F.array_compact(F.array(*(F.when(holds, name) for name, holds in problems.items())))
-    return sales.filter(any_of(problems.values())).withColumn("problem", F.explode(found))
-
-
-def cleaning_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of rows before and after cleaning, without writing anything."""
-    raw = Warehouse(spark, data_dir)["raw_sales"]
-    return before_after_counts(raw, clean(raw, ["order_id"]))
-
-
-def cleaning_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows and revenue left, and lost, at each stage from the extract to publishable sales."""
-    raw = Warehouse(spark, data_dir)["raw_sales"]
-    staged = parse_dates(raw, SALE_DATES).select(
-        "total_price", F.lit(True).alias("raw"), (~any_null(SALE_DATES)).alias("dated")
-    )
-    keyed = ~any_null(SALE_KEY)
-    cleaned = clean(raw, [*SALE_KEY, "customer_id", "total_price"]).select(
-        "total_price",
-        F.lit(True).alias("cleaned"),
-        keyed.alias("keyed"),
-        (keyed & (F.col("customer_id") != UNKNOWN)).alias("known_customer"),
-    )
-    sales = union_all([staged, cleaned])
-    stages = sales.drop("total_price").columns
-    amounts = (F.sum(F.when(F.col(stage), F.col("total_price"))) for stage in stages)
-    totals = sales.agg(
-        F.array(*map(F.count_if, stages)).alias("rows"),
-        F.array(*map(F.zeroifnull, amounts)).alias("revenue"),
-    )
-    rows, revenue = F.col("rows"), F.col("revenue")
-    return totals.select(
-        as_rows(
-            {
-                "stage_no": index + 1,
-                "stage": stage,
-                "row_count": rows[index],
-                "revenue": revenue[index].cast(GROSS_TOTAL),
-                "rows_lost": rows[max(index - 1, 0)] - rows[index],
-                "revenue_lost": (revenue[max(index - 1, 0)] - revenue[index]).cast(GROSS_TOTAL),
-            }
-            for index, stage in enumerate(stages)
-        )
-    )

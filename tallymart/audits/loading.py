@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymart.functions.rows import as_rows
 from tallymart.operators.counts import join_fanout
 from tallymart.operators.joins import keys_not_in, missing_keys, unmatched_rows
+from tallymart.operators.ranking import latest_per_key
 from tallymart.operators.shaping import union_all
 from tallymart.operators.skew import Lookup, attach
 from tallymart.plans.cleaning import clean
-from tallymart.schemas import SALE_DATES, SALE_KEY
+from tallymart.plans.dimensions import CUSTOMER_DETAILS, PRODUCT_DETAILS, SALESPERSON_DETAILS
+from tallymart.schemas import REFERENCES, SALE_DATES, SALE_KEY, UNKNOWN
 from tallymart.sources.warehouse import Warehouse
 
 
@@ -60,3 +63,38 @@ def customers_not_in_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw customer ids that are certainly not stored. A null id might be any customer."""
     source = Warehouse(spark, data_dir)
     return keys_not_in(source["raw_sales"], source["dim_customers"], "customer_id")
+
+
+def stale_member_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored names, places and categories that differ from the member's latest sale.
+
+    Loads only add members, so a move, a new name or a change of category shows nowhere else.
+    """
+    source = Warehouse(spark, data_dir)
+    details = *CUSTOMER_DETAILS, *PRODUCT_DETAILS, *SALESPERSON_DETAILS
+    sales = clean(source["raw_sales"], [*details, "order_date"])
+
+    def differences(sold: DataFrame, key: str, *columns: str) -> DataFrame:
+        latest = latest_per_key(sold.select(key, *columns, "order_date"), key, "order_date")
+        stored = source[REFERENCES[key]].select(key, F.struct(*columns).alias("stored"))
+        compared = as_rows(
+            {
+                "table_name": REFERENCES[key],
+                "key_value": F.col(key),
+                "column_name": name,
+                "stored_value": F.col("stored")[name],
+                "latest_value": F.col(name),
+                "last_sold": F.col("order_date"),
+            }
+            for name in columns
+        )
+        same = F.col("stored_value").eqNullSafe(F.col("latest_value"))
+        return latest.join(stored, key).select(compared).filter(~same)
+
+    return union_all(
+        [
+            differences(sales.filter(F.col("customer_id") != UNKNOWN), *CUSTOMER_DETAILS),
+            differences(sales, *PRODUCT_DETAILS),
+            differences(sales, *SALESPERSON_DETAILS),
+        ]
+    )

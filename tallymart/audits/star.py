@@ -6,7 +6,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymart.functions.rows import any_null, as_rows
+from tallymart.functions import measures as m
+from tallymart.functions.rows import all_of, any_null, as_rows
+from tallymart.functions.text import standard_text
 from tallymart.operators.counts import distinct_rows, row_counts
 from tallymart.operators.joins import membership, rows_with_keys
 from tallymart.operators.repairs import incomplete_rows, select_where
@@ -132,7 +134,7 @@ def write_audit(source: Warehouse, target: Warehouse, label: str = "") -> DataFr
     can be.
     """
     spark = source.spark
-    stored = _as_stored(source)
+    stored = source.as_stored(*STAR_TABLES)
     star = {name: coerce_schema(rows, SCHEMAS[name]) for name, rows in stored.items()}
     findings, _ = concurrently(
         spark,
@@ -173,6 +175,31 @@ def incomplete_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return incomplete_rows(Warehouse(spark, data_dir)["dim_locations"], list(UNKNOWN_LOCATION))
 
 
+def conflicting_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where a customer's address and their dimension row name different places, and their sales.
+
+    Reports place a sale by the one and ``enrich_locations`` by the other, so this is the revenue
+    on which the two disagree. Case and outer spaces, blanks and placeholders are no conflict.
+    """
+    star, places = Warehouse(spark, data_dir), ("city", "state", "region")
+    addresses = star["dim_locations"].select("customer_id", F.struct(*places).alias("address"))
+    compared = as_rows(
+        {"column_name": name, "in_customers": F.col(name), "in_locations": F.col("address")[name]}
+        for name in places
+    )
+    sides = [standard_text(side) for side in ("in_customers", "in_locations")]
+    differ = (sides[0] != sides[1]) & all_of(~side.isin("", UNKNOWN.upper()) for side in sides)
+    sold = star["fact_sales"].groupBy("customer_id").agg(m.sale_count(), m.revenue())
+    return (
+        star["dim_customers"]
+        .join(addresses, "customer_id")
+        .select("customer_id", compared)
+        .filter(differ)
+        .join(sold, "customer_id", "left")
+        .fillna({"sale_count": 0})
+    )
+
+
 def unknown_customer_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales booked on the unknown customer, for review before publishing leaves them out."""
     return select_where(Warehouse(spark, data_dir)["fact_sales"], F.col("customer_id") == UNKNOWN)
@@ -185,8 +212,3 @@ def _unsound_keys(star: Tables) -> DataFrame:
         return with_constants(as_text, table_name=name, column_name=key)
 
     return union_all(of_table(name, key) for name, key in AUDITED_KEYS.items())
-
-
-def _as_stored(source: Warehouse) -> dict[str, DataFrame]:
-    reads = (source.table(name).read_as_stored for name in STAR_TABLES)
-    return dict(zip(STAR_TABLES, concurrently(source.spark, *reads)))

@@ -15,6 +15,7 @@ from tallymart.jobs import Job, all_jobs
 from tallymart.plans.cleaning import Duplicates
 from tallymart.plans.facts import DateMatch
 from tallymart.session import build_session
+from tallymart.sources.scans import FORMAT_OPTIONS, save_table
 
 OPTIONS: dict[str, dict[str, Any]] = {
     "output_dir": {"help": "folder for the tables written (default: a new scratch folder)"},
@@ -33,6 +34,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "max_delivery_days": {"type": int, "help": "longest delivery that is believable"},
     "count": {"type": int, "help": "number of rows"},
     "places": {"type": int, "help": "places to list at each extreme"},
+    "lapse_months": {"type": int, "help": "months without a sale after which a customer is lost"},
     "min_share": {"type": float, "help": "share of the rows from which an id is listed"},
     "files_per_batch": {"type": int, "help": "most files in one micro-batch"},
     "interval": {"help": "keep running, looking for files this often, such as '1 minute'"},
@@ -53,6 +55,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="folder that holds the input")
         command.add_argument("--save", metavar="PATH", help="write the result to a new folder")
+        command.add_argument(
+            "--format", choices=FORMAT_OPTIONS, default="parquet", help="file format of --save"
+        )
         for option in _option_names(job):
             flag = "--" + option.replace("_", "-")
             command.add_argument(flag, default=argparse.SUPPRESS, **OPTIONS[option])
@@ -60,13 +65,13 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, and save its result as Parquet or show its first rows."""
+    """Run one job, and save its result or show its first rows."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     result = args.job(build_session(), args.data_dir, **_job_arguments(args.job, vars(args)))
     if args.save:
-        result.write.parquet(args.save)
+        save_table(result, args.save, args.format)
     else:
         result.show(truncate=40)
 

@@ -16,7 +16,7 @@ from tallymart.plans.cleaning import PRECEDENCE, repair
 from tallymart.plans.dimensions import new_date_rows
 from tallymart.plans.facts import with_date_key
 from tallymart.schemas import DATE, FACT_SALES, SALE_DATES, SALE_KEY, schema_of
-from tallymart.sources.scratch import materialize
+from tallymart.sources.scratch import materialize, scratch_scope
 from tallymart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -52,20 +52,9 @@ def load_backlog(
     raw = raw.withColumn(BATCH, F.trunc(utc_date("loaded_at"), "quarter"))
     quarters = {row[BATCH] for row in raw.select(BATCH).distinct().collect()}
     pending = sorted(quarters - finished_batches(target))[:max_batches]
-    if not pending:
-        return []
-
-    fact, dates = target.table("fact_sales"), target.table("dim_dates")
-    sales = materialize(_clean_each_batch(raw, pending))
-    new_dates = materialize(new_date_rows(dates.read(), sales, BATCH), [BATCH])
-    earliest = first_per_key(drop_null_rows(sales, SALE_KEY), SALE_KEY, [F.asc(BATCH)])
-    unseen = new_rows_only(earliest, fact.read(), SALE_KEY)
-    new_facts = materialize(with_date_key(unseen, union_all([dates.read(), new_dates])), [BATCH])
-    for start in pending:
-        in_batch, label = F.col(BATCH) == start, f"{LABEL_PREFIX}{start}"
-        dates.append(new_dates.filter(in_batch), label)
-        fact.append(new_facts.filter(in_batch), label, notes=[BATCH])
-        log.info("loaded the batch of %s", start)
+    if pending:
+        with scratch_scope(target.spark):
+            _load_batches(materialize(_clean_each_batch(raw, pending)), pending, target)
     return pending
 
 
@@ -102,6 +91,19 @@ def resume_batch_loads(
     return backlog_sales(target)
 
 
+def _load_batches(sales: DataFrame, starts: list[datetime.date], target: Warehouse) -> None:
+    fact, dates = target.table("fact_sales"), target.table("dim_dates")
+    new_dates = materialize(new_date_rows(dates.read(), sales, BATCH), [BATCH])
+    earliest = first_per_key(drop_null_rows(sales, SALE_KEY), SALE_KEY, [F.asc(BATCH)])
+    unseen = new_rows_only(earliest, fact.read(), SALE_KEY)
+    new_facts = materialize(with_date_key(unseen, union_all([dates.read(), new_dates])), [BATCH])
+    for start in starts:
+        in_batch, label = F.col(BATCH) == start, f"{LABEL_PREFIX}{start}"
+        dates.append(new_dates.filter(in_batch), label)
+        fact.append(new_facts.filter(in_batch), label, notes=[BATCH])
+        log.info("loaded the batch of %s", start)
+
+
 def _clean_each_batch(raw: DataFrame, starts: list[datetime.date]) -> DataFrame:
     # Plain bounds on the stamp reach the scan, which then skips the files of other batches.
     midnight = datetime.time(tzinfo=datetime.UTC)

@@ -20,7 +20,7 @@ from tallymart.plans.dimensions import (
     write_dimension,
 )
 from tallymart.plans.facts import DateMatch, append_new_facts, fact_rows, write_rejects
-from tallymart.schemas import KEYS, REFERENCES
+from tallymart.schemas import KEYS, REFERENCES, STAR_TABLES
 from tallymart.session import concurrently
 from tallymart.sources.scans import empty_table
 from tallymart.sources.warehouse import Tables, Warehouse
@@ -36,18 +36,29 @@ def foreign_keys(star: Tables) -> list[ForeignKey]:
 def write_star(
     sales: DataFrame, target: Warehouse, date_match: DateMatch = "order_date", label: str = ""
 ) -> None:
-    """Write four dimensions, the fact and the rejects from cleaned sales, and check their keys."""
+    """Write four dimensions, the fact and the rejects from cleaned sales."""
 
-    def build_dimension(load: DimensionLoad) -> None:
+    def build_dimension(load: DimensionLoad) -> DataFrame:
         table = target.table(load.table)
-        members = table.replace(load.merge(empty_table(target.spark, table.schema), sales), label)
-        require(table.name, members, primary_key(KEYS[table.name]))
+        return table.replace(load.merge(empty_table(target.spark, table.schema), sales), label)
 
-    builds = [partial(build_dimension, load) for load in DIMENSION_LOADS]
-    concurrently(target.spark, *builds, partial(write_rejects, sales, target, label))
-    rows = fact_rows(sales, target["dim_dates"], date_match)
-    fact = target.table("fact_sales").replace(rows, label)
-    require("fact_sales", fact, [*primary_key(KEYS["fact_sales"]), *foreign_keys(target)])
+    def build_dates_and_fact() -> None:
+        rows = fact_rows(sales, build_dimension(DATES), date_match)
+        target.table("fact_sales").replace(rows, label)
+
+    concurrently(
+        target.spark,
+        build_dates_and_fact,
+        *(partial(build_dimension, load) for load in (CUSTOMERS, PRODUCTS, SALESPEOPLE)),
+        partial(write_rejects, sales, target, label),
+    )
+
+
+def verify_star(star: Warehouse) -> None:
+    """Raise unless every table holds to its primary key and every sale's references resolve."""
+    rules = {name: primary_key(KEYS[name]) for name in STAR_TABLES}
+    rules["fact_sales"] += foreign_keys(star)
+    concurrently(star.spark, *(partial(require, name, star[name], rules[name]) for name in rules))
 
 
 def build_star(
@@ -61,6 +72,7 @@ def build_star(
     raw, target = Warehouse(spark, data_dir)["raw_sales"], Warehouse(spark, output_dir)
     sales = target.table("sales_clean").replace(clean(raw, duplicates=duplicates))
     write_star(sales, target, date_match)
+    verify_star(target)
     members = (Lookup(target[dimension], [key]) for key, dimension in REFERENCES.items())
     return attach(target["fact_sales"], *members)
 

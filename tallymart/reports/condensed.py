@@ -12,29 +12,31 @@ from pyspark.sql import functions as F
 
 from tallymart.operators.counts import repeated_key_lookup
 from tallymart.operators.skew import attach
-from tallymart.reports.view import attribute_lookups, with_amounts
+from tallymart.reports.view import attribute_lookups, current_flat_sales, with_amounts
 from tallymart.sources.warehouse import Tables
 
 
 def with_order_spread(star: Tables, *attributes: str) -> DataFrame:
     """The sales with their attributes and amounts, told apart by the size of their order.
 
-    ``whole_orders`` is 1 for an order's only sale; other sales have its id in ``split_order``.
+    ``split_order`` is the id of an order with several sales, and null for an order's only sale.
     """
+    if (flat := current_flat_sales(star)) is not None:
+        return flat
     fact = star["fact_sales"]
     split_orders = repeated_key_lookup(fact, ["order_id"])
     sales = with_amounts(attach(fact, split_orders, *attribute_lookups(star, attributes)))
-    split = F.isnotnull("row_count")
-    spread = {"whole_orders": (~split).cast("int"), "split_order": F.when(split, F.col("order_id"))}
-    return sales.withColumns(spread).drop("row_count")
+    split_order = F.when(F.isnotnull("row_count"), F.col("order_id"))
+    return sales.withColumn("split_order", split_order).drop("row_count")
 
 
 def condense(sales: DataFrame, cell: Sequence[str], amounts: Sequence[str]) -> DataFrame:
     """Sum spread sales to one row per cell, plus one for each split order in the cell."""
-    sums = (F.sum(name).alias(name) for name in ("whole_orders", *amounts))
-    return sales.groupBy(*cell, "split_order").agg(*sums)
+    whole_orders = F.count_if(F.isnull("split_order")).alias("whole_orders")
+    sums = (F.sum(name).alias(name) for name in amounts)
+    return sales.groupBy(*cell, "split_order").agg(whole_orders, *sums)
 
 
 def condensed_order_count() -> Column:
-    """The exact number of orders among spread or condensed sales."""
+    """The exact number of orders among condensed sales."""
     return (F.sum("whole_orders") + F.count_distinct("split_order")).alias("order_count")

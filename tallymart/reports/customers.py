@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 from tallymart.functions import measures as m
 from tallymart.functions.dates import month_number, month_start
 from tallymart.functions.money import ratio
+from tallymart.functions.rows import nulls_last
 from tallymart.operators.counts import contribution_share
-from tallymart.operators.ranking import top_bottom
+from tallymart.operators.periods import value_periods
+from tallymart.operators.ranking import first_per_key, top_bottom
 from tallymart.operators.sequences import running_totals
+from tallymart.plans.cleaning import clean
 from tallymart.reports.slicers import CLEAR, Slicers
 from tallymart.reports.view import is_identified, purchase_history, sales_with, with_member_name
 from tallymart.schemas import NET_TOTAL
@@ -88,6 +91,39 @@ def customer_cohort_retention(
     )
 
 
+def new_vs_returning_customers(
+    spark: SparkSession, data_dir: str, slicers: Slicers = CLEAR, lapse_months: int = 6
+) -> DataFrame:
+    """Each month's buyers and net revenue, by whether they are new, retained or won back.
+
+    A customer is ``won_back`` if the last month with a sale is over ``lapse_months`` ago.
+    """
+    sales = purchase_history(Warehouse(spark, data_dir), slicers)
+    months = sales.groupBy("customer_id", month_start("order_date")).agg(m.net_revenue())
+    month = month_number("month_start")
+    pause = month - F.lag(month).over(Window.partitionBy("customer_id").orderBy("month_start"))
+    standing = (
+        F.when(pause.isNull(), "new").when(pause > lapse_months, "won_back").otherwise("retained")
+    )
+    return (
+        months.withColumn("standing", standing)
+        .groupBy("month_start", "standing")
+        .agg(F.count("*").alias("customer_count"), m.net_revenue())
+    )
+
+
+def customer_place_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which each customer bought from one place, where the dimension has only one.
+
+    Of several places on one day the least counts, as it does when the dimension is loaded.
+    """
+    places = ["city", "state", "region"]
+    sales = clean(Warehouse(spark, data_dir)["raw_sales"], ["customer_id", "order_date", *places])
+    identified = sales.filter(is_identified())
+    days = first_per_key(identified, ["customer_id", "order_date"], nulls_last(places))
+    return value_periods(days, "customer_id", "order_date", places)
+
+
 def customer_reorder_gaps(
     spark: SparkSession, data_dir: str, slicers: Slicers = CLEAR
 ) -> DataFrame:

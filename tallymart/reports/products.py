@@ -1,19 +1,25 @@
 """Profit, returns, missing costs and price changes of the products."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.functions import measures as m
 from tallymart.functions.money import ratio
 from tallymart.functions.text import is_return
 from tallymart.operators.counts import contribution_share
+from tallymart.operators.joins import with_group_values
+from tallymart.operators.periods import value_periods
 from tallymart.operators.ranking import top_bottom
 from tallymart.operators.repairs import drop_null_rows
+from tallymart.operators.sequences import running_totals
 from tallymart.plans.cleaning import clean
 from tallymart.reports.slicers import CLEAR, Slicers
 from tallymart.reports.view import sales_with
 from tallymart.sources.warehouse import Warehouse
 
+# A class takes in products until they and their betters bring this much of the category.
+CLASS_PERCENTS = {"A": 80, "B": 95}
+
 
 def top_bottom_products(
     spark: SparkSession, data_dir: str, slicers: Slicers = CLEAR, places: int = 5
@@ -28,6 +34,29 @@ def top_bottom_products(
     return top_bottom(named, "profit", "product_id", places, within=["category"])
 
 
+def product_abc_classes(spark: SparkSession, data_dir: str, slicers: Slicers = CLEAR) -> DataFrame:
+    """Each category's products by falling net revenue, classed by their part in it.
+
+    Class A products bring the first 80%, B the next 15% and C the rest, or nothing at all.
+    """
+    star, net = Warehouse(spark, data_dir), F.col("net_revenue")
+    sold = sales_with(star, slicers=slicers).groupBy("product_id")
+    products = sold.agg(F.zeroifnull(m.net_revenue()).alias("net_revenue")).join(
+        star["dim_products"].select("product_id", "category"), "product_id", "left"
+    )
+    gain = F.when(net > 0, net)
+    amounts = {"place": F.lit(1), "gained": gain}
+    ranked = running_totals(products, [net.desc(), "product_id"], amounts, within=["category"])
+    ranked = ranked.withColumn("peers", F.struct("category"))
+    betters, whole = F.col("gained") - gain, F.col("whole")
+    classes = (F.when(100 * betters < end * whole, name) for name, end in CLASS_PERCENTS.items())
+    return (
+        with_group_values(ranked, ["peers"], F.sum(gain).alias("whole"))
+        .withColumn("abc_class", F.coalesce(*classes, F.lit("C")))
+        .select("category", "place", "product_id", "net_revenue", "abc_class")
+    )
+
+
 def return_impact(spark: SparkSession, data_dir: str, slicers: Slicers = CLEAR) -> DataFrame:
     """Return rates, and the net revenue that returns take back, by kind of product."""
     sales = sales_with(Warehouse(spark, data_dir), "category", "sub_category", slicers=slicers)
@@ -64,11 +93,28 @@ def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = clean(raw, ["product_id", "order_date", "unit_price"])
     days = (
         drop_null_rows(sales, ["product_id", "unit_price"])
-        .groupBy("product_id", F.col("order_date").alias("valid_from"))
+        .groupBy("product_id", "order_date")
         .agg(F.min("unit_price").alias("unit_price"))
     )
-    timeline = Window.partitionBy("product_id").orderBy("valid_from")
-    changed = ~F.col("unit_price").eqNullSafe(F.lag("unit_price").over(timeline))
-    changes = days.withColumn("changed", changed).filter("changed")
-    valid_to = F.lead("valid_from").over(timeline).alias("valid_to")
-    return changes.select("product_id", "valid_from", valid_to, "unit_price")
+    return value_periods(days, "product_id", "order_date", ["unit_price"])
+
+
+def latest_price_drift(spark: SparkSession, data_dir: str, slicers: Slicers = CLEAR) -> DataFrame:
+    """Revenue as it was and at today's prices, by year and category.
+
+    The star knows only a product's latest price. ``drift_pct`` is how far off a report would
+    be that valued past sales at it. Sales that cannot be valued both ways are left out.
+    """
+    star = Warehouse(spark, data_dir)
+    sales = sales_with(star, "year", "category", "unit_price", slicers=slicers)
+    revalued = m.net_sum(F.col("order_quantity") * F.col("unit_price"))
+    return (
+        drop_null_rows(sales, ["order_quantity", "unit_price", "total_price"])
+        .groupBy("year", "category")
+        .agg(
+            m.sale_count(),
+            m.revenue(),
+            revalued.alias("revenue_at_latest_price"),
+            (100 * ratio(revalued - m.net_sum("total_price"), m.revenue())).alias("drift_pct"),
+        )
+    )

@@ -7,8 +7,10 @@ from tallymart.functions import measures as m
 from tallymart.functions.dates import month_number, month_start
 from tallymart.functions.money import ratio
 from tallymart.operators.counts import contribution_share
+from tallymart.operators.repairs import drop_null_rows
 from tallymart.reports.slicers import CLEAR, Slicers
 from tallymart.reports.view import is_dated, sales_with
+from tallymart.sources.scratch import materialize
 from tallymart.sources.warehouse import Warehouse
 
 
@@ -48,3 +50,44 @@ def category_growth(spark: SparkSession, data_dir: str, slicers: Slicers = CLEAR
     compared = months.withColumns({"month_growth": growth(1), "year_growth": growth(12)})
     ytd_net = F.sum("net_revenue").over(this_year).alias("ytd_net")
     return compared.select(*months.columns, ytd_net, "month_growth", "year_growth")
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str, slicers: Slicers = CLEAR) -> DataFrame:
+    """Why each category's net revenue moved from one year to the next.
+
+    Products sold in both years add a ``volume_effect`` (more units at last year's price), a
+    ``price_effect`` (the rest of the change before discounts) and a ``discount_effect``. With
+    ``new_products`` and ``dropped_products`` these lead from ``previous_net`` to ``net_revenue``.
+    """
+    star = Warehouse(spark, data_dir)
+    sales = sales_with(star, "year", slicers=slicers, where=F.isnotnull("total_price"))
+    totals = F.struct(F.sum("order_quantity").alias("units"), m.revenue(), m.net_revenue())
+    sold = materialize(
+        drop_null_rows(sales, ["year"]).groupBy("product_id", "year").agg(totals.alias("now"))
+    )
+    now, before = F.col("now"), F.col("before")
+    next_year = F.try_add("year", F.lit(1)).alias("year")
+    a_year_on = sold.select("product_id", next_year, now.alias("before"))
+
+    def change(name: str) -> Column:
+        return now[name] - before[name]
+
+    def total(amount: Column, name: str) -> Column:
+        return F.zeroifnull(F.sum(amount)).alias(name)
+
+    volume = F.zeroifnull(change("units") * ratio(before["revenue"], before["units"]))
+    return (
+        sold.join(a_year_on, ["product_id", "year"], "full")
+        .join(star["dim_products"].select("product_id", "category"), "product_id", "left")
+        .groupBy("category", "year")
+        .agg(
+            F.sum(before["net_revenue"]).alias("previous_net"),
+            total(volume, "volume_effect"),
+            total(change("revenue") - volume, "price_effect"),
+            total(change("net_revenue") - change("revenue"), "discount_effect"),
+            total(F.when(before.isNull(), now["net_revenue"]), "new_products"),
+            total(F.when(now.isNull(), -before["net_revenue"]), "dropped_products"),
+            F.sum(now["net_revenue"]).alias("net_revenue"),
+        )
+        .transform(drop_null_rows, ["previous_net", "net_revenue"])
+    )

@@ -11,15 +11,33 @@ from tallymart.operators.joins import lookup_join
 from tallymart.operators.shaping import retype_columns
 from tallymart.operators.skew import Lookup, attach
 from tallymart.reports.slicers import CLEAR, Slicers, slicer_conditions
-from tallymart.schemas import KEYS, NET_TOTAL, REFERENCES, SCHEMAS, UNKNOWN
+from tallymart.schemas import (
+    ATTRIBUTE_TABLES,
+    FACT_SALES,
+    KEYS,
+    NET_TOTAL,
+    REFERENCES,
+    SCHEMAS,
+    UNKNOWN,
+)
 from tallymart.sources.warehouse import Tables, Warehouse
 
 # What each table can add to a sale: all of its columns but the key.
-ATTRIBUTES = {
-    name: SCHEMAS[name].names[1:]
-    for name in ("dim_customers", "dim_products", "product_costs", "dim_salesperson", "dim_dates")
-}
+ATTRIBUTES = {name: SCHEMAS[name].names[1:] for name in ATTRIBUTE_TABLES}
 ALL_ATTRIBUTES = tuple(column for columns in ATTRIBUTES.values() for column in columns)
+FLAT_SALES = "sales_flat"
+
+
+def flat_sales_label(star: Warehouse) -> str:
+    """The label of flat sales that are made from the star as it is now."""
+    return f"star-{star.fingerprint('fact_sales', *ATTRIBUTES)}"
+
+
+def current_flat_sales(star: Tables) -> DataFrame | None:
+    """The flat sales stored beside the star, unless there are none or it has changed since."""
+    if not isinstance(star, Warehouse) or not (flat := star.table(FLAT_SALES)).exists():
+        return None
+    return flat.read() if flat.history()[-1].label == flat_sales_label(star) else None
 
 
 def attribute_lookups(
@@ -63,9 +81,14 @@ def sales_with(
     is missing stays, with null attributes. ``where`` is a further condition on the fact's own
     columns, and ``during`` one on the ``order_date``.
     """
-    fact = star["fact_sales"] if where is None else star["fact_sales"].filter(where)
+    where = F.lit(True) if where is None else where
     conditions = slicer_conditions(slicers) | ({} if during is None else {"order_date": during})
-    sales = attach(fact, *attribute_lookups(star, attributes, **conditions))
+    lookups = attribute_lookups(star, attributes, **conditions)
+    if (flat := current_flat_sales(star)) is None:
+        sales = attach(star["fact_sales"].filter(where), *lookups)
+    else:
+        added = (column for lookup in lookups for column in lookup.table.columns[1:])
+        sales = flat.filter(all_of([where, *conditions.values()])).select(*FACT_SALES.names, *added)
     return with_amounts(sales, discount_unit)
 
 

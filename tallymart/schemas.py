@@ -140,6 +140,25 @@ SCHEMAS = {
     ),
 }
 
+# The tables that describe a sale. Each has its key first.
+ATTRIBUTE_TABLES = (
+    "dim_customers",
+    "dim_products",
+    "product_costs",
+    "dim_salesperson",
+    "dim_dates",
+)
+SCHEMAS["sales_flat"] = schema_of(
+    FACT_SALES,
+    **{field.name: field.dataType for name in ATTRIBUTE_TABLES for field in SCHEMAS[name]},
+    net_revenue=NET_TOTAL,
+    profit=NET_TOTAL,
+    split_order=TEXT,
+)
+
+# Tables that are stored in a subfolder per value. They can only be replaced as a whole.
+PARTITION_COLUMNS = {"sales_flat": ("year",)}
+
 # The columns that identify a row. An upsert replaces rows by them.
 KEYS = {
     "sales_clean": ("order_id",),

@@ -2,6 +2,7 @@
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -10,21 +11,20 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at the path."""
-    files, location = locate(spark, path)
-    return files.exists(location)
-
-
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in order."""
     files, location = locate(spark, pattern)
     return sorted(status.getPath().toString() for status in files.globStatus(location) or [])
 
 
-def state_of(spark: SparkSession, path: str) -> tuple[int, int, int]:
-    """The file count and size under a path and, for a single file, when it was last changed."""
+def size_of(spark: SparkSession, path: str) -> int:
+    """The number of bytes under a path."""
     files, location = locate(spark, path)
-    content, status = files.getContentSummary(location), files.getFileStatus(location)
-    changed = status.getModificationTime() if status.isFile() else 0
-    return content.getFileCount(), content.getLength(), changed
+    return files.getContentSummary(location).getLength()
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the names, sizes and times of the data files under the paths. None is read."""
+    listing = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return listing.agg(F.hex(F.zeroifnull(digest))).first()[0].lower()

@@ -1,4 +1,4 @@
-"""Reading rows from files, catalog tables and folders in which files arrive."""
+"""Reading rows from files, catalog tables and folders in which files arrive, and saving them."""
 
 from collections.abc import Iterable, Mapping
 from typing import Any
@@ -14,8 +14,17 @@ FORMAT_OPTIONS = {
     "parquet": {},
     "orc": {},
     "json": {"mode": "FAILFAST"},
-    "csv": {"mode": "FAILFAST", "header": "true", "enforceSchema": "false", "escape": '"'},
+    "csv": {
+        "mode": "FAILFAST",
+        "header": "true",
+        "enforceSchema": "false",
+        "escape": '"',
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+    },
 }
+# Spark's default for text files drops the microseconds.
+FULL_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def scan_table(
@@ -34,7 +43,17 @@ def scan_table(
         return stored if schema is None else conform_schema(stored, schema)
     if source_format not in FORMAT_OPTIONS:
         raise ValueError(f"unknown source format {source_format!r}")
-    return spark.read.load(source, source_format, schema, **FORMAT_OPTIONS[source_format])
+    rows = spark.read.load(source, source_format, schema, **FORMAT_OPTIONS[source_format])
+    # Spark puts the columns that files are partitioned by last.
+    return rows if schema is None or rows.columns == schema.names else rows.select(*schema.names)
+
+
+def save_table(rows: DataFrame, path: str, file_format: str = "parquet") -> None:
+    """Write the rows to a new folder, in the dialect that :func:`scan_table` reads."""
+    if file_format not in FORMAT_OPTIONS:
+        raise ValueError(f"unknown file format {file_format!r}")
+    writer = rows.write.options(**FORMAT_OPTIONS[file_format], timestampFormat=FULL_TIMESTAMP)
+    writer.save(path, file_format)
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:

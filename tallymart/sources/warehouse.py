@@ -2,7 +2,7 @@
 
 Every write goes to a new numbered folder and counts once Spark has marked it ``_SUCCESS``::
 
-    fact_sales.parquet                  a table as delivered, if there is one
+    fact_sales.parquet                  a table as delivered, also as .orc, .json or .csv
     fact_sales/00000001-append-june/    rows added to it
     fact_sales/00000002-replace-/       a new version, which supersedes all of the above
 
@@ -12,11 +12,12 @@ A write may carry a label; repeating a label writes nothing, which is what makes
 A table takes one writer at a time.
 """
 
-import hashlib
 import logging
 import re
 from collections.abc import Sequence
 from functools import partial
+from itertools import groupby
+from operator import attrgetter
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,11 +26,11 @@ from pyspark.sql.types import StructType
 
 from tallymart.operators.joins import replace_rows
 from tallymart.operators.ranking import first_per_key
-from tallymart.operators.shaping import conform_schema
-from tallymart.schemas import KEYS, SCHEMAS
+from tallymart.operators.shaping import conform_schema, union_all
+from tallymart.schemas import KEYS, PARTITION_COLUMNS, SCHEMAS
 from tallymart.session import concurrently
 from tallymart.sources import folders
-from tallymart.sources.scans import empty_table, scan_table
+from tallymart.sources.scans import FORMAT_OPTIONS, empty_table, scan_table
 from tallymart.sources.scratch import new_folder
 
 log = logging.getLogger(__name__)
@@ -50,6 +51,7 @@ class Write(NamedTuple):
     mode: str
     label: str
     path: str
+    file_format: str = "parquet"
 
 
 class Table:
@@ -60,17 +62,19 @@ class Table:
         self.name = name
         self.schema = SCHEMAS.get(name)
         self.folder = f"{root}/{name}"
-        self.delivery = f"{root}/{name}.parquet"
+
+    def delivery(self) -> Write | None:
+        """The file or folder of files in which the table was delivered, if it was."""
+        paths = folders.matching(self.spark, f"{self.folder}.{{{','.join(FORMAT_OPTIONS)}}}")
+        formats = [path.rpartition(".")[2] for path in paths]
+        if len(formats) > 1:
+            raise ValueError(f"{self.folder} is delivered in several formats: {formats}")
+        return Write("replace", "", f"{self.folder}.{formats[0]}", formats[0]) if formats else None
 
     def history(self) -> list[Write]:
         """The finished writes, oldest first."""
-        delivered = folders.exists(self.spark, self.delivery)
-        writes = [Write("replace", "", self.delivery)] if delivered else []
-        for marker in folders.matching(self.spark, f"{self.folder}/{WRITE_FOLDERS}/_SUCCESS"):
-            folder = marker.split("/")[-2]
-            _, mode, label = folder.split("-", 2)
-            writes.append(Write(mode, label, f"{self.folder}/{folder}"))
-        return writes
+        delivery = self.delivery()
+        return ([delivery] if delivery else []) + self._finished(WRITE_FOLDERS)
 
     def exists(self) -> bool:
         """Whether the table was delivered or written."""
@@ -118,11 +122,19 @@ class Table:
         """Fold appends and upserts into one version, which is cheaper to read."""
         return self.replace(self.read())
 
+    def has_outgrown_its_version(self) -> bool:
+        """Whether more was written since the last version than that version holds.
+
+        Compacting only then costs a bounded multiple of the writes, however long they go on.
+        """
+        version, *changes = (folders.size_of(self.spark, w.path) for w in self.current_writes())
+        return sum(changes) > version
+
     def current_writes(self) -> list[Write]:
         """The writes that make up the table now: its last version and all that followed."""
         writes = self.history()
         if not writes:
-            raise FileNotFoundError(f"no table at {self.delivery} or {self.folder}")
+            raise FileNotFoundError(f"no table is delivered or written at {self.folder}")
         versions = [index for index, write in enumerate(writes) if write.mode == "replace"]
         return writes[max(versions, default=0) :]
 
@@ -137,20 +149,29 @@ class Table:
         return replace_rows(rows, newest, KEYS[self.name])
 
     def _scan(self, writes: Sequence[Write], schema: StructType | None) -> DataFrame:
-        return scan_table(self.spark, [write.path for write in writes], schema)
+        return union_all(
+            scan_table(self.spark, [write.path for write in alike], schema, file_format)
+            for file_format, alike in groupby(writes, attrgetter("file_format"))
+        )
 
     def _write(self, mode: str, rows: DataFrame, label: str, notes: Sequence[str]) -> DataFrame:
         if not LABEL.fullmatch(label):
             raise ValueError(f"a label holds only letters, digits, '_', '.' and '-': {label!r}")
         if self.schema is not None:
             rows = conform_schema(rows, self.schema, keep=notes)
-        done = [write for write in self.history() if write.label == label] if label else []
+        candidates = self._finished(f"[0-9]*-*-{label}") if label else []
+        done = [write for write in candidates if write.label == label]
         if not done:
             done = [Write(mode, label, f"{self.folder}/{self._next_number():08d}-{mode}-{label}")]
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet(done[0].path)
+            writer.partitionBy(*PARTITION_COLUMNS.get(self.name, ())).parquet(done[0].path)
         return self._scan(done, rows.schema)
 
+    def _finished(self, pattern: str) -> list[Write]:
+        markers = folders.matching(self.spark, f"{self.folder}/{pattern}/_SUCCESS")
+        names = (marker.split("/")[-2] for marker in markers)
+        return [Write(*name.split("-", 2)[1:], f"{self.folder}/{name}") for name in names]
+
     def _next_number(self) -> int:
         """One past every earlier attempt, finished or not."""
         attempts = folders.matching(self.spark, f"{self.folder}/{WRITE_FOLDERS}")
@@ -173,6 +194,11 @@ class Warehouse:
         """The named table, which need not exist yet."""
         return Table(self.spark, self.root, name)
 
+    def as_stored(self, *names: str) -> dict[str, DataFrame]:
+        """The named tables with the columns and types that their files really have."""
+        reads = (self.table(name).read_as_stored for name in names)
+        return dict(zip(names, concurrently(self.spark, *reads)))
+
     def snapshot(self, name: str, copy_name: str, label: str = "") -> DataFrame:
         """Write an independent copy of a table, and return it."""
         return self.table(copy_name).replace(self[name], label)
@@ -189,8 +215,5 @@ class Warehouse:
 
     def fingerprint(self, *names: str) -> str:
         """A label that stays the same for as long as the files of the named tables do."""
-        digest = hashlib.sha256()
-        for table in map(self.table, names):
-            states = [folders.state_of(self.spark, write.path) for write in table.current_writes()]
-            digest.update(repr((sorted(table.read().inputFiles()), states)).encode())
-        return digest.hexdigest()[:16]
+        writes = [write for name in names for write in self.table(name).current_writes()]
+        return folders.fingerprint(self.spark, [write.path for write in writes])

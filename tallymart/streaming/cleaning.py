@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.rows import sortable_row
 from tallymart.operators.repairs import drop_null_rows, incomplete_rows, normalize_text
+from tallymart.operators.shaping import in_few_files
 from tallymart.plans.cleaning import LABEL_COLUMNS, PRECEDENCE, repair
 from tallymart.schemas import CLEAN_SALES
 from tallymart.sources.warehouse import Warehouse
@@ -40,4 +41,6 @@ def stream_clean_sales(
 def _write_batch(sales: DataFrame, target: Warehouse, label: str) -> None:
     table = target.table("sales_clean")
     table.upsert(drop_null_rows(sales, ["order_id"]), label)
-    table.append(incomplete_rows(sales, ["order_id"]), f"{label}-unkeyed")
+    table.append(in_few_files(incomplete_rows(sales, ["order_id"])), f"{label}-unkeyed")
+    if table.has_outgrown_its_version():
+        table.compact()

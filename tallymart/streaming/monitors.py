@@ -52,7 +52,8 @@ def first_arrivals(raw: DataFrame) -> DataFrame:
 
     ``dropDuplicates`` would send every copy of a row to one task; an aggregate collapses them
     before the shuffle. In a stream the current timestamp is that of the micro-batch, the same
-    on a replay, so it tells a new sale from a known one. The state keeps a digest of the row.
+    on a replay, so a sale is new while it has been seen at only one time. The state keeps a
+    digest of the row.
     """
     content = F.unhex(F.sha2(F.to_json(F.struct(*EXPORTED_SALE.names)), 256))
     sales = normalize_text(repair(raw.withColumn("content", content)), ["region"])
@@ -60,8 +61,8 @@ def first_arrivals(raw: DataFrame) -> DataFrame:
     return (
         sales.withColumn("seen", F.current_timestamp())
         .groupBy("content", *values)
-        .agg(F.min("seen").alias("first_seen"))
-        .filter(F.col("first_seen") == F.current_timestamp())
+        .agg((F.min("seen") == F.max("seen")).alias("is_new"))
+        .filter("is_new")
         .select(*values)
     )
 

@@ -7,8 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymart.schemas import RAW_SALES
-from tallymart.sources import folders
-from tallymart.sources.scans import file_stream
+from tallymart.sources.scans import FORMAT_OPTIONS, file_stream
 from tallymart.sources.scratch import materialize, scratch_scope
 from tallymart.sources.warehouse import Warehouse
 
@@ -40,16 +39,16 @@ CATCH_UP = Pace()
 
 
 def raw_sales_stream(source: Warehouse, pace: Pace = CATCH_UP) -> DataFrame:
-    """The rows of ``raw_sales.parquet``, a file or a folder in which files arrive."""
-    landing = source.table("raw_sales").delivery
-    if not folders.exists(source.spark, landing):
-        raise FileNotFoundError(f"no raw sales at {landing}")
-    reader = file_stream(source.spark).schema(RAW_SALES)
+    """The rows of the delivered ``raw_sales``, a file or a folder in which files arrive."""
+    landing = source.table("raw_sales").delivery()
+    if landing is None:
+        raise FileNotFoundError(f"no raw_sales are delivered to {source.root}")
+    reader = file_stream(source.spark).options(**FORMAT_OPTIONS[landing.file_format])
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     # A file stream accepts a single file only if it is named by a pattern.
-    parent, _, name = landing.rpartition("/")
-    return reader.parquet(f"{parent}/{{{name}}}")
+    parent, _, name = landing.path.rpartition("/")
+    return reader.load(f"{parent}/{{{name}}}", landing.file_format, RAW_SALES)
 
 
 def run_stream(

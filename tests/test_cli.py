@@ -33,6 +33,13 @@ def test_a_job_writes_its_tables_and_shows_its_result(awkward_dir, output, capsy
     assert_crosschecks(output["sales_clean"], awkward_dir, "clean_sales_purge")
 
 
+def test_a_report_can_be_saved_as_csv(spark, sample_dir, tmp_path):
+    main(["revenue_vs_profit", sample_dir, "--save", str(tmp_path / "report"), "--format", "csv"])
+    (part,) = (tmp_path / "report").glob("*.csv")
+    first_fields = [line.partition(",")[0] for line in part.read_text().splitlines()]
+    assert first_fields == ["measure", "revenue", "net_revenue", "profit"]
+
+
 def test_an_option_of_another_job_is_refused():
     with pytest.raises(SystemExit):
         build_parser().parse_args(["clean_sales", "data", "--year", "2023"])

@@ -9,7 +9,7 @@ from tallymart.operators.constraints import ConstraintError
 from tallymart.plans import dimensions
 from tallymart.plans.backlog import finished_batches, load_backlog, resume_batch_loads
 from tallymart.plans.facts import load_fact_incremental, load_facts, merge_sale_corrections
-from tallymart.plans.star import build_star, load_star_incremental
+from tallymart.plans.star import build_star, load_star_incremental, verify_star
 from tallymart.schemas import STAR_TABLES
 from tallymart.sources.warehouse import Warehouse
 from tests.support import (
@@ -99,6 +99,28 @@ def test_facts_and_rejects_add_up_to_the_cleaned_sales(spark, awkward_dir, outpu
     assert facts + rejects == output["sales_clean"].count()
 
 
+@pytest.mark.parametrize(
+    ("table_name", "row", "complaint"),
+    [
+        ("dim_products", ("P1",), "dim_products breaks unique on product_id"),
+        ("dim_dates", (None,), "dim_dates breaks not_null on date_id"),
+        ("fact_sales", fact_sale("O2", customer_id="C9"), "foreign_key on customer_id"),
+    ],
+)
+def test_a_damaged_star_fails_its_verification(spark, tmp_path, table_name, row, complaint):
+    tables = {
+        "fact_sales": [fact_sale("O1", salesperson_id=None)],
+        "dim_customers": [("C1",)],
+        "dim_products": [("P1",)],
+        "dim_salesperson": [("S1",)],
+        "dim_dates": [(1,)],
+    }
+    verify_star(Warehouse(spark, write_warehouse(tmp_path / "sound", **tables)))
+    tables[table_name].append(row)
+    with pytest.raises(ConstraintError, match=complaint):
+        verify_star(Warehouse(spark, write_warehouse(tmp_path / "damaged", **tables)))
+
+
 def test_a_star_load_stopped_between_tables_resumes(spark, awkward_dir, tmp_path, output):
     for table_name in ("dim_products", "fact_sales", "dim_locations"):
         with stopping_at(table_name, label="star"):

@@ -6,11 +6,17 @@ import pytest
 
 from tallymart.crosscheck import STATEMENTS, crosscheck_sql
 from tallymart.jobs import all_jobs
-from tallymart.reports.customers import customer_cohort_retention, customer_reorder_gaps
+from tallymart.reports.customers import (
+    customer_cohort_retention,
+    customer_place_history,
+    customer_reorder_gaps,
+    new_vs_returning_customers,
+)
 from tallymart.reports.overview import evaluate_measures, kpi_cards
+from tallymart.reports.products import product_abc_classes
 from tallymart.reports.selections import sliced_kpis, slicer_cube
 from tallymart.reports.slicers import Slicers, apply_slicers
-from tallymart.reports.trends import category_growth
+from tallymart.reports.trends import category_growth, revenue_bridge
 from tallymart.reports.view import sales_view, sales_with
 from tallymart.sources.warehouse import Warehouse
 from tests.awkward import SELECTIONS
@@ -21,6 +27,7 @@ from tests.support import (
     fact_sale,
     frame,
     plan_of,
+    raw_sale,
     rows_of,
     write_warehouse,
 )
@@ -137,3 +144,44 @@ def test_an_order_counts_in_each_of_its_cells_but_once_in_the_total(spark, small
     cube = slicer_cube(spark, small_dir).filter("grain in (11, 15)")
     orders = rows_of(cube, "grain", "category", "order_count")
     assert orders == [(11, "BOOKS", 1), (11, "TOYS", 7), (15, None, 7)]
+
+
+@pytest.mark.parametrize(("lapse_months", "standing"), [(1, "won_back"), (2, "retained")])
+def test_a_customer_is_won_back_only_after_a_lapse(spark, small_dir, lapse_months, standing):
+    assert rows_of(new_vs_returning_customers(spark, small_dir, lapse_months=lapse_months)) == [
+        (day("2022-01-01"), "new", 2, 90),
+        (day("2022-03-01"), standing, 1, 18),
+        (day("2023-01-01"), "new", 1, 18),
+    ]
+
+
+def test_a_customer_who_moves_back_starts_a_new_period(spark, tmp_path):
+    cities = ["Ashford", " ashford", None, "Ashford"]
+    sales = [raw_sale(f"O{n}", order_date=f"{n}-1-2024", city=c) for n, c in enumerate(cities, 1)]
+    periods = customer_place_history(spark, write_warehouse(tmp_path, raw_sales=sales))
+    assert rows_of(periods, "valid_from", "valid_to", "city") == [
+        (day("2024-01-01"), day("2024-01-03"), "ASHFORD"),
+        (day("2024-01-03"), day("2024-01-04"), None),
+        (day("2024-01-04"), None, "ASHFORD"),
+    ]
+
+
+def test_the_bridge_tells_volume_price_discount_and_range_apart(spark, tmp_path):
+    folder = write_warehouse(
+        tmp_path,
+        dim_dates=[date_row(1, "2022-05-01"), date_row(2, "2023-05-01")],
+        fact_sales=[
+            fact_sale("O1", order_quantity=10, total_price="100", discount=None),
+            fact_sale("O2", order_quantity=15, total_price="180", date_id=2),
+            fact_sale("O3", product_id="old", total_price="10"),
+            fact_sale("O4", product_id="new", total_price="40", date_id=2),
+        ],
+    )
+    assert rows_of(revenue_bridge(spark, folder)) == [(None, 2023, 109, 50, 30, -18, 36, -9, 198)]
+
+
+def test_a_class_ends_with_the_product_that_reaches_its_share(spark, tmp_path):
+    totals = ["50", "30", "16", "4", "0", "-40"]
+    facts = [fact_sale("O1", product_id=t, total_price=t, discount=None) for t in totals]
+    classes = product_abc_classes(spark, write_warehouse(tmp_path, fact_sales=facts))
+    assert rows_of(classes, "place", "abc_class") == list(enumerate("AABCCC", 1))

@@ -12,6 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymart.crosscheck import crosscheck_sql
+from tallymart.sources.scans import save_table
+from tallymart.sources.warehouse import Warehouse
 from tallymart.streaming.cleaning import stream_clean_sales
 from tallymart.streaming.facts import stream_fact_load
 from tallymart.streaming.monitors import (
@@ -119,6 +121,22 @@ def test_a_live_table_folds_its_upserts(spark, awkward_dir, landing, output, mon
     assert len(output.table("daily_revenue").current_writes()) == 2
 
 
+def test_cleaned_sales_are_compacted_once_their_changes_outgrow_them(
+    spark, awkward_dir, landing, output
+):
+    sales = landing.sales
+    landing.deliver(sales[:5], sales[5:-5], sales[-5:])
+    cleaned = stream_clean_sales(spark, landing.root, output.root, FILE_BY_FILE)
+    assert_crosschecks(cleaned, awkward_dir, "clean_sales")
+    labels = [write.label for write in output.table("sales_clean").current_writes()]
+    assert labels == ["", "clean-2", "clean-2-unkeyed"]
+
+
+def test_sales_may_arrive_as_json(spark, awkward_dir, tmp_path):
+    save_table(Warehouse(spark, awkward_dir)["raw_sales"], f"{tmp_path}/raw_sales.json", "json")
+    assert_crosschecks(stream_clean_sales(spark, str(tmp_path)), awkward_dir, "clean_sales")
+
+
 def test_a_file_that_was_written_long_before_it_landed_is_read(spark, awkward_dir, landing, output):
     landing.deliver(landing.sales[:100])
     stream_quality_counts(spark, landing.root, output.root)

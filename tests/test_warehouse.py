@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallymart.schemas import EXPORTED_SALE, SCHEMAS
 from tallymart.session import concurrently
-from tallymart.sources.scans import scan_table
+from tallymart.sources.scans import FORMAT_OPTIONS, save_table, scan_table
 from tallymart.sources.scratch import materialize, scratch_scope, shared_folder
 from tallymart.sources.warehouse import Warehouse
 from tests.support import files_under, frame, raw_sale, rows_of, stopping_at, write_warehouse
@@ -87,6 +87,14 @@ def test_the_fingerprint_changes_with_the_files(spark, tmp_path):
     assert source.fingerprint("raw_sales") != first
 
 
+def test_the_fingerprint_notices_a_file_of_a_folder_being_rewritten(output, people, person):
+    save_table(person("S1", "Ann"), f"{people.folder}.csv", "csv")
+    first = output.fingerprint(people.name)
+    for part in Path(f"{people.folder}.csv").glob("part-*"):
+        part.write_text(part.read_text().replace("Ann", "Bob"))
+    assert output.fingerprint(people.name) != first
+
+
 @pytest.mark.parametrize("source_format", ["parquet", "orc", "json", "csv"])
 def test_sales_survive_a_round_trip_through_each_format(spark, tmp_path, source_format):
     rows = [raw_sale("O1", product_name='12" kite, red', city=" Süd "), raw_sale(None)]
@@ -96,6 +104,20 @@ def test_sales_survive_a_round_trip_through_each_format(spark, tmp_path, source_
     assert rows_of(scan_table(spark, path, EXPORTED_SALE, source_format)) == rows_of(sales)
 
 
+@pytest.mark.parametrize("file_format", FORMAT_OPTIONS)
+def test_a_table_may_be_delivered_in_any_format_and_built_on(people, person, file_format):
+    save_table(person("S1", ' Bo "B", Jr '), f"{people.folder}.{file_format}", file_format)
+    people.append(person("S2", None))
+    assert rows_of(people.read()) == [("S1", ' Bo "B", Jr '), ("S2", None)]
+
+
+def test_two_deliveries_of_one_table_are_refused(people, person):
+    for file_format in ("csv", "orc"):
+        save_table(person("S1", "Ann"), f"{people.folder}.{file_format}", file_format)
+    with pytest.raises(ValueError, match="several formats"):
+        people.read()
+
+
 def test_a_catalog_table_is_read_under_the_declared_schema(spark):
     stored = frame(spark, "salesperson_name string, salesperson_id int", [("Ann", 1)])
     stored.createOrReplaceTempView("staff")

@@ -4,7 +4,7 @@ from decimal import Decimal
 
 import pytest
 
-from tallymart.audits.extract import cleaning_reconciliation
+from tallymart.audits.cleaning import cleaning_reconciliation
 from tallymart.audits.star import orphan_foreign_keys
 from tallymart.functions import measures as m
 from tallymart.operators.ranking import latest_per_key
