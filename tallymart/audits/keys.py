@@ -9,7 +9,7 @@ from tallymart.functions import measures as m
 from tallymart.functions.rows import nulls_last
 from tallymart.functions.text import folded_key
 from tallymart.operators.counts import distinct_rows, duplicate_keys, repeated_key_lookup
-from tallymart.operators.joins import rows_with_keys, with_group_values
+from tallymart.operators.joins import with_group_values
 from tallymart.operators.repairs import drop_null_rows
 from tallymart.operators.sequences import rank_within_key
 from tallymart.operators.skew import attach
@@ -41,7 +41,7 @@ def rank_duplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     repaired = repair(Warehouse(spark, data_dir)["raw_sales"]).select(*CLEAN_SALES.names)
     sales = drop_null_rows(repaired, ["order_id"])
     repeated = attach(sales, repeated_key_lookup(sales, ["order_id"], "left_semi"))
-    return rank_within_key(materialize(repeated), ["order_id"], nulls_last(PRECEDENCE), "row_num")
+    return rank_within_key(repeated, ["order_id"], nulls_last(PRECEDENCE), "row_num")
 
 
 def customer_attribute_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,9 @@ def key_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     ids = ids.withColumn("folded_key", folded_key("spelling"))
     group, is_folded = ["column_name", "folded_key"], F.col("spelling") == F.col("folded_key")
     unfolded = materialize(distinct_rows(ids.filter(~is_folded), ids.columns))
-    twins = distinct_rows(rows_with_keys(ids.filter(is_folded), unfolded, group), ids.columns)
+    # If those can be broadcast, Spark moves this join ahead of the counting.
+    folded = distinct_rows(ids.filter(is_folded), ids.columns)
+    twins = folded.join(unfolded.select(*group).distinct(), group, "left_semi")
     suspects = materialize(unfolded.unionByName(twins))
     counted = with_group_values(suspects, group, F.count("*").alias("spellings"))
     return counted.filter(F.col("spellings") > 1).drop("spellings")

@@ -37,6 +37,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "lapse_months": {"type": int, "help": "months without a sale after which a customer is lost"},
     "min_share": {"type": float, "help": "share of the rows from which an id is listed"},
     "files_per_batch": {"type": int, "help": "most files in one micro-batch"},
+    "gigabytes_per_batch": {"type": float, "help": "most input in one micro-batch"},
     "interval": {"help": "keep running, looking for files this often, such as '1 minute'"},
     "cutoff": {"type": datetime.date.fromisoformat, "help": "first day not learned from"},
     "months": {"type": int, "help": "months to look ahead"},

@@ -40,8 +40,14 @@ def running_totals(
 def rank_within_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str
 ) -> DataFrame:
-    """Number each key's rows from 1 without gaps. Identical rows get consecutive numbers."""
-    return running_totals(rows, order, {name: F.lit(1)}, keys, slices=shuffle_width(rows))
+    """Number each key's rows from 1 without gaps. Identical rows get consecutive numbers.
+
+    The rows are written down first. Their place in those files then breaks ties, so that even
+    a flood of copies from a single task is cut into slices, and in the same way on a retry.
+    """
+    placed = materialize(rows).withColumn("_row", F.col("_metadata.row_index"))
+    numbered = running_totals(placed, [*order, "_row"], {name: F.lit(1)}, keys, shuffle_width(rows))
+    return numbered.drop("_row")
 
 
 def assign_surrogate_keys(

@@ -13,7 +13,7 @@ from tallymart.sources.exports import (
 )
 from tallymart.sources.scratch import cached
 from tallymart.sources.warehouse import Warehouse
-from tallymart.streaming.runner import run_stream
+from tallymart.streaming.runner import CATCH_UP, Pace, run_stream
 
 STREAM = "import"
 
@@ -30,15 +30,16 @@ def import_lines(lines: DataFrame, target: Warehouse, label: str = "") -> None:
 
 
 def import_export_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Import the new CSV exports in a folder, and return all imported sales with their file.
 
-    The folder is read as a stream that ends when it has caught up. Its checkpoint remembers
-    the files, so a rerun neither imports nor even opens one a second time.
+    The folder is read as a stream. Its checkpoint remembers the files, so a rerun neither
+    imports nor even opens one a second time.
     """
     target = Warehouse(spark, output_dir)
-    run_stream(export_line_stream(spark, data_dir), target, STREAM, import_lines)
+    lines = export_line_stream(spark, data_dir, pace.source_options())
+    run_stream(lines, target, STREAM, import_lines, pace)
     schema = schema_of(EXPORTED_SALE, file_name=TEXT)
     imported = target.table("raw_sales").read_labelled(STREAM, schema)
     return imported.select("file_name", *EXPORTED_SALE.names)

@@ -1,5 +1,8 @@
 """CSV sales exports: reading their lines and judging each one."""
 
+from collections.abc import Mapping
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,18 +14,23 @@ from tallymart.sources.scans import file_stream
 REJECTING_VERDICTS = ("bad_shape", "bad_number")
 
 
-def export_line_stream(spark: SparkSession, export_dir: str) -> DataFrame:
+def export_line_stream(
+    spark: SparkSession, export_dir: str, options: Mapping[str, Any]
+) -> DataFrame:
     """A stream of ``file_name`` and ``line_text`` from the files that arrive in a folder.
 
+    Lines end in LF or CRLF; a carriage return anywhere else is part of a field.
     An export too large for one file may come in parts, in a subfolder ``file_name=<name>``.
     """
-    lines = file_stream(spark).text(export_dir)
+    lines = file_stream(spark, options).text(export_dir, lineSep="\n")
     if "file_name" in lines.columns:
         name = F.col("file_name").cast("string")
     else:
         # Spark gives the name as it stands in a URI, where a plus sign is not a space.
         name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return lines.select(name.alias("file_name"), F.col("value").alias("line_text"))
+    line = F.col("value")
+    text = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return lines.select(name.alias("file_name"), text.alias("line_text"))
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:

@@ -56,9 +56,9 @@ def save_table(rows: DataFrame, path: str, file_format: str = "parquet") -> None
     writer.save(path, file_format)
 
 
-def file_stream(spark: SparkSession) -> DataStreamReader:
+def file_stream(spark: SparkSession, options: Mapping[str, Any]) -> DataStreamReader:
     """A reader of arriving files that skips none for its age, as Spark would after a week."""
-    return spark.readStream.option("maxFileAge", "36500d")
+    return spark.readStream.options(maxFileAge="36500d", **options)
 
 
 def constant_rows(spark: SparkSession, records: Iterable[Mapping[str, Any]]) -> DataFrame:

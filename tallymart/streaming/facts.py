@@ -16,7 +16,7 @@ from tallymart.schemas import DATE, FACT_SALES, SALE_DATES, SALE_KEY, TIMESTAMP,
 from tallymart.session import concurrently
 from tallymart.sources.scratch import materialize
 from tallymart.sources.warehouse import Warehouse
-from tallymart.streaming.runner import CATCH_UP, Pace, raw_sales_stream, run_stream
+from tallymart.streaming.runner import ALL_AT_ONCE, Pace, raw_sales_stream, run_stream
 
 STREAM = "facts"
 ARRIVAL_NOTES = {"order_date": DATE, "loaded_at": TIMESTAMP}
@@ -50,7 +50,7 @@ def load_arrivals(raw: DataFrame, target: Warehouse, label: str) -> None:
 
 
 def stream_fact_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = ALL_AT_ONCE
 ) -> DataFrame:
     """Append the first usable arrival of each order and product, and return the appended sales.
 

@@ -1,5 +1,6 @@
 """Reading raw sales as a stream, and writing each micro-batch to a warehouse exactly once."""
 
+import math
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -17,6 +18,8 @@ DISK_STATE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the entries would cost a lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 BatchWriter = Callable[[DataFrame, Warehouse, str], object]
@@ -26,16 +29,26 @@ BatchWriter = Callable[[DataFrame, Warehouse, str], object]
 class Pace:
     """How a stream proceeds.
 
-    ``files_per_batch`` bounds a micro-batch, which otherwise takes all that has arrived.
-    With an ``interval`` such as ``"1 minute"`` the stream runs until it is stopped; without
-    one it ends when it has caught up, and the next run goes on from there.
+    A micro-batch is bounded by ``files_per_batch`` or else by ``gigabytes_per_batch``, so that
+    a backlog is committed in steps. With an ``interval`` such as ``"1 minute"`` the stream runs
+    until it is stopped; without one it ends when it has caught up, and the next run goes on.
     """
 
     files_per_batch: int | None = None
+    gigabytes_per_batch: float | None = None
     interval: str | None = None
 
+    def source_options(self) -> dict[str, int]:
+        """The bound on a micro-batch, as a file source takes it."""
+        if self.files_per_batch:
+            return {"maxFilesPerTrigger": self.files_per_batch}
+        if self.gigabytes_per_batch:
+            return {"maxBytesPerTrigger": math.ceil(self.gigabytes_per_batch * 2**30)}
+        return {}
 
-CATCH_UP = Pace()
+
+CATCH_UP = Pace(gigabytes_per_batch=512)
+ALL_AT_ONCE = Pace()
 
 
 def raw_sales_stream(source: Warehouse, pace: Pace = CATCH_UP) -> DataFrame:
@@ -43,9 +56,7 @@ def raw_sales_stream(source: Warehouse, pace: Pace = CATCH_UP) -> DataFrame:
     landing = source.table("raw_sales").delivery()
     if landing is None:
         raise FileNotFoundError(f"no raw_sales are delivered to {source.root}")
-    reader = file_stream(source.spark).options(**FORMAT_OPTIONS[landing.file_format])
-    if pace.files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
+    reader = file_stream(source.spark, FORMAT_OPTIONS[landing.file_format] | pace.source_options())
     # A file stream accepts a single file only if it is named by a pattern.
     parent, _, name = landing.path.rpartition("/")
     return reader.load(f"{parent}/{{{name}}}", landing.file_format, RAW_SALES)

@@ -14,6 +14,7 @@ from tallymart.plans.ingest import import_export_files
 from tallymart.schemas import EXPORTED_SALE
 from tallymart.sources.exports import accepted_sales, judge_lines
 from tallymart.sources.warehouse import Warehouse
+from tallymart.streaming.runner import Pace
 from tests.support import assert_crosschecks, frame, raw_sale, rows_of, stopping_at
 
 HEADER = ",".join(EXPORTED_SALE.names)
@@ -120,3 +121,23 @@ def test_no_file_is_imported_twice_even_after_a_stop(spark, tmp_path, output):
         ]
     assert rows_of(output["export_quarantine"]) == [("monday.csv", "cut,short", "bad_shape")]
     assert rows_of(clean_sales(spark, output.root), "order_id") == [("O1",), ("O2",)]
+
+
+def test_a_carriage_return_ends_a_line_only_before_a_line_feed(spark, tmp_path):
+    lines = line("O1", city='"Ash\rford"'), line("O2", state="Ke\rnt")
+    (tmp_path / "sales.csv").write_bytes("\r\n".join([*lines, ""]).encode())
+    imported = import_export_files(spark, str(tmp_path))
+    assert rows_of(imported, "order_id", "city", "state", "return_status") == [
+        ("O1", "Ash\rford", "Kent", "Not Returned"),
+        ("O2", "Ashford", "Ke\rnt", "Not Returned"),
+    ]
+
+
+def test_a_backlog_of_exports_is_committed_in_steps(spark, tmp_path, output):
+    exports = tmp_path / "exports"
+    exports.mkdir()
+    for number in range(4):
+        (exports / f"{number}.csv").write_text(line(f"O{number}"))
+    two_files = Pace(gigabytes_per_batch=2 * len(line()) / 2**30)
+    assert import_export_files(spark, str(exports), output.root, two_files).count() == 4
+    assert output.table("raw_sales").labels() == {"import-0", "import-1"}

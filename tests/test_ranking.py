@@ -83,6 +83,14 @@ def test_numbering_spreads_a_flood_of_identical_rows(skewed):
     assert tasks.agg(F.max("count")).first()[0] < 24_000 / 5
 
 
+def test_numbering_spreads_copies_that_all_come_from_one_task(spark):
+    copies = spark.range(24_000, numPartitions=1).selectExpr("'a' as key", "0 as value")
+    numbered = sequences.rank_within_key(copies, ["key"], ["value"], "number")
+    tasks = numbered.filter("number > 0").groupBy(F.spark_partition_id()).count()
+    assert tasks.agg(F.max("count")).first()[0] < 24_000 / 5
+    assert rows_of(numbered, "number") == list(zip(range(1, 24_001)))
+
+
 def test_running_totals_over_a_whole_table_skip_nulls(spark):
     amount = F.when(F.col("id") % 500 < 100, F.col("id") - 50)
     rows = spark.range(1_000, numPartitions=4).withColumn("amount", amount)
