@@ -15,12 +15,10 @@ from tallymart.operators.sequences import rank_within_key
 from tallymart.operators.skew import attach
 from tallymart.plans.cleaning import PRECEDENCE, clean, repair
 from tallymart.plans.dimensions import CUSTOMER_DETAILS
-from tallymart.schemas import CLEAN_SALES
+from tallymart.schemas import CLEAN_SALES, ID_COLUMNS
 from tallymart.sources.scratch import materialize
 from tallymart.sources.warehouse import Warehouse
 
-ID_COLUMNS = ("order_id", "customer_id", "product_id", "salesperson_id")
-
 # The input partitions' sketches are merged in this many groups, so that no task merges all.
 SKETCH_GROUPS = 256
 

@@ -16,12 +16,15 @@ from tallymart.plans.cleaning import Duplicates
 from tallymart.plans.facts import DateMatch
 from tallymart.session import build_session
 from tallymart.sources.scans import FORMAT_OPTIONS, save_table
+from tallymart.sources.upkeep import compact_tables, folder_uses
+from tallymart.sources.warehouse import Warehouse
 
 OPTIONS: dict[str, dict[str, Any]] = {
     "output_dir": {"help": "folder for the tables written (default: a new scratch folder)"},
     "run_id": {"help": "name of the run; repeat it to resume (default: from the input files)"},
     "duplicates": {"choices": get_args(Duplicates), "help": "what to do with repeated orders"},
     "date_match": {"choices": get_args(DateMatch), "help": "what a sale's date key must match"},
+    "ignore_case": {"action": "store_true", "help": "ignore case and trailing spaces in ids"},
     "strict": {"action": "store_true", "help": "fail on unreadable date text"},
     "trial_batches": {"type": int, "help": "batches to load before the rest is worked on"},
     "year": {"type": int, "nargs": "+", "help": "only sales of these years"},
@@ -53,7 +56,7 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in all_jobs().items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
-        command.set_defaults(job=job)
+        command.set_defaults(run=_run_job, job=job)
         command.add_argument("data_dir", help="folder that holds the input")
         command.add_argument("--save", metavar="PATH", help="write the result to a new folder")
         command.add_argument(
@@ -62,14 +65,26 @@ def build_parser() -> argparse.ArgumentParser:
         for option in _option_names(job):
             flag = "--" + option.replace("_", "-")
             command.add_argument(flag, default=argparse.SUPPRESS, **OPTIONS[option])
+
+    listing = commands.add_parser("folders", help="List the written folders, in use or not.")
+    listing.set_defaults(run=_list_folders)
+    compacting = commands.add_parser("compact", help="Fold many small writes into one version.")
+    compacting.set_defaults(run=_compact)
+    compacting.add_argument("--min-writes", type=int, default=10, help="skip tables with fewer")
+    for command in (listing, compacting):
+        command.add_argument("data_dir", help="folder that jobs have written to")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, and save its result or show its first rows."""
+    """Run one command."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
+    args.run(args)
+
+
+def _run_job(args: argparse.Namespace) -> None:
     result = args.job(build_session(), args.data_dir, **_job_arguments(args.job, vars(args)))
     if args.save:
         save_table(result, args.save, args.format)
@@ -77,6 +92,16 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(truncate=40)
 
 
+def _list_folders(args: argparse.Namespace) -> None:
+    for path, size, in_use in folder_uses(Warehouse(build_session(), args.data_dir)):
+        print("in_use" if in_use else "unused", size, path, sep="\t")
+
+
+def _compact(args: argparse.Namespace) -> None:
+    for name in compact_tables(Warehouse(build_session(), args.data_dir), args.min_writes):
+        print("compacted", name)
+
+
 def _parameters(job: Job) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[2:]
 

@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallymart.functions.rows import nulls_last
+from tallymart.functions.text import folded_key
 from tallymart.operators.constraints import ConstraintError, Unique, require
 from tallymart.operators.counts import before_after_counts
 from tallymart.operators.ranking import dedupe_keep_first, latest_per_key, purge_duplicated
@@ -18,7 +20,7 @@ from tallymart.operators.repairs import (
     parse_dates,
     swap_inverted,
 )
-from tallymart.schemas import CLEAN_SALES, DATE, SALE_DATES, SALE_DEFAULTS
+from tallymart.schemas import CLEAN_SALES, DATE, ID_COLUMNS, SALE_DATES, SALE_DEFAULTS, UNKNOWN
 from tallymart.session import concurrently
 from tallymart.sources.warehouse import Warehouse
 
@@ -34,6 +36,19 @@ LABEL_COLUMNS = ("category", "sub_category", "payment_method", "city", "state",
 PRECEDENCE = tuple(dict.fromkeys(["customer_id", "order_date", *CLEAN_SALES.names[1:]]))
 
 
+def fold_ids(raw: DataFrame) -> DataFrame:
+    """Give one spelling to the ids that a case-insensitive database would take for one key."""
+    folded = {name: folded_key(name) for name in ID_COLUMNS}
+    customer = folded["customer_id"]
+    folded["customer_id"] = F.when(customer == UNKNOWN.upper(), UNKNOWN).otherwise(customer)
+    return raw.withColumns(folded)
+
+
+def read_extract(source: Warehouse, ignore_case: bool = False) -> DataFrame:
+    """The raw sales; with ``ignore_case``, their ids in upper case without trailing spaces."""
+    return fold_ids(source["raw_sales"]) if ignore_case else source["raw_sales"]
+
+
 def repair(raw: DataFrame) -> DataFrame:
     """Drop undated sales, fill in defaults, unsign discounts and put the dates in order."""
     return (
@@ -84,19 +99,22 @@ def write_clean_sales(
     return sales
 
 
-def clean_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def clean_sales(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, ignore_case: bool = False
+) -> DataFrame:
     """Clean the raw extract, keeping one row per order, and return the written table."""
-    return write_clean_sales(Warehouse(spark, data_dir)["raw_sales"], Warehouse(spark, output_dir))
+    raw = read_extract(Warehouse(spark, data_dir), ignore_case)
+    return write_clean_sales(raw, Warehouse(spark, output_dir))
 
 
 def clean_sales_purge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, ignore_case: bool = False
 ) -> DataFrame:
     """Clean the raw extract, removing every order that occurs more than once.
 
     This suits extracts in which a repeated order id makes all of its rows untrustworthy.
     """
-    raw = Warehouse(spark, data_dir)["raw_sales"]
+    raw = read_extract(Warehouse(spark, data_dir), ignore_case)
     return write_clean_sales(raw, Warehouse(spark, output_dir), duplicates="purge")
 
 

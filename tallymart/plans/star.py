@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallymart.operators.constraints import ForeignKey, primary_key, require
 from tallymart.operators.shaping import union_all
 from tallymart.operators.skew import Lookup, attach
-from tallymart.plans.cleaning import Duplicates, clean
+from tallymart.plans.cleaning import Duplicates, clean, read_extract
 from tallymart.plans.dimensions import (
     ACTION,
     CUSTOMERS,
@@ -67,9 +67,11 @@ def build_star(
     output_dir: str | None = None,
     duplicates: Duplicates = "keep_first",
     date_match: DateMatch = "order_date",
+    ignore_case: bool = False,
 ) -> DataFrame:
     """Build a new star from the raw extract, and return its sales with their members' details."""
-    raw, target = Warehouse(spark, data_dir)["raw_sales"], Warehouse(spark, output_dir)
+    source, target = Warehouse(spark, data_dir), Warehouse(spark, output_dir)
+    raw = read_extract(source, ignore_case)
     sales = target.table("sales_clean").replace(clean(raw, duplicates=duplicates))
     write_star(sales, target, date_match)
     verify_star(target)

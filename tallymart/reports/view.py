@@ -83,9 +83,11 @@ def sales_with(
     """
     where = F.lit(True) if where is None else where
     conditions = slicer_conditions(slicers) | ({} if during is None else {"order_date": during})
+    # Loads write the fact last, so a reader that opens it first finds all of its members.
+    fact = star["fact_sales"]
     lookups = attribute_lookups(star, attributes, **conditions)
     if (flat := current_flat_sales(star)) is None:
-        sales = attach(star["fact_sales"].filter(where), *lookups)
+        sales = attach(fact.filter(where), *lookups)
     else:
         added = (column for lookup in lookups for column in lookup.table.columns[1:])
         sales = flat.filter(all_of([where, *conditions.values()])).select(*FACT_SALES.names, *added)

@@ -36,7 +36,7 @@ from tallymart.sources.scratch import new_folder
 log = logging.getLogger(__name__)
 
 LABEL = re.compile(r"[\w.-]*")
-WRITE_FOLDERS = "[0-9]*-*-*"
+WRITE_PREFIX = "[0-9]*-{replace,append,upsert}-"
 
 
 class Tables(Protocol):
@@ -74,7 +74,12 @@ class Table:
     def history(self) -> list[Write]:
         """The finished writes, oldest first."""
         delivery = self.delivery()
-        return ([delivery] if delivery else []) + self._finished(WRITE_FOLDERS)
+        return ([delivery] if delivery else []) + self._finished("*")
+
+    def attempts(self) -> list[str]:
+        """The folders of all writes, finished or not, oldest first."""
+        paths = folders.matching(self.spark, f"{self.folder}/{WRITE_PREFIX}*")
+        return [f"{self.folder}/{path.split('/')[-1]}" for path in paths]
 
     def exists(self) -> bool:
         """Whether the table was delivered or written."""
@@ -119,7 +124,7 @@ class Table:
         return self._write("upsert" if self.exists() else "replace", rows, label, ())
 
     def compact(self) -> DataFrame:
-        """Fold appends and upserts into one version, which is cheaper to read."""
+        """Fold appends and upserts into one version, without notes, which is cheaper to read."""
         return self.replace(self.read())
 
     def has_outgrown_its_version(self) -> bool:
@@ -159,22 +164,20 @@ class Table:
             raise ValueError(f"a label holds only letters, digits, '_', '.' and '-': {label!r}")
         if self.schema is not None:
             rows = conform_schema(rows, self.schema, keep=notes)
-        candidates = self._finished(f"[0-9]*-*-{label}") if label else []
-        done = [write for write in candidates if write.label == label]
+        done = self._finished(label) if label else []
         if not done:
             done = [Write(mode, label, f"{self.folder}/{self._next_number():08d}-{mode}-{label}")]
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             writer.partitionBy(*PARTITION_COLUMNS.get(self.name, ())).parquet(done[0].path)
         return self._scan(done, rows.schema)
 
-    def _finished(self, pattern: str) -> list[Write]:
-        markers = folders.matching(self.spark, f"{self.folder}/{pattern}/_SUCCESS")
+    def _finished(self, labels: str) -> list[Write]:
+        markers = folders.matching(self.spark, f"{self.folder}/{WRITE_PREFIX}{labels}/_SUCCESS")
         names = (marker.split("/")[-2] for marker in markers)
         return [Write(*name.split("-", 2)[1:], f"{self.folder}/{name}") for name in names]
 
     def _next_number(self) -> int:
-        """One past every earlier attempt, finished or not."""
-        attempts = folders.matching(self.spark, f"{self.folder}/{WRITE_FOLDERS}")
+        attempts = self.attempts()
         return int(attempts[-1].split("/")[-1].split("-")[0]) + 1 if attempts else 1
 
 
@@ -194,6 +197,12 @@ class Warehouse:
         """The named table, which need not exist yet."""
         return Table(self.spark, self.root, name)
 
+    def written_tables(self) -> list[Table]:
+        """The tables that jobs have written to, or begun to."""
+        paths = folders.matching(self.spark, f"{self.root}/*/{WRITE_PREFIX}*")
+        names = {path.split("/")[-2] for path in paths}
+        return [self.table(name) for name in sorted(names) if "." not in name]
+
     def as_stored(self, *names: str) -> dict[str, DataFrame]:
         """The named tables with the columns and types that their files really have."""
         reads = (self.table(name).read_as_stored for name in names)

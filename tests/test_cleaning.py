@@ -7,10 +7,17 @@ from pyspark.sql import functions as F
 
 from tallymart.audits.keys import rank_duplicate_orders
 from tallymart.operators.repairs import normalize_text
-from tallymart.plans.cleaning import LABEL_COLUMNS, clean, stage_raw_sales
+from tallymart.plans.cleaning import (
+    LABEL_COLUMNS,
+    clean,
+    clean_sales,
+    clean_sales_purge,
+    stage_raw_sales,
+)
+from tallymart.plans.star import build_star
 from tallymart.schemas import CLEAN_SALES, STAGED_SALES
 from tallymart.sources.warehouse import Warehouse
-from tests.support import plan_of, rows_of
+from tests.support import plan_of, raw_sale, rows_of, write_warehouse
 
 
 @pytest.fixture(scope="module")
@@ -46,6 +53,22 @@ def test_purging_loses_exactly_the_leaders_of_the_repeated_orders(spark, raw, aw
     assert purged + lost == Counter(rows_of(clean(raw)))
 
 
+def test_ignoring_case_makes_one_key_of_several_spellings(spark, tmp_path, output):
+    sales = [
+        raw_sale("O1"),
+        raw_sale("o1 "),
+        raw_sale(" O1", customer_id="c1", product_id="p1 "),
+        raw_sale("O2", customer_id="UNKNOWN", salesperson_id=None),
+    ]
+    folder = write_warehouse(tmp_path / "extract", raw_sales=sales)
+    assert clean_sales(spark, folder).count() == 4
+    assert clean_sales(spark, folder, ignore_case=True).count() == 3
+    assert clean_sales_purge(spark, folder, ignore_case=True).count() == 2
+    build_star(spark, folder, output.root, ignore_case=True)
+    assert rows_of(output["dim_customers"], "customer_id") == [("C1",), ("Unknown",)]
+    assert rows_of(output["dim_products"], "product_id") == [("P1",)]
+
+
 def test_an_unknown_rule_for_duplicates_is_refused(raw):
     with pytest.raises(ValueError, match="keep_last"):
         clean(raw, duplicates="keep_last")

@@ -6,7 +6,7 @@ from tallymart.cli import build_parser, main
 from tallymart.jobs import all_jobs
 from tallymart.reports.customers import top_bottom_customers
 from tallymart.reports.slicers import Slicers
-from tests.support import assert_crosschecks, rows_of
+from tests.support import assert_crosschecks, files_under, frame, rows_of, stopping_at
 
 
 def test_every_job_is_a_command():
@@ -43,3 +43,28 @@ def test_a_report_can_be_saved_as_csv(spark, sample_dir, tmp_path):
 def test_an_option_of_another_job_is_refused():
     with pytest.raises(SystemExit):
         build_parser().parse_args(["clean_sales", "data", "--year", "2023"])
+
+
+def test_compacting_frees_folders_but_removes_none(spark, output, capsys):
+    people = output.table("dim_salesperson")
+    for key in ("S1", "S2"):
+        people.append(frame(spark, people.name, [(key, "Ann")]))
+    output.table("product_costs").replace(frame(spark, "product_costs", [("P1", "1")]))
+    with stopping_at("drafts"):
+        output.table("drafts").replace(spark.range(1))
+    written = files_under(output.root)
+
+    main(["compact", output.root, "--min-writes", "2"])
+    assert capsys.readouterr().out == "compacted dim_salesperson\n"
+    assert rows_of(people.read()) == [("S1", "Ann"), ("S2", "Ann")]
+    assert written.items() <= files_under(output.root).items()
+
+    main(["folders", output.root])
+    listed = [line.split("\t") for line in capsys.readouterr().out.splitlines()]
+    assert {path.removeprefix(f"{output.root}/"): state for state, _, path in listed} == {
+        "dim_salesperson/00000001-append-": "unused",
+        "dim_salesperson/00000002-append-": "unused",
+        "dim_salesperson/00000003-replace-": "in_use",
+        "drafts/00000001-replace-": "unused",
+        "product_costs/00000001-replace-": "in_use",
+    }

@@ -7,11 +7,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tallymart.audits.keys import ID_COLUMNS, approx_heavy_keys
+from tallymart.audits.keys import approx_heavy_keys
 from tallymart.crosscheck import crosscheck_sql
 from tallymart.operators.shaping import coerce_schema
 from tallymart.reports import estimates
-from tallymart.schemas import FACT_SALES, RAW_SALES
+from tallymart.schemas import FACT_SALES, ID_COLUMNS, RAW_SALES
 from tallymart.sources.warehouse import Warehouse
 from tests.support import date_row, query, rows_of, settings, write_warehouse
 
