@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.functions import measures as m
-from tallymart.functions.money import discount_or_zero
+from tallymart.functions.money import discount_or_zero, ratio
 from tallymart.operators.joins import with_group_values
 from tallymart.reports.slicers import CLEAR, Slicers
 from tallymart.reports.view import sales_with
@@ -19,6 +19,8 @@ DISCOUNT_LEVELS = tuple(Decimal(percent) / 100 for percent in range(0, 100, 5))
 # The sum of squared discount deviations at which a product's own response weighs as much as
 # its category's: about 140 sales whose discounts vary by 13 points.
 CREDIBLE_VARIATION = 2.5
+# A straight line would reach zero, so demand is held at this share of its usual level.
+LEAST_DEMAND = 0.05
 
 
 def discount_quantity_response(
@@ -48,9 +50,9 @@ def seasonal_demand(star: Tables) -> DataFrame:
     """Each product's demand per quarter of the year, with its price and cost.
 
     ``demand_lift`` is the relative gain in units per unit of discount: at 2, ten points more
-    discount sell a fifth more. A product with few sales takes it mostly from its category,
-    where it is measured within products, so that cheap goods being discounted more often
-    does not pass for a response. Corrections and giveaways say nothing about demand.
+    than the ``usual_discount`` sell a fifth more. A product with few sales takes both mostly from
+    its category, where they are measured within products, so that cheap goods being discounted
+    more often does not pass for a response. Corrections and giveaways say nothing about demand.
     """
     units, discount = F.col("order_quantity"), discount_or_zero()
     ordinary = (units > 0) & (discount >= 0) & (discount < 1)
@@ -74,14 +76,20 @@ def seasonal_demand(star: Tables) -> DataFrame:
         .withColumn("peers", F.struct("category", "quarter"))
     )
     variation, response = F.col("variation"), F.col("covariation") / F.col("mean_units")
+    placement = variation * F.col("mean_discount")
     compared = with_group_values(
         materialize(seasons),
         ["peers"],
         (F.sum(response) / (F.sum(variation) + CREDIBLE_VARIATION / 10)).alias("peer_lift"),
+        F.zeroifnull(ratio(F.sum(placement), F.sum(variation))).alias("peer_discount"),
         F.max("deepest").alias("deepest_tried"),
     )
-    lift = (response + CREDIBLE_VARIATION * F.col("peer_lift")) / (variation + CREDIBLE_VARIATION)
-    return compared.withColumn("demand_lift", lift)
+
+    def blended(own: Column, peers: str) -> Column:
+        return (own + CREDIBLE_VARIATION * F.col(peers)) / (variation + CREDIBLE_VARIATION)
+
+    lift, usual = blended(response, "peer_lift"), blended(placement, "peer_discount")
+    return compared.withColumns({"demand_lift": lift, "usual_discount": usual})
 
 
 def recommend_discount_levels(
@@ -94,10 +102,13 @@ def recommend_discount_levels(
     go to the smaller discount, and a product without a price or cost gets no advice.
     """
 
+    def demand_at(discount: Column) -> Column:
+        response = 1 + F.col("demand_lift") * (discount - F.col("usual_discount"))
+        return F.greatest(response, F.lit(LEAST_DEMAND))
+
     def profit_at(discount: Column) -> Column:
-        response = 1 + F.col("demand_lift") * (discount - F.col("mean_discount"))
-        unit_margin = F.col("unit_price") * (1 - discount.cast("double")) - F.col("unit_cost")
-        return F.col("mean_units") * F.greatest(response, F.lit(0.0)) * unit_margin
+        units = F.col("mean_units") * demand_at(discount) / demand_at(F.col("mean_discount"))
+        return units * (F.col("unit_price") * (1 - discount.cast("double")) - F.col("unit_cost"))
 
     offered = F.array(*(F.lit(level).cast(FACT_SALES["discount"].dataType) for level in levels))
     tried = F.filter(offered, lambda level: level <= F.col("deepest_tried"))

@@ -25,16 +25,17 @@ def running_totals(
     Unless a number of ``slices`` is given, Spark makes as few as the size of the rows allows.
     """
     sliced = _ordered_slices(rows, [*within, *order], slices)
-    slice_count = max(len(sliced.inputFiles()), 1)
-    one_per_task = sliced.repartitionById(slice_count, "_slice")
     so_far = Window.partitionBy("_slice", *within).orderBy(*order)
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = {name: F.zeroifnull(F.sum(amount).over(so_far)) for name, amount in amounts.items()}
-    if slice_count > 1:
-        pieces = one_per_task.withColumn("_piece", F.struct("_slice", *within))
-        one_per_task = pieces.join(_carried_over(sliced, amounts, within), "_piece", "left")
+    if (slice_count := len(sliced.inputFiles())) > 1:
+        sliced = (
+            sliced.repartitionById(slice_count, "_slice")
+            .withColumn("_piece", F.struct("_slice", *within))
+            .join(_carried_over(sliced, amounts, within), "_piece", "left")
+        )
         totals = {name: total + F.zeroifnull(f"_before_{name}") for name, total in totals.items()}
-    return one_per_task.select(*rows.columns, *(t.alias(name) for name, t in totals.items()))
+    return sliced.select(*rows.columns, *(total.alias(name) for name, total in totals.items()))
 
 
 def rank_within_key(

@@ -271,6 +271,15 @@ def test_the_advised_discount_is_the_one_that_earns_most_under_the_true_demand(s
     assert len(set(expected.values())) == 4
 
 
+def test_the_discount_of_a_single_sale_does_not_sway_the_advice(spark, tmp_path):
+    sales = [("staple", "toys", f"0.{tenths}", 10 + 3 * tenths) for tenths in range(6)] * 100
+    sales += [("full price", "toys", "0", 10), ("half price", "toys", "0.5", 25)]
+    costs = [(product, 45) for product in ("staple", "full price", "half price")]
+    advice = recommend_discount_levels(spark, demand_warehouse(tmp_path, sales, costs))
+    true_best = Decimal("0.1"), pytest.approx(13 * (90 - 45), rel=0.02)
+    assert rows_of(advice, "recommended_discount", "expected_profit") == [true_best] * 3
+
+
 def test_advice_covers_every_product_and_quarter_with_ordinary_sales(spark, data_dir):
     exact = f"""
         SELECT product_id, quarter, count(*) FROM {SALES}
