@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymart.functions import measures as m
 from tallymart.functions.money import discount_or_zero
 from tallymart.reports.slicers import CLEAR, Slicers
-from tallymart.reports.view import sales_with
+from tallymart.reports.view import product_subtotals, sales_with
 from tallymart.sources.warehouse import Warehouse
 
 
@@ -32,7 +32,7 @@ def yearly_profit_discount_impact(
     spark: SparkSession, data_dir: str, slicers: Slicers = CLEAR
 ) -> DataFrame:
     """Each year's profit, its discounts, and the profit it would have made without them."""
-    sales = sales_with(Warehouse(spark, data_dir), "year", "profit", slicers=slicers)
+    sales = product_subtotals(Warehouse(spark, data_dir), "year", "profit", slicers=slicers)
     return sales.groupBy("year").agg(m.profit(), m.discount_amount(), m.profit_before_discount())
 
 

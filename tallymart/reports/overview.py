@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymart.functions import measures as m
 from tallymart.functions.money import DiscountUnit
 from tallymart.reports.slicers import CLEAR, Slicers
-from tallymart.reports.view import sales_with
+from tallymart.reports.view import product_subtotals, sales_with
 from tallymart.schemas import FACT_SALES
 from tallymart.sources.warehouse import Warehouse
 
@@ -20,7 +20,7 @@ def kpi_cards(spark: SparkSession, data_dir: str, slicers: Slicers = CLEAR) -> D
 
 def revenue_vs_profit(spark: SparkSession, data_dir: str, slicers: Slicers = CLEAR) -> DataFrame:
     """Total revenue, net revenue and profit, one labelled row each."""
-    sales = sales_with(Warehouse(spark, data_dir), "profit", slicers=slicers)
+    sales = product_subtotals(Warehouse(spark, data_dir), "profit", slicers=slicers)
     totals = sales.agg(m.net_sum("total_price").alias("revenue"), m.net_revenue(), m.profit())
     return totals.unpivot([], totals.columns, "measure", "amount")
 

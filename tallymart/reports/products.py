@@ -14,7 +14,7 @@ from tallymart.operators.repairs import drop_null_rows
 from tallymart.operators.sequences import running_totals
 from tallymart.plans.cleaning import clean
 from tallymart.reports.slicers import CLEAR, Slicers
-from tallymart.reports.view import sales_with
+from tallymart.reports.view import product_subtotals, sales_with
 from tallymart.sources.warehouse import Warehouse
 
 # A class takes in products until they and their betters bring this much of the category.
@@ -26,7 +26,7 @@ def top_bottom_products(
 ) -> DataFrame:
     """The products that earn the most and the least profit in each category."""
     star = Warehouse(spark, data_dir)
-    sales = sales_with(star, "profit", slicers=slicers)
+    sales = product_subtotals(star, "profit", slicers=slicers)
     products = sales.groupBy("product_id").agg(m.net_revenue(), m.discount_pct(), m.profit())
     named = products.join(star["dim_products"], "product_id", "left").select(
         "category", "product_id", "product_name", "net_revenue", "discount_pct", "profit"
@@ -59,12 +59,14 @@ def product_abc_classes(spark: SparkSession, data_dir: str, slicers: Slicers = C
 
 def return_impact(spark: SparkSession, data_dir: str, slicers: Slicers = CLEAR) -> DataFrame:
     """Return rates, and the net revenue that returns take back, by kind of product."""
-    sales = sales_with(Warehouse(spark, data_dir), "category", "sub_category", slicers=slicers)
-    returned = is_return("return_status")
-    return sales.groupBy("category", "sub_category").agg(
-        m.sale_count(),
-        F.count_if(returned).alias("returned_count"),
-        ratio(F.count_if(returned), m.sale_count()).alias("return_rate"),
+    star, kind = Warehouse(spark, data_dir), ("category", "sub_category")
+    subtotals = product_subtotals(star, *kind, by=["return_status"], slicers=slicers)
+    returned, sales = is_return("return_status"), F.col("sales")
+    sent_back = F.sum(F.when(returned, sales).otherwise(0))
+    return subtotals.groupBy(*kind).agg(
+        F.sum(sales).alias("sale_count"),
+        sent_back.alias("returned_count"),
+        ratio(sent_back, F.sum(sales)).alias("return_rate"),
         m.net_revenue(),
         m.net_sum(F.when(returned, F.col("net_revenue"))).alias("returned_net"),
     )

@@ -9,7 +9,7 @@ from tallymart.functions.money import ratio
 from tallymart.operators.counts import contribution_share
 from tallymart.operators.repairs import drop_null_rows
 from tallymart.reports.slicers import CLEAR, Slicers
-from tallymart.reports.view import is_dated, sales_with
+from tallymart.reports.view import is_dated, product_subtotals, sales_with
 from tallymart.sources.scratch import materialize
 from tallymart.sources.warehouse import Warehouse
 
@@ -25,7 +25,7 @@ def category_revenue_by_year(
     spark: SparkSession, data_dir: str, slicers: Slicers = CLEAR
 ) -> DataFrame:
     """Revenue per year and product category."""
-    sales = sales_with(Warehouse(spark, data_dir), "year", "category", slicers=slicers)
+    sales = product_subtotals(Warehouse(spark, data_dir), "year", "category", slicers=slicers)
     return sales.groupBy("year", "category").agg(m.revenue(), m.net_revenue())
 
 

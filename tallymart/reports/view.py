@@ -1,6 +1,6 @@
 """The star flattened into the sales that reports read."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from tallymart.functions.money import DiscountUnit, sale_cost, sale_net
 from tallymart.functions.rows import all_of
 from tallymart.operators.joins import lookup_join
 from tallymart.operators.shaping import retype_columns
-from tallymart.operators.skew import Lookup, attach
+from tallymart.operators.skew import Lookup, attach, fits_broadcast
 from tallymart.reports.slicers import CLEAR, Slicers, slicer_conditions
 from tallymart.schemas import (
     ATTRIBUTE_TABLES,
@@ -25,6 +25,7 @@ from tallymart.sources.warehouse import Tables, Warehouse
 # What each table can add to a sale: all of its columns but the key.
 ATTRIBUTES = {name: SCHEMAS[name].names[1:] for name in ATTRIBUTE_TABLES}
 ALL_ATTRIBUTES = tuple(column for columns in ATTRIBUTES.values() for column in columns)
+PRODUCT_ATTRIBUTES = {*ATTRIBUTES["dim_products"], *ATTRIBUTES["product_costs"], "profit"}
 FLAT_SALES = "sales_flat"
 
 
@@ -62,9 +63,7 @@ def attribute_lookups(
 
 def with_amounts(sales: DataFrame, discount_unit: DiscountUnit = "fraction") -> DataFrame:
     """Add each sale's ``net_revenue`` and, if the sales carry a unit cost, its ``profit``."""
-    net = sale_net(discount_unit)
-    profit = {"profit": net - sale_cost()} if "unit_cost" in sales.columns else {}
-    return sales.withColumns({"net_revenue": net, **profit})
+    return _with_profit(sales.withColumn("net_revenue", sale_net(discount_unit)))
 
 
 def sales_with(
@@ -94,6 +93,33 @@ def sales_with(
     return with_amounts(sales, discount_unit)
 
 
+def product_subtotals(
+    star: Tables, *attributes: str, by: Sequence[str] = (), slicers: Slicers = CLEAR
+) -> DataFrame:
+    """Like :func:`sales_with` for measures that add up, with a row standing for ``sales`` sales.
+
+    If the product tables are too large to broadcast, the sales are summed per product, other
+    attributes and the fact columns in ``by`` first. Only those sums are then shuffled and joined.
+    """
+    lookups = attribute_lookups(star, PRODUCT_ATTRIBUTES.intersection(attributes))
+    small = all(fits_broadcast(lookup.table) for lookup in lookups)
+    if small or current_flat_sales(star) is not None:
+        return sales_with(star, *attributes, slicers=slicers).withColumn("sales", F.lit(1))
+
+    others = [name for name in attributes if name not in PRODUCT_ATTRIBUTES]
+    # Sales that can have no profit are summed apart, so that they don't get one from the rest.
+    gaps = F.struct(F.isnull("order_quantity"), F.isnull("total_price")).alias("gaps")
+    sums = (F.sum(name).alias(name) for name in ("order_quantity", "total_price", "net_revenue"))
+    subtotals = (
+        sales_with(star, *others, slicers=slicers)
+        .groupBy("product_id", *others, *by, gaps)
+        .agg(F.count("*").alias("sales"), *sums)
+    )
+    for lookup in lookups:
+        subtotals = subtotals.join(lookup.table, "product_id", "left")
+    return _with_profit(subtotals.drop("gaps"))
+
+
 def purchase_history(star: Tables, slicers: Slicers = CLEAR) -> DataFrame:
     """The sales that have both a real customer and an ``order_date``."""
     return sales_with(star, slicers=slicers, where=is_identified(), during=is_dated())
@@ -127,3 +153,9 @@ def fact_with_latest_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales of listed products with the latest unit price, which the fact does not store."""
     star = Warehouse(spark, data_dir)
     return lookup_join(star["fact_sales"], star["dim_products"], "product_id", ["unit_price"])
+
+
+def _with_profit(sales: DataFrame) -> DataFrame:
+    if "unit_cost" not in sales.columns:
+        return sales
+    return sales.withColumn("profit", F.col("net_revenue") - sale_cost())

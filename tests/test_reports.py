@@ -12,7 +12,7 @@ from tallymart.reports.customers import (
     customer_reorder_gaps,
     new_vs_returning_customers,
 )
-from tallymart.reports.overview import evaluate_measures, kpi_cards
+from tallymart.reports.overview import evaluate_measures, kpi_cards, revenue_vs_profit
 from tallymart.reports.products import product_abc_classes
 from tallymart.reports.selections import sliced_kpis, slicer_cube
 from tallymart.reports.slicers import Slicers, apply_slicers
@@ -87,6 +87,12 @@ def test_a_year_is_selected_before_the_sales_are_shuffled_to_a_large_dimension(s
     assert "EqualTo(year,2022)" in plan
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_sales_are_summed_before_they_are_shuffled_to_a_large_cost_list(spark, sample_dir):
+    below_join = plan_of(revenue_vs_profit(spark, sample_dir)).partition("SortMergeJoin")[2]
+    assert "partial_sum(total_price" in below_join
+
+
 def test_a_view_needs_only_the_tables_that_supply_its_attributes(spark):
     star = {
         "fact_sales": frame(spark, "fact_sales", [fact_sale("O1"), fact_sale("O2", product_id="")]),
