@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from decimal import Decimal
 from typing import Any, get_args
 
+from pyspark.sql import SparkSession
+
 from tallymart.functions.measures import MEASURES
 from tallymart.functions.money import DiscountUnit
 from tallymart.jobs import Job, all_jobs
@@ -52,6 +54,9 @@ OPTIONS: dict[str, dict[str, Any]] = {
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all jobs. Options that are not given keep the job's own defaults."""
     parser = argparse.ArgumentParser(prog="tallymart", description="Run a sales warehouse job.")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in all_jobs().items():
         purpose = inspect.getdoc(job)
@@ -81,24 +86,24 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    args.run(args)
+    args.run(build_session(settings=dict(pair.split("=", 1) for pair in args.conf)), args)
 
 
-def _run_job(args: argparse.Namespace) -> None:
-    result = args.job(build_session(), args.data_dir, **_job_arguments(args.job, vars(args)))
+def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
+    result = args.job(spark, args.data_dir, **_job_arguments(args.job, vars(args)))
     if args.save:
         save_table(result, args.save, args.format)
     else:
         result.show(truncate=40)
 
 
-def _list_folders(args: argparse.Namespace) -> None:
-    for path, size, in_use in folder_uses(Warehouse(build_session(), args.data_dir)):
+def _list_folders(spark: SparkSession, args: argparse.Namespace) -> None:
+    for path, size, in_use in folder_uses(Warehouse(spark, args.data_dir)):
         print("in_use" if in_use else "unused", size, path, sep="\t")
 
 
-def _compact(args: argparse.Namespace) -> None:
-    for name in compact_tables(Warehouse(build_session(), args.data_dir), args.min_writes):
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    for name in compact_tables(Warehouse(spark, args.data_dir), args.min_writes):
         print("compacted", name)
 
 

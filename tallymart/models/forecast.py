@@ -1,6 +1,7 @@
 """Forecasting monthly net revenue from trend and season."""
 
 import datetime
+import statistics
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from tallymart.sources.warehouse import Warehouse
 
 # Months further back than this say nothing about today's trend or season.
 MEMORY_MONTHS = 48
+# Trading has not begun while a typical month brings over this many times as much.
+STRAY_MONTH_FACTOR = 20
 # With this many sales, a category's own pattern weighs as much as that of the whole business.
 CREDIBLE_SALES = 15_000
 
@@ -31,7 +34,7 @@ def forecast_months(sales: DataFrame, by: str, cutoff: datetime.date, months: in
     age = F.col("age")
     aged = sales.withColumn("age", month_number(F.lit(cutoff)) - month_number("order_date"))
     monthly = materialize(aged.groupBy(by, "age").agg(m.net_revenue(), m.sale_count()))
-    span = monthly.filter(age.between(1, MEMORY_MONTHS)).agg(F.max("age")).first()[0] or 1
+    span = _months_of_trading(monthly)
 
     def recorded(first_age: int) -> Column:
         return F.array(*(_total("net_revenue", age == first_age - n) for n in range(months)))
@@ -73,6 +76,16 @@ def forecast_category_revenue(
     return forecast_months(sales, "category", cutoff, months)
 
 
+def _months_of_trading(monthly: DataFrame) -> int:
+    """The length of the history. Stray sales before it would make growth seem far too steep."""
+    remembered = monthly.filter(F.col("age").between(1, MEMORY_MONTHS))
+    turnover = dict(remembered.groupBy("age").agg(F.abs(F.zeroifnull(m.net_revenue()))).collect())
+    if not turnover:
+        return 1
+    least = statistics.median(turnover.values()) / STRAY_MONTH_FACTOR
+    return max(age for age, amount in turnover.items() if amount >= least)
+
+
 def _total(amount: str, when: Column) -> Column:
     return F.zeroifnull(F.sum(F.when(when, F.col(amount))))
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ def assign_segments(rows: DataFrame, traits: Sequence[str], segments: int) -> Da
     """Add a ``segment`` found by k-means on the standardised logarithms of the traits.
 
     Logarithms keep a few very large customers from taking the segments for themselves.
+    Segments are numbered by their rising last trait, so a number keeps its sense between runs.
     """
     logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in traits]
     summaries = rows.agg(
@@ -32,10 +34,10 @@ def assign_segments(rows: DataFrame, traits: Sequence[str], segments: int) -> Da
     if not axes:
         return rows.withColumn("segment", F.lit(0))
     points = rows.withColumn("features", array_to_vector(F.array(*axes)))
-    k_means = KMeans(
-        k=segments, tol=CENTRE_TOLERANCE, maxIter=MAX_ITERATIONS, seed=0, predictionCol="segment"
-    )
-    return k_means.fit(points).transform(points).drop("features")
+    model = KMeans(k=segments, tol=CENTRE_TOLERANCE, maxIter=MAX_ITERATIONS, seed=0).fit(points)
+    places = np.array(model.clusterCenters())[:, -1].argsort().argsort()
+    segment = F.lit(places.tolist())[F.col("prediction")].alias("segment")
+    return model.transform(points).select(*rows.columns, segment)
 
 
 def customer_segments(

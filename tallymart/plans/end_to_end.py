@@ -20,7 +20,8 @@ def raw_to_report(
 
     Every table is written under the ``run_id``, which by default follows from the input
     files. So a stopped run picks up after its last finished table, and new input gives new
-    versions of all of them. The output folder then serves as input to any other report.
+    versions of all of them; to go back to earlier input, give a new ``run_id``. The output
+    folder then serves as input to any other report.
     """
     source, target = Warehouse(spark, data_dir), Warehouse(spark, output_dir)
     label = f"run-{run_id or source.fingerprint('raw_sales', 'product_costs')}"

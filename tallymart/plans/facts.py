@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.functions.rows import nulls_last
-from tallymart.operators.joins import new_rows_only, update_from
+from tallymart.operators.joins import new_rows_only, unmatched_rows, update_from
 from tallymart.operators.ranking import first_per_key
 from tallymart.operators.repairs import drop_null_rows, incomplete_rows
 from tallymart.operators.shaping import in_few_files
@@ -45,10 +45,24 @@ def missing_key_reason() -> Column:
     return F.when(F.isnull("order_id"), "no_order_id").when(F.isnull("product_id"), "no_product_id")
 
 
+def rejected_sales(sales: DataFrame) -> DataFrame:
+    """The cleaned sales that lack an order or a product, with the ``reason``."""
+    return incomplete_rows(sales, SALE_KEY).withColumn("reason", missing_key_reason())
+
+
 def write_rejects(sales: DataFrame, target: Warehouse, label: str = "") -> DataFrame:
-    """Keep the extract's sales that lack an order or a product in ``sales_rejects``."""
-    rejects = incomplete_rows(sales, SALE_KEY).withColumn("reason", missing_key_reason())
-    return target.table("sales_rejects").replace(in_few_files(rejects), label)
+    """Start ``sales_rejects`` afresh with the sales that cannot enter the fact."""
+    return target.table("sales_rejects").replace(in_few_files(rejected_sales(sales)), label)
+
+
+def append_rejects(sales: DataFrame, target: Warehouse, label: str = "") -> DataFrame:
+    """Add the sales that cannot enter the fact to ``sales_rejects``, unless it has them."""
+    table, rejects = target.table("sales_rejects"), rejected_sales(sales)
+    if table.exists():
+        whole = F.struct(*rejects.columns).alias("sale")
+        unlisted = unmatched_rows(rejects.select(whole), table.read().select(whole), ["sale"])
+        rejects = unlisted.select("sale.*")
+    return table.append(in_few_files(rejects), label)
 
 
 def append_new_facts(sales: DataFrame, target: Warehouse, label: str = "") -> DataFrame:
@@ -72,7 +86,7 @@ def load_facts(raw: DataFrame, target: Warehouse, label: str = "") -> FactLoad:
     added_dates, _ = concurrently(
         target.spark,
         lambda: dates.append(new_date_rows(dates.read(), sales), label),
-        lambda: write_rejects(sales, target, label),
+        lambda: append_rejects(sales, target, label),
     )
     return FactLoad(added_dates, append_new_facts(sales, target, label))
 

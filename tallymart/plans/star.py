@@ -19,7 +19,13 @@ from tallymart.plans.dimensions import (
     append_missing_locations,
     write_dimension,
 )
-from tallymart.plans.facts import DateMatch, append_new_facts, fact_rows, write_rejects
+from tallymart.plans.facts import (
+    DateMatch,
+    append_new_facts,
+    append_rejects,
+    fact_rows,
+    write_rejects,
+)
 from tallymart.schemas import KEYS, REFERENCES, STAR_TABLES
 from tallymart.session import concurrently
 from tallymart.sources.scans import empty_table
@@ -101,7 +107,7 @@ def load_star_incremental(
         return _load_counts(load.table, loaded, loaded)
 
     loads = [partial(load_dimension, load) for load in DIMENSION_LOADS]
-    *counts, _ = concurrently(spark, *loads, partial(write_rejects, sales, target, label))
+    *counts, _ = concurrently(spark, *loads, partial(append_rejects, sales, target, label))
     facts = append_new_facts(sales, target, label)
     locations, _ = concurrently(
         spark,

@@ -83,6 +83,7 @@ SCHEMAS = {
     "sales_staging_backup": STAGED_SALES,
     "sales_clean": CLEAN_SALES,
     "sales_clean_backup": CLEAN_SALES,
+    "sales_rejects": schema_of(CLEAN_SALES, reason=TEXT),
     "fact_sales": FACT_SALES,
     "sales_published": FACT_SALES,
     "dim_customers": schema_of(

@@ -53,9 +53,10 @@ ALL_AT_ONCE = Pace()
 
 def raw_sales_stream(source: Warehouse, pace: Pace = CATCH_UP) -> DataFrame:
     """The rows of the delivered ``raw_sales``, a file or a folder in which files arrive."""
-    landing = source.table("raw_sales").delivery()
-    if landing is None:
-        raise FileNotFoundError(f"no raw_sales are delivered to {source.root}")
+    table = source.table("raw_sales")
+    landing = table.delivery()
+    if table.current_writes() != [landing]:
+        raise ValueError(f"a stream reads delivered files and would miss those in {table.folder}")
     reader = file_stream(source.spark, FORMAT_OPTIONS[landing.file_format] | pace.source_options())
     # A file stream accepts a single file only if it is named by a pattern.
     parent, _, name = landing.path.rpartition("/")

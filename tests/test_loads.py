@@ -121,6 +121,16 @@ def test_a_damaged_star_fails_its_verification(spark, tmp_path, table_name, row,
         verify_star(Warehouse(spark, write_warehouse(tmp_path / "damaged", **tables)))
 
 
+@pytest.mark.parametrize("load", [load_fact_incremental, load_star_incremental])
+def test_the_rejects_of_earlier_loads_stay_and_none_is_listed_again(spark, tmp_path, output, load):
+    earlier = [raw_sale(None, city=None)] * 2
+    later = [*earlier, raw_sale("O2", product_id=None)]
+    for number, sales in enumerate([earlier, later]):
+        load(spark, write_warehouse(tmp_path / str(number), raw_sales=sales), output.root)
+    reasons = rows_of(output["sales_rejects"], "reason")
+    assert reasons == [("no_order_id",), ("no_order_id",), ("no_product_id",)]
+
+
 def test_a_star_load_stopped_between_tables_resumes(spark, awkward_dir, tmp_path, output):
     for table_name in ("dim_products", "fact_sales", "dim_locations"):
         with stopping_at(table_name, label="star"):

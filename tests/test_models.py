@@ -104,6 +104,7 @@ def test_segments_are_tight(spark, sample_dir):
 
     means = np.array([points[segments == segment].mean(axis=0) for segment in range(5)])
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
+    assert (np.diff(means[:, -1]) > 0).all()
     assert (distances.argmin(axis=1) == segments).mean() >= 0.95
     assert ((points - means[segments]) ** 2).sum() <= 0.4 * (points**2).sum()
 
@@ -220,6 +221,17 @@ def test_a_steady_trend_and_season_are_continued_exactly(spark, tmp_path, first_
     assert forecasts == pytest.approx([revenue(month) for month in range(42, 48)])
 
 
+def test_a_stray_sale_before_trading_began_is_not_taken_for_growth(spark, tmp_path):
+    months = [0, *range(12, 42)]
+    folder = write_warehouse(
+        tmp_path,
+        dim_dates=[date_row(n, datetime.date(2020 + n // 12, n % 12 + 1, 15)) for n in months],
+        fact_sales=[fact_sale(f"O{n}", date_id=n, total_price=1_000 if n else 5) for n in months],
+    )
+    forecasts = [row[-1] for row in rows_of(forecast_category_revenue(spark, folder))]
+    assert forecasts == pytest.approx([900] * 6)
+
+
 def test_a_forecast_starts_on_the_first_of_a_month(spark, empty_dir):
     with pytest.raises(ValueError, match="first of a month"):
         forecast_category_revenue(spark, empty_dir, cutoff=day("2023-07-02"))

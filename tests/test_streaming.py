@@ -168,3 +168,10 @@ def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, awkward_dir,
 def test_a_wrong_folder_is_an_error_rather_than_an_empty_stream(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="raw_sales"):
         stream_latest_prices(spark, str(tmp_path))
+
+
+def test_a_stream_refuses_a_table_of_which_it_would_see_only_part(spark, landing):
+    raw = Warehouse(spark, landing.root).table("raw_sales")
+    raw.append(spark.createDataFrame(landing.sales[:5]))
+    with pytest.raises(ValueError, match="would miss"):
+        stream_latest_prices(spark, landing.root)
