@@ -39,16 +39,18 @@ def duplicate_rule_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     The rules are ``keep_all``, ``keep_first``, ``purge`` and ``latest_per_customer``.
     """
     raw = Warehouse(spark, data_dir)["raw_sales"]
-    cleaned = clean(raw)
+    cleaned = clean(raw).withColumn("sale_count", F.lit(1))
+    orders = repair(raw).groupBy("order_id").agg(m.sale_count(), m.revenue().alias("total_price"))
     outcomes = {
-        "keep_all": repair(raw),
+        "keep_all": orders,
         "keep_first": cleaned,
-        "purge": clean(raw, duplicates="purge"),
+        "purge": orders.filter((F.col("sale_count") == 1) | F.isnull("order_id")),
         "latest_per_customer": latest_per_key(cleaned, "customer_id", "order_date"),
     }
+    sale_count = F.zeroifnull(F.sum("sale_count")).alias("sale_count")
     return union_all(
-        sales.agg(F.lit(rule).alias("rule_name"), m.sale_count(), m.revenue())
-        for rule, sales in outcomes.items()
+        kept.agg(F.lit(rule).alias("rule_name"), sale_count, m.revenue())
+        for rule, kept in outcomes.items()
     )
 
 

@@ -79,9 +79,18 @@ class FactLoad(NamedTuple):
     facts: DataFrame
 
 
-def load_facts(raw: DataFrame, target: Warehouse, label: str = "") -> FactLoad:
-    """Clean an extract, and extend the date dimension and the fact with it."""
-    sales = target.table("sales_clean").replace(clean(raw), label)
+def prepare_load(source: Warehouse, target: Warehouse, *tables: str, label: str = "") -> DataFrame:
+    """Write the cleaned extract and return it; meanwhile fetch the tables it will be added to."""
+    sales, _ = concurrently(
+        target.spark,
+        lambda: target.table("sales_clean").replace(clean(source["raw_sales"]), label),
+        lambda: target.start_from(source, *tables),
+    )
+    return sales
+
+
+def load_facts(sales: DataFrame, target: Warehouse, label: str = "") -> FactLoad:
+    """Extend the date dimension and the fact with cleaned sales."""
     dates = target.table("dim_dates")
     added_dates, _ = concurrently(
         target.spark,
@@ -112,9 +121,9 @@ def load_fact_incremental(
     Stored rows never change, so a second load of an extract appends nothing.
     """
     source, target = Warehouse(spark, data_dir), Warehouse(spark, output_dir)
-    target.start_from(source, "fact_sales", "dim_dates")
+    sales = prepare_load(source, target, "fact_sales", "dim_dates")
     stored = target["fact_sales"]
-    return with_inserts(stored, load_facts(source["raw_sales"], target).facts)
+    return with_inserts(stored, load_facts(sales, target).facts)
 
 
 def merge_sale_corrections(

@@ -24,6 +24,7 @@ from tallymart.plans.facts import (
     append_new_facts,
     append_rejects,
     fact_rows,
+    prepare_load,
     write_rejects,
 )
 from tallymart.schemas import KEYS, REFERENCES, STAR_TABLES
@@ -96,11 +97,7 @@ def load_star_incremental(
     """
     source, target = Warehouse(spark, data_dir), Warehouse(spark, output_dir)
     label = f"star-{run_id or source.fingerprint('raw_sales')}"
-    sales, _ = concurrently(
-        spark,
-        lambda: target.table("sales_clean").replace(clean(source["raw_sales"]), label),
-        lambda: target.start_from(source, "fact_sales", "dim_locations"),
-    )
+    sales = prepare_load(source, target, "fact_sales", "dim_locations", label=label)
 
     def load_dimension(load: DimensionLoad) -> DataFrame:
         loaded = write_dimension(load, target.stored(load.table, source), sales, target, label)

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tallymart.functions import measures as m
 from tallymart.operators.joins import lookup_join, rows_with_keys
 from tallymart.operators.shaping import union_all, with_blank_row
-from tallymart.plans.facts import FactLoad, load_facts
+from tallymart.plans.facts import FactLoad, load_facts, prepare_load
 from tallymart.reports.view import sales_with
+from tallymart.session import concurrently
 from tallymart.sources.scratch import materialize
 from tallymart.sources.warehouse import Tables, Warehouse
 
@@ -50,12 +51,17 @@ def refresh_monthly_summary(
     """
     source, target = Warehouse(spark, data_dir), Warehouse(spark, output_dir)
     label = f"summary-{run_id or source.fingerprint('raw_sales')}"
-    target.start_from(source, "fact_sales", "dim_dates")
-    summary = target.table("monthly_summary")
-    if not summary.exists():
-        stored = summarise_months(sales_with(target, *MONTH))
-        summary.replace(stored.withColumn("added_count", F.lit(0)))
-    load = load_facts(source["raw_sales"], target, label)
+    summary, tables = target.table("monthly_summary"), ("fact_sales", "dim_dates")
+
+    def start_summary() -> None:
+        if not summary.exists():
+            stored = sales_with({name: target.stored(name, source) for name in tables}, *MONTH)
+            summary.replace(summarise_months(stored).withColumn("added_count", F.lit(0)))
+
+    sales, _ = concurrently(
+        spark, lambda: prepare_load(source, target, *tables, label=label), start_summary
+    )
+    load = load_facts(sales, target, label)
     summary.upsert(changed_months(target, summary.read(), load), label)
     return summary.read().filter(F.col("sale_count") > 0)
 

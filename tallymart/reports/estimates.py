@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymart.functions import measures as m
 from tallymart.functions.rows import as_rows
+from tallymart.operators.skew import shuffle_width
 from tallymart.reports.slicers import CLEAR, SLICER_COLUMNS, Slicers, cube_grain
 from tallymart.reports.view import purchase_history, sales_with
 from tallymart.sources.warehouse import Warehouse
@@ -58,7 +59,7 @@ def approx_active_customers(
         for span in ACTIVITY_WINDOWS
         for offset in (0, span)
     )
-    block = Window.partitionBy("span", F.floor(F.col("day") / F.col("span")))
+    block = Window.partitionBy("span", "block")
     entered = block.orderBy("day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     not_yet_left = block.orderBy(F.desc("day")).rangeBetween(Window.unboundedPreceding, -1)
     active = F.theta_union(
@@ -72,6 +73,9 @@ def approx_active_customers(
     )
     return (
         days.select("*", events)
+        .withColumn("block", F.floor(F.col("day") / F.col("span")))
+        # The rows are few but costly, so they are spread wider than Spark would for their size.
+        .repartition(shuffle_width(days), "span", "block")
         .withColumn("active", F.theta_sketch_estimate(active))
         .filter(~leaving)
         .groupBy("order_date", "sale_count")

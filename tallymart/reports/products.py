@@ -108,13 +108,13 @@ def latest_price_drift(spark: SparkSession, data_dir: str, slicers: Slicers = CL
     be that valued past sales at it. Sales that cannot be valued both ways are left out.
     """
     star = Warehouse(spark, data_dir)
-    sales = sales_with(star, "year", "category", "unit_price", slicers=slicers)
+    sales = product_subtotals(star, "year", "category", "unit_price", slicers=slicers)
     revalued = m.net_sum(F.col("order_quantity") * F.col("unit_price"))
     return (
         drop_null_rows(sales, ["order_quantity", "unit_price", "total_price"])
         .groupBy("year", "category")
         .agg(
-            m.sale_count(),
+            F.sum("sales").alias("sale_count"),
             m.revenue(),
             revalued.alias("revenue_at_latest_price"),
             (100 * ratio(revalued - m.net_sum("total_price"), m.revenue())).alias("drift_pct"),

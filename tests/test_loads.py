@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallymart.operators.constraints import ConstraintError
 from tallymart.plans import dimensions
 from tallymart.plans.backlog import finished_batches, load_backlog, resume_batch_loads
+from tallymart.plans.cleaning import clean
 from tallymart.plans.facts import load_fact_incremental, load_facts, merge_sale_corrections
 from tallymart.plans.star import build_star, load_star_incremental, verify_star
 from tallymart.schemas import STAR_TABLES
@@ -157,7 +158,8 @@ def test_a_backlog_ends_as_if_its_batches_were_loaded_in_turn(spark, awkward_dir
     source, in_turn = Warehouse(spark, awkward_dir), Warehouse(spark, str(tmp_path / "in_turn"))
     in_turn.start_from(source, "fact_sales", "dim_dates")
     for start in ("2024-01-01", "2024-04-01", "2025-07-01"):
-        load_facts(source["raw_sales"].filter(F.trunc("loaded_at", "quarter") == start), in_turn)
+        batch = source["raw_sales"].filter(F.trunc("loaded_at", "quarter") == start)
+        load_facts(clean(batch), in_turn)
 
     with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
         resume_batch_loads(spark, awkward_dir, output.root)

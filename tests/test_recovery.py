@@ -30,12 +30,12 @@ def lose_shuffle_output(spark, finished):
 @pytest.mark.parametrize(
     "name", ["enrich_locations", "customer_revenue_concentration", "stream_daily_revenue"]
 )
-def test_lost_shuffle_output_changes_no_result(spark, awkward_dir, name):
+def test_lost_shuffle_output_changes_no_result(spark, sample_dir, name):
     finished = threading.Event()
     with settings(spark, {"spark.sql.shuffle.partitions": "64"}), ThreadPoolExecutor() as pool:
         losing = pool.submit(lose_shuffle_output, spark, finished)
         try:
-            assert_crosschecks(all_jobs()[name](spark, awkward_dir), awkward_dir, name)
+            assert_crosschecks(all_jobs()[name](spark, sample_dir), sample_dir, name)
         finally:
             finished.set()
     if not losing.result():
