@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.functions import measures as m
-from tallymart.functions.rows import all_of, any_null, as_rows
+from tallymart.functions.rows import all_of, any_of, as_rows
 from tallymart.functions.text import standard_text
 from tallymart.operators.counts import distinct_rows, row_counts
-from tallymart.operators.joins import membership, rows_with_keys
+from tallymart.operators.joins import flag_unmatched, rows_with_keys
 from tallymart.operators.repairs import incomplete_rows, select_where
 from tallymart.operators.shaping import coerce_schema, union_all, with_constants
-from tallymart.operators.skew import attach
 from tallymart.schemas import (
     KEYS,
     REFERENCES,
@@ -73,12 +72,13 @@ def key_violations(star: Tables) -> DataFrame:
 
 
 def orphans(star: Tables) -> DataFrame:
-    """One row per sale and reference that is null or has no member, from one pass over the fact."""
-    members = (membership(star[name], key, flag=name) for key, name in REFERENCES.items())
-    suspects = attach(star["fact_sales"], *members).filter(any_null(REFERENCES.values()))
+    """One row per sale and reference that is null or has no member."""
+    fact, orphaned = star["fact_sales"], {key: F.col(f"no_{key}") for key in REFERENCES}
+    flagged = flag_unmatched(fact, {key: star[name] for key, name in REFERENCES.items()})
+    suspects = flagged.filter(any_of(orphaned.values()))
     references = as_rows(
-        {"column_name": key, "key_value": F.col(key).cast("string"), "orphaned": F.isnull(name)}
-        for key, name in REFERENCES.items()
+        {"column_name": key, "key_value": F.col(key).cast("string"), "orphaned": orphaned[key]}
+        for key in REFERENCES
     )
     return suspects.select(*SALE_KEY, references).filter("orphaned").drop("orphaned")
 

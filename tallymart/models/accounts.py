@@ -7,6 +7,7 @@ from tallymart.functions.text import standard_text
 from tallymart.operators.components import component_roots
 from tallymart.operators.joins import with_group_values
 from tallymart.operators.repairs import drop_null_rows
+from tallymart.operators.shaping import in_few_files
 from tallymart.operators.skew import Lookup, attach
 from tallymart.schemas import UNKNOWN
 from tallymart.sources.scratch import materialize
@@ -29,7 +30,7 @@ def link_accounts(raw: DataFrame) -> DataFrame:
         .agg(F.min("customer_id").alias("least"), F.max("customer_id").alias("greatest"))
         .filter(F.col("least") != F.col("greatest"))
     )
-    links = attach(bookings, Lookup(materialize(shared), SAME_SALE, "inner"))
+    links = attach(bookings, Lookup(materialize(in_few_files(shared)), SAME_SALE, "inner"))
     roots = component_roots(links, "customer_id", "least").toDF("customer_id", "buyer_id")
     members = roots.union(roots.select("buyer_id", "buyer_id").distinct())
     linked = with_group_values(members, ["buyer_id"], F.count("*").alias("account_count"))

@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType
 
 from tallymart.functions.money import ratio
 from tallymart.functions.rows import as_rows
-from tallymart.operators.shaping import union_all
+from tallymart.operators.shaping import in_few_files, union_all
 from tallymart.operators.skew import Lookup, attach
 from tallymart.sources.scratch import materialize
 
@@ -29,7 +29,7 @@ def repeated_key_lookup(rows: DataFrame, keys: Sequence[str], how: str = "left")
     Spark would take these keys to be as many as the rows. Written down, their true size
     decides whether the rows have to be shuffled to meet them.
     """
-    return Lookup(materialize(duplicate_keys(rows, keys)), keys, how)
+    return Lookup(materialize(in_few_files(duplicate_keys(rows, keys))), keys, how)
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -1,11 +1,13 @@
 """The joins that loads and audits are made of. Keys match exactly; a null matches nothing."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymart.operators.shaping import in_few_files
 from tallymart.operators.skew import Lookup, attach, fits_broadcast
+from tallymart.sources.scratch import materialize
 
 
 def lookup_join(
@@ -48,9 +50,22 @@ def replace_rows(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> Dat
     return untouched.drop("_key").unionByName(rows)
 
 
-def membership(table: DataFrame, key: str, flag: str) -> Lookup:
-    """A join that sets ``flag`` on the rows whose key the table holds, however often it does."""
-    return Lookup(table.select(key).distinct().withColumn(flag, F.lit(True)), [key])
+def flag_unmatched(rows: DataFrame, tables: Mapping[str, DataFrame], *others: Lookup) -> DataFrame:
+    """Add for each key a column ``no_<key>``: whether it is null or absent from its table.
+
+    Of a table too large to broadcast, the missing keys are found first. They are few unless the
+    data is badly broken, so the rows need not be shuffled. ``others`` are joined along the way.
+    """
+    lookups, flags = list(others), {}
+    for key, table in tables.items():
+        listed, flag = table.select(key).distinct(), f"no_{key}"
+        if fits_broadcast(listed):
+            flags[flag] = F.isnull(flag)
+        else:
+            listed = materialize(in_few_files(missing_keys(rows, table, [key])))
+            flags[flag] = F.isnull(key) | F.isnotnull(flag)
+        lookups.append(Lookup(listed.withColumn(flag, F.lit(True)), [key]))
+    return attach(rows, *lookups).withColumns(flags)
 
 
 def rows_with_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -86,9 +101,16 @@ def new_rows_only(rows: DataFrame, target: DataFrame, keys: Sequence[str]) -> Da
     sales, the target is scanned for their keys instead of being shuffled.
     """
     stored, offered = target.select(*keys), rows.select(*keys)
-    if not fits_broadcast(stored) and fits_broadcast(offered):
-        stored = stored.join(offered, list(keys), "left_semi")
-    return rows.join(stored, list(keys), "left_anti").select(*rows.columns)
+
+    def rows_not_in(known: DataFrame) -> DataFrame:
+        return rows.join(known, list(keys), "left_anti").select(*rows.columns)
+
+    if fits_broadcast(stored):
+        return rows_not_in(stored)
+    if fits_broadcast(offered):
+        return rows_not_in(stored.join(offered, list(keys), "left_semi"))
+    # This join leaves the rows thinly spread over as many partitions as the target needs.
+    return in_few_files(rows_not_in(stored))
 
 
 def with_group_values(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:

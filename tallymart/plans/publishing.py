@@ -6,13 +6,12 @@ from pyspark.sql import functions as F
 from tallymart.functions import measures as m
 from tallymart.operators.constraints import RowRule, require
 from tallymart.operators.counts import repeated_key_lookup
-from tallymart.operators.joins import lookup_join, membership
+from tallymart.operators.joins import flag_unmatched, lookup_join
 from tallymart.operators.repairs import delete_where, incomplete_rows
 from tallymart.operators.shaping import drop_columns
-from tallymart.operators.skew import attach
 from tallymart.schemas import REFERENCES, UNKNOWN, UNKNOWN_LOCATION
 from tallymart.session import concurrently
-from tallymart.sources.scratch import cached
+from tallymart.sources.scratch import cached, scratch_scope
 from tallymart.sources.warehouse import Tables, Warehouse
 
 PLACE_COLUMNS = tuple(UNKNOWN_LOCATION)
@@ -24,19 +23,19 @@ def with_broken_rules(star: Tables) -> DataFrame:
     That table is keyed on the order alone, and its non-null references must resolve.
     """
     fact = star["fact_sales"]
-    lookups = [repeated_key_lookup(fact, ["order_id"])]
+    dimensions = {key: star[name] for key, name in REFERENCES.items()}
+    flagged = flag_unmatched(fact, dimensions, repeated_key_lookup(fact, ["order_id"]))
     broken = [F.when(F.isnotnull("row_count"), "unique:order_id")]
-    for key, dimension in REFERENCES.items():
-        lookups.append(membership(star[dimension], key, flag=dimension))
-        broken.append(F.when(F.isnotnull(key) & F.isnull(dimension), f"foreign_key:{key}"))
+    for key in REFERENCES:
+        broken.append(F.when(F.isnotnull(key) & F.col(f"no_{key}"), f"foreign_key:{key}"))
     rules = F.nullif(F.concat_ws(",", *broken), F.lit(""))
-    return attach(fact, *lookups).select(*fact.columns, rules.alias("broken_rules"))
+    return flagged.select(*fact.columns, rules.alias("broken_rules"))
 
 
 def write_published_sales(star: Tables, target: Warehouse, label: str = "") -> DataFrame:
     """Write ``sales_published``, and the sales that break its keys to ``sales_quarantine``."""
     anonymous = F.col("customer_id") == UNKNOWN
-    with cached(with_broken_rules(star)) as sales:
+    with scratch_scope(target.spark), cached(with_broken_rules(star)) as sales:
         sound = drop_columns(sales.filter(F.isnull("broken_rules")), ["broken_rules"])
         unsound = sales.filter(F.isnotnull("broken_rules"))
         published, _ = concurrently(

@@ -122,6 +122,15 @@ def test_a_small_load_finds_its_new_rows_without_shuffling_the_target(spark):
         assert rows_of(new) == [(200_000,), (200_001,)]
 
 
+def test_a_few_orphans_of_a_large_table_are_flagged_without_shuffling_the_rows(spark):
+    table = materialize(spark.range(200_000))
+    rows = materialize(spark.range(200_002).selectExpr("nullif(id, 5) as id"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
+        flagged = joins.flag_unmatched(rows, {"id": table})
+        assert "Exchange hashpartitioning" not in plan_of(flagged)
+        assert rows_of(flagged.filter("no_id"), "id") == [(None,), (200_000,), (200_001,)]
+
+
 def test_replacing_rows_matches_null_keys(spark):
     target = frame(spark, "key string, value int", [(None, 1), ("a", 2)])
     rows = frame(spark, "key string, value int", [(None, 3), ("b", 4)])
