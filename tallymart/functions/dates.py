@@ -12,7 +12,7 @@ SECONDS_PER_DAY = 86_400
 def day_first_date(text: Column) -> Column:
     """The day written as ``5-3-2024`` or ``05-03-2024``, outer spaces aside; otherwise null.
 
-    Nearly all dates are zero-padded, and turning those round by position takes half the time.
+    Nearly all dates are zero-padded, and turning those round by position is cheaper.
     """
     octets = text.cast("binary")
     by_position = F.concat(octets.substr(7, 4), octets.substr(3, 4), octets.substr(1, 2))

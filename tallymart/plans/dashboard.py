@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from tallymart.functions import measures as m
 from tallymart.functions.money import discount_or_zero
-from tallymart.functions.rows import as_rows
 from tallymart.operators.shaping import union_all
-from tallymart.reports.condensed import condense, condensed_order_count, with_order_spread
+from tallymart.reports.condensed import condensed_order_count, with_order_spread
 from tallymart.reports.view import ALL_ATTRIBUTES, FLAT_SALES, flat_sales_label
 from tallymart.schemas import FACT_SALES
 from tallymart.session import concurrently
@@ -27,36 +26,20 @@ GRAINS = {
     "customer_category": ("customer_id", "category"),
     "discount": ("discount",),
 }
-# Sales are summed only at these grains. A report is rolled up from the first that covers it.
-SUBTOTALS = {
-    "calendar": ("year", "month", "category"),
-    "selling": ("salesperson_id", "discount"),
-    "buying": ("customer_id", "category"),
-}
-AMOUNTS = ("total_price", "net_revenue", "profit")
 MEASURES = ("revenue", "net_revenue", "profit", "order_count")
 
 
-def dashboard_subtotals(star: Tables) -> DataFrame:
-    """The sales condensed for each ``subtotal``, in one pass and so from one state of the star."""
+def dashboard_measures(star: Tables) -> DataFrame:
+    """The measures at every ``grain``, from one aggregation and hence one state of the star."""
     sales = with_order_spread(star, "year", "month", "category", "profit")
     sales = sales.withColumn("discount", discount_or_zero().cast(FACT_SALES["discount"].dataType))
-    groups = as_rows(
-        {"subtotal": name} | {c: F.col(c) if c in columns else None for c in GROUP_COLUMNS}
-        for name, columns in SUBTOTALS.items()
-    )
-    repeated = sales.select(groups, *sales.drop(*GROUP_COLUMNS).columns)
-    return condense(repeated, ["subtotal", *GROUP_COLUMNS], AMOUNTS)
-
-
-def grain_report(subtotals: DataFrame, grain: str) -> DataFrame:
-    """The measures at one of the ``GRAINS``."""
-    by = GRAINS[grain]
-    covering = next(name for name, columns in SUBTOTALS.items() if set(by) <= set(columns))
-    return (
-        subtotals.filter(F.col("subtotal") == covering)
-        .groupBy(F.lit(grain).alias("grain"), *by)
-        .agg(m.revenue(), m.net_revenue(), m.profit(), condensed_order_count())
+    names = F.create_map(*(F.lit(v) for name in GRAINS for v in (_grouping_id(name), name)))
+    return sales.groupingSets(list(GRAINS.values()), *GROUP_COLUMNS).agg(
+        names[F.grouping_id().cast("int")].alias("grain"),
+        m.revenue(),
+        m.net_revenue(),
+        m.profit(),
+        condensed_order_count(),
     )
 
 
@@ -66,12 +49,13 @@ def refresh_dashboard(
     """Replace the ``report_<grain>`` tables behind all report pages, and return them stacked."""
     star, target = Warehouse(spark, data_dir), Warehouse(spark, output_dir)
 
-    def write_report(subtotals: DataFrame, grain: str) -> DataFrame:
-        return target.table(f"report_{grain}").replace(grain_report(subtotals, grain))
+    def write_report(measures: DataFrame, grain: str) -> DataFrame:
+        rows = measures.filter(F.col("grain") == grain).select("grain", *GRAINS[grain], *MEASURES)
+        return target.table(f"report_{grain}").replace(rows)
 
     with scratch_scope(spark):
-        subtotals = materialize(dashboard_subtotals(star), partition_by=["subtotal"])
-        reports = concurrently(spark, *(partial(write_report, subtotals, name) for name in GRAINS))
+        measures = materialize(dashboard_measures(star), partition_by=["grain"])
+        reports = concurrently(spark, *(partial(write_report, measures, grain) for grain in GRAINS))
     return union_all(reports).select("grain", *GROUP_COLUMNS, *MEASURES)
 
 
@@ -85,3 +69,9 @@ def flatten_star(spark: SparkSession, data_dir: str, output_dir: str | None = No
     label = flat_sales_label(star)
     with scratch_scope(spark):
         return flat.replace(with_order_spread(star, *ALL_ATTRIBUTES), label)
+
+
+def _grouping_id(grain: str) -> int:
+    """Spark's number for a grouping set: a bit for each column left out, the first highest."""
+    bits = enumerate(reversed(GROUP_COLUMNS))
+    return sum(1 << bit for bit, column in bits if column not in GRAINS[grain])

@@ -19,24 +19,23 @@ from tallymart.sources.warehouse import Tables
 def with_order_spread(star: Tables, *attributes: str) -> DataFrame:
     """The sales with their attributes and amounts, told apart by the size of their order.
 
-    ``split_order`` is the id of an order with several sales, and null for an order's only sale.
+    ``whole_orders`` is 1 for an order's only sale; other sales have its id in ``split_order``.
     """
-    if (flat := current_flat_sales(star)) is not None:
-        return flat
-    fact = star["fact_sales"]
-    split_orders = repeated_key_lookup(fact, ["order_id"])
-    sales = with_amounts(attach(fact, split_orders, *attribute_lookups(star, attributes)))
-    split_order = F.when(F.isnotnull("row_count"), F.col("order_id"))
-    return sales.withColumn("split_order", split_order).drop("row_count")
+    if (sales := current_flat_sales(star)) is None:
+        fact = star["fact_sales"]
+        split_orders = repeated_key_lookup(fact, ["order_id"])
+        counted = with_amounts(attach(fact, split_orders, *attribute_lookups(star, attributes)))
+        split_order = F.when(F.isnotnull("row_count"), F.col("order_id"))
+        sales = counted.withColumn("split_order", split_order).drop("row_count")
+    return sales.withColumn("whole_orders", F.isnull("split_order").cast("int"))
 
 
 def condense(sales: DataFrame, cell: Sequence[str], amounts: Sequence[str]) -> DataFrame:
     """Sum spread sales to one row per cell, plus one for each split order in the cell."""
-    whole_orders = F.count_if(F.isnull("split_order")).alias("whole_orders")
-    sums = (F.sum(name).alias(name) for name in amounts)
-    return sales.groupBy(*cell, "split_order").agg(whole_orders, *sums)
+    sums = (F.sum(name).alias(name) for name in ("whole_orders", *amounts))
+    return sales.groupBy(*cell, "split_order").agg(*sums)
 
 
 def condensed_order_count() -> Column:
-    """The exact number of orders among condensed sales."""
+    """The exact number of orders among spread or condensed sales."""
     return (F.sum("whole_orders") + F.count_distinct("split_order")).alias("order_count")
