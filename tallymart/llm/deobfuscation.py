@@ -49,16 +49,18 @@ BOUNDARY, DIGIT, FOREIGN = 0, 27, 28
 SLOTS = 2_097_143
 PRIOR_COUNT = 4.0
 
-_LEET = "[" + "".join(LOOK_ALIKES) + "]"
-_WORDLIKE, _GAP = r"[\pL\pM0-9@$!|+]", r"[^\pL\pM0-9@$!|+]"
-_SINGLE, _EDGE = r"[\pL0-9@$]", r"[^\pL\pM0-9@$]"
+_LEET = "".join(LOOK_ALIKES)
+# The alphabetic scripts as one range. Unicode classes would make the search fifty times slower.
+_LETTERS = r"a-z\x{C0}-\x{1FFF}"
+_WORDLIKE, _GAP = f"[{_LETTERS}{_LEET}]", f"[^{_LETTERS}{_LEET}]"
+_SINGLE, _EDGE = f"[{_LETTERS}0-9@$]", f"[^{_LETTERS}0-9@$]"
 _TRIPLE = "|".join(3 * letter for letter in string.ascii_lowercase + "àáâäçèéêíîñóôößúûü")
 _DOUBLE = "|".join(2 * letter for letter in string.ascii_lowercase)
 # Where the lattice branches: spelled-out letters, and words with a look-alike or many repeats.
 _DISGUISED = (
-    rf"(?:^|{_EDGE}){_SINGLE}(?:{_GAP}{{1,3}}{_SINGLE}){{2,}}(?:{_EDGE}|$)"
-    rf"|{_WORDLIKE}*(?:{_LEET}\pL|\pL[0-9@]|{_TRIPLE}|(?:{_DOUBLE}){{2}}){_WORDLIKE}*"
-    rf"|\pL+\${{1,2}}(?:{_GAP}|$)"
+    f"(?:^|{_EDGE}){_SINGLE}(?:{_GAP}{{1,3}}{_SINGLE}){{2,}}(?:{_EDGE}|$)"
+    f"|{_WORDLIKE}*(?:[{_LEET}][a-z]|[a-z][0-9@]|{_TRIPLE}|(?:{_DOUBLE}){{3}}){_WORDLIKE}*"
+    f"|[{_LETTERS}]+[$]{{1,2}}(?:{_GAP}|$)"
 )
 
 
@@ -176,7 +178,7 @@ def _symbols(words: str) -> np.ndarray:
 
 def _count_grams(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     words = plain_words(texts)
-    is_plain = pc.invert(pc.match_substring_regex(words.vocabulary, rf"\d\pL|\pL\d|{_TRIPLE}"))
+    is_plain = pc.invert(pc.match_substring_regex(words.vocabulary, rf"\d\D|\D\d|{_TRIPLE}"))
     plain = words.vocabulary.filter(is_plain)
     uses = np.bincount(words.codes)[is_plain.to_numpy(zero_copy_only=False)]
     padding = " " * (ORDER - 1)

@@ -6,6 +6,7 @@ A real key is new to the compressor and costs most of its length.
 """
 
 import re
+import string
 from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -44,12 +45,14 @@ COMMON_IDENTIFIERS = (
     " client config configuration connection context credentials current database default"
     " development dummy encryption environment example file from generate get handler header here"
     " identifier insert key load local manager name options parameter password path placeholder"
-    " private production provider public read refresh replace request response sample secret"
-    " server service session settings signing storage string test token user value variable with"
-    " your 0123456789 abcdefghijklmnopqrstuvwxyz"
+    " private process.env. production provider public read refresh replace request response"
+    " sample secret server service session settings signing storage string test token user value"
+    " variable with your 0123456789 abcdefghijklmnopqrstuvwxyz"
 )
 
 MIN_LENGTH = 12
+# Six bits per character, which random base64 cannot go below.
+MIN_NOVELTY = 0.75
 # In characters: how far after a sensitive word a secret may start, and the code on either side.
 REACH, SURROUNDINGS = 40, 512
 
@@ -84,7 +87,7 @@ class Span(NamedTuple):
 
 
 def scan_secrets(
-    docs: DataFrame, identifiers: bytes | None = None, min_novelty: float = 0.68
+    docs: DataFrame, identifiers: bytes | None = None, min_novelty: float = MIN_NOVELTY
 ) -> DataFrame:
     """Add, or replace, ``spans``: the secrets of the text by start and then in ``KINDS`` order.
 
@@ -107,7 +110,7 @@ def scan_secrets(
 def redact_secrets(
     docs: DataFrame,
     identifiers: bytes | None = None,
-    min_novelty: float = 0.68,
+    min_novelty: float = MIN_NOVELTY,
     marker: str = "[SECRET]",
 ) -> DataFrame:
     """Put the marker in place of each span of :func:`scan_secrets`, once where they overlap.
@@ -156,7 +159,9 @@ class NoveltyMeter:
         common = COMMON_IDENTIFIERS.replace(" ", "_")
         content = identifiers + f" {common.upper()} {common.title()} {common}".encode()
         primer = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
-        self._compressor = zstandard.ZstdCompressor(15, primer, write_content_size=False)
+        self._compressor = zstandard.ZstdCompressor(19, primer, write_content_size=False)
+        # A short input would be stored raw, or be charged for its code table. This pays for one.
+        self._lead_in = string.printable + common[::-1]
 
     def novelty(self, text: str, start: int, end: int) -> float:
         """The bytes per character that a string adds to the compressed code around it.
@@ -166,11 +171,11 @@ class NoveltyMeter:
         candidate = text[start:end]
         around = text[max(start - SURROUNDINGS, 0) : start], text[end : end + SURROUNDINGS]
         before, after = (side.replace(candidate, "") for side in around)
-        added = self._size(after + before + candidate) - self._size(after + before)
+        added = self._size(before + candidate + after) - self._size(before + after)
         return added / len(candidate)
 
     def _size(self, text: str) -> int:
-        return len(self._compressor.compress(text.encode()))
+        return len(self._compressor.compress(f"{self._lead_in}{text}{self._lead_in}".encode()))
 
 
 def find_secrets(text: str, meter: NoveltyMeter, min_novelty: float) -> list[Span]:
@@ -196,7 +201,8 @@ def _candidates(text: str) -> Iterator[tuple[int, int]]:
     for context in _CONTEXT.finditer(text):
         line = text[context.end() : context.end() + REACH].partition("\n")[0]
         done = max(done, context.end())
-        while (found := _STRING.search(text, done)) and found.start() < context.end() + len(line):
+        while begun := _STRING.search(text, done, context.end() + len(line)):
+            found = _STRING.match(text, begun.start())
             start, done = found.span()
             is_prose = _PLAIN_WORD.fullmatch(found[0]) and text[start - 1] not in "\"'="
             if done - start >= MIN_LENGTH and not is_prose:
