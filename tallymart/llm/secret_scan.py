@@ -47,7 +47,8 @@ COMMON_IDENTIFIERS = (
     " identifier insert key load local manager name options parameter password path placeholder"
     " private process.env. production provider public read refresh replace request response"
     " sample secret server service session settings signing storage string test token user value"
-    " variable with your 0123456789 abcdefghijklmnopqrstuvwxyz"
+    " variable with access_token client_secret private_key secret_key your_api_key_here"
+    " 0123456789 abcdefghijklmnopqrstuvwxyz"
 )
 
 MIN_LENGTH = 12
