@@ -10,18 +10,20 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymart.llm.batches import distinct, lists_by_row, tally, with_fields
 from tallymart.llm.deobfuscation import Decoder, train_decoder
+from tallymart.llm.jaccard import shingle_sets
 from tallymart.llm.words import plain_words
 from tallymart.sources.scratch import materialize
 
 # Beginnings of these lengths are cues too, so that unseen forms of a word are caught.
 STEM_LENGTHS = (4, 5, 6, 7)
-# A cue is discounted by this many toxic texts, which silences those that explain none alone.
-SPARSITY = 0.5
+# A cue that may be chance is discounted by half a toxic text, which silences it unless it explains
+# some alone. One that cannot be chance is credited a quarter, even if others explain its texts.
+DISCOUNT, CREDIT = 0.5, 0.25
 FITTING_ROUNDS = 60
 
 
@@ -41,8 +43,9 @@ def train_toxicity(
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). The classifier is fitted on at most
     ``max_examples`` of them, chosen by a hash of the id, and on the ``max_cues`` cues that go
-    most clearly with the label. Null ids and labels are ignored, an id labelled both ways is
-    toxic, and an id with several texts gives one example. Without toxic examples, nothing is toxic.
+    most clearly with the label. Null ids and labels are ignored, and an id labelled both ways is
+    toxic. An id with several texts gives one example, and so do near copies, whose every rare word
+    would otherwise pass for a cue. Without toxic examples, nothing is toxic.
     """
     decoder = train_decoder(docs)
     known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
@@ -52,8 +55,8 @@ def train_toxicity(
     examples = examples.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
     restored = restore_texts(examples, decoder)
     examples = materialize(restored.select("doc_id", "toxic", F.col("restored").alias("text")))
-
-    cues = _likely_cues(examples, max_cues)
+    examples = examples.join(F.broadcast(_near_copies(examples)), "doc_id", "left_anti")
+    cues, beliefs = _likely_cues(examples, max_cues)
 
     def cues_of(texts: pa.Array) -> list[pa.Array]:
         return [lists_by_row(*_cues_in(texts, cues), len(texts))]
@@ -61,7 +64,7 @@ def train_toxicity(
     found = with_fields(examples, cues_of, "cues array<int>").drop("text").toArrow()
     found = found.sort_by("doc_id")
     strengths, background = _fit_noisy_or(
-        found["cues"].combine_chunks(), found["toxic"].to_numpy(), len(cues)
+        found["cues"].combine_chunks(), found["toxic"].to_numpy(), beliefs
     )
     return ToxicityModel(decoder, cues.filter(strengths > 0), strengths[strengths > 0], background)
 
@@ -132,18 +135,33 @@ def _count_cues(texts: pa.Array, toxic: pa.Array) -> list[pa.Array]:
     return [pa.concat_arrays(column) for column in zip(*counted)]
 
 
-def _likely_cues(examples: DataFrame, max_cues: int) -> pa.Array:
-    """The cues whose texts are toxic clearly more often than others, by likelihood ratio."""
-    total, toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
-    usual = (toxic + 0.5) / (total + 1)
+def _near_copies(examples: DataFrame) -> DataFrame:
+    """The examples that share one of four small min-hash sketches with one of a smaller id."""
+
+    def sketches(texts: pa.Array) -> list[list[list[bytes]]]:
+        sets = shingle_sets(texts, 5)
+        return [[[own[own % 4 == n][:3].tobytes() for n in range(4)] for own in sets]]
+
+    sketched = with_fields(examples, sketches, "sketches array<binary>")
+    holders = sketched.select("doc_id", "toxic", F.explode("sketches").alias("sketch"))
+    first = F.min("doc_id").over(Window.partitionBy("toxic", "sketch"))
+    holders = holders.filter(F.length("sketch") > 0).withColumn("first", first)
+    return materialize(holders.filter("doc_id != first").select("doc_id"))
+
+
+def _likely_cues(examples: DataFrame, max_cues: int) -> tuple[pa.Array, np.ndarray]:
+    """The cues that go with toxicity by likelihood ratio, and the belief that it is not chance."""
     counts = tally(examples, _count_cues, "cue string, texts long, toxic long", F.col("toxic"))
-    share = F.col("toxic") / F.col("texts")
+    counts = materialize(counts.filter("texts > 1"))
+    tried, texts, toxic = counts.agg(F.count("*"), F.sum("texts"), F.sum("toxic")).fillna(0).first()
+    share, usual = F.col("toxic") / F.col("texts"), (toxic + 0.5) / (texts + 1)
     evidence = F.col("toxic") * F.log(share / usual) + F.zeroifnull(
         (F.col("texts") - F.col("toxic")) * F.log((1 - share) / (1 - usual))
     )
     likely = counts.filter((F.col("toxic") > 1) & (share > usual + (1 - usual) / 3))
     best = likely.orderBy(evidence.desc(), "cue").limit(max_cues)
-    return best.select("cue").toArrow()["cue"].combine_chunks()
+    best = best.select("cue", (1 / (1 + tried * F.exp(-evidence))).alias("belief")).toArrow()
+    return best["cue"].combine_chunks(), best["belief"].to_numpy()
 
 
 def _noisy_or(rows: np.ndarray, strengths: np.ndarray, background: float, count: int) -> np.ndarray:
@@ -151,15 +169,16 @@ def _noisy_or(rows: np.ndarray, strengths: np.ndarray, background: float, count:
 
 
 def _fit_noisy_or(
-    found: pa.ListArray, is_toxic: np.ndarray, cue_count: int
+    found: pa.ListArray, is_toxic: np.ndarray, beliefs: np.ndarray
 ) -> tuple[np.ndarray, float]:
     """Expectation maximisation: share the blame for each toxic text among its cues."""
     rows, cues = pc.list_parent_indices(found).to_numpy(), found.flatten().to_numpy()
+    cue_count, prior = len(beliefs), beliefs * CREDIT - (1 - beliefs) * DISCOUNT
     holders = np.bincount(cues, minlength=cue_count)
     strengths, background = np.bincount(cues, is_toxic[rows], cue_count) / (holders + 10), 0.01
     for _ in range(FITTING_ROUNDS):
         blame = is_toxic / _noisy_or(rows, strengths[cues], background, len(is_toxic))
         caused = strengths * np.bincount(cues, blame[rows], cue_count)
-        strengths = np.maximum(caused - SPARSITY, 0) / (holders + SPARSITY)
+        strengths = np.maximum(caused + prior, 0) / (holders + 1)
         background = (background * blame.sum() + 0.01) / (len(is_toxic) + 1)
     return strengths, float(background)

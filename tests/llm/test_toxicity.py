@@ -1,6 +1,7 @@
 """Disguised insults are restored and scored. The texts and their disguises are made up."""
 
 from itertools import product
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -77,12 +78,22 @@ def test_without_documents_or_labels_nothing_is_toxic(spark):
     assert score_toxicity(documents(spark, []), blank).collect() == []
 
 
-def test_held_out_sample_labels_are_predicted(spark, sample_dir, sample_texts):
-    scored = by_id(document_toxicity(spark, sample_dir))
-    assert scored.keys() == sample_texts.keys()
-    labels = spark.read.parquet(f"{sample_dir}/labels.parquet").collect()
+def test_copies_of_one_toxic_text_do_not_turn_its_other_words_into_cues(spark):
+    texts = [f"{text_of(n, 30)} idiot" if n < 10 else text_of(n, 30) for n in range(100)]
+    copies = [f"{text_of('copied', 80)} zebra idiot {n}" for n in range(50)]
+    labels = [(n, int(not 10 <= n < 100)) for n in range(150)]
+    model = train_toxicity(documents(spark, texts + copies), frame(spark, LABELS, labels))
+    assert rows_of(drop_toxic(documents(spark, ["zebra", "idiot"]), model)) == [(0, "zebra")]
+
+
+def test_held_out_sample_labels_are_predicted(spark, sample_dir):
+    # The smaller sample holds out only six toxic documents, too few to measure by.
+    data_dir = str(Path(sample_dir).with_name("sf0.1"))
+    scored = by_id(document_toxicity(spark, data_dir))
+    assert len(scored) == spark.read.parquet(f"{data_dir}/documents.parquet").count()
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").collect()
     held = [(row.toxic, scored[row.doc_id]) for row in labels if scored[row.doc_id]["held_out"]]
     caught = [row["predicted"] for toxic, row in held if toxic]
     wronged = [row["predicted"] for toxic, row in held if not toxic]
-    assert sum(caught) >= 0.7 * len(caught)
-    assert sum(wronged) <= 0.03 * len(wronged)
+    assert sum(caught) >= 0.88 * len(caught)
+    assert sum(wronged) <= 0.01 * len(wronged)
