@@ -137,7 +137,8 @@ def _role_code() -> Column:
 def _gather(turns: DataFrame) -> DataFrame:
     """The ``roles`` and ``texts`` of each part. A conversation's last role is ``END``."""
     ordered = F.sort_array(F.collect_list(F.struct("unnumbered", "turn", "role", "text")))
-    parts = turns.groupBy("chat", "part").agg(ordered.alias("turns"), F.max("is_last").alias("ends"))
+    ends = F.max("is_last").alias("ends")
+    parts = turns.groupBy("chat", "part").agg(ordered.alias("turns"), ends)
     roles = F.when(F.col("ends"), F.array_append("turns.role", END)).otherwise(F.col("turns.role"))
     return parts.select("chat", "part", roles.alias("roles"), F.col("turns.text").alias("texts"))
 
@@ -193,8 +194,10 @@ def _move(state: int, role: int, target: int, costs: Costs) -> Move:
         paths += [(*path, follower) for follower in FOLLOWERS[path[-1]] if follower not in path]
     route = next((path for path in paths if path[-1] == target), None)
     if role == END:
+        if target != ASSISTANT:
+            return Move(math.inf)
         inserted = () if state == target else route
-        return Move(costs.insert * len(inserted), inserted) if target == ASSISTANT else Move(math.inf)
+        return Move(costs.insert * len(inserted), inserted)
     naming = 0 if role == target else costs.guess if role == UNKNOWN else costs.relabel
     moves = [Move(math.inf)]
     if route:
@@ -238,7 +241,7 @@ def _render(
     template: Template,
     costs: Costs,
 ) -> Row:
-    """A message is closed only when the next opens, so that a later part can still merge into it."""
+    """A message is closed only when the next opens, so that a later part can merge into it."""
     states = _repair(roles, entry, exit_state, costs)
     moves = [_move(*step, costs) for step in zip(states, roles, states[1:])]
     pieces, spans, length = [], [], 0

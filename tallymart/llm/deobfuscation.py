@@ -9,6 +9,7 @@ import math
 import string
 import unicodedata
 from functools import cached_property, lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +49,8 @@ BOUNDARY, DIGIT, FOREIGN = 0, 27, 28
 # Its counts are hashed into a table of this prime size, however large the corpus.
 SLOTS = 2_097_143
 PRIOR_COUNT = 4.0
+# Stretches up to this length recur, so a task remembers how it decoded them.
+REMEMBERED_LENGTH = 64
 
 _LEET = "".join(LOOK_ALIKES)
 # The alphabetic scripts as one range. Unicode classes would make the search fifty times slower.
@@ -80,7 +83,9 @@ class Decoder:
         restored = []
         for text in fenced.to_numpy(zero_copy_only=False):
             pieces = text.split("\0")
-            pieces[1::2] = (self._decode(p) if len(p) > 64 else self._recall(p) for p in pieces[1::2])
+            for place, stretch in islice(enumerate(pieces), 1, None, 2):
+                decode = self._recall if len(stretch) <= REMEMBERED_LENGTH else self._decode
+                pieces[place] = decode(stretch)
             restored.append("".join(pieces))
         return pa.array(restored, texts.type)
 

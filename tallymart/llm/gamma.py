@@ -12,6 +12,7 @@ def log_gamma(value: Column) -> Column:
     """Stirling's series, taken at a shifted argument so that it is within 1e-11 above zero."""
     shifted = value + float(SHIFT)
     inverse_square = 1 / (shifted * shifted)
-    series = 1 / 12 - inverse_square * (1 / 360 - inverse_square * (1 / 1260 - inverse_square / 1680))
+    tail = 1 / 1260 - inverse_square / 1680
+    series = 1 / 12 - inverse_square * (1 / 360 - inverse_square * tail)
     stirling = (shifted - 0.5) * F.log(shifted) - shifted + math.log(2 * math.pi) / 2
     return stirling + series / shifted - F.log(math.prod(value + float(k) for k in range(SHIFT)))

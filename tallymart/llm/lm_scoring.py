@@ -106,7 +106,8 @@ class _CommonKeys:
         _, score, rare_grams = self._sum(*grams)
         return [words[0], grams[0], n_known, base_score, score, rare_words, rare_grams]
 
-    def _sum(self, lengths: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    def _sum(self, lengths: np.ndarray, keys: np.ndarray) -> tuple:
+        """Per text: its known keys, the sum of its values, and the keys that are not here."""
         places = self._index.get_indexer(self._spread(keys))
         starts, rare = lengths.cumsum() - lengths, np.flatnonzero(places < 0)
         return (

@@ -191,7 +191,8 @@ def _calibrate(
     family = replace(family, width=WIDTH_FACTOR * max(float(distance), 1e-3))
     while True:
         homes = family.buckets(neighbours)[:, :, None]
-        hits = [(family.probed_buckets(query) == at).any(axis=0) for query, at in zip(queries, homes)]
+        probed = map(family.probed_buckets, queries)
+        hits = [(buckets == home).any(axis=0) for buckets, home in zip(probed, homes)]
         recall = np.logical_or.accumulate(hits, axis=1).mean(axis=0)
         if recall[-1] >= target:
             enough = int(np.argmax(recall >= target))

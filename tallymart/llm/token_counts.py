@@ -53,7 +53,8 @@ def token_counts(transducer: Transducer, texts: pa.Array, chunk: int = CHUNK) ->
     # After the round at distance d, a chunk's map covers the 2d chunks that end with it.
     for distance in (1 << power for power in range((len(following) - 1).bit_length())):
         entered = following[:-distance]
-        emitted[distance:] = emitted[:-distance] + np.take_along_axis(emitted[distance:], entered, 1)
+        own_tokens = np.take_along_axis(emitted[distance:], entered, 1)
+        emitted[distance:] = emitted[:-distance] + own_tokens
         following[distance:] = np.take_along_axis(following[distance:], entered, 1)
     return np.diff(emitted[lasts, 0], prepend=0)
 

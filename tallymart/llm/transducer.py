@@ -69,7 +69,7 @@ def read_rules(definition: str) -> Rules:
 
 
 class Transducer:
-    """The compiled transitions, in an open-addressing table that many chunks step through at once."""
+    """The compiled transitions, in a hash table that many chunks step through at once."""
 
     def __init__(self, rules: Rules):
         self._rules = rules
@@ -235,6 +235,7 @@ class Transducer:
         """Asked of the tokenizer library, whose Unicode tables may differ from Python's."""
         if character not in self._kinds:
             split = self._splitter.pre_tokenize_str
-            joins = (kind for kind in (LETTERS, DIGITS, SYMBOLS) if len(split(kind + character)) == 1)
+            kinds = LETTERS, DIGITS, SYMBOLS
+            joins = (kind for kind in kinds if len(split(kind + character)) == 1)
             self._kinds[character] = next(joins, SPACES)
         return self._kinds[character]

@@ -62,7 +62,8 @@ def test_a_phrase_that_all_items_share_counts_towards_coverage_but_is_no_leak(sp
     items = [(number, f"{stock} {text_of(number, 15)}") for number in range(12)]
     texts = [stock, f"{text_of(3, 4)} and {stock}", text_of(3, 11)]
     flagged = flag_contamination(documents(spark, texts), frame(spark, BENCHMARK, items))
-    assert rows_of(flagged, "doc_id", "n_items", "item_id") == [(0, 0, None), (1, 1, 3), (2, 0, None)]
+    expected = [(0, 0, None), (1, 1, 3), (2, 0, None)]
+    assert rows_of(flagged, "doc_id", "n_items", "item_id") == expected
 
 
 def test_dropping_keeps_repeats_null_ids_and_all_columns(spark):
@@ -80,11 +81,12 @@ def test_empty_tables(spark):
     assert flag_contamination(documents(spark, []), item).collect() == []
 
 
-def test_exactly_the_sample_documents_that_quote_an_item_are_flagged(spark, sample_dir, sample_texts):
+def test_just_the_sample_documents_that_quote_an_item_are_flagged(spark, sample_dir, sample_texts):
     def bare(text):
         return "".join(filter(str.isalnum, text.lower()))
 
-    items = [bare(row.text) for row in spark.read.parquet(f"{sample_dir}/benchmark.parquet").collect()]
+    benchmark = spark.read.parquet(f"{sample_dir}/benchmark.parquet")
+    items = [bare(row.text) for row in benchmark.collect()]
     bare_texts = {doc_id: bare(text) for doc_id, text in sample_texts.items()}
     quoting = [(doc_id, any(item in text for item in items)) for doc_id, text in bare_texts.items()]
     flagged = rows_of(benchmark_contamination(spark, sample_dir), "doc_id", "contaminated")

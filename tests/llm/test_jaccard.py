@@ -99,7 +99,9 @@ def test_hashed_shingles_overlap_as_the_real_ones_do(texts, width):
     assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in real for b in real]
 
 
-@given(st.integers(1, 400), st.sampled_from(["1/2", "4/5", "9/10"]), st.floats(0, 1), st.integers(0))
+@given(
+    st.integers(1, 400), st.sampled_from(["1/2", "4/5", "9/10"]), st.floats(0, 1), st.integers(0)
+)
 @settings(deadline=None, max_examples=400)
 def test_sets_that_differ_as_much_as_they_may_still_share_a_key(common, threshold, split, seed):
     threshold = Fraction(threshold)

@@ -71,7 +71,7 @@ def test_both_scores_equal_their_definitions_whatever_is_broadcast(spark, broadc
 
 
 def test_the_chances_of_all_next_bytes_add_up_to_one(spark):
-    grams = [(context << 8 | byte, byte % 7 * context**9) for context in range(3) for byte in range(256)]
+    grams = [(gram, gram % 7 * (gram >> 8) ** 9) for gram in range(3 * 256)]
     chances = byte_probabilities(frame(spark, "gram long, count long", grams), 1)
     totals = chances.groupBy(F.shiftright("gram", 8)).agg(F.sum(F.pow(10, "log10_probability")))
     assert [total for _, total in totals.collect()] == pytest.approx([1, 1, 1])
@@ -79,7 +79,8 @@ def test_the_chances_of_all_next_bytes_add_up_to_one(spark):
 
 def test_without_training_a_byte_of_even_a_long_text_costs_eight_bits(spark):
     scored = score_texts(documents(spark, [text_of(1, 400_000)]), F.lit(True), depth=1)
-    assert rows_of(scored, "n_tokens", "n_known", "bits_per_byte") == [(400_001, 0, pytest.approx(8))]
+    expected = [(400_001, 0, pytest.approx(8))]
+    assert rows_of(scored, "n_tokens", "n_known", "bits_per_byte") == expected
 
 
 def test_an_empty_table_has_no_scores(spark):

@@ -21,7 +21,8 @@ def test_the_quantile_equals_summing_from_zero(spark):
         masses = (math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in count())
         return next(k for k, below in enumerate(accumulate(masses)) if below > uniform)
 
-    cases = [(m, u) for m in (0.0, 0.01, 1.0, 7.5, 900.0, 20_000.0) for u in (1e-9, 0.3, 0.5, 0.9999)]
+    means, uniforms = (0.0, 0.01, 1.0, 7.5, 900.0, 20_000.0), (1e-9, 0.3, 0.5, 0.9999)
+    cases = [(mean, uniform) for mean in means for uniform in uniforms]
     drawn = frame(spark, "mean double, uniform double", cases)
     drawn = drawn.withColumn("drawn", poisson_quantile(F.col("mean"), F.col("uniform")))
     assert [row.drawn for row in drawn.collect()] == [m and expected(m, u) for m, u in cases]

@@ -30,7 +30,7 @@ def test_sample_recall_and_exact_scores(spark, sample_dir):
     queries = range(0, len(stored), 50)
     truth = {(query, other) for query in queries for other in np.argsort(-scores[query])[:5]}
     found = rows_of(nearest_vectors(spark, sample_dir))
-    assert [row[:2] for row in found] == [(query, rank) for query in queries for rank in range(1, 6)]
+    assert [row[:2] for row in found] == [(query, n + 1) for query in queries for n in range(5)]
     assert all(abs(score - scores[query, other]) < 1e-12 for query, _, other, score in found)
     assert len(truth & {(query, other) for query, _, other, _ in found}) >= 0.9 * len(truth)
 
@@ -68,6 +68,6 @@ def test_an_empty_index_finds_nothing(spark):
 
 def test_probes_start_at_home_and_never_cross_both_edges_of_a_slot():
     probes = probing_order(3, 100)
-    assert probes[:4].tolist() == [[0] * 6, [1, 0, 0, 0, 0, 0], [0, 1, 0, 0, 0, 0], [1, 1, 0, 0, 0, 0]]
+    assert [np.flatnonzero(probe).tolist() for probe in probes[:4]] == [[], [0], [1], [0, 1]]
     assert len({tuple(probe) for probe in probes}) == len(probes) == 3**3
     assert not (probes & probes[:, ::-1]).any()

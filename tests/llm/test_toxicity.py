@@ -38,7 +38,7 @@ def model(spark):
 def test_disguises_are_undone_and_plain_text_is_only_lowered(spark, model):
     plain = ["In 2024, Kari paid $20!", "idiot!!! loser$$$", "naïve 日本語", ""]
     docs = documents(spark, [*(f"kari {word}, karimo" for word in DISGUISES), *plain, None])
-    restored = [text for _, text in rows_of(restore_texts(docs, model.decoder), "doc_id", "restored")]
+    restored = [row[-1] for row in rows_of(restore_texts(docs, model.decoder))]
     expected = [f"kari {word}, karimo" for word in DISGUISES.values()]
     assert restored == [*expected, *(text.lower() for text in plain), ""]
 
