@@ -23,7 +23,7 @@ def detoxify(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that of the least id, from each group of near copies, and rows without an id."""
+    """Keep the row of least id from each group of near copies, and all rows without an id."""
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
