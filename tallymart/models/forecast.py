@@ -1,9 +1,8 @@
 """Forecasting monthly net revenue from trend and season."""
 
 import datetime
-import statistics
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymart.functions import measures as m
@@ -14,55 +13,49 @@ from tallymart.reports.view import is_dated, sales_with
 from tallymart.sources.scratch import materialize
 from tallymart.sources.warehouse import Warehouse
 
-# Months further back than this say nothing about today's trend or season.
-MEMORY_MONTHS = 48
-# Trading has not begun while a typical month brings over this many times as much.
-STRAY_MONTH_FACTOR = 20
-# With this many sales, a category's own pattern weighs as much as that of the whole business.
-CREDIBLE_SALES = 15_000
+# A group's own trend and season typically differ from those of the business by this fraction.
+OWN_CHARACTER = 0.06
 
 
-def forecast_months(sales: DataFrame, by: str, cutoff: datetime.date, months: int) -> DataFrame:
+def forecast_months(
+    sales: DataFrame, by: str, cutoff: datetime.date, months: int, half_life: float = 18
+) -> DataFrame:
     """Forecast the months from the cutoff for each group that has sales before it.
 
-    A month is forecast from the same month of earlier years, each carried forward at the
-    yearly growth rate. A small group's own history is mostly noise, so its forecast leans on
-    its share of the forecast for all groups together.
+    One forecast carries the group's own months forward at its own growth. Another applies the
+    growth and seasons of the whole business to the group's level. The steadier a group has grown,
+    the more the first counts. Every month before the cutoff enters both, weighted by its sales and
+    half as much for each ``half_life`` months of age.
     """
     if cutoff.day != 1 or not 1 <= months <= 12:
         raise ValueError("a forecast starts on the first of a month and covers 1 to 12 months")
     age = F.col("age")
     aged = sales.withColumn("age", month_number(F.lit(cutoff)) - month_number("order_date"))
-    monthly = materialize(aged.groupBy(by, "age").agg(m.net_revenue(), m.sale_count()))
-    span = _months_of_trading(monthly)
+    monthly = aged.groupBy(F.struct(by).alias("group"), "age").agg(m.net_revenue(), m.sale_count())
+    monthly = materialize(monthly)
+    history = materialize(_history(monthly.filter(age > 0), half_life))
 
     def recorded(first_age: int) -> Column:
-        return F.array(*(_total("net_revenue", age == first_age - n) for n in range(months)))
-
-    pattern = _pattern(span, months)
-    groups = monthly.groupBy(by).agg(
-        pattern.alias("own"),
-        _total("sale_count", age.between(1, span)).alias("evidence"),
-        recorded(0).alias("actual"),
-        recorded(12).alias("last_year"),
-        (F.max("age") > 0).alias("has_history"),
+        sold = (F.when(age == first_age - n, F.col("net_revenue")) for n in range(months))
+        return F.array(*(F.zeroifnull(F.sum(amount)) for amount in sold))
+
+    groups = (
+        monthly.groupBy("group")
+        .agg(recorded(0).alias("actual"), recorded(12).alias("last_year"))
+        .join(_own_forecasts(history, months), "group")
+        .join(_shared_forecasts(history, months), "group")
     )
-    groups = groups.filter("has_history").withColumn("all", monthly.agg(pattern).scalar())
-
-    own, pooled = F.col("own"), F.col("all")
-    trust = F.col("evidence") / (F.col("evidence") + CREDIBLE_SALES)
-    share = F.zeroifnull(ratio(own["monthly_mean"], pooled["monthly_mean"]))
+    own, shared = F.col("own"), F.col("shared")
     forecasts = as_rows(
         {
             "month_start": F.add_months(F.lit(cutoff), ahead),
             "actual": F.col("actual")[ahead],
             "last_year": F.col("last_year")[ahead],
-            "forecast": trust * _project(own, span, ahead)
-            + (1 - trust) * share * _project(pooled, span, ahead),
+            "forecast": shared[ahead] + F.zeroifnull(F.col("trust") * (own[ahead] - shared[ahead])),
         }
         for ahead in range(months)
     )
-    return groups.select(by, forecasts)
+    return groups.select("group.*", forecasts)
 
 
 def forecast_category_revenue(
@@ -76,41 +69,97 @@ def forecast_category_revenue(
     return forecast_months(sales, "category", cutoff, months)
 
 
-def _months_of_trading(monthly: DataFrame) -> int:
-    """The length of the history. Stray sales before it would make growth seem far too steep."""
-    remembered = monthly.filter(F.col("age").between(1, MEMORY_MONTHS))
-    turnover = dict(remembered.groupBy("age").agg(F.abs(F.zeroifnull(m.net_revenue()))).collect())
-    if not turnover:
-        return 1
-    least = statistics.median(turnover.values()) / STRAY_MONTH_FACTOR
-    return max(age for age, amount in turnover.items() if amount >= least)
+def _history(monthly: DataFrame, half_life: float) -> DataFrame:
+    """Each group in every month of business since its first sale, beside the year before.
 
+    A group's months gain weight until it has made a typical month's sales, so that neither a stray
+    early sale nor the pause after it is taken for trade.
+    """
+    age, count = F.col("age"), F.col("sale_count")
+    calendar = monthly.groupBy("age").agg(F.sum(count).alias("all_sales"))
+    spans = monthly.groupBy("group").agg(
+        F.max(age).alias("first"), F.min(age).alias("last"), F.avg(count).alias("typical")
+    )
+    timeline = Window.partitionBy("group").orderBy(-age)
+    year_before = timeline.rangeBetween(-12, -12)
+    return (
+        spans.withColumn("age", F.explode(F.sequence(F.lit(1), "first")))
+        .join(calendar, "age")
+        .join(monthly, ["group", "age"], "left")
+        .select(
+            "group",
+            "age",
+            "all_sales",
+            F.zeroifnull(count).alias("sales"),
+            F.zeroifnull("net_revenue").cast("double").alias("net"),
+            F.least(F.sum(count).over(timeline) / F.col("typical"), F.lit(1.0)).alias("maturity"),
+            F.pow(0.5, (age - F.col("last")) / half_life).alias("fading"),
+        )
+        .withColumn("weight", F.col("fading") * F.col("maturity") * F.col("all_sales"))
+        .withColumn("before", F.max(F.struct("net", "sales", "maturity")).over(year_before))
+    )
 
-def _total(amount: str, when: Column) -> Column:
-    return F.zeroifnull(F.sum(F.when(when, F.col(amount))))
 
+def _growth(history: DataFrame, *by: str) -> DataFrame:
+    """The weighted median of ``growth`` over months traded in both years, and its ``noise``."""
+    sums = (
+        F.sum(F.col("before.maturity") * F.col(column)).alias(column.replace(".", "_"))
+        for column in ("net", "sales", "before.net", "before.sales")
+    )
+    pairs = history.groupBy(*by, "age").agg(F.min("fading").alias("fading"), *sums)
+    change = F.log(F.col("net") / F.col("before_net"))
+    votes = F.ceil(1000 * F.col("fading") * F.least("sales", "before_sales"))
+    return (
+        pairs.filter("net > 0 and before_net > 0")
+        .groupBy(*by)
+        .agg(
+            F.exp(F.percentile(change, 0.5, votes)).alias("growth"),
+            F.when(F.count("*") > 3, F.var_samp(change) / 2).alias("noise"),
+        )
+    )
 
-def _pattern(span: int, months: int) -> Column:
-    """What ``span`` months of history say: like-for-like yearly growth, the monthly mean, and
-    for each coming month the total of the same month in earlier years."""
-    age = F.col("age")
-    known = age.between(1, span)
 
-    def net(when: Column) -> Column:
-        return _total("net_revenue", known & when).cast("double")
+def _weighted_mean(amount: Column, base: Column | int = 1) -> Column:
+    """Over the rows where the amount is not null, in units of the base."""
+    weight = F.when(amount.isNotNull(), F.col("weight"))
+    return ratio(F.sum(weight * amount), F.sum(weight * base))
 
-    later, earlier = net(age <= span - 12), net(age > 12)
-    return F.struct(
-        F.when((later > 0) & (earlier > 0), later / earlier).otherwise(1.0).alias("growth"),
-        (net(known) / span).alias("monthly_mean"),
-        F.array(*(net((age + ahead) % 12 == 0) for ahead in range(months))).alias("same_month"),
+
+def _carried(ahead: int) -> Column:
+    """What growth makes of a month's net revenue by a coming month."""
+    return F.col("net") * F.pow(F.coalesce("growth", F.lit(1.0)), (F.col("age") + ahead) / 12)
+
+
+def _own_forecasts(history: DataFrame, months: int) -> DataFrame:
+    same_months = (F.when((F.col("age") + n) % 12 == 0, _carried(n)) for n in range(months))
+    error = F.max("noise") / (F.sum("fading") / 12)
+    return (
+        history.join(_growth(history, "group"), "group", "left")
+        .groupBy("group")
+        .agg(
+            F.array(*map(_weighted_mean, same_months)).alias("own"),
+            (OWN_CHARACTER**2 / (OWN_CHARACTER**2 + error)).alias("trust"),
+        )
     )
 
 
-def _project(pattern: Column, span: int, ahead: int) -> Column:
-    """The value of a coming month that, shrunk year by year, gives the totals seen."""
-    years = (span + ahead) // 12
-    if not years:
-        return pattern["monthly_mean"]
-    shrinkage = sum(F.pow(pattern["growth"], -back) for back in range(1, years + 1))
-    return pattern["same_month"][ahead] / shrinkage
+def _shared_forecasts(history: DataFrame, months: int) -> DataFrame:
+    """Fit a level per group and a factor per month of the year in turn, with growth taken out."""
+    flat = history.withColumn("growth", _growth(history).select("growth").scalar())
+    flat = flat.withColumns({"flat": _carried(0), "ahead": F.pmod(-F.col("age"), 12)})
+    levels = flat.groupBy("group").agg(_weighted_mean(F.col("flat")).alias("level"))
+    factor = _weighted_mean(F.col("flat"), F.col("level")).alias("factor")
+    seasons = flat.join(levels, "group").groupBy("ahead").agg(factor)
+    factors = F.map_from_entries(F.collect_list(F.struct("ahead", "factor")))
+
+    def season(factors: Column, ahead: Column) -> Column:
+        return F.coalesce(F.try_element_at(factors, ahead), F.lit(1.0))
+
+    level = F.zeroifnull(_weighted_mean(F.col("flat"), season(F.col("factors"), F.col("ahead"))))
+    growth = F.coalesce(F.first("growth"), F.lit(1.0))
+    forecasts = (
+        level * season(F.first("factors"), F.lit(ahead)) * F.pow(growth, ahead / 12)
+        for ahead in range(months)
+    )
+    seasonal = flat.withColumn("factors", seasons.agg(factors).scalar())
+    return seasonal.groupBy("group").agg(F.array(*forecasts).alias("shared"))

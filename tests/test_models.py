@@ -232,6 +232,35 @@ def test_a_stray_sale_before_trading_began_is_not_taken_for_growth(spark, tmp_pa
     assert forecasts == pytest.approx([900] * 6)
 
 
+def monthly_sales(folder, totals, copies=1):
+    """A star from the total of each category and month, counted from January 2020."""
+    months = {month for _, month in totals}
+    return write_warehouse(
+        folder,
+        dim_dates=[date_row(n, datetime.date(2020 + n // 12, n % 12 + 1, 15)) for n in months],
+        dim_products=[(name, None, name) for name in {category for category, _ in totals}],
+        fact_sales=[
+            fact_sale(f"{n}/{copy}", product_id=name, date_id=n, total_price=total, discount=None)
+            for (name, n), total in totals.items()
+            for copy in range(copies)
+        ],
+    )
+
+
+def test_the_oldest_months_enter_the_forecast(spark, tmp_path):
+    totals = {("TOYS", n): 100_000 if n < -6 else 100 for n in range(-60, 42)}
+    forecasts = forecast_category_revenue(spark, monthly_sales(tmp_path, totals))
+    assert all(101 < forecast < 20_000 for (forecast,) in rows_of(forecasts, "forecast"))
+
+
+@pytest.mark.parametrize("copies", [1, 1_000])
+def test_a_late_start_is_not_taken_for_growth_at_any_volume(spark, tmp_path, copies):
+    totals = {("BOOKS", n): 100 for n in range(42)} | {("TOYS", n): 300 for n in range(28, 42)}
+    forecasts = forecast_category_revenue(spark, monthly_sales(tmp_path, totals, copies))
+    amounts = [row[-1] / copies for row in rows_of(forecasts)]
+    assert amounts == pytest.approx([100] * 6 + [300] * 6)
+
+
 def test_a_forecast_starts_on_the_first_of_a_month(spark, empty_dir):
     with pytest.raises(ValueError, match="first of a month"):
         forecast_category_revenue(spark, empty_dir, cutoff=day("2023-07-02"))
