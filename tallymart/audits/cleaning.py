@@ -15,6 +15,9 @@ from tallymart.plans.cleaning import LABEL_COLUMNS, clean, repair
 from tallymart.schemas import GROSS_TOTAL, SALE_DATES, SALE_DEFAULTS, SALE_KEY, UNKNOWN
 from tallymart.sources.warehouse import Warehouse
 
+# Senders write a date outside these years, such as 01-01-1900 or 31-12-9999, when they know none.
+BELIEVABLE_YEARS = (1971, 2098)
+
 
 def repair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each repair touches in each column, before repeated orders are resolved.
@@ -59,12 +62,13 @@ def implausible_sales(
 ) -> DataFrame:
     """The cleaned sales whose values no rule repairs but that would distort the reports.
 
-    There is one row per sale and ``problem``. Stand-in dates show as an endless delivery.
+    There is one row per sale and ``problem``.
     """
     amounts = ["order_quantity", "unit_price", "total_price", "discount"]
     sales = clean(Warehouse(spark, data_dir)["raw_sales"], [*SALE_KEY, *SALE_DATES, *amounts])
     quantity, price, total, discount = map(F.col, amounts)
     problems = {
+        "stand_in_date": any_of(~F.year(name).between(*BELIEVABLE_YEARS) for name in SALE_DATES),
         "endless_delivery": F.datediff("delivery_date", "order_date") > max_delivery_days,
         "no_units": quantity <= 0,
         "negative_total": total < 0,

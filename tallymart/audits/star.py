@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.functions import measures as m
@@ -176,25 +176,28 @@ def incomplete_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conflicting_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where a customer's address and their dimension row name different places, and their sales.
+    """The customers whose address and dimension row name different places, with their sales.
 
     Reports place a sale by the one and ``enrich_locations`` by the other, so this is the revenue
-    on which the two disagree. Case and outer spaces, blanks and placeholders are no conflict.
+    on which the two disagree. Each customer has one row, which lists the ``conflicts``. Case and
+    outer spaces, blanks and placeholders are no conflict.
     """
     star, places = Warehouse(spark, data_dir), ("city", "state", "region")
-    addresses = star["dim_locations"].select("customer_id", F.struct(*places).alias("address"))
-    compared = as_rows(
-        {"column_name": name, "in_customers": F.col(name), "in_locations": F.col("address")[name]}
-        for name in places
-    )
-    sides = [standard_text(side) for side in ("in_customers", "in_locations")]
-    differ = (sides[0] != sides[1]) & all_of(~side.isin("", UNKNOWN.upper()) for side in sides)
+    address = [F.col(name).alias(f"address_{name}") for name in places]
+    addresses = star["dim_locations"].select("customer_id", *address)
+
+    def conflict(name: str) -> Column:
+        sides = [standard_text(side) for side in (name, f"address_{name}")]
+        known = all_of(~side.isin("", UNKNOWN.upper()) for side in sides)
+        return F.when(known & (sides[0] != sides[1]), name)
+
     sold = star["fact_sales"].groupBy("customer_id").agg(m.sale_count(), m.revenue())
     return (
         star["dim_customers"]
+        .select("customer_id", *places)
         .join(addresses, "customer_id")
-        .select("customer_id", compared)
-        .filter(differ)
+        .withColumn("conflicts", F.concat_ws(",", *map(conflict, places)))
+        .filter(F.col("conflicts") != "")
         .join(sold, "customer_id", "left")
         .fillna({"sale_count": 0})
     )
