@@ -1,7 +1,7 @@
 """Expressions over several columns of a row."""
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from functools import reduce
 from typing import Any
 
@@ -24,6 +24,11 @@ def any_null(columns: Iterable[str]) -> Column:
     return any_of(F.isnull(name) for name in columns)
 
 
+def is_grouped_by(grain: Collection[str], columns: Iterable[str]) -> Column:
+    """Whether a row of grouping sets over the columns belongs to the set that is the grain."""
+    return all_of(F.grouping(name) == int(name not in grain) for name in columns)
+
+
 def nulls_last(columns: Iterable[str]) -> list[Column]:
     """An ascending sort order in which a known value beats a missing one."""
     return [F.asc_nulls_last(name) for name in columns]

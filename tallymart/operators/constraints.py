@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from tallymart.functions.rows import as_rows
 from tallymart.operators.counts import distinct_rows
 from tallymart.operators.repairs import drop_null_rows
 from tallymart.operators.shaping import union_all
+from tallymart.sources.scans import constant_rows
 
 
 class ConstraintError(RuntimeError):
@@ -42,11 +44,7 @@ class ForeignKey:
 
     column: str
     parent: DataFrame
-
-    def violations(self, rows: DataFrame) -> DataFrame:
-        used = distinct_rows(drop_null_rows(rows, [self.column]), [self.column])
-        absent = used.join(self.parent.select(self.column), self.column, "left_anti")
-        return _verdict(absent, "foreign_key", self.column, F.col("row_count"))
+    name: ClassVar[str] = "foreign_key"
 
 
 Rule = RowRule | Unique | ForeignKey
@@ -69,8 +67,11 @@ def primary_key(keys: Sequence[str]) -> list[Rule]:
 
 def count_violations(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One ``rule_name``, ``column_name`` and number of ``violations`` per rule, 0 included."""
-    verdicts = [rule.violations(rows) for rule in rules if not isinstance(rule, RowRule)]
-    if row_rules := [rule for rule in rules if isinstance(rule, RowRule)]:
+    verdicts = [rule.violations(rows) for rule in rules if isinstance(rule, Unique)]
+    row_rules = [rule for rule in rules if not isinstance(rule, Unique)]
+    if any(isinstance(rule, ForeignKey) for rule in row_rules):
+        verdicts.append(_with_references(rows, row_rules))
+    elif row_rules:
         counts = rows.agg(F.array(*(F.count_if(rule.broken) for rule in row_rules)).alias("broken"))
         records = (
             {"rule_name": rule.name, "column_name": rule.column, "violations": F.col("broken")[i]}
@@ -88,6 +89,31 @@ def require(table_name: str, rows: DataFrame, rules: Sequence[Rule]) -> None:
         raise ConstraintError(f"{table_name} breaks {', '.join(broken)}")
 
 
+def _with_references(rows: DataFrame, rules: Sequence[RowRule | ForeignKey]) -> DataFrame:
+    """Judge references and row rules in one scan, which counts the uses of each value."""
+
+    def claim(number: int, rule: RowRule | ForeignKey) -> Column:
+        """What a row refers to or, if it breaks a row rule, a value that no parent answers for."""
+        value = F.col(rule.column) if isinstance(rule, ForeignKey) else F.when(rule.broken, "")
+        return F.struct(F.lit(number).alias("rule"), value.cast("string").alias("value"))
+
+    claims = [claim(number, rule) for number, rule in enumerate(rules)]
+    used = distinct_rows(rows.select(F.inline(F.array(*claims))).dropna(), ["rule", "value"])
+    known = union_all(
+        rule.parent.select(own.alias("claim")).select("claim.*")
+        for rule, own in zip(rules, claims)
+        if isinstance(rule, ForeignKey)
+    )
+    checklist = constant_rows(rows.sparkSession, ({"rule": n} for n in range(len(rules))))
+    broken = union_all([checklist, used.join(known, ["rule", "value"], "left_anti")])
+    counts = broken.groupBy("rule").agg(F.zeroifnull(F.sum("row_count")).alias("violations"))
+    return counts.select(
+        F.lit([rule.name for rule in rules])[F.col("rule")].alias("rule_name"),
+        F.lit([rule.column for rule in rules])[F.col("rule")].alias("column_name"),
+        "violations",
+    )
+
+
 def _verdict(keys: DataFrame, rule_name: str, column_name: str, offences: Column) -> DataFrame:
     return keys.agg(
         F.lit(rule_name).alias("rule_name"),

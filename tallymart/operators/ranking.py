@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from tallymart.functions.rows import nulls_last
 from tallymart.operators.repairs import drop_null_rows, incomplete_rows
 
+# Up to this row number, Spark applies a window's limit before the shuffle.
+GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The first row of each key in the given order. Null keys are equal to each other."""
@@ -56,11 +59,17 @@ def top_bottom(
     """
     sides = F.explode(F.array(F.lit("top"), F.lit("bottom")))
     distance = F.when(F.col("side") == "top", -F.col(metric)).otherwise(F.col(metric))
-    standing = Window.partitionBy(*within, "side").orderBy(distance, F.asc_nulls_last(key))
+    order = distance, F.asc_nulls_last(key)
+    standing = Window.partitionBy(*within, "side").orderBy(*order)
+    ranked = drop_null_rows(rows, [metric]).withColumn("side", sides)
+    if not within and places > int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING)):
+        top, bottom = (
+            ranked.filter(F.col("side") == side).orderBy(*order).limit(places)
+            for side in ("top", "bottom")
+        )
+        ranked = top.union(bottom)
     return (
-        drop_null_rows(rows, [metric])
-        .withColumn("side", sides)
-        .withColumn("place", F.row_number().over(standing))
+        ranked.withColumn("place", F.row_number().over(standing))
         .filter(F.col("place") <= places)
         .select(*within, "side", "place", *rows.drop(*within).columns)
     )

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymart.operators.skew import Lookup, attach, shuffle_width
+from tallymart.operators.skew import Lookup, attach, fits_broadcast, shuffle_width
 from tallymart.sources.scratch import materialize
 
 
@@ -64,6 +64,9 @@ def assign_surrogate_keys(
 def rank_descending(rows: DataFrame, metric: str, name: str) -> DataFrame:
     """Rank as in sport: 1 plus the rows with a greater metric. Nulls tie in last place."""
     rows, score = materialize(rows), F.struct(metric).alias("_score")
+    if fits_broadcast(rows):
+        standing = Window.orderBy(F.desc_nulls_last(metric))
+        return rows.withColumn(name, F.rank().over(standing).cast("long"))
     levels = rows.groupBy(metric).agg(F.count("*").alias("_tied"))
     counted = running_totals(levels, [F.desc_nulls_last(metric)], {name: F.col("_tied")})
     ranks = counted.select(score, (F.col(name) - F.col("_tied") + 1).alias(name))

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.functions.rows import any_null
+from tallymart.functions.rows import any_null, is_grouped_by
 from tallymart.operators.shaping import in_few_files
 from tallymart.sources.scratch import materialize
 
@@ -65,18 +65,27 @@ def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     return joined.select(*dict.fromkeys([*rows.columns, *added]))
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that are too large for one piece, with their number of ``_pieces``.
+def hot_keys(rows: DataFrame, *key_sets: Sequence[str]) -> list[DataFrame]:
+    """For each set of columns, the keys too large for one piece with their number of ``_pieces``.
 
-    Shares add up to 1, so there are fewer such keys than ``PIECES_PER_TASK`` per shuffle
-    partition, whatever the data. They are written down so that both sides see the same ones.
+    One scan serves all sets. Shares add up to 1, so a set has fewer such keys than
+    ``PIECES_PER_TASK`` per shuffle partition, whatever the data. They are written down so that
+    both sides of a join see the same ones.
     """
-    counts = rows.select(*keys).sample(PROBE_FRACTION, seed=0).groupBy(*keys)
-    counts, held = counts.agg(F.count("*").alias("_held")), F.col("_held")
-    share = held / counts.agg(F.sum(held)).scalar()
-    pieces = F.ceil(share * PIECES_PER_TASK * shuffle_width(rows)).cast("int").alias("_pieces")
-    hot = counts.filter(held > 1).select(*keys, pieces).filter(F.col("_pieces") > 1)
-    return F.broadcast(materialize(in_few_files(hot)))
+    distinct_sets = list({frozenset(keys): keys for keys in key_sets}.values())
+    columns = list(dict.fromkeys(name for keys in key_sets for name in keys))
+    flags = (is_grouped_by(keys, columns).alias(f"_of_{n}") for n, keys in enumerate(key_sets))
+    probe = rows.select(*columns).sample(PROBE_FRACTION, seed=0)
+    counts = probe.groupingSets(distinct_sets, *columns).agg(F.count("*").alias("_held"), *flags)
+    held = F.col("_held")
+    share = held * len(distinct_sets) / counts.agg(F.sum(held)).scalar()
+    pieces = F.ceil(share * PIECES_PER_TASK * shuffle_width(rows)).cast("int")
+    hot = counts.filter(held > 1).withColumn("_pieces", pieces).filter(F.col("_pieces") > 1)
+    hot = materialize(in_few_files(hot))
+    return [
+        F.broadcast(hot.filter(f"_of_{n}").select(*keys, "_pieces"))
+        for n, keys in enumerate(key_sets)
+    ]
 
 
 def _join_each(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
@@ -87,9 +96,11 @@ def _join_each(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
 
 def _join_salted(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     """Neighbouring lookups on the same keys share a salt, and with it a shuffle of the rows."""
+    if not lookups:
+        return rows
     joined = rows
-    for keys, sharing in groupby(lookups, lambda lookup: tuple(lookup.keys)):
-        hot = hot_keys(rows, keys)
+    runs = [(keys, list(run)) for keys, run in groupby(lookups, lambda lookup: tuple(lookup.keys))]
+    for (keys, sharing), hot in zip(runs, hot_keys(rows, *(keys for keys, _ in runs))):
         salted = [Lookup(_replicate(t, hot, keys), [*keys, "_salt"], how) for t, _, how in sharing]
         joined = _join_each(_scatter(joined, hot, keys), salted).drop("_salt")
     return joined

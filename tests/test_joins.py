@@ -56,7 +56,7 @@ def test_hot_and_null_keys_are_spread_over_tasks(spark, skewed):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_only_hot_keys_are_copied_and_in_proportion_to_their_share(skewed):
-    pieces = dict(rows_of(hot_keys(skewed, ["key"])))
+    pieces = dict(rows_of(*hot_keys(skewed, ["key"])))
     assert set(pieces) == {None, 7}
     assert pieces[7] == pytest.approx(PIECES_PER_TASK * shuffle_width(skewed) / 3, rel=0.2)
 
