@@ -2,31 +2,28 @@
 
 Distinct counts don't add up, so Spark would copy each order id to every grouping that it
 falls in. But an order with a single sale falls in one group of any grouping and can simply
-be counted. Only the ids of the orders with several sales have to travel.
+be counted. After one exchange by order, only the ids of the orders with several sales travel on.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymart.operators.counts import repeated_key_lookup
-from tallymart.operators.skew import attach
-from tallymart.reports.view import attribute_lookups, current_flat_sales, with_amounts
+from tallymart.operators.skew import fits_broadcast, hot_keys
+from tallymart.reports.slicers import CLEAR, Slicers
+from tallymart.reports.view import sales_with
 from tallymart.sources.warehouse import Tables
 
 
-def with_order_spread(star: Tables, *attributes: str) -> DataFrame:
+def with_order_spread(star: Tables, *attributes: str, slicers: Slicers = CLEAR) -> DataFrame:
     """The sales with their attributes and amounts, told apart by the size of their order.
 
     ``whole_orders`` is 1 for an order's only sale; other sales have its id in ``split_order``.
     """
-    if (sales := current_flat_sales(star)) is None:
-        fact = star["fact_sales"]
-        split_orders = repeated_key_lookup(fact, ["order_id"])
-        counted = with_amounts(attach(fact, split_orders, *attribute_lookups(star, attributes)))
-        split_order = F.when(F.isnotnull("row_count"), F.col("order_id"))
-        sales = counted.withColumn("split_order", split_order).drop("row_count")
+    sales = sales_with(star, *attributes, slicers=slicers, if_stored=["split_order"])
+    if "split_order" not in sales.columns:
+        sales = _with_split_order(sales, star[slicers.sales_table])
     return sales.withColumn("whole_orders", F.isnull("split_order").cast("int"))
 
 
@@ -38,4 +35,17 @@ def condense(sales: DataFrame, cell: Sequence[str], amounts: Sequence[str]) -> D
 
 def condensed_order_count() -> Column:
     """The exact number of orders among spread or condensed sales."""
-    return (F.sum("whole_orders") + F.count_distinct("split_order")).alias("order_count")
+    orders = F.zeroifnull(F.sum("whole_orders")) + F.count_distinct("split_order")
+    return orders.alias("order_count")
+
+
+def _with_split_order(sales: DataFrame, fact: DataFrame) -> DataFrame:
+    """A hot order is known to be split without a count, so its sales need not meet."""
+    columns, pieces = sales.columns, F.col("_pieces")
+    if fits_broadcast(fact):
+        sales = sales.withColumn("_pieces", F.lit(None).cast("int"))
+    else:
+        sales = sales.join(*hot_keys(fact, ["order_id"]), "order_id", "left")
+    order = Window.partitionBy("order_id", F.pmod(F.xxhash64("product_id"), pieces))
+    is_split = pieces.isNotNull() | (F.count("*").over(order) > 1)
+    return sales.select(*columns, F.when(is_split, F.col("order_id")).alias("split_order"))

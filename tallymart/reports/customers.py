@@ -71,8 +71,11 @@ def customer_revenue_concentration(
 def customer_cohort_retention(
     spark: SparkSession, data_dir: str, slicers: Slicers = CLEAR
 ) -> DataFrame:
-    """How many of each month's new customers buy in each later month."""
-    sales = purchase_history(Warehouse(spark, data_dir), slicers)
+    """How many of each month's new customers buy in each later month.
+
+    The year filter chooses the cohorts, which are then followed through all later years.
+    """
+    sales = purchase_history(Warehouse(spark, data_dir), slicers.for_all_years())
     # However much a customer buys, the calendar bounds their set of months.
     customers = sales.groupBy("customer_id").agg(
         F.collect_set(month_start("order_date")).alias("months")
@@ -80,6 +83,7 @@ def customer_cohort_retention(
     months_since = (month_number("month") - month_number("cohort_month")).alias("months_since")
     active = (
         customers.withColumn("cohort_month", F.array_min("months"))
+        .filter(slicers.selects_year(F.year("cohort_month")))
         .withColumn("month", F.explode("months"))
         .groupBy("cohort_month", months_since)
         .agg(F.count("*").alias("active_customers"))
@@ -98,7 +102,7 @@ def new_vs_returning_customers(
 
     A customer is ``won_back`` if the last month with a sale is over ``lapse_months`` ago.
     """
-    sales = purchase_history(Warehouse(spark, data_dir), slicers)
+    sales = purchase_history(Warehouse(spark, data_dir), slicers.for_all_years())
     months = sales.groupBy("customer_id", month_start("order_date")).agg(m.net_revenue())
     month = month_number("month_start")
     pause = month - F.lag(month).over(Window.partitionBy("customer_id").orderBy("month_start"))
@@ -107,6 +111,7 @@ def new_vs_returning_customers(
     )
     return (
         months.withColumn("standing", standing)
+        .filter(slicers.selects_year(F.year("month_start")))
         .groupBy("month_start", "standing")
         .agg(F.count("*").alias("customer_count"), m.net_revenue())
     )

@@ -48,7 +48,7 @@ def approx_active_customers(
     merged twice instead of 365 times. Theta sketches depend only on the set of customers,
     so neither repeat sales nor the order of the rows moves an estimate.
     """
-    sales = purchase_history(Warehouse(spark, data_dir), slicers)
+    sales = purchase_history(Warehouse(spark, data_dir), slicers.for_all_years())
     buyers = F.theta_sketch_agg(_token("customer_id"), THETA_SIZE_LOG2).alias("buyers")
     days = sales.groupBy("order_date").agg(m.sale_count(), buyers)
 
@@ -77,7 +77,7 @@ def approx_active_customers(
         # The rows are few but costly, so they are spread wider than Spark would for their size.
         .repartition(shuffle_width(days), "span", "block")
         .withColumn("active", F.theta_sketch_estimate(active))
-        .filter(~leaving)
+        .filter(~leaving & slicers.selects_year(F.year("order_date")))
         .groupBy("order_date", "sale_count")
         .agg(*per_span)
     )

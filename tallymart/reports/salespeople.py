@@ -7,6 +7,7 @@ from tallymart.functions import measures as m
 from tallymart.operators.counts import contribution_share
 from tallymart.operators.sequences import rank_descending
 from tallymart.operators.shaping import with_blank_row
+from tallymart.reports.condensed import condense, condensed_order_count, with_order_spread
 from tallymart.reports.slicers import CLEAR, Slicers
 from tallymart.reports.view import sales_with, with_member_name
 from tallymart.sources.warehouse import Tables, Warehouse
@@ -64,14 +65,15 @@ def profit_leaderboard(spark: SparkSession, data_dir: str, slicers: Slicers = CL
 def sales_kpi_table(spark: SparkSession, data_dir: str, slicers: Slicers = CLEAR) -> DataFrame:
     """All measures per salesperson, with a row for the total."""
     star = Warehouse(spark, data_dir)
+    sales, orders = with_order_spread(star, "profit", slicers=slicers), condensed_order_count()
+    totals = condense(sales, ["salesperson_id"], ["total_price", "net_revenue", "profit"])
     # A rollup of nothing has no total row. A blank sale brings it about and adds to no measure.
-    sales = with_blank_row(sales_with(star, "profit", slicers=slicers))
-    table = sales.rollup("salesperson_id").agg(
+    table = with_blank_row(totals).rollup("salesperson_id").agg(
         F.grouping("salesperson_id").cast("boolean").alias("is_total"),
-        m.order_count(),
+        orders,
         m.revenue(),
         m.net_revenue(),
-        m.aov(),
+        m.aov(orders),
         m.discount_pct(),
         m.discount_amount(),
         m.profit(),

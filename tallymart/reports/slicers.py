@@ -1,7 +1,7 @@
 """The four report filters: year, product category, and the customer's state and region."""
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,17 +14,35 @@ SLICER_COLUMNS = ("year", "category", "state", "region")
 
 @dataclass(frozen=True)
 class Slicers:
-    """A state of the filters. A sale passes if it has a listed value in each non-empty list."""
+    """A state of the filters. A sale passes if it has a listed value in each non-empty list.
+
+    With ``published``, a report reads the published sales in place of the fact.
+    """
 
     year: Sequence[int] | None = ()
     category: Sequence[str] | None = ()
     state: Sequence[str] | None = ()
     region: Sequence[str] | None = ()
+    published: bool = False
 
     def __post_init__(self) -> None:
-        if any(isinstance(values, str | int) for values in asdict(self).values()):
+        if any(isinstance(values, str | int) for values in self.choices().values()):
             raise TypeError("a slicer takes a list of values, not a single value")
 
+    @property
+    def sales_table(self) -> str:
+        return "sales_published" if self.published else "fact_sales"
+
+    def choices(self) -> dict[str, Sequence | None]:
+        return {name: getattr(self, name) for name in SLICER_COLUMNS}
+
+    def for_all_years(self) -> "Slicers":
+        """For a report that compares with the past, and so can only filter its result by year."""
+        return replace(self, year=())
+
+    def selects_year(self, year: Column) -> Column:
+        return year.isin(list(self.year)) if self.year else F.lit(True)
+
 
 CLEAR = Slicers()
 
@@ -38,7 +56,7 @@ def slicer_conditions(slicers: Slicers) -> dict[str, Column]:
     """The condition that each filter in use sets on its column."""
     return {
         name: comparable(name, F.col(name)).isin([comparable(name, F.lit(v)) for v in values])
-        for name, values in asdict(slicers).items()
+        for name, values in slicers.choices().items()
         if values
     }
 

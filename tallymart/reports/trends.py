@@ -10,6 +10,7 @@ from tallymart.operators.counts import contribution_share
 from tallymart.operators.repairs import drop_null_rows
 from tallymart.reports.slicers import CLEAR, Slicers
 from tallymart.reports.view import is_dated, product_subtotals, sales_with
+from tallymart.schemas import GROSS_TOTAL
 from tallymart.sources.scratch import materialize
 from tallymart.sources.warehouse import Warehouse
 
@@ -38,7 +39,8 @@ def seasonal_sales(spark: SparkSession, data_dir: str, slicers: Slicers = CLEAR)
 
 def category_growth(spark: SparkSession, data_dir: str, slicers: Slicers = CLEAR) -> DataFrame:
     """Each category's monthly net revenue, year to date, and growth on a month and a year ago."""
-    sales = sales_with(Warehouse(spark, data_dir), "category", slicers=slicers, during=is_dated())
+    star = Warehouse(spark, data_dir)
+    sales = sales_with(star, "category", slicers=slicers.for_all_years(), during=is_dated())
     months = sales.groupBy("category", month_start("order_date")).agg(m.net_revenue())
     timeline = Window.partitionBy("category").orderBy(month_number("month_start"))
     this_year = Window.partitionBy("category", F.year("month_start")).orderBy("month_start")
@@ -49,25 +51,41 @@ def category_growth(spark: SparkSession, data_dir: str, slicers: Slicers = CLEAR
 
     compared = months.withColumns({"month_growth": growth(1), "year_growth": growth(12)})
     ytd_net = F.sum("net_revenue").over(this_year).alias("ytd_net")
-    return compared.select(*months.columns, ytd_net, "month_growth", "year_growth")
+    compared = compared.select(*months.columns, ytd_net, "month_growth", "year_growth")
+    return compared.filter(slicers.selects_year(F.year("month_start")))
 
 
 def revenue_bridge(spark: SparkSession, data_dir: str, slicers: Slicers = CLEAR) -> DataFrame:
     """Why each category's net revenue moved from one year to the next.
 
     Products sold in both years add a ``volume_effect`` (more units at last year's price), a
-    ``price_effect`` (the rest of the change before discounts) and a ``discount_effect``. With
-    ``new_products`` and ``dropped_products`` these lead from ``previous_net`` to ``net_revenue``.
+    ``price_effect`` (the rest of the change before discounts), an ``uncounted_effect`` (the change
+    in sales without a quantity, which is neither) and a ``discount_effect``. With ``new_products``
+    and ``dropped_products`` these lead from ``previous_net`` to ``net_revenue``, so a year's rows
+    add up to its whole change. Only the first year with sales has no rows.
     """
     star = Warehouse(spark, data_dir)
-    sales = sales_with(star, "year", slicers=slicers, where=F.isnotnull("total_price"))
-    totals = F.struct(F.sum("order_quantity").alias("units"), m.revenue(), m.net_revenue())
+    priced = F.isnotnull("total_price")
+    sales = sales_with(star, "year", slicers=slicers.for_all_years(), where=priced)
+    uncounted = F.zeroifnull(F.sum(F.when(F.isnull("order_quantity"), F.col("total_price"))))
+    totals = F.struct(
+        F.zeroifnull(F.sum("order_quantity")).alias("units"),
+        (F.sum("total_price") - uncounted).alias("counted"),
+        uncounted.alias("uncounted"),
+        m.revenue(),
+        m.net_revenue(),
+    )
     sold = materialize(
         drop_null_rows(sales, ["year"]).groupBy("product_id", "year").agg(totals.alias("now"))
     )
-    now, before = F.col("now"), F.col("before")
-    next_year = F.try_add("year", F.lit(1)).alias("year")
+    now, before, year = F.col("now"), F.col("before"), F.col("year")
+    next_year = F.try_add(year, F.lit(1)).alias("year")
     a_year_on = sold.select("product_id", next_year, now.alias("before"))
+    # A slice may begin or end while the business goes on, and is then new or dropped.
+    years, business = sold, Slicers(published=slicers.published)
+    if slicers.for_all_years() != business:
+        years = sales_with(star, "year", slicers=business, where=priced)
+    span = years.agg(F.struct(F.min(year).alias("first"), F.max(year).alias("last"))).scalar()
 
     def change(name: str) -> Column:
         return now[name] - before[name]
@@ -75,19 +93,21 @@ def revenue_bridge(spark: SparkSession, data_dir: str, slicers: Slicers = CLEAR)
     def total(amount: Column, name: str) -> Column:
         return F.zeroifnull(F.sum(amount)).alias(name)
 
-    volume = F.zeroifnull(change("units") * ratio(before["revenue"], before["units"]))
+    prices = (ratio(side["counted"], side["units"]) for side in (before, now))
+    volume = F.zeroifnull(change("units") * F.coalesce(*prices))
     return (
         sold.join(a_year_on, ["product_id", "year"], "full")
+        .filter((year > span["first"]) & (year <= span["last"]) & slicers.selects_year(year))
         .join(star["dim_products"].select("product_id", "category"), "product_id", "left")
         .groupBy("category", "year")
         .agg(
-            F.sum(before["net_revenue"]).alias("previous_net"),
+            total(before["net_revenue"], "previous_net"),
             total(volume, "volume_effect"),
-            total(change("revenue") - volume, "price_effect"),
+            total(change("counted") - volume, "price_effect"),
+            total(change("uncounted").cast(GROSS_TOTAL), "uncounted_effect"),
             total(change("net_revenue") - change("revenue"), "discount_effect"),
             total(F.when(before.isNull(), now["net_revenue"]), "new_products"),
             total(F.when(now.isNull(), -before["net_revenue"]), "dropped_products"),
-            F.sum(now["net_revenue"]).alias("net_revenue"),
+            total(now["net_revenue"], "net_revenue"),
         )
-        .transform(drop_null_rows, ["previous_net", "net_revenue"])
     )

@@ -34,8 +34,10 @@ def flat_sales_label(star: Warehouse) -> str:
     return f"star-{star.fingerprint('fact_sales', *ATTRIBUTES)}"
 
 
-def current_flat_sales(star: Tables) -> DataFrame | None:
+def current_flat_sales(star: Tables, slicers: Slicers = CLEAR) -> DataFrame | None:
     """The flat sales stored beside the star, unless there are none or it has changed since."""
+    if slicers.published:
+        return None
     if not isinstance(star, Warehouse) or not (flat := star.table(FLAT_SALES)).exists():
         return None
     return flat.read() if flat.history()[-1].label == flat_sales_label(star) else None
@@ -73,23 +75,26 @@ def sales_with(
     where: Column | None = None,
     during: Column | None = None,
     discount_unit: DiscountUnit = "fraction",
+    if_stored: Sequence[str] = (),
 ) -> DataFrame:
     """The sales that pass the slicers, with their ``net_revenue`` and the named attributes.
 
     An attribute is a column of a dimension, ``unit_cost`` or ``profit``. A sale whose member
     is missing stays, with null attributes. ``where`` is a further condition on the fact's own
-    columns, and ``during`` one on the ``order_date``.
+    columns, and ``during`` one on the ``order_date``. The columns in ``if_stored`` are added
+    only if flat sales supply them.
     """
     where = F.lit(True) if where is None else where
     conditions = slicer_conditions(slicers) | ({} if during is None else {"order_date": during})
     # Loads write the fact last, so a reader that opens it first finds all of its members.
-    fact = star["fact_sales"]
+    fact = star[slicers.sales_table]
     lookups = attribute_lookups(star, attributes, **conditions)
-    if (flat := current_flat_sales(star)) is None:
+    if (flat := current_flat_sales(star, slicers)) is None:
         sales = attach(fact.filter(where), *lookups)
     else:
         added = (column for lookup in lookups for column in lookup.table.columns[1:])
-        sales = flat.filter(all_of([where, *conditions.values()])).select(*FACT_SALES.names, *added)
+        passing = flat.filter(all_of([where, *conditions.values()]))
+        sales = passing.select(*FACT_SALES.names, *added, *if_stored)
     return with_amounts(sales, discount_unit)
 
 
@@ -103,7 +108,7 @@ def product_subtotals(
     """
     lookups = attribute_lookups(star, PRODUCT_ATTRIBUTES.intersection(attributes))
     small = all(fits_broadcast(lookup.table) for lookup in lookups)
-    if small or current_flat_sales(star) is not None:
+    if small or current_flat_sales(star, slicers) is not None:
         return sales_with(star, *attributes, slicers=slicers).withColumn("sales", F.lit(1))
 
     others = [name for name in attributes if name not in PRODUCT_ATTRIBUTES]

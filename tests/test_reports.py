@@ -3,9 +3,11 @@
 import inspect
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallymart.crosscheck import STATEMENTS, crosscheck_sql
 from tallymart.jobs import all_jobs
+from tallymart.reports.condensed import condensed_order_count, with_order_spread
 from tallymart.reports.customers import (
     customer_cohort_retention,
     customer_place_history,
@@ -37,23 +39,57 @@ SLICEABLE = {
     for name, job in all_jobs().items()
     if name in STATEMENTS and "slicers" in inspect.signature(job).parameters
 }
+# The reports that compare with the past, and the year that each of their rows belongs to.
+WITH_HISTORY = {
+    "category_growth": "year(month_start)",
+    "customer_cohort_retention": "year(cohort_month)",
+    "new_vs_returning_customers": "year(month_start)",
+    "revenue_bridge": "year",
+    "approx_active_customers": "year(order_date)",
+}
 
 
 @pytest.mark.parametrize("name", SLICEABLE)
 def test_a_sliced_report_is_the_report_on_the_selected_sales(spark, sample_dir, name):
     slicers = Slicers(year=[2022, 2023], category=["toys ", "Home Décor"], region=["north"])
+    in_years = "year IN (2022, 2023)"
+    if name in WITH_HISTORY:
+        slicers, in_years = slicers.for_all_years(), "true"
     on_selected_sales = f"""
         WITH selected AS (
             SELECT order_id, customer_id, product_id, salesperson_id, date_id, order_quantity,
                 total_price, discount, return_status
             FROM ({crosscheck_sql("sales_view")})
-            WHERE year IN (2022, 2023) AND category IN ('TOYS', 'HOME DÉCOR') AND region = 'NORTH'
+            WHERE {in_years} AND category IN ('TOYS', 'HOME DÉCOR') AND region = 'NORTH'
         ), fact_sales AS (FROM selected)
         FROM ({crosscheck_sql(name)})"""
     report = SLICEABLE[name](spark, sample_dir, slicers=slicers)
     assert_matches_sql(report, sample_dir, on_selected_sales)
 
 
+@pytest.mark.parametrize("name", WITH_HISTORY)
+def test_a_year_of_a_history_report_is_that_year_of_the_whole(spark, sample_dir, name):
+    report = all_jobs()[name]
+    one_year = rows_of(report(spark, sample_dir, slicers=Slicers(year=[2023])))
+    whole = rows_of(report(spark, sample_dir).filter(f"{WITH_HISTORY[name]} = 2023"))
+    assert one_year and one_year == [pytest.approx(row) for row in whole]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_orders_are_told_apart_in_one_exchange_that_spreads_a_hot_one(spark):
+    filler = spark.range(30_000).selectExpr(
+        "if(id % 3 = 0, 'filler', string(id)) as order_id",
+        "string(id) as product_id",
+        "1.0 as total_price",
+        "0.0 as discount",
+    )
+    sales = with_order_spread({"fact_sales": filler})
+    assert plan_of(sales).count("Exchange hashpartitioning(order_id") == 1
+    assert sales.agg(condensed_order_count()).first() == (20_001,)
+    tasks = sales.groupBy(F.spark_partition_id()).agg(F.count("split_order"))
+    assert max(split for _, split in tasks.collect()) < 4_000
+
+
 def test_saved_selections_filter_as_slicers_do(spark, awkward_dir):
     one_by_one = [
         (selection_id, *rows_of(kpi_cards(spark, awkward_dir, Slicers(*lists)))[0])
@@ -183,7 +219,30 @@ def test_the_bridge_tells_volume_price_discount_and_range_apart(spark, tmp_path)
             fact_sale("O4", product_id="new", total_price="40", date_id=2),
         ],
     )
-    assert rows_of(revenue_bridge(spark, folder)) == [(None, 2023, 109, 50, 30, -18, 36, -9, 198)]
+    bridge = rows_of(revenue_bridge(spark, folder))
+    assert bridge == [(None, 2023, 109, 50, 30, 0, -18, 36, -9, 198)]
+
+
+def test_the_bridge_keeps_new_and_dropped_categories_and_sales_without_units(spark, tmp_path):
+    folder = write_warehouse(
+        tmp_path,
+        dim_dates=[date_row(1, "2022-05-01"), date_row(2, "2023-05-01")],
+        dim_products=[("P1", None, "KEPT"), ("old", None, "OLD"), ("new", None, "NEW")],
+        fact_sales=[
+            fact_sale("O1"),
+            fact_sale("O2", date_id=2),
+            fact_sale("O3", date_id=2, order_quantity=None),
+            fact_sale("O4", product_id="old", total_price="100"),
+            fact_sale("O5", product_id="new", total_price="500", date_id=2),
+        ],
+    )
+    new = ("NEW", 2023, 0, 0, 0, 0, 0, 450, 0, 450)
+    assert rows_of(revenue_bridge(spark, folder)) == [
+        ("KEPT", 2023, 18, 0, 0, 20, -2, 0, 0, 36),
+        new,
+        ("OLD", 2023, 90, 0, 0, 0, 0, 0, -90, 0),
+    ]
+    assert rows_of(revenue_bridge(spark, folder, Slicers(category=["new"]))) == [new]
 
 
 def test_a_class_ends_with_the_product_that_reaches_its_share(spark, tmp_path):
