@@ -15,7 +15,7 @@ from tallymart.operators.ranking import preview
 from tallymart.operators.repairs import parse_dates
 from tallymart.operators.shaping import union_all
 from tallymart.schemas import REFERENCES, SALE_DATES, SALE_KEY, STAR_TABLES
-from tallymart.sources.exports import judge_lines
+from tallymart.sources.exports import export_lines, judge_lines, verdict_counts
 from tallymart.sources.warehouse import Warehouse
 
 # The greatest number of characters that the star declares for each text column.
@@ -44,6 +44,11 @@ def validate_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def validate_export_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of each CSV export in a folder get which verdict, without importing any."""
+    return verdict_counts(judge_lines(export_lines(spark.read, data_dir)))
+
+
 def preview_raw_sales(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
     """Any few raw rows, for a first look at an extract."""
     return preview(Warehouse(spark, data_dir)["raw_sales"], count)

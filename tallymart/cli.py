@@ -15,7 +15,7 @@ from tallymart.functions.measures import MEASURES
 from tallymart.functions.money import DiscountUnit
 from tallymart.jobs import Job, all_jobs
 from tallymart.plans.cleaning import Duplicates
-from tallymart.plans.facts import DateMatch
+from tallymart.plans.rules import DateMatch
 from tallymart.session import build_session
 from tallymart.sources.scans import FORMAT_OPTIONS, save_table
 from tallymart.sources.upkeep import compact_tables, folder_uses
@@ -26,13 +26,17 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "run_id": {"help": "name of the run; repeat it to resume (default: from the input files)"},
     "duplicates": {"choices": get_args(Duplicates), "help": "what to do with repeated orders"},
     "date_match": {"choices": get_args(DateMatch), "help": "what a sale's date key must match"},
-    "ignore_case": {"action": "store_true", "help": "ignore case and trailing spaces in ids"},
+    "ignore_case": {
+        "action": argparse.BooleanOptionalAction,
+        "help": "ignore case and trailing spaces in ids",
+    },
     "strict": {"action": "store_true", "help": "fail on unreadable date text"},
     "trial_batches": {"type": int, "help": "batches to load before the rest is worked on"},
     "year": {"type": int, "nargs": "+", "help": "only sales of these years"},
     "category": {"nargs": "+", "help": "only products of these categories"},
     "state": {"nargs": "+", "help": "only customers in these states"},
     "region": {"nargs": "+", "help": "only customers in these regions"},
+    "published": {"action": "store_true", "help": "read the published sales, not the fact"},
     "by": {"nargs": "*", "help": "columns of the fact or its dimensions to group by"},
     "measures": {"nargs": "+", "choices": MEASURES, "metavar": "NAME", "help": "%(choices)s"},
     "discount_unit": {"choices": get_args(DiscountUnit), "help": "how discounts are stated"},
@@ -44,7 +48,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "files_per_batch": {"type": int, "help": "most files in one micro-batch"},
     "gigabytes_per_batch": {"type": float, "help": "most input in one micro-batch"},
     "interval": {"help": "keep running, looking for files this often, such as '1 minute'"},
-    "cutoff": {"type": datetime.date.fromisoformat, "help": "first day not learned from"},
+    "cutoff": {"type": datetime.date.fromisoformat, "help": "first day of the later period"},
     "months": {"type": int, "help": "months to look ahead"},
     "segments": {"type": int, "help": "number of segments"},
     "levels": {"type": Decimal, "nargs": "+", "help": "discounts to choose from, as fractions"},

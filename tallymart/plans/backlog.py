@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from tallymart.functions.dates import utc_date
 from tallymart.functions.rows import nulls_last
 from tallymart.operators.joins import lookup_join, new_rows_only
-from tallymart.operators.ranking import dedupe_keep_first, first_per_key
+from tallymart.operators.ranking import dedupe_keep_first, first_per_key, purge_duplicated
 from tallymart.operators.repairs import drop_null_rows
 from tallymart.operators.shaping import union_all
 from tallymart.plans.cleaning import PRECEDENCE, repair
 from tallymart.plans.dimensions import new_date_rows
 from tallymart.plans.facts import with_date_key
-from tallymart.schemas import DATE, FACT_SALES, SALE_DATES, SALE_KEY, schema_of
+from tallymart.plans.rules import Rules, rules_for_load
+from tallymart.schemas import FACT_SALES, SALE_DATES, SALE_KEY
 from tallymart.sources.scratch import materialize, scratch_scope
 from tallymart.sources.warehouse import Warehouse
 
@@ -31,37 +32,43 @@ def finished_batches(target: Warehouse) -> set[datetime.date]:
     """The batches on record.
 
     The record is the label of a batch's append to the fact, so a batch can neither be
-    recorded without its rows nor have rows without being recorded.
+    recorded without its rows nor have rows without being recorded. It includes the batch's
+    number of rows and its newest stamp.
     """
     return {
-        datetime.date.fromisoformat(label.removeprefix(LABEL_PREFIX))
+        datetime.date.fromisoformat(label.removeprefix(LABEL_PREFIX).partition(".")[0])
         for label in target.table("fact_sales").labels()
         if label.startswith(LABEL_PREFIX)
     }
 
 
 def load_backlog(
-    raw: DataFrame, target: Warehouse, max_batches: int | None = None
+    raw: DataFrame, target: Warehouse, max_batches: int | None = None, rules: Rules = Rules()
 ) -> list[datetime.date]:
     """Load the unfinished batches in time order, at most ``max_batches``, and return their starts.
 
     The outcome is that of cleaning and loading each batch in turn. But all batches are worked
     out together and only committed in turn, so the extract and the fact are read once per run
     rather than once per batch.
+
+    A recorded quarter that has gained rows is loaded again. Stored sales never change, so that
+    adds only those that the fact lacks by then.
     """
-    raw = raw.withColumn(BATCH, F.trunc(utc_date("loaded_at"), "quarter"))
-    quarters = {row[BATCH] for row in raw.select(BATCH).distinct().collect()}
-    pending = sorted(quarters - finished_batches(target))[:max_batches]
+    raw = rules.spell(raw).withColumn(BATCH, F.trunc(utc_date("loaded_at"), "quarter"))
+    quarters = raw.groupBy(BATCH).agg(F.count("*"), F.unix_micros(F.max("loaded_at"))).collect()
+    labels = {start: f"{LABEL_PREFIX}{start}.{rows}.{newest}" for start, rows, newest in quarters}
+    recorded = target.table("fact_sales").labels()
+    pending = sorted(start for start in labels if labels[start] not in recorded)[:max_batches]
     if pending:
         with scratch_scope(target.spark):
-            _load_batches(materialize(_clean_each_batch(raw, pending)), pending, target)
+            sales = materialize(_clean_each_batch(raw, pending, rules))
+            _load_batches(sales, {start: labels[start] for start in pending}, target, rules)
     return pending
 
 
 def backlog_sales(target: Warehouse) -> DataFrame:
     """The sales that backlog batches appended to the fact, with their batch and order date."""
-    schema = schema_of(FACT_SALES, batch_start=DATE)
-    appended = target.table("fact_sales").read_labelled(LABEL_PREFIX, schema)
+    appended = target.table("fact_sales").read_noted(BATCH).select(*FACT_SALES.names, BATCH)
     dated = lookup_join(appended, target["dim_dates"], "date_id", ["order_date"], how="left")
     return dated.select(
         *SALE_KEY,
@@ -85,30 +92,37 @@ def resume_batch_loads(
     is worked on, and then resumes from its record as it would after any other stop.
     """
     source, target = Warehouse(spark, data_dir), Warehouse(spark, output_dir)
+    rules = rules_for_load(source, target)
     target.start_from(source, "fact_sales", "dim_dates")
-    load_backlog(source["raw_sales"], target, max_batches=trial_batches)
-    load_backlog(source["raw_sales"], target)
+    load_backlog(source["raw_sales"], target, trial_batches, rules)
+    load_backlog(source["raw_sales"], target, rules=rules)
     return backlog_sales(target)
 
 
-def _load_batches(sales: DataFrame, starts: list[datetime.date], target: Warehouse) -> None:
+def _load_batches(
+    sales: DataFrame, labels: dict[datetime.date, str], target: Warehouse, rules: Rules
+) -> None:
     fact, dates = target.table("fact_sales"), target.table("dim_dates")
     new_dates = materialize(new_date_rows(dates.read(), sales, BATCH), [BATCH])
     earliest = first_per_key(drop_null_rows(sales, SALE_KEY), SALE_KEY, [F.asc(BATCH)])
     unseen = new_rows_only(earliest, fact.read(), SALE_KEY)
-    new_facts = materialize(with_date_key(unseen, union_all([dates.read(), new_dates])), [BATCH])
-    for start in starts:
-        in_batch, label = F.col(BATCH) == start, f"{LABEL_PREFIX}{start}"
+    all_dates = union_all([dates.read(), new_dates])
+    new_facts = materialize(with_date_key(unseen, all_dates, rules.date_match), [BATCH])
+    for start, label in labels.items():
+        in_batch = F.col(BATCH) == start
         dates.append(new_dates.filter(in_batch), label)
         fact.append(new_facts.filter(in_batch), label, notes=[BATCH])
         log.info("loaded the batch of %s", start)
 
 
-def _clean_each_batch(raw: DataFrame, starts: list[datetime.date]) -> DataFrame:
+def _clean_each_batch(raw: DataFrame, starts: list[datetime.date], rules: Rules) -> DataFrame:
     # Plain bounds on the stamp reach the scan, which then skips the files of other batches.
     midnight = datetime.time(tzinfo=datetime.UTC)
     first, last = (datetime.datetime.combine(day, midnight) for day in (starts[0], starts[-1]))
     in_range = F.col("loaded_at").between(first, F.lit(last) + LONGEST_QUARTER)
     batches = repair(raw.filter(in_range & F.col(BATCH).isin(starts)))
-    kept = dedupe_keep_first(batches, [BATCH, "order_id"], nulls_last(PRECEDENCE))
+    if rules.duplicates == "purge":
+        kept = purge_duplicated(batches, [BATCH, "order_id"])
+    else:
+        kept = dedupe_keep_first(batches, [BATCH, "order_id"], nulls_last(PRECEDENCE))
     return kept.select(BATCH, *SALE_COLUMNS, *SALE_DATES)

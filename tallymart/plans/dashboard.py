@@ -1,14 +1,18 @@
 """Refreshing the tables behind the report pages."""
 
+from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.functions import measures as m
 from tallymart.functions.money import discount_or_zero
-from tallymart.operators.shaping import union_all
-from tallymart.reports.condensed import condensed_order_count, with_order_spread
+from tallymart.functions.rows import is_grouped_by
+from tallymart.operators.shaping import union_all, with_constants
+from tallymart.reports.condensed import condense, condensed_order_count, with_order_spread
+from tallymart.reports.selections import per_selection
+from tallymart.reports.slicers import CLEAR, SLICER_COLUMNS, Slicers
 from tallymart.reports.view import ALL_ATTRIBUTES, FLAT_SALES, flat_sales_label
 from tallymart.schemas import FACT_SALES
 from tallymart.session import concurrently
@@ -29,34 +33,60 @@ GRAINS = {
 MEASURES = ("revenue", "net_revenue", "profit", "order_count")
 
 
-def dashboard_measures(star: Tables) -> DataFrame:
+def at_grains(
+    sales: DataFrame, grains: Mapping[str, Sequence[str]], *measures: Column
+) -> DataFrame:
+    """The measures for each ``grain``, from one aggregation. Other grains' columns are null."""
+    columns = list(dict.fromkeys(column for grain in grains.values() for column in grain))
+    names = (F.when(is_grouped_by(grain, columns), name) for name, grain in grains.items())
+    totals = sales.groupingSets(list(grains.values()), *columns)
+    return totals.agg(F.coalesce(*names).alias("grain"), *measures)
+
+
+def dashboard_measures(star: Tables, slicers: Slicers = CLEAR) -> DataFrame:
     """The measures at every ``grain``, from one aggregation and hence one state of the star."""
-    sales = with_order_spread(star, "year", "month", "category", "profit")
-    sales = sales.withColumn("discount", discount_or_zero().cast(FACT_SALES["discount"].dataType))
-    names = F.create_map(*(F.lit(v) for name in GRAINS for v in (_grouping_id(name), name)))
-    return sales.groupingSets(list(GRAINS.values()), *GROUP_COLUMNS).agg(
-        names[F.grouping_id().cast("int")].alias("grain"),
-        m.revenue(),
-        m.net_revenue(),
-        m.profit(),
-        condensed_order_count(),
+    return at_grains(_dashboard_sales(star, slicers=slicers), GRAINS, *_measures())
+
+
+def sliced_dashboard_measures(star: Tables) -> DataFrame:
+    """The same for every saved ``selection_id``, with a total even where it matches nothing.
+
+    Sales are summed per group and combination of the filters' values first, and only those sums
+    are repeated for the selections that they pass.
+    """
+    groups = (
+        F.struct(
+            F.lit(name).alias("grain"),
+            *(F.when(F.lit(key in grain), F.col(key)).alias(key) for key in GROUP_COLUMNS),
+        )
+        for name, grain in GRAINS.items()
     )
+    sales = _dashboard_sales(star, *SLICER_COLUMNS).withColumn("group", F.explode(F.array(*groups)))
+    totals = condense(sales, [*SLICER_COLUMNS, "group"], ["total_price", "net_revenue", "profit"])
+    selections = star["slicer_selections"]
+    passing = per_selection(totals, selections).drop(*SLICER_COLUMNS).select("*", "group.*")
+    nothing = with_constants(selections.select("selection_id"), grain="total")
+    every = union_all([passing.drop("group"), nothing])
+    return every.groupBy("selection_id", "grain", *GROUP_COLUMNS).agg(*_measures())
 
 
 def refresh_dashboard(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, slicers: Slicers = CLEAR
 ) -> DataFrame:
     """Replace the ``report_<grain>`` tables behind all report pages, and return them stacked."""
-    star, target = Warehouse(spark, data_dir), Warehouse(spark, output_dir)
+    with scratch_scope(spark):
+        measures = dashboard_measures(Warehouse(spark, data_dir), slicers)
+        return _write_reports(measures, Warehouse(spark, output_dir), "report")
 
-    def write_report(measures: DataFrame, grain: str) -> DataFrame:
-        rows = measures.filter(F.col("grain") == grain).select("grain", *GRAINS[grain], *MEASURES)
-        return target.table(f"report_{grain}").replace(rows)
 
+def refresh_sliced_dashboard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Replace the ``sliced_report_<grain>`` tables: all pages under every saved filter state."""
     with scratch_scope(spark):
-        measures = materialize(dashboard_measures(star), partition_by=["grain"])
-        reports = concurrently(spark, *(partial(write_report, measures, grain) for grain in GRAINS))
-    return union_all(reports).select("grain", *GROUP_COLUMNS, *MEASURES)
+        measures = sliced_dashboard_measures(Warehouse(spark, data_dir))
+        target = Warehouse(spark, output_dir)
+        return _write_reports(measures, target, "sliced_report", "selection_id")
 
 
 def flatten_star(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -71,7 +101,23 @@ def flatten_star(spark: SparkSession, data_dir: str, output_dir: str | None = No
         return flat.replace(with_order_spread(star, *ALL_ATTRIBUTES), label)
 
 
-def _grouping_id(grain: str) -> int:
-    """Spark's number for a grouping set: a bit for each column left out, the first highest."""
-    bits = enumerate(reversed(GROUP_COLUMNS))
-    return sum(1 << bit for bit, column in bits if column not in GRAINS[grain])
+def _dashboard_sales(star: Tables, *attributes: str, slicers: Slicers = CLEAR) -> DataFrame:
+    attributes = (*attributes, "year", "month", "category", "profit")
+    discount = discount_or_zero().cast(FACT_SALES["discount"].dataType)
+    return with_order_spread(star, *attributes, slicers=slicers).withColumn("discount", discount)
+
+
+def _measures() -> list[Column]:
+    return [m.revenue(), m.net_revenue(), m.profit(), condensed_order_count()]
+
+
+def _write_reports(measures: DataFrame, target: Warehouse, prefix: str, *keys: str) -> DataFrame:
+    measures = materialize(measures, partition_by=["grain"])
+
+    def write_report(grain: str) -> DataFrame:
+        rows = measures.filter(F.col("grain") == grain)
+        table = target.table(f"{prefix}_{grain}")
+        return table.replace(rows.select(*keys, "grain", *GRAINS[grain], *MEASURES))
+
+    reports = concurrently(target.spark, *(partial(write_report, grain) for grain in GRAINS))
+    return union_all(reports).select(*keys, "grain", *GROUP_COLUMNS, *MEASURES)

@@ -20,6 +20,7 @@ from tallymart.operators.repairs import delete_where, drop_null_rows
 from tallymart.operators.sequences import assign_surrogate_keys
 from tallymart.operators.shaping import append_rows, retype_columns, with_constants
 from tallymart.plans.cleaning import clean
+from tallymart.plans.rules import rules_for_load
 from tallymart.schemas import (
     KEYS,
     SALE_DATES,
@@ -188,7 +189,8 @@ def _load_from_extract(
     load: DimensionLoad, spark: SparkSession, data_dir: str, output_dir: str | None
 ) -> DataFrame:
     source, target = Warehouse(spark, data_dir), Warehouse(spark, output_dir)
-    sales = clean(source["raw_sales"], load.sales_columns)
+    rules = rules_for_load(source, target)
+    sales = clean(rules.spell(source["raw_sales"]), load.sales_columns, rules.duplicates)
     return write_dimension(load, target.stored(load.table, source), sales, target)
 
 

@@ -1,11 +1,14 @@
 """The whole way from a raw extract to a report."""
 
+from dataclasses import astuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymart.audits.star import write_audit
 from tallymart.functions import measures as m
 from tallymart.plans.cleaning import write_clean_sales
 from tallymart.plans.publishing import write_published_sales
+from tallymart.plans.rules import Rules
 from tallymart.plans.star import write_star
 from tallymart.reports.salespeople import per_salesperson
 from tallymart.reports.view import sales_with
@@ -14,36 +17,44 @@ from tallymart.sources.warehouse import Warehouse
 
 
 def raw_to_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_id: str | None = None,
+    rules: Rules = Rules(),
 ) -> DataFrame:
     """Clean, model, audit and publish the raw extract, then report sales by salesperson.
 
     Every table is written under the ``run_id``, which by default follows from the input
-    files. So a stopped run picks up after its last finished table, and new input gives new
-    versions of all of them; to go back to earlier input, give a new ``run_id``. The output
+    files. So a stopped run picks up after its last finished table, and new input or rules give
+    new versions of all of them; to go back to earlier ones, give a new ``run_id``. The output
     folder then serves as input to any other report.
     """
     source, target = Warehouse(spark, data_dir), Warehouse(spark, output_dir)
-    label = f"run-{run_id or source.fingerprint('raw_sales', 'product_costs')}"
+    run_id = run_id or source.fingerprint("raw_sales", "product_costs")
+    label = "-".join(map(str, ["run", run_id, *astuple(rules)]))
 
     def copy_costs() -> None:
         if target.root != source.root:
             target.table("product_costs").replace(source["product_costs"], label)
 
-    sales = write_clean_sales(source["raw_sales"], target, label=label)
+    def audit_and_publish() -> None:
+        write_audit(target, target, label)
+        write_published_sales(target, target, label, target["audit_findings"])
+
+    sales = write_clean_sales(rules.spell(source["raw_sales"]), target, rules.duplicates, label)
     concurrently(
         spark,
-        lambda: write_star(sales, target, label=label),
+        lambda: write_star(sales, target, rules, label),
         lambda: target.snapshot("sales_clean", "sales_clean_backup", label),
         copy_costs,
     )
     totals = m.order_count(), m.revenue(), m.net_revenue(), m.profit()
-    report, *_ = concurrently(
+    report, _ = concurrently(
         spark,
         lambda: target.table("sales_by_salesperson").replace(
             per_salesperson(target, sales_with(target, "profit"), *totals), label
         ),
-        lambda: write_published_sales(target, target, label),
-        lambda: write_audit(target, target, label),
+        audit_and_publish,
     )
     return report

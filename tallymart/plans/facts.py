@@ -1,23 +1,24 @@
 """Loading and correcting the sales fact."""
 
-from typing import Literal, NamedTuple
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.functions.rows import nulls_last
-from tallymart.operators.joins import new_rows_only, unmatched_rows, update_from
+from tallymart.operators.joins import new_rows_only, replace_rows, unmatched_rows, update_from
 from tallymart.operators.ranking import first_per_key
 from tallymart.operators.repairs import drop_null_rows, incomplete_rows
 from tallymart.operators.shaping import in_few_files
 from tallymart.operators.skew import Lookup, attach
-from tallymart.plans.cleaning import clean, repair
+from tallymart.plans.cleaning import Duplicates, repair
 from tallymart.plans.dimensions import ACTION, new_date_rows, with_inserts
-from tallymart.schemas import FACT_SALES, SALE_DATES, SALE_KEY
+from tallymart.plans.rules import DateMatch, Rules, rules_for_load
+from tallymart.schemas import FACT_SALES, NOTES, SALE_DATES, SALE_KEY
 from tallymart.session import concurrently
+from tallymart.sources.scratch import materialize
 from tallymart.sources.warehouse import Warehouse
 
-DateMatch = Literal["order_date", "pair"]
 DATE_MATCH_COLUMNS = {"order_date": ("order_date",), "pair": SALE_DATES}
 
 # The values of a stored sale that a later copy of it may change.
@@ -65,11 +66,13 @@ def append_rejects(sales: DataFrame, target: Warehouse, label: str = "") -> Data
     return table.append(in_few_files(rejects), label)
 
 
-def append_new_facts(sales: DataFrame, target: Warehouse, label: str = "") -> DataFrame:
+def append_new_facts(
+    sales: DataFrame, target: Warehouse, label: str = "", match: DateMatch = "order_date"
+) -> DataFrame:
     """Append the sales whose order and product the fact lacks, and return the added rows."""
     fact = target.table("fact_sales")
     unseen = new_rows_only(drop_null_rows(sales, SALE_KEY), fact.read(), SALE_KEY)
-    return fact.append(with_date_key(unseen, target["dim_dates"]), label)
+    return fact.append(with_date_key(unseen, target["dim_dates"], match), label)
 
 
 class FactLoad(NamedTuple):
@@ -79,17 +82,21 @@ class FactLoad(NamedTuple):
     facts: DataFrame
 
 
-def prepare_load(source: Warehouse, target: Warehouse, *tables: str, label: str = "") -> DataFrame:
+def prepare_load(
+    source: Warehouse, target: Warehouse, rules: Rules, *tables: str, label: str = ""
+) -> DataFrame:
     """Write the cleaned extract and return it; meanwhile fetch the tables it will be added to."""
     sales, _ = concurrently(
         target.spark,
-        lambda: target.table("sales_clean").replace(clean(source["raw_sales"]), label),
+        lambda: target.table("sales_clean").replace(rules.clean(source["raw_sales"]), label),
         lambda: target.start_from(source, *tables),
     )
     return sales
 
 
-def load_facts(sales: DataFrame, target: Warehouse, label: str = "") -> FactLoad:
+def load_facts(
+    sales: DataFrame, target: Warehouse, label: str = "", match: DateMatch = "order_date"
+) -> FactLoad:
     """Extend the date dimension and the fact with cleaned sales."""
     dates = target.table("dim_dates")
     added_dates, _ = concurrently(
@@ -97,7 +104,7 @@ def load_facts(sales: DataFrame, target: Warehouse, label: str = "") -> FactLoad
         lambda: dates.append(new_date_rows(dates.read(), sales), label),
         lambda: append_rejects(sales, target, label),
     )
-    return FactLoad(added_dates, append_new_facts(sales, target, label))
+    return FactLoad(added_dates, append_new_facts(sales, target, label, match))
 
 
 def apply_corrections(fact: DataFrame, raw: DataFrame) -> DataFrame:
@@ -114,22 +121,44 @@ def apply_corrections(fact: DataFrame, raw: DataFrame) -> DataFrame:
 
 
 def load_fact_incremental(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    duplicates: Duplicates | None = None,
+    date_match: DateMatch | None = None,
+    ignore_case: bool | None = None,
 ) -> DataFrame:
     """Append the extract's unseen sales to the fact, and return all of it with its actions.
 
-    Stored rows never change, so a second load of an extract appends nothing.
+    Stored rows never change, so a second load of an extract appends nothing. The load follows
+    the rules that the star was built under, and is refused if it asks for others.
     """
     source, target = Warehouse(spark, data_dir), Warehouse(spark, output_dir)
-    sales = prepare_load(source, target, "fact_sales", "dim_dates")
+    rules = rules_for_load(
+        source, target, duplicates=duplicates, date_match=date_match, ignore_case=ignore_case
+    )
+    sales = prepare_load(source, target, rules, "fact_sales", "dim_dates")
     stored = target["fact_sales"]
-    return with_inserts(stored, load_facts(sales, target).facts)
+    return with_inserts(stored, load_facts(sales, target, match=rules.date_match).facts)
 
 
 def merge_sale_corrections(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Apply the returns and amendments that the insert-only load ignores, and return the fact."""
+    """Apply the returns and amendments that the insert-only load ignores, and return the fact.
+
+    If the output folder holds the fact already, only the rows that change are written.
+    """
     source, target = Warehouse(spark, data_dir), Warehouse(spark, output_dir)
-    merged = apply_corrections(target.stored("fact_sales", source), source["raw_sales"])
-    return target.table("fact_sales").replace(merged, notes=[ACTION])
+    fact = target.table("fact_sales")
+    raw = rules_for_load(source, target).spell(source["raw_sales"])
+    if not fact.exists():
+        merged = apply_corrections(target.stored(fact.name, source), raw)
+        return fact.replace(merged, notes=[ACTION])
+    stored, notes = fact.read_with_notes(), list(NOTES[fact.name])
+    resent = apply_corrections(stored, raw).filter(F.col(ACTION) != "kept")
+    resent = materialize(in_few_files(resent))
+    if not (changed := resent.filter(F.col(ACTION) == "updated")).isEmpty():
+        fact.upsert(changed, notes=notes)
+        fact.tidy()
+    return replace_rows(stored.withColumn(ACTION, F.lit("kept")), resent, SALE_KEY).drop(*notes)

@@ -7,25 +7,32 @@ from tallymart.schemas import EXPORTED_SALE, TEXT, schema_of
 from tallymart.session import concurrently
 from tallymart.sources.exports import (
     accepted_sales,
-    export_line_stream,
+    export_lines,
     judge_lines,
     rejected_lines,
+    verdict_counts,
 )
+from tallymart.sources.scans import file_stream
 from tallymart.sources.scratch import cached
 from tallymart.sources.warehouse import Warehouse
+from tallymart.streaming.cleaning import stream_clean_sales
 from tallymart.streaming.runner import CATCH_UP, Pace, run_stream
 
 STREAM = "import"
 
 
 def import_lines(lines: DataFrame, target: Warehouse, label: str = "") -> None:
-    """Append the accepted lines to ``raw_sales`` and the malformed to ``export_quarantine``."""
+    """Append the accepted lines to ``raw_sales`` and the malformed to ``export_quarantine``.
+
+    ``export_verdicts`` keeps the number of lines of each file and verdict, skipped ones included.
+    """
     with cached(judge_lines(lines)) as judged:
         sales = accepted_sales(judged).withColumn("loaded_at", F.current_timestamp())
         concurrently(
             target.spark,
             lambda: target.table("raw_sales").append(sales, label, notes=["file_name"]),
             lambda: target.table("export_quarantine").append(rejected_lines(judged), label),
+            lambda: target.table("export_verdicts").append(verdict_counts(judged), label),
         )
 
 
@@ -38,8 +45,25 @@ def import_export_files(
     imports nor even opens one a second time.
     """
     target = Warehouse(spark, output_dir)
-    lines = export_line_stream(spark, data_dir, pace.source_options())
+    lines = export_lines(file_stream(spark, pace.source_options()), data_dir)
     run_stream(lines, target, STREAM, import_lines, pace)
     schema = schema_of(EXPORTED_SALE, file_name=TEXT)
     imported = target.table("raw_sales").read_labelled(STREAM, schema)
     return imported.select("file_name", *EXPORTED_SALE.names)
+
+
+def import_and_clean(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Validate and import the new CSV exports in a folder, and return the cleaned sales.
+
+    The raw table that the import appends to is streamed into ``sales_clean``. Each of the two
+    streams has its own checkpoint, so a later run takes up new files and whatever a stop left.
+    """
+    if pace.interval:
+        raise ValueError("run this job again for each delivery instead of giving it an interval")
+    target = Warehouse(spark, output_dir)
+    import_export_files(spark, data_dir, target.root, pace)
+    if not target.table("raw_sales").exists():
+        return target.table("sales_clean").read_or_empty()
+    return stream_clean_sales(spark, target.root, target.root, pace)

@@ -4,45 +4,78 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.functions import measures as m
+from tallymart.functions.money import ratio
 from tallymart.operators.constraints import RowRule, require
 from tallymart.operators.counts import repeated_key_lookup
-from tallymart.operators.joins import flag_unmatched, lookup_join
+from tallymart.operators.joins import flag_unmatched, lookup_join, unmatched_rows
 from tallymart.operators.repairs import delete_where, incomplete_rows
-from tallymart.operators.shaping import drop_columns
-from tallymart.schemas import REFERENCES, UNKNOWN, UNKNOWN_LOCATION
-from tallymart.session import concurrently
-from tallymart.sources.scratch import cached, scratch_scope
+from tallymart.operators.shaping import with_blank_row
+from tallymart.operators.skew import Lookup, attach
+from tallymart.plans.dashboard import at_grains
+from tallymart.reports.view import sales_with
+from tallymart.schemas import ATTRIBUTE_TABLES, REFERENCES, SALE_KEY, UNKNOWN, UNKNOWN_LOCATION
+from tallymart.sources.scratch import materialize, scratch_scope
 from tallymart.sources.warehouse import Tables, Warehouse
 
 PLACE_COLUMNS = tuple(UNKNOWN_LOCATION)
+REPEATED = "unique:order_id"
+REPORT_GRAINS = {
+    "total": (),
+    "month": ("year", "month"),
+    "category": ("category",),
+    "place": ("region", "state"),
+    "salesperson": ("salesperson_id",),
+    "customer": ("customer_id",),
+}
 
 
-def with_broken_rules(star: Tables) -> DataFrame:
+def with_broken_rules(star: Tables, fact: DataFrame) -> DataFrame:
     """The fact with ``broken_rules``: the keys of the published table that a sale violates.
 
     That table is keyed on the order alone, and its non-null references must resolve.
     """
-    fact = star["fact_sales"]
     dimensions = {key: star[name] for key, name in REFERENCES.items()}
     flagged = flag_unmatched(fact, dimensions, repeated_key_lookup(fact, ["order_id"]))
-    broken = [F.when(F.isnotnull("row_count"), "unique:order_id")]
+    broken = [F.when(F.isnotnull("row_count"), REPEATED)]
     for key in REFERENCES:
         broken.append(F.when(F.isnotnull(key) & F.col(f"no_{key}"), f"foreign_key:{key}"))
     rules = F.nullif(F.concat_ws(",", *broken), F.lit(""))
     return flagged.select(*fact.columns, rules.alias("broken_rules"))
 
 
-def write_published_sales(star: Tables, target: Warehouse, label: str = "") -> DataFrame:
-    """Write ``sales_published``, and the sales that break its keys to ``sales_quarantine``."""
-    anonymous = F.col("customer_id") == UNKNOWN
-    with scratch_scope(target.spark), cached(with_broken_rules(star)) as sales:
-        sound = drop_columns(sales.filter(F.isnull("broken_rules")), ["broken_rules"])
-        unsound = sales.filter(F.isnotnull("broken_rules"))
-        published, _ = concurrently(
-            target.spark,
-            lambda: target.table("sales_published").replace(delete_where(sound, anonymous), label),
-            lambda: target.table("sales_quarantine").replace(unsound, label),
-        )
+def offending_sales(fact: DataFrame, findings: DataFrame) -> DataFrame:
+    """The sales that :func:`with_broken_rules` would mark, from an audit that has been made."""
+    found = findings.filter((F.col("table_name") == "fact_sales") & F.isnotnull("key_value"))
+    if found.isEmpty():
+        return fact.limit(0).withColumn("broken_rules", F.lit(""))
+    repeated = found.filter(F.col("check_name") == "duplicate_key")
+    repeated = repeated.select(F.col("key_value").alias("order_id"), F.lit(REPEATED).alias("twice"))
+    rules = (F.max(F.when(F.col("column_name") == key, f"foreign_key:{key}")) for key in REFERENCES)
+    orphans = found.filter(F.col("check_name") == "orphan").groupBy(*SALE_KEY)
+    orphans = orphans.agg(F.concat_ws(",", *rules).alias("orphaned"))
+    marked = attach(fact, Lookup(repeated, ["order_id"]), Lookup(orphans, SALE_KEY))
+    broken_rules = F.concat_ws(",", "twice", "orphaned").alias("broken_rules")
+    marked = marked.select(*fact.columns, broken_rules)
+    return marked.filter(F.col("broken_rules") != "")
+
+
+def write_published_sales(
+    star: Tables, target: Warehouse, label: str = "", findings: DataFrame | None = None
+) -> DataFrame:
+    """Write the sales that break its keys to ``sales_quarantine``, and then ``sales_published``.
+
+    The ``findings`` of an audit of the same star spare the search for them.
+    """
+    fact, anonymous = star["fact_sales"], F.col("customer_id") == UNKNOWN
+    with scratch_scope(target.spark):
+        if findings is None:
+            unsound = with_broken_rules(star, fact).filter(F.isnotnull("broken_rules"))
+        else:
+            unsound = offending_sales(fact, findings)
+        quarantined = target.table("sales_quarantine").replace(unsound, label)
+        # A sale that shares its order with another is quarantined too, so the order decides.
+        sound = unmatched_rows(delete_where(fact, anonymous), quarantined, ["order_id"])
+        published = target.table("sales_published").replace(sound, label)
     require("sales_published", published, [RowRule("known_customer", "customer_id", anonymous)])
     return published
 
@@ -52,6 +85,31 @@ def publish_sales(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return write_published_sales(Warehouse(spark, data_dir), Warehouse(spark, output_dir))
 
 
+def publish_to_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the sales, and report from them by month, category, place, salesperson and customer.
+
+    The report, with its total, is written as ``published_report``. To run any other report on
+    the published sales, publish into the star's folder and give it ``published`` slicers.
+    """
+    source, target = Warehouse(spark, data_dir), Warehouse(spark, output_dir)
+    star = {"fact_sales": write_published_sales(source, target)}
+    star |= {name: source[name] for name in ATTRIBUTE_TABLES}
+    # Published orders have one sale each, so counting them takes no shuffle of their ids.
+    orders, is_total = F.count("order_id").alias("order_count"), F.col("grain") == "total"
+    measures = orders, m.revenue(), m.net_revenue(), m.profit(), m.aov(orders), m.discount_pct()
+    with scratch_scope(spark):
+        sales = sales_with(star, "year", "month", "category", "region", "state", "profit")
+        # A blank sale brings about a total even of nothing, and adds to no measure.
+        groups = at_grains(with_blank_row(sales), REPORT_GRAINS, *measures)
+        groups = materialize(groups.filter(is_total | (F.col("order_count") > 0)))
+        total = groups.filter(is_total).agg(F.max("net_revenue")).scalar()
+        share = ratio(F.col("net_revenue"), total).alias("net_share")
+        report = groups.select("grain", *groups.drop("grain").columns, share)
+        return target.table("published_report").replace(report)
+
+
 def publish_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales and revenue that publishing would keep, and leave out for each reason."""
     outcome = (
@@ -59,7 +117,8 @@ def publish_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("customer_id") == UNKNOWN, "unknown_customer")
         .otherwise("published")
     )
-    sales = with_broken_rules(Warehouse(spark, data_dir))
+    star = Warehouse(spark, data_dir)
+    sales = with_broken_rules(star, star["fact_sales"])
     return sales.groupBy(outcome.alias("outcome"), "broken_rules").agg(m.sale_count(), m.revenue())
 
 

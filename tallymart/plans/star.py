@@ -1,5 +1,6 @@
 """Building the whole star from an extract, and loading further extracts into it."""
 
+import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from tallymart.operators.constraints import ForeignKey, primary_key, require
 from tallymart.operators.shaping import union_all
 from tallymart.operators.skew import Lookup, attach
-from tallymart.plans.cleaning import Duplicates, clean, read_extract
+from tallymart.plans.cleaning import Duplicates
 from tallymart.plans.dimensions import (
     ACTION,
     CUSTOMERS,
@@ -20,19 +21,20 @@ from tallymart.plans.dimensions import (
     write_dimension,
 )
 from tallymart.plans.facts import (
-    DateMatch,
     append_new_facts,
     append_rejects,
     fact_rows,
     prepare_load,
     write_rejects,
 )
+from tallymart.plans.rules import DateMatch, Rules, rules_for_load
 from tallymart.schemas import KEYS, REFERENCES, STAR_TABLES
 from tallymart.session import concurrently
 from tallymart.sources.scans import empty_table
 from tallymart.sources.warehouse import Tables, Warehouse
 
 DIMENSION_LOADS = (CUSTOMERS, PRODUCTS, SALESPEOPLE, DATES)
+STRICT_RULES = Rules(duplicates="purge", date_match="pair", ignore_case=True)
 
 
 def foreign_keys(star: Tables) -> list[ForeignKey]:
@@ -41,16 +43,16 @@ def foreign_keys(star: Tables) -> list[ForeignKey]:
 
 
 def write_star(
-    sales: DataFrame, target: Warehouse, date_match: DateMatch = "order_date", label: str = ""
+    sales: DataFrame, target: Warehouse, rules: Rules = Rules(), label: str = ""
 ) -> None:
-    """Write four dimensions, the fact and the rejects from cleaned sales."""
+    """Write four dimensions, the fact and the rejects from cleaned sales, and record the rules."""
 
     def build_dimension(load: DimensionLoad) -> DataFrame:
         table = target.table(load.table)
         return table.replace(load.merge(empty_table(target.spark, table.schema), sales), label)
 
     def build_dates_and_fact() -> None:
-        rows = fact_rows(sales, build_dimension(DATES), date_match)
+        rows = fact_rows(sales, build_dimension(DATES), rules.date_match)
         target.table("fact_sales").replace(rows, label)
 
     concurrently(
@@ -58,6 +60,7 @@ def write_star(
         build_dates_and_fact,
         *(partial(build_dimension, load) for load in (CUSTOMERS, PRODUCTS, SALESPEOPLE)),
         partial(write_rejects, sales, target, label),
+        partial(rules.record, target, label),
     )
 
 
@@ -68,6 +71,28 @@ def verify_star(star: Warehouse) -> None:
     concurrently(star.spark, *(partial(require, name, star[name], rules[name]) for name in rules))
 
 
+def extend_star(
+    sales: DataFrame, source: Warehouse, target: Warehouse, date_match: DateMatch, label: str = ""
+) -> dict[str, DataFrame]:
+    """Load cleaned sales into the dimensions and then the fact, and return what each was given.
+
+    Dimensions are written first, so no reader meets a sale without its members.
+    """
+
+    def load_dimension(load: DimensionLoad) -> DataFrame:
+        return write_dimension(load, target.stored(load.table, source), sales, target, label)
+
+    loads = [partial(load_dimension, load) for load in DIMENSION_LOADS]
+    loaded = concurrently(target.spark, *loads, partial(append_rejects, sales, target, label))
+    dimensions = {load.table: rows for load, rows in zip(DIMENSION_LOADS, loaded)}
+    return dimensions | {"fact_sales": append_new_facts(sales, target, label, date_match)}
+
+
+def with_members(sales: DataFrame, star: Tables) -> DataFrame:
+    """The sales with the details of their four members."""
+    return attach(sales, *(Lookup(star[dimension], [key]) for key, dimension in REFERENCES.items()))
+
+
 def build_star(
     spark: SparkSession,
     data_dir: str,
@@ -76,46 +101,78 @@ def build_star(
     date_match: DateMatch = "order_date",
     ignore_case: bool = False,
 ) -> DataFrame:
-    """Build a new star from the raw extract, and return its sales with their members' details."""
+    """Build a new star from the raw extract, and return its sales with their members' details.
+
+    The rules are recorded with the star, and later loads follow them.
+    """
     source, target = Warehouse(spark, data_dir), Warehouse(spark, output_dir)
-    raw = read_extract(source, ignore_case)
-    sales = target.table("sales_clean").replace(clean(raw, duplicates=duplicates))
-    write_star(sales, target, date_match)
+    rules = Rules(duplicates, date_match, ignore_case)
+    write_star(target.table("sales_clean").replace(rules.clean(source["raw_sales"])), target, rules)
     verify_star(target)
-    members = (Lookup(target[dimension], [key]) for key, dimension in REFERENCES.items())
-    return attach(target["fact_sales"], *members)
+    return with_members(target["fact_sales"], target)
 
 
 def load_star_incremental(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_id: str | None = None,
+    duplicates: Duplicates | None = None,
+    date_match: DateMatch | None = None,
+    ignore_case: bool | None = None,
 ) -> DataFrame:
     """Load the raw extract into all tables of the stored star, and count what changed in each.
 
-    Dimensions are written before the fact, so no reader meets a sale without its members.
+    The load follows the rules that the star was built under, and is refused if it asks for others.
     A stopped load resumes when run again under the same ``run_id``, which by default follows
     from the extract's files, and reports the counts of the load as a whole.
     """
     source, target = Warehouse(spark, data_dir), Warehouse(spark, output_dir)
+    rules = rules_for_load(
+        source, target, duplicates=duplicates, date_match=date_match, ignore_case=ignore_case
+    )
     label = f"star-{run_id or source.fingerprint('raw_sales')}"
-    sales = prepare_load(source, target, "fact_sales", "dim_locations", label=label)
-
-    def load_dimension(load: DimensionLoad) -> DataFrame:
-        loaded = write_dimension(load, target.stored(load.table, source), sales, target, label)
-        return _load_counts(load.table, loaded, loaded)
-
-    loads = [partial(load_dimension, load) for load in DIMENSION_LOADS]
-    *counts, _ = concurrently(spark, *loads, partial(append_rejects, sales, target, label))
-    facts = append_new_facts(sales, target, label)
+    sales = prepare_load(source, target, rules, "fact_sales", "dim_locations", label=label)
+    loaded = extend_star(sales, source, target, rules.date_match, label)
+    facts = loaded.pop("fact_sales")
     locations, _ = concurrently(
         spark,
         lambda: append_missing_locations(target, target["fact_sales"], label),
         lambda: require("fact_sales", facts, foreign_keys(target)),
     )
+    counts = [_load_counts(name, members, members) for name, members in loaded.items()]
     for name, added in (("fact_sales", facts), ("dim_locations", locations)):
         counts.append(_load_counts(name, target[name], added.withColumn(ACTION, F.lit("inserted"))))
     return union_all(counts)
 
 
+def build_and_extend_star(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: datetime.date = datetime.date(2025, 1, 1),
+    rules: Rules = STRICT_RULES,
+) -> DataFrame:
+    """Build a star from the rows imported before the cutoff, and load the others into it.
+
+    By default ids ignore case, repeated orders are purged and a sale keeps its own delivery date.
+    Returns the sales with their members' details and the ``extract_no`` that added each.
+    """
+    raw, target = Warehouse(spark, data_dir)["raw_sales"], Warehouse(spark, output_dir)
+    is_early = F.col("loaded_at") < datetime.datetime.combine(cutoff, datetime.time(), datetime.UTC)
+    cleaned = target.table("sales_clean")
+    write_star(cleaned.replace(rules.clean(raw.filter(is_early))), target, rules)
+    built = target["fact_sales"]
+
+    recorded = rules_for_load(target, target)
+    later = cleaned.replace(recorded.clean(raw.filter(~is_early)))
+    added = extend_star(later, target, target, recorded.date_match)["fact_sales"]
+    verify_star(target)
+    numbered = (rows.withColumn("extract_no", F.lit(n)) for n, rows in enumerate([built, added], 1))
+    sales = with_members(union_all(numbered), target)
+    return sales.select(*sales.drop("extract_no").columns, "extract_no")
+
+
 def _load_counts(name: str, loaded: DataFrame, changes: DataFrame) -> DataFrame:
     """One row of counts, from the loaded table and the rows that carry a load action."""
     action = F.col(ACTION)

@@ -1,43 +1,50 @@
-"""A stored monthly summary that follows the fact loads."""
+"""A stored monthly summary that follows every change to the fact.
+
+The label of each write to the summary ends with the numbers of the last writes to the fact and
+to the dates that it covers. A refresh reopens the months that later writes touch, whichever job
+made them, and sums those afresh: an added sale may join a stored order, so counts don't add up.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.functions import measures as m
-from tallymart.operators.joins import lookup_join, rows_with_keys
 from tallymart.operators.shaping import union_all, with_blank_row
-from tallymart.plans.facts import FactLoad, load_facts, prepare_load
+from tallymart.plans.dimensions import ACTION
+from tallymart.plans.facts import load_facts, prepare_load
+from tallymart.plans.rules import rules_for_load
 from tallymart.reports.view import sales_with
+from tallymart.schemas import BIGINT, TEXT, schema_of
 from tallymart.session import concurrently
-from tallymart.sources.scratch import materialize
+from tallymart.sources.scratch import materialize, scratch_scope
 from tallymart.sources.warehouse import Tables, Warehouse
 
 MONTH = ("year", "month")
+SOURCES = ("fact_sales", "dim_dates")
+# Up to this many date ids are handed to the scan of the fact. With more, all months are summed.
+MAX_PUSHED_IDS = 50_000
 
 
-def summarise_months(sales: DataFrame) -> DataFrame:
+def summarise_months(star: Tables, where: Column | None = None) -> DataFrame:
     """Sales, orders and revenue per month. Undated sales form a month of their own."""
+    sales = sales_with(star, *MONTH, where=where)
     return sales.groupBy(*MONTH).agg(m.sale_count(), m.order_count(), m.revenue(), m.net_revenue())
 
 
-def changed_months(star: Tables, summary: DataFrame, load: FactLoad) -> DataFrame:
-    """New summary rows for just the months that a load into the star has changed.
-
-    They are made afresh rather than by addition, as an added sale may join a stored order.
-    """
-    reopened = materialize(_reopened_months(star, load))
-    sales = rows_with_keys(sales_with(star, *MONTH).select("*", _period()), reopened, ["period"])
-    fresh = summarise_months(sales).select("*", _period()).drop(*MONTH)
-    before = summary.select(_period(), F.struct("sale_count", "added_count").alias("before"))
-    gained, sale_count = F.col("gained"), F.col("sale_count")
-    return (
-        reopened.join(fresh, "period", "left")
-        .join(before, "period", "left")
-        .fillna(0, ["sale_count", "order_count"])
-        .filter((gained > 0) | (sale_count != F.zeroifnull("before.sale_count")))
-        .withColumn("added_count", gained + F.zeroifnull("before.added_count"))
-        .select("period.*", *summary.drop(*MONTH).columns)
-    )
+def update_summary(star: Warehouse) -> DataFrame:
+    """Start ``monthly_summary``, or rewrite the months that changed since, and return it."""
+    summary = star.table("monthly_summary")
+    now = [star.table(name).history()[-1].number for name in SOURCES]
+    labels = [write.label.split("-") for write in summary.history() if write.label.count("-") == 2]
+    covered = list(map(int, labels[-1][1:])) if labels else None
+    if not summary.exists():
+        fresh = summarise_months(star).withColumn("added_count", F.lit(0))
+        summary.replace(fresh, "first-{}-{}".format(*now))
+    elif covered != now:
+        with scratch_scope(star.spark):
+            summary.upsert(_changed_months(star, covered), "summary-{}-{}".format(*now))
+        summary.tidy()
+    return summary.read().filter(F.col("sale_count") > 0)
 
 
 def refresh_monthly_summary(
@@ -45,36 +52,95 @@ def refresh_monthly_summary(
 ) -> DataFrame:
     """Load the extract into the fact, rewrite the months that change and return the summary.
 
-    ``added_count`` tells how many sales a month has gained since the summary was first made.
-    Running again under the same ``run_id``, which by default follows from the extract's
-    files, finishes a stopped refresh and otherwise changes nothing.
+    ``added_count`` tells how many sales have been appended to a month since the summary was
+    first made. Running again under the same ``run_id``, which by default follows from the
+    extract's files, finishes a stopped refresh and otherwise changes nothing.
     """
     source, target = Warehouse(spark, data_dir), Warehouse(spark, output_dir)
     label = f"summary-{run_id or source.fingerprint('raw_sales')}"
-    summary, tables = target.table("monthly_summary"), ("fact_sales", "dim_dates")
+    rules = rules_for_load(source, target)
 
     def start_summary() -> None:
-        if not summary.exists():
-            stored = sales_with({name: target.stored(name, source) for name in tables}, *MONTH)
-            summary.replace(summarise_months(stored).withColumn("added_count", F.lit(0)))
+        target.start_from(source, *SOURCES)
+        if not target.table("monthly_summary").exists():
+            update_summary(target)
 
     sales, _ = concurrently(
-        spark, lambda: prepare_load(source, target, *tables, label=label), start_summary
+        spark, lambda: prepare_load(source, target, rules, label=label), start_summary
+    )
+    load_facts(sales, target, label, rules.date_match)
+    return update_summary(target)
+
+
+def _changed_months(star: Warehouse, covered: list[int] | None) -> DataFrame:
+    """The summary rows that differ from the stored ones. An emptied month has counts of 0."""
+    stored = star["monthly_summary"].withColumn("period", _period())
+    reopened, is_complete = _reopened_months(star, covered)
+    fresh = _dated_months(star, reopened, stored) if is_complete else None
+    if fresh is None:
+        fresh = summarise_months(star)
+        months = union_all([stored.select(*MONTH), star["dim_dates"].select(*MONTH)])
+        every = union_all([reopened, with_blank_row(months).select(_period())])
+        reopened = every.groupBy("period").agg(F.zeroifnull(F.sum("gained")).alias("gained"))
+    figures = fresh.drop(*MONTH).columns
+    before = stored.select("period", "added_count", F.struct(*figures).alias("before"))
+    return (
+        reopened.join(fresh.select(_period(), *figures), "period", "left")
+        .join(before, "period", "left")
+        .fillna(0, ["sale_count", "order_count", "added_count"])
+        .filter(F.coalesce(F.struct(*figures) != F.col("before"), F.col("sale_count") > 0))
+        .select("period.*", *figures, (F.col("added_count") + F.col("gained")).alias("added_count"))
     )
-    load = load_facts(sales, target, label)
-    summary.upsert(changed_months(target, summary.read(), load), label)
-    return summary.read().filter(F.col("sale_count") > 0)
 
 
-def _reopened_months(star: Tables, load: FactLoad) -> DataFrame:
-    """The months that may have changed, with the number of sales that each ``gained``.
+def _reopened_months(star: Warehouse, covered: list[int] | None) -> tuple[DataFrame, bool]:
+    """The months of later writes with the sales that each ``gained``, and whether that is all.
 
-    Besides those of the added sales, these are the months of the added dates and the undated
-    one: a new date id can give a date to a stored sale that pointed at nothing.
+    It is not if the fact was replaced, or if a write has been removed since.
     """
-    added = lookup_join(load.facts, star["dim_dates"], "date_id", MONTH, how="left")
-    months = union_all([added.select(*MONTH, "order_id"), load.dates.select(*MONTH)])
-    return with_blank_row(months).groupBy(_period()).agg(F.count("order_id").alias("gained"))
+    fact, dates = map(star.table, SOURCES)
+    numbers = covered or [table.history()[-1].number for table in (fact, dates)]
+    fact_writes, date_writes = fact.writes_after(numbers[0]), dates.writes_after(numbers[1])
+    ids = schema_of(date_id=BIGINT, **{ACTION: TEXT})
+    appended, corrected = (
+        fact.read_writes([write for write in fact_writes if write.mode == mode], ids)
+        for mode in ("append", "upsert")
+    )
+    redated = dates.read_writes(date_writes, ids).filter(~F.col(ACTION).eqNullSafe("kept"))
+    touched = union_all([appended.withColumn("gained", F.lit(1)), corrected, redated])
+    gained = F.zeroifnull(F.sum("gained")).alias("gained")
+    dated = touched.groupBy("date_id").agg(gained).join(dates.read(), "date_id", "left")
+    is_complete = (
+        covered is not None
+        and all(write.mode != "replace" for write in fact_writes)
+        and all(table.keeps_writes_after(number) for table, number in zip((fact, dates), numbers))
+    )
+    return materialize(dated.groupBy(_period()).agg(gained)), is_complete
+
+
+def _dated_months(star: Warehouse, reopened: DataFrame, stored: DataFrame) -> DataFrame | None:
+    """Sum the reopened months from a scan of their date ids alone, if that is enough.
+
+    Undated sales have no ids to scan for. They matter if one of them changed, or if a new date id
+    gave a date to a sale that pointed at nothing: then the months grow by more than they gained.
+    """
+    periods = star["dim_dates"].select("date_id", _period())
+    dated = periods.filter(F.isnotnull("period.year"))
+    wanted = reopened.join(dated, "period", "left").select("date_id").limit(MAX_PUSHED_IDS + 1)
+    ids = [row.date_id for row in wanted.collect()]
+    if None in ids or len(ids) > MAX_PUSHED_IDS:
+        return None
+    # As text, since every value of an isin() is a call into the JVM.
+    listed = F.expr(f"date_id in ({', '.join(map(str, ids)) or 'null'})")
+    fresh = materialize(summarise_months(star, listed))
+    balance = union_all(
+        [
+            fresh.select("sale_count"),
+            stored.join(reopened, "period", "left_semi").selectExpr("-sale_count as sale_count"),
+            reopened.selectExpr("-gained as sale_count"),
+        ]
+    )
+    return None if balance.agg(F.sum("sale_count")).first()[0] else fresh
 
 
 def _period() -> Column:

@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     DateType,
     DecimalType,
@@ -120,6 +121,7 @@ SCHEMAS = {
         revenue=GROSS_TOTAL,
         net_revenue=NET_TOTAL,
     ),
+    "star_rules": schema_of(duplicates=TEXT, date_match=TEXT, ignore_case=BooleanType()),
     "latest_prices": schema_of(product_id=TEXT, unit_price=DecimalType(19, 4), price_date=DATE),
     "daily_revenue": schema_of(
         order_date=DATE,
@@ -160,6 +162,15 @@ SCHEMAS["sales_flat"] = schema_of(
 # Tables that are stored in a subfolder per value. They can only be replaced as a whole.
 PARTITION_COLUMNS = {"sales_flat": ("year",)}
 
+# Each file of these tables is sorted, so that a scan for a few values skips most of its pages.
+SORT_COLUMNS = {"fact_sales": ("date_id",)}
+
+# What some loads store beside a row about its arrival. Compaction keeps these columns.
+NOTES = {
+    "fact_sales": {"order_date": DATE, "loaded_at": TIMESTAMP, "batch_start": DATE},
+    "raw_sales": {"file_name": TEXT},
+}
+
 # The columns that identify a row. An upsert replaces rows by them.
 KEYS = {
     "sales_clean": ("order_id",),

@@ -1,28 +1,23 @@
 """CSV sales exports: reading their lines and judging each one."""
 
-from collections.abc import Mapping
-from typing import Any
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tallymart.functions.csv_lines import has_plain_numbers, is_header, is_well_formed, text_fields
 from tallymart.operators.shaping import conform_schema, in_few_files, with_computed_once
 from tallymart.schemas import EXPORTED_SALE
-from tallymart.sources.scans import file_stream
 
 REJECTING_VERDICTS = ("bad_shape", "bad_number")
 
 
-def export_line_stream(
-    spark: SparkSession, export_dir: str, options: Mapping[str, Any]
-) -> DataFrame:
-    """A stream of ``file_name`` and ``line_text`` from the files that arrive in a folder.
+def export_lines(reader: DataFrameReader | DataStreamReader, export_dir: str) -> DataFrame:
+    """The ``file_name`` and ``line_text`` of the files in a folder, as a table or a stream.
 
     Lines end in LF or CRLF; a carriage return anywhere else is part of a field.
     An export too large for one file may come in parts, in a subfolder ``file_name=<name>``.
     """
-    lines = file_stream(spark, options).text(export_dir, lineSep="\n")
+    lines = reader.text(export_dir, lineSep="\n")
     if "file_name" in lines.columns:
         name = F.col("file_name").cast("string")
     else:
@@ -51,6 +46,11 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     return with_computed_once(lines, {"fields": parsed}).withColumn("verdict", verdict)
 
 
+def verdict_counts(judged: DataFrame) -> DataFrame:
+    """The ``line_count`` of each file and verdict."""
+    return judged.groupBy("file_name", "verdict").agg(F.count("*").alias("line_count"))
+
+
 def accepted_sales(judged: DataFrame) -> DataFrame:
     """The accepted lines as typed sales, with their ``file_name``."""
     texts = judged.filter(F.col("verdict") == "accepted").select("file_name", "fields.*")

@@ -30,11 +30,15 @@ def folder_uses(warehouse: Warehouse) -> list[FolderUse]:
 
 
 def compact_tables(warehouse: Warehouse, min_writes: int) -> list[str]:
-    """Rewrite as one version each table that is spread over many writes, and return their names."""
+    """Rewrite as one version each table that is spread over many writes, and return their names.
+
+    Raw sales are left alone, as a stream would take rewritten rows for new ones.
+    """
     scattered = [
         table
         for table in warehouse.written_tables()
-        if table.exists() and len(table.current_writes()) >= min_writes
+        if table.name != "raw_sales" and table.exists()
+        if len(table.current_writes()) >= min_writes
     ]
     for table in scattered:
         table.compact()

@@ -4,7 +4,8 @@ Every write goes to a new numbered folder and counts once Spark has marked it ``
 
     fact_sales.parquet                  a table as delivered, also as .orc, .json or .csv
     fact_sales/00000001-append-june/    rows added to it
-    fact_sales/00000002-replace-/       a new version, which supersedes all of the above
+    fact_sales/00000002-fold-/          the appends before it as one, which supersedes them
+    fact_sales/00000003-replace-/       a new version, which supersedes all of the above
 
 Nothing is overwritten or removed. So a stopped job leaves no half-written table, a job may
 read the table that it writes, and a load costs the rows it adds rather than the rows stored.
@@ -14,9 +15,9 @@ A table takes one writer at a time.
 
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import partial
-from itertools import groupby
+from itertools import groupby, starmap
 from operator import attrgetter
 from typing import NamedTuple, Protocol
 
@@ -26,8 +27,8 @@ from pyspark.sql.types import StructType
 
 from tallymart.operators.joins import replace_rows
 from tallymart.operators.ranking import first_per_key
-from tallymart.operators.shaping import conform_schema, union_all
-from tallymart.schemas import KEYS, PARTITION_COLUMNS, SCHEMAS
+from tallymart.operators.shaping import coerce_schema, conform_schema, union_all
+from tallymart.schemas import KEYS, NOTES, PARTITION_COLUMNS, SCHEMAS, SORT_COLUMNS, schema_of
 from tallymart.session import concurrently
 from tallymart.sources import folders
 from tallymart.sources.scans import FORMAT_OPTIONS, empty_table, scan_table
@@ -36,7 +37,10 @@ from tallymart.sources.scratch import new_folder
 log = logging.getLogger(__name__)
 
 LABEL = re.compile(r"[\w.-]*")
-WRITE_PREFIX = "[0-9]*-{replace,append,upsert}-"
+WRITE_PREFIX = "[0-9]*-{replace,append,upsert,fold}-"
+COPY_LABEL = "copy"
+# A tidied table is read from fewer appends than this, and from fewer other writes.
+MAX_LOOSE_WRITES = 32
 
 
 class Tables(Protocol):
@@ -52,6 +56,7 @@ class Write(NamedTuple):
     label: str
     path: str
     file_format: str = "parquet"
+    number: int = 0
 
 
 class Table:
@@ -93,6 +98,16 @@ class Table:
         """The table as it is now, under its declared schema. Later writes don't change it."""
         return self._current_rows(self.schema)
 
+    def read_with_notes(self) -> DataFrame:
+        """The same with the table's ``NOTES``, which are null for rows written without them."""
+        return self._current_rows(self._noted_schema())
+
+    def read_noted(self, note: str) -> DataFrame:
+        """The rows that were added with a note. What was delivered or copied is not even read."""
+        writes = [w for w in self.current_writes() if w.number and w.label != COPY_LABEL]
+        added = [write for write in writes if write.mode != "upsert"]
+        return self.read_writes(added, self._noted_schema()).filter(F.isnotnull(note))
+
     def read_or_empty(self) -> DataFrame:
         """A declared table, without rows if nothing has been written to it yet."""
         return self.read() if self.exists() else empty_table(self.spark, SCHEMAS[self.name])
@@ -104,8 +119,21 @@ class Table:
     def read_labelled(self, prefix: str, schema: StructType) -> DataFrame:
         """The rows of the writes whose label starts with the prefix."""
         writes = [write for write in self.history() if write.label.startswith(prefix)]
+        return self.read_writes(writes, schema)
+
+    def read_writes(self, writes: Sequence[Write], schema: StructType) -> DataFrame:
+        """The rows of some of the writes."""
         return self._scan(writes, schema) if writes else empty_table(self.spark, schema)
 
+    def writes_after(self, number: int) -> list[Write]:
+        """The finished writes that followed the one of this number. A delivery has number 0."""
+        return [write for write in self.history() if write.number > number]
+
+    def keeps_writes_after(self, number: int) -> bool:
+        """Whether none of the folders that followed the write of this number has been removed."""
+        later = [path for path in self.attempts() if _number(path) > number]
+        return len(later) == self._next_number() - 1 - number
+
     def replace(self, rows: DataFrame, label: str = "", notes: Sequence[str] = ()) -> DataFrame:
         """Make the rows the table's new content, and return them as written.
 
@@ -117,15 +145,25 @@ class Table:
         """Add rows whose keys the table does not hold, and return them as written."""
         return self._write("append", rows, label, notes)
 
-    def upsert(self, rows: DataFrame, label: str = "") -> DataFrame:
+    def upsert(self, rows: DataFrame, label: str = "", notes: Sequence[str] = ()) -> DataFrame:
         """Add rows, each in place of a stored row with its key, and return them as written."""
         if self.name not in KEYS:
             raise ValueError(f"{self.name} has no declared key to upsert by")
-        return self._write("upsert" if self.exists() else "replace", rows, label, ())
+        return self._write("upsert" if self.exists() else "replace", rows, label, notes)
 
     def compact(self) -> DataFrame:
-        """Fold appends and upserts into one version, without notes, which is cheaper to read."""
-        return self.replace(self.read())
+        """Rewrite the table as one version, which is cheaper to read."""
+        return self.replace(self.read_with_notes(), notes=list(NOTES.get(self.name, ())))
+
+    def tidy(self) -> None:
+        """Bound the folders that a reader opens, mostly without rewriting the last version."""
+        writes = self.current_writes()
+        appends = [write for write in writes if write.mode == "append"]
+        if len(writes) - len(appends) >= MAX_LOOSE_WRITES:
+            self.compact()
+        elif len(appends) >= MAX_LOOSE_WRITES:
+            rows = self._scan(appends, self._noted_schema())
+            self._write("fold", rows, "", list(NOTES.get(self.name, ())))
 
     def has_outgrown_its_version(self) -> bool:
         """Whether more was written since the last version than that version holds.
@@ -141,7 +179,12 @@ class Table:
         if not writes:
             raise FileNotFoundError(f"no table is delivered or written at {self.folder}")
         versions = [index for index, write in enumerate(writes) if write.mode == "replace"]
-        return writes[max(versions, default=0) :]
+        folded = max((write.number for write in writes if write.mode == "fold"), default=0)
+        current = writes[max(versions, default=0) :]
+        return [write for write in current if write.mode != "append" or write.number > folded]
+
+    def _noted_schema(self) -> StructType | None:
+        return self.schema and schema_of(self.schema, **NOTES.get(self.name, {}))
 
     def _current_rows(self, schema: StructType | None) -> DataFrame:
         writes = self.current_writes()
@@ -154,10 +197,14 @@ class Table:
         return replace_rows(rows, newest, KEYS[self.name])
 
     def _scan(self, writes: Sequence[Write], schema: StructType | None) -> DataFrame:
-        return union_all(
-            scan_table(self.spark, [write.path for write in alike], schema, file_format)
-            for file_format, alike in groupby(writes, attrgetter("file_format"))
-        )
+        def scan(file_format: str, alike: Iterable[Write]) -> DataFrame:
+            paths = [write.path for write in alike]
+            if file_format != "csv" or schema is None or self.schema is None:
+                return scan_table(self.spark, paths, schema, file_format)
+            # A delivered CSV file has exactly the declared columns, and so no notes.
+            return coerce_schema(scan_table(self.spark, paths, self.schema, file_format), schema)
+
+        return union_all(starmap(scan, groupby(writes, attrgetter("file_format"))))
 
     def _write(self, mode: str, rows: DataFrame, label: str, notes: Sequence[str]) -> DataFrame:
         if not LABEL.fullmatch(label):
@@ -167,6 +214,8 @@ class Table:
         done = self._finished(label) if label else []
         if not done:
             done = [Write(mode, label, f"{self.folder}/{self._next_number():08d}-{mode}-{label}")]
+            if self.name in SORT_COLUMNS:
+                rows = rows.sortWithinPartitions(*SORT_COLUMNS[self.name])
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             writer.partitionBy(*PARTITION_COLUMNS.get(self.name, ())).parquet(done[0].path)
         return self._scan(done, rows.schema)
@@ -174,11 +223,14 @@ class Table:
     def _finished(self, labels: str) -> list[Write]:
         markers = folders.matching(self.spark, f"{self.folder}/{WRITE_PREFIX}{labels}/_SUCCESS")
         names = (marker.split("/")[-2] for marker in markers)
-        return [Write(*name.split("-", 2)[1:], f"{self.folder}/{name}") for name in names]
+        return [
+            Write(*name.split("-", 2)[1:], f"{self.folder}/{name}", number=_number(name))
+            for name in names
+        ]
 
     def _next_number(self) -> int:
         attempts = self.attempts()
-        return int(attempts[-1].split("/")[-1].split("-")[0]) + 1 if attempts else 1
+        return _number(attempts[-1]) + 1 if attempts else 1
 
 
 class Warehouse:
@@ -219,10 +271,14 @@ class Warehouse:
     def start_from(self, source: "Warehouse", *names: str) -> None:
         """Copy the tables that a load appends to, unless they are here already."""
         missing = [table for table in map(self.table, names) if not table.exists()]
-        copies = (partial(table.replace, self.stored(table.name, source)) for table in missing)
+        copies = (partial(t.replace, self.stored(t.name, source), COPY_LABEL) for t in missing)
         concurrently(self.spark, *copies)
 
     def fingerprint(self, *names: str) -> str:
         """A label that stays the same for as long as the files of the named tables do."""
         writes = [write for name in names for write in self.table(name).current_writes()]
         return folders.fingerprint(self.spark, [write.path for write in writes])
+
+
+def _number(path: str) -> int:
+    return int(path.split("/")[-1].split("-")[0])

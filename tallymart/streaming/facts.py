@@ -1,5 +1,7 @@
 """The insert-only fact load, run continuously."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,14 +14,15 @@ from tallymart.operators.shaping import in_few_files
 from tallymart.plans.cleaning import repair
 from tallymart.plans.dimensions import new_date_rows
 from tallymart.plans.facts import CORRECTABLE, missing_key_reason, with_date_key
-from tallymart.schemas import DATE, FACT_SALES, SALE_DATES, SALE_KEY, TIMESTAMP, schema_of
+from tallymart.plans.rules import DateMatch, Rules, rules_for_load
+from tallymart.schemas import FACT_SALES, SALE_DATES, SALE_KEY
 from tallymart.session import concurrently
-from tallymart.sources.scratch import materialize
+from tallymart.sources.scratch import materialize, scratch_scope
 from tallymart.sources.warehouse import Warehouse
-from tallymart.streaming.runner import ALL_AT_ONCE, Pace, raw_sales_stream, run_stream
+from tallymart.streaming.runner import ALL_AT_ONCE, CATCH_UP, Pace, raw_sales_stream, run_stream
 
 STREAM = "facts"
-ARRIVAL_NOTES = {"order_date": DATE, "loaded_at": TIMESTAMP}
+ARRIVAL_NOTES = ("order_date", "loaded_at")
 # The first arrival of a sale wins; of copies imported together, the least by the other values.
 ARRIVAL_ORDER = (
     "loaded_at",
@@ -31,37 +34,75 @@ ARRIVAL_ORDER = (
 )
 
 
-def load_arrivals(raw: DataFrame, target: Warehouse, label: str) -> None:
-    """Append a batch's unseen sales to the fact, and its unusable rows to ``arrival_rejects``.
+def load_arrivals(
+    raw: DataFrame, target: Warehouse, label: str, pace: Pace = CATCH_UP, rules: Rules = Rules()
+) -> None:
+    """Append the unseen sales to the fact, and the unusable rows to ``arrival_rejects``.
 
-    The fact itself tells what has been seen, so a re-send is known however late it comes and
-    the stream holds no state.
+    Files land in any order, so the rows of all waiting ones, each with its ``file``, are staged
+    and then committed in ranges of ``loaded_at``, oldest first and as large as the pace allows.
+    The fact itself tells what has been seen, so a re-send is known however late it comes and the
+    stream holds no state.
     """
-    fact, dates = target.table("fact_sales"), target.table("dim_dates")
-    usable = drop_null_rows(repair(raw), SALE_KEY).select(*SALE_KEY, *ARRIVAL_ORDER)
-    first = first_per_key(usable, SALE_KEY, nulls_last(ARRIVAL_ORDER))
-    unseen, _ = concurrently(
+    rejects = target.table("arrival_rejects")
+    usable = drop_null_rows(repair(rules.spell(raw)), SALE_KEY)
+    staged, _ = concurrently(
         target.spark,
-        lambda: materialize(new_rows_only(first, fact.read(), SALE_KEY)),
-        lambda: target.table("arrival_rejects").append(_unusable_rows(raw), label),
+        lambda: materialize(usable.select(*SALE_KEY, *ARRIVAL_ORDER, "file")),
+        lambda: rejects.append(_unusable_rows(raw.drop("file")), label),
     )
-    dates.append(new_date_rows(dates.read(), unseen), label)
-    fact.append(with_date_key(unseen, dates.read()), label, notes=list(ARRIVAL_NOTES))
+    for arrivals in _in_stamp_ranges(staged, pace):
+        with scratch_scope(target.spark):
+            _commit(arrivals.drop("file"), target, label, rules.date_match)
+    rejects.tidy()
 
 
 def stream_fact_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = ALL_AT_ONCE
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Append the first usable arrival of each order and product, and return the appended sales.
 
-    Rows are ordered by ``loaded_at`` within a micro-batch. Across batches, files count in the
-    order in which they landed, so bound the batches only where that is the order of import.
+    Waiting rows go by ``loaded_at``, equal stamps together, whatever their files and the pace.
     """
     source, target = Warehouse(spark, data_dir), Warehouse(spark, output_dir)
-    arrivals = raw_sales_stream(source, pace)
+    file = F.struct(F.xxhash64("_metadata.file_path").alias("id"), "_metadata.file_size")
+    arrivals = raw_sales_stream(source, ALL_AT_ONCE).withColumn("file", file)
+    load = partial(load_arrivals, pace=pace, rules=rules_for_load(source, target))
     target.start_from(source, "fact_sales", "dim_dates")
-    run_stream(arrivals, target, STREAM, load_arrivals, pace)
-    return target.table("fact_sales").read_labelled(STREAM, schema_of(FACT_SALES, **ARRIVAL_NOTES))
+    run_stream(arrivals, target, STREAM, load, pace)
+    appended = target.table("fact_sales").read_noted("loaded_at")
+    return appended.select(*FACT_SALES.names, *ARRIVAL_NOTES)
+
+
+def _in_stamp_ranges(staged: DataFrame, pace: Pace) -> list[DataFrame]:
+    """The rows in as many ranges of ``loaded_at``, of similar size, as their files make batches."""
+    files = staged.select("file.*").distinct()
+    steps = pace.batches(*files.agg(F.count("*"), F.zeroifnull(F.sum("file_size"))).first())
+    if steps <= 1:
+        return [staged]
+    stamp = F.unix_micros("loaded_at")
+    ends = staged.agg(F.percentile_approx(stamp, [n / steps for n in range(1, steps)])).first()[0]
+    ends = sorted(set(ends))
+    step = F.size(F.filter(F.lit(ends), lambda end: end < stamp))
+    ranged = materialize(staged.withColumn("step", step), ["step"])
+    return [ranged.filter(F.col("step") == n).drop("step") for n in range(len(ends) + 1)]
+
+
+def _commit(arrivals: DataFrame, target: Warehouse, label: str, date_match: DateMatch) -> None:
+    fact, dates = target.table("fact_sales"), target.table("dim_dates")
+    least, greatest = arrivals.agg(F.min("order_id"), F.max("order_id")).first()
+    if least is None:
+        return
+    # Order ids grow with time, so the scan skips most of the fact.
+    stored = fact.read().filter(F.col("order_id").between(least, greatest))
+    first = first_per_key(arrivals, SALE_KEY, nulls_last(ARRIVAL_ORDER))
+    unseen = materialize(new_rows_only(first, stored, SALE_KEY))
+    # No label is repeated: a replay may cut other ranges, and finds its work by the keys.
+    dates.append(new_date_rows(dates.read(), unseen))
+    label = f"{label}-{fact.history()[-1].number}"
+    fact.append(with_date_key(unseen, dates.read(), date_match), label, ARRIVAL_NOTES)
+    dates.tidy()
+    fact.tidy()
 
 
 def _unusable_rows(raw: DataFrame) -> DataFrame:

@@ -46,21 +46,36 @@ class Pace:
             return {"maxBytesPerTrigger": math.ceil(self.gigabytes_per_batch * 2**30)}
         return {}
 
+    def batches(self, files: int, size: int) -> int:
+        """The number of micro-batches that so many files of so many bytes in all call for."""
+        if self.files_per_batch:
+            return math.ceil(files / self.files_per_batch)
+        return math.ceil(size / 2**30 / self.gigabytes_per_batch) if self.gigabytes_per_batch else 1
+
 
 CATCH_UP = Pace(gigabytes_per_batch=512)
 ALL_AT_ONCE = Pace()
 
 
 def raw_sales_stream(source: Warehouse, pace: Pace = CATCH_UP) -> DataFrame:
-    """The rows of the delivered ``raw_sales``, a file or a folder in which files arrive."""
+    """The rows of ``raw_sales``: a file or a folder in which files arrive, and what was imported.
+
+    Only the imports that are finished by now are named to the stream, so it never sees a
+    half-written one, and finds the later ones when it is run again.
+    """
     table = source.table("raw_sales")
-    landing = table.delivery()
-    if table.current_writes() != [landing]:
-        raise ValueError(f"a stream reads delivered files and would miss those in {table.folder}")
-    reader = file_stream(source.spark, FORMAT_OPTIONS[landing.file_format] | pace.source_options())
+    writes = table.current_writes()
+    imports = [write for write in writes if write.number]
+    formats = {write.file_format for write in writes}
+    if len(formats) > 1 or any(write.mode != "append" for write in imports):
+        raise ValueError(f"a stream reads added files of one format and would miss {table.folder}")
+    if imports and pace.interval:
+        raise ValueError(f"a stream with an interval would miss later imports to {table.folder}")
+    (file_format,) = formats
+    reader = file_stream(source.spark, FORMAT_OPTIONS[file_format] | pace.source_options())
     # A file stream accepts a single file only if it is named by a pattern.
-    parent, _, name = landing.path.rpartition("/")
-    return reader.load(f"{parent}/{{{name}}}", landing.file_format, RAW_SALES)
+    names = ",".join(write.path.removeprefix(f"{source.root}/") for write in writes)
+    return reader.load(f"{source.root}/{{{names}}}", file_format, RAW_SALES)
 
 
 def run_stream(

@@ -30,6 +30,8 @@ INPUT_TABLES = (
     "product_costs",
     "slicer_selections",
 )
+# The jobs whose input is a folder of CSV exports rather than of tables.
+READ_EXPORT_FOLDERS = {"import_export_files", "import_and_clean", "validate_export_folder"}
 
 
 def day(text):

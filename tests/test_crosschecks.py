@@ -8,12 +8,12 @@ from pyspark.sql import DataFrameWriter
 
 from tallymart.crosscheck import STATEMENTS
 from tallymart.jobs import all_jobs
-from tests.support import assert_crosschecks, plan_of
+from tests.support import READ_EXPORT_FOLDERS, assert_crosschecks, plan_of
 
 JOBS = all_jobs()
 STATEMENT_OF = {name: name for name in JOBS if name in STATEMENTS}
 STATEMENT_OF["stream_clean_sales"] = "clean_sales"
-WITHOUT_STATEMENT = sorted(set(JOBS) - set(STATEMENT_OF) - {"import_export_files"})
+WITHOUT_STATEMENT = sorted(set(JOBS) - set(STATEMENT_OF) - READ_EXPORT_FOLDERS)
 
 ALL_PAIRS_OR_PYTHON = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow")
 # A window without partitions, other than the one over a single row per slice.

@@ -9,8 +9,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallymart.audits.extract import validate_export_folder
 from tallymart.plans.cleaning import clean_sales
-from tallymart.plans.ingest import import_export_files
+from tallymart.plans.ingest import import_and_clean, import_export_files
 from tallymart.schemas import EXPORTED_SALE
 from tallymart.sources.exports import accepted_sales, judge_lines
 from tallymart.sources.warehouse import Warehouse
@@ -123,6 +124,31 @@ def test_no_file_is_imported_twice_even_after_a_stop(spark, tmp_path, output):
     assert rows_of(clean_sales(spark, output.root), "order_id") == [("O1",), ("O2",)]
 
 
+def test_a_folder_is_validated_imported_and_streamed_to_the_cleaned_sales(spark, tmp_path, output):
+    exports = tmp_path / "exports"
+    exports.mkdir()
+    assert import_and_clean(spark, str(exports), output.root).isEmpty()
+    first = [HEADER, line("O1", customer_id="C2"), line(""), "cut"]
+    (exports / "a.csv").write_text("\n".join(first))
+    with stopping_at("sales_clean"):
+        import_and_clean(spark, str(exports), output.root)
+    (exports / "b.csv").write_text("\n".join([line("O1"), "", line("O2"), line("")]))
+
+    cleaned = import_and_clean(spark, str(exports), output.root)
+    kept = [(None, "C1"), (None, "C1"), ("O1", "C1"), ("O2", "C1")]
+    assert rows_of(cleaned, "order_id", "customer_id") == kept
+    assert rows_of(cleaned) == rows_of(clean_sales(spark, output.root))
+    verdicts = [
+        ("a.csv", "accepted", 2),
+        ("a.csv", "bad_shape", 1),
+        ("a.csv", "header", 1),
+        ("b.csv", "accepted", 3),
+        ("b.csv", "blank", 1),
+    ]
+    assert rows_of(validate_export_folder(spark, str(exports))) == verdicts
+    assert rows_of(output["export_verdicts"]) == verdicts
+
+
 def test_a_carriage_return_ends_a_line_only_before_a_line_feed(spark, tmp_path):
     lines = line("O1", city='"Ash\rford"'), line("O2", state="Ke\rnt")
     (tmp_path / "sales.csv").write_bytes("\r\n".join([*lines, ""]).encode())

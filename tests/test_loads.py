@@ -10,11 +10,19 @@ from tallymart.plans import dimensions
 from tallymart.plans.backlog import finished_batches, load_backlog, resume_batch_loads
 from tallymart.plans.cleaning import clean
 from tallymart.plans.facts import load_fact_incremental, load_facts, merge_sale_corrections
-from tallymart.plans.star import build_star, load_star_incremental, verify_star
+from tallymart.plans.mending import repair_star
+from tallymart.plans.star import (
+    build_and_extend_star,
+    build_star,
+    load_star_incremental,
+    verify_star,
+)
 from tallymart.schemas import STAR_TABLES
 from tallymart.sources.warehouse import Warehouse
+from tallymart.streaming.facts import stream_fact_load
 from tests.support import (
     assert_crosschecks,
+    date_row,
     day,
     fact_sale,
     files_under,
@@ -180,3 +188,95 @@ def test_a_half_written_batch_loses_and_doubles_nothing(spark, awkward_dir, outp
     assert_crosschecks(appended, awkward_dir, "resume_batch_loads")
     date_ids = rows_of(output["dim_dates"], "date_id")
     assert len(date_ids) == len(set(date_ids))
+
+
+def test_a_recorded_quarter_is_loaded_again_only_when_it_has_gained_rows(spark, tmp_path, output):
+    sales = [raw_sale("O1"), raw_sale("O2", loaded_at="2024-04-10")]
+    resume_batch_loads(spark, write_warehouse(tmp_path / "april", raw_sales=sales), output.root)
+    sales.append(raw_sale("O3", loaded_at="2024-05-10"))
+    folder = write_warehouse(tmp_path / "may", raw_sales=sales)
+    assert load_backlog(Warehouse(spark, folder)["raw_sales"], output) == [day("2024-04-01")]
+    output.table("fact_sales").compact()
+    assert rows_of(resume_batch_loads(spark, folder, output.root), "order_id", "batch_start") == [
+        ("O1", day("2024-01-01")),
+        ("O2", day("2024-04-01")),
+        ("O3", day("2024-04-01")),
+    ]
+
+
+def test_every_load_follows_the_recorded_rules_and_refuses_others(spark, tmp_path, output):
+    folder = write_warehouse(tmp_path / "extract", raw_sales=[raw_sale("o1", product_id="p1 ")])
+    build_star(spark, folder, output.root, ignore_case=True)
+    for load in load_fact_incremental, load_star_incremental, resume_batch_loads, stream_fact_load:
+        load(spark, folder, output.root)
+        assert rows_of(output["fact_sales"], "order_id", "product_id") == [("O1", "P1")]
+    merged = merge_sale_corrections(spark, folder, output.root)
+    assert rows_of(merged, "load_action") == [("confirmed",)]
+
+    before = files_under(output.root)
+    with pytest.raises(ConstraintError, match="built under"):
+        load_star_incremental(spark, folder, output.root, ignore_case=False)
+    with pytest.raises(ConstraintError, match="built under"):
+        load_fact_incremental(spark, folder, output.root, date_match="pair")
+    assert files_under(output.root) == before
+
+
+def test_a_delivered_star_with_lower_case_keys_cannot_ignore_case(spark, tmp_path):
+    folder = write_warehouse(tmp_path, fact_sales=[fact_sale("o1")], raw_sales=[raw_sale("o1")])
+    with pytest.raises(ConstraintError, match="folded_key on order_id"):
+        load_fact_incremental(spark, folder, ignore_case=True)
+
+
+def test_a_second_extract_is_purged_on_its_own_and_keeps_its_delivery_dates(spark, tmp_path):
+    later = {"loaded_at": "2025-01-01", "delivery_date": "07-01-2024"}
+    sales = [raw_sale("O1"), raw_sale("O2"), raw_sale("o2 ")]
+    sales += [raw_sale("o1", **later), raw_sale("O2", customer_id="unknown", **later)]
+    star = build_and_extend_star(spark, write_warehouse(tmp_path, raw_sales=sales))
+    assert rows_of(star, "order_id", "customer_name", "date_id", "delivery_date", "extract_no") == [
+        ("O1", "Customer One", 1, day("2024-01-09"), 1),
+        ("O2", "Unknown Customer", 2, day("2024-01-07"), 2),
+    ]
+
+
+def test_corrections_in_place_write_only_the_rows_that_change(spark, tmp_path):
+    facts = [fact_sale("O1"), fact_sale("O2"), fact_sale("O3")]
+    resent = [raw_sale("O1", return_status="Returned"), raw_sale("O2")]
+    star = Warehouse(spark, write_warehouse(tmp_path, raw_sales=resent, fact_sales=facts))
+    merged = merge_sale_corrections(spark, star.root, star.root)
+    assert_crosschecks(merged, star.root, "merge_sale_corrections")
+    assert rows_of(star["fact_sales"]) == rows_of(merged.drop("load_action"))
+    merge_sale_corrections(spark, star.root, star.root)
+    (write,) = star.table("fact_sales").writes_after(0)
+    assert rows_of(spark.read.parquet(write.path), "order_id") == [("O1",)]
+
+
+def test_a_repair_recovers_members_adds_placeholders_and_is_final(spark, tmp_path, output):
+    folder = write_warehouse(
+        tmp_path / "broken",
+        raw_sales=[raw_sale("N1"), raw_sale("N2", customer_id="unused", product_id="P2")],
+        dim_products=[("P2", "Stored")],
+        dim_dates=[date_row(1, "2023-05-01"), (2,)],
+        fact_sales=[
+            fact_sale("O1"),
+            fact_sale("O2", customer_id=None, product_id="P9", salesperson_id=None),
+            fact_sale("O3", customer_id="C9", product_id="P2"),
+            *(fact_sale(f"U{n}", date_id=n, customer_id="gone") for n in (None, 2, 3)),
+        ],
+    )
+    for _ in range(2):
+        repaired = repair_star(spark, folder, output.root)
+        assert rows_of(repaired, "order_id", "customer_name", "product_name", "unit_price") == [
+            ("O1", "Customer One", "Product One", 10),
+            ("O2", "Unknown Customer", "Unknown Product", None),
+            ("O3", None, "Stored", None),
+        ]
+        reasons = [("U2", "no_order_date"), ("U3", "no_date_row"), ("UNone", "no_date_id")]
+        assert rows_of(output["sales_undated"], "order_id", "reason") == reasons
+        assert rows_of(output["members_added"], "key_value", "origin") == [
+            ("C1", "recovered"),
+            ("C9", "placeholder"),
+            ("P1", "recovered"),
+            ("P9", "placeholder"),
+            ("S1", "recovered"),
+            ("Unknown", "placeholder"),
+        ]

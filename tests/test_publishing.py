@@ -1,16 +1,35 @@
 """The tables that are published or refreshed from a star."""
 
+from unittest.mock import patch
+
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tallymart.plans.dashboard import GRAINS, MEASURES, refresh_dashboard
-from tallymart.plans.publishing import enrich_locations, publish_sales
-from tallymart.plans.summary import refresh_monthly_summary
+from tallymart.audits.star import audit_findings
+from tallymart.plans.dashboard import (
+    GRAINS,
+    MEASURES,
+    flatten_star,
+    refresh_dashboard,
+    refresh_sliced_dashboard,
+)
+from tallymart.plans.facts import load_fact_incremental, merge_sale_corrections
+from tallymart.plans.publishing import enrich_locations, offending_sales, publish_sales
+from tallymart.plans.star import build_star, load_star_incremental
+from tallymart.plans.summary import refresh_monthly_summary, summarise_months, update_summary
+from tallymart.reports.overview import kpi_cards
+from tallymart.reports.slicers import Slicers
 from tallymart.schemas import SCHEMAS
+from tallymart.sources.scratch import materialize
+from tallymart.sources.warehouse import Warehouse
+from tests.awkward import SELECTIONS
 from tests.support import (
     assert_crosschecks,
     date_row,
     fact_sale,
     files_under,
+    frame,
+    plan_of,
     raw_sale,
     rows_of,
     stopping_at,
@@ -100,3 +119,69 @@ def test_a_refresh_stopped_after_the_fact_load_resumes(spark, awkward_dir, outpu
         refresh_monthly_summary(spark, awkward_dir, output.root)
     summary = refresh_monthly_summary(spark, awkward_dir, output.root)
     assert_crosschecks(summary, awkward_dir, "refresh_monthly_summary")
+
+
+def test_the_summary_follows_what_other_jobs_do_to_the_fact(spark, tmp_path, output):
+    def extract(name, *sales):
+        return write_warehouse(tmp_path / name, raw_sales=sales)
+
+    def figures(summary):
+        assert rows_of(summary.drop("added_count")) == rows_of(summarise_months(output))
+        return rows_of(summary, "month", "sale_count", "added_count", "revenue")
+
+    march = {"order_date": "01-03-2024", "delivery_date": "02-03-2024"}
+    refresh_monthly_summary(spark, extract("a", raw_sale("O1")), output.root)
+    second = extract("b", raw_sale("O2"))
+    load_fact_incremental(spark, second, output.root)
+    assert figures(refresh_monthly_summary(spark, second, output.root)) == [(1, 2, 2, 40)]
+
+    load_star_incremental(spark, extract("c", raw_sale("O3", **march)), output.root)
+    merge_sale_corrections(spark, extract("d", raw_sale("O1", total_price="5")), output.root)
+    assert figures(update_summary(output)) == [(1, 2, 2, 25), (3, 1, 1, 20)]
+
+    build_star(spark, extract("e", raw_sale("O4", total_price="7", **march)), output.root)
+    assert figures(update_summary(output)) == [(3, 1, 1, 7)]
+
+
+def test_a_refresh_scans_the_fact_only_for_the_ids_of_reopened_months(spark, tmp_path):
+    facts = [fact_sale("O1"), fact_sale("O2", date_id=2), fact_sale("O3", date_id=None)]
+    star = Warehouse(spark, write_warehouse(tmp_path, fact_sales=facts, **DIMENSIONS))
+    update_summary(star)
+    star.table("fact_sales").append(frame(spark, "fact_sales", [fact_sale("O4", date_id=2)]))
+    write = DataFrameWriter.parquet
+    with patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=write) as writes:
+        summary = update_summary(star)
+    assert rows_of(summary, "month", "sale_count") == [(None, 1), (5, 1), (6, 2)]
+    plans = "".join(plan_of(call.args[0]._df) for call in writes.call_args_list).splitlines()
+    (scan,) = [line for line in plans if "FileScan" in line and "total_price" in line]
+    assert "EqualTo(date_id,2)" in scan
+
+
+def test_a_sliced_dashboard_equals_each_saved_selection_and_its_cards(spark, awkward_dir, output):
+    every = refresh_sliced_dashboard(spark, awkward_dir, output.root)
+    assert output["sliced_report_total"].count() == len(SELECTIONS)
+    matching = dict(rows_of(every.filter("grain = 'total'"), "selection_id", "order_count"))
+    selection_id, *lists = min(SELECTIONS, key=lambda saved: matching[saved[0]] or float("inf"))
+    own = refresh_dashboard(spark, awkward_dir, slicers=Slicers(*lists))
+    assert rows_of(own) == rows_of(every.filter(f"selection_id = {selection_id}"), *own.columns)
+    shown = "order_count", "revenue", "net_revenue"
+    cards = kpi_cards(spark, awkward_dir, Slicers(*lists))
+    assert rows_of(own.filter("grain = 'total'"), *shown) == rows_of(cards, *shown)
+
+
+def test_reports_can_read_the_published_sales_even_beside_flat_ones(spark, tmp_path):
+    facts = [fact_sale("O1"), fact_sale("O2", customer_id="Unknown")]
+    folder = write_warehouse(tmp_path, fact_sales=facts, **DIMENSIONS)
+    flatten_star(spark, folder, folder)
+    publish_sales(spark, folder, folder)
+    assert rows_of(kpi_cards(spark, folder), "revenue") == [(40,)]
+    assert rows_of(kpi_cards(spark, folder, Slicers(published=True)), "revenue") == [(20,)]
+    dashboard = refresh_dashboard(spark, folder, slicers=Slicers(published=True))
+    assert rows_of(dashboard, "revenue") == [(20,)] * len(GRAINS)
+
+
+def test_an_audit_finds_the_sales_that_publishing_quarantines(spark, awkward_dir, output):
+    star = Warehouse(spark, awkward_dir)
+    publish_sales(spark, awkward_dir, output.root)
+    offending = offending_sales(star["fact_sales"], materialize(audit_findings(star)))
+    assert rows_of(offending) == rows_of(output["sales_quarantine"])

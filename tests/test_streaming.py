@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymart.crosscheck import crosscheck_sql
+from tallymart.schemas import RAW_SALES
 from tallymart.sources.scans import save_table
 from tallymart.sources.warehouse import Warehouse
 from tallymart.streaming.cleaning import stream_clean_sales
@@ -22,7 +23,17 @@ from tallymart.streaming.monitors import (
     stream_quality_counts,
 )
 from tallymart.streaming.runner import DISK_STATE, Pace
-from tests.support import assert_crosschecks, query, rows_of, settings, stopping_at
+from tests.support import (
+    arrow_table,
+    assert_crosschecks,
+    fact_sale,
+    query,
+    raw_sale,
+    rows_of,
+    settings,
+    stopping_at,
+    write_warehouse,
+)
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 UPSERTING = [
@@ -94,7 +105,7 @@ def test_the_fact_takes_each_sale_once_across_stops(spark, awkward_dir, landing,
     run()
     forget_last_commit(output)
     landing.deliver(*imports[2:])
-    with stopping_at("fact_sales", label="facts-2"):
+    with stopping_at("fact_sales", label="facts-1"):
         run()
     appended = run()
 
@@ -112,6 +123,40 @@ def test_the_fact_takes_each_sale_once_across_stops(spark, awkward_dir, landing,
     assert set(rows_of(rejects, "reason")) == {("no_date",), ("no_order_id",), ("no_product_id",)}
 
 
+@pytest.mark.parametrize("files_per_batch", [1, 2, None])
+def test_the_fact_follows_the_stamps_however_files_land(spark, tmp_path, output, files_per_batch):
+    def arrival(order_id, stamp, quantity):
+        return raw_sale(order_id, loaded_at=f"2024-0{stamp}-01", order_quantity=quantity)
+
+    files = [
+        [arrival("O1", 3, 1), arrival("O3", 3, 1), arrival("O2", 2, 9)],
+        [arrival("O1", 2, 2), arrival("O4", 1, 6)],
+        [arrival("O1", 1, 3), arrival("O2", 2, 8), arrival("O4", 1, 7)],
+    ]
+    landing = Landing(write_warehouse(tmp_path / "empty"), str(tmp_path / "landing"))
+    landing.deliver(*(arrow_table(RAW_SALES, rows) for rows in files))
+    appended = stream_fact_load(spark, landing.root, output.root, Pace(files_per_batch))
+    quantities = [("O1", 3), ("O2", 8), ("O3", 1), ("O4", 6)]
+    assert rows_of(appended, "order_id", "order_quantity") == quantities
+    assert len(output.table("fact_sales").history()) - 1 == {1: 3, 2: 2, None: 1}[files_per_batch]
+
+
+def test_streamed_sales_survive_folding_and_compaction(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setattr("tallymart.sources.warehouse.MAX_LOOSE_WRITES", 3)
+    sales = [raw_sale(f"O{n}", loaded_at=f"2024-0{n}-01") for n in range(1, 5)]
+    stored = write_warehouse(tmp_path / "stored", fact_sales=[fact_sale("O0")])
+    landing, fact = Landing(stored, str(tmp_path / "landing")), output.table("fact_sales")
+    landing.deliver(*(arrow_table(RAW_SALES, [sale]) for sale in sales))
+    appended = rows_of(stream_fact_load(spark, landing.root, output.root, FILE_BY_FILE))
+    assert [row[0] for row in appended] == ["O1", "O2", "O3", "O4"]
+    assert [write.mode for write in fact.current_writes()] == ["replace", "fold", "append"]
+
+    fact.compact()
+    again = stream_fact_load(spark, landing.root, output.root)
+    assert rows_of(again) == appended
+    assert all(fact.history()[-1].path in path for path in again.inputFiles())
+
+
 def test_a_live_table_folds_its_upserts(spark, awkward_dir, landing, output, monkeypatch):
     monkeypatch.setattr("tallymart.streaming.monitors.MAX_PENDING_UPSERTS", 2)
     sales = landing.sales
@@ -132,6 +177,19 @@ def test_cleaned_sales_are_compacted_once_their_changes_outgrow_them(
     assert labels == ["", "clean-2", "clean-2-unkeyed"]
 
 
+def test_a_stream_reads_delivered_and_imported_rows_but_no_half_written_ones(
+    spark, awkward_dir, landing
+):
+    raw = Warehouse(spark, landing.root).table("raw_sales")
+    landing.deliver(landing.sales[:100])
+    imported = spark.createDataFrame(landing.sales[100:])
+    with stopping_at("raw_sales"):
+        raw.append(imported)
+    raw.append(imported)
+    counts = stream_quality_counts(spark, landing.root)
+    assert_crosschecks(counts, awkward_dir, "stream_quality_counts")
+
+
 def test_sales_may_arrive_as_json(spark, awkward_dir, tmp_path):
     save_table(Warehouse(spark, awkward_dir)["raw_sales"], f"{tmp_path}/raw_sales.json", "json")
     assert_crosschecks(stream_clean_sales(spark, str(tmp_path)), awkward_dir, "clean_sales")
@@ -173,5 +231,8 @@ def test_a_wrong_folder_is_an_error_rather_than_an_empty_stream(spark, tmp_path)
 def test_a_stream_refuses_a_table_of_which_it_would_see_only_part(spark, landing):
     raw = Warehouse(spark, landing.root).table("raw_sales")
     raw.append(spark.createDataFrame(landing.sales[:5]))
+    with pytest.raises(ValueError, match="would miss"):
+        stream_latest_prices(spark, landing.root, pace=Pace(interval="1 second"))
+    raw.compact()
     with pytest.raises(ValueError, match="would miss"):
         stream_latest_prices(spark, landing.root)
