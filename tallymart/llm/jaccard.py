@@ -1,20 +1,16 @@
 """An exact Jaccard self-join on word shingles, by dual traversal of signature trees.
 
-One tree of a whole corpus would have every bit set in its upper nodes, so Spark first deals the
-documents into neighbourhoods, and each gets trees of its own:
-
-1. Hash ranges cut a document's set into parts. Similar sets differ in few shingles, so they
-   have a whole part in common. Documents that share a part meet under its least document id.
-2. Of documents with equal sets, only one goes on.
-3. A large neighbourhood is cut into blocks, and a task walks the trees of two blocks. A pair
-   counts only in the first neighbourhood where it meets.
-4. Tasks return link counts and a spanning forest, never the pairs, and Spark joins the forests.
+One tree of a whole corpus would have every bit set in its upper nodes, so Spark deals the
+documents into neighbourhoods, with one standing for all that have equal sets. A large
+neighbourhood is cut into blocks, and a task walks the trees of two blocks. It returns a spanning
+forest, never the pairs, and Spark joins the forests into components.
+
+In a very large neighbourhood, one block is compared with the others first. The near copies that
+this connects need no further comparison with each other, so a flood of them costs linear work.
 """
 
-import math
 from fractions import Fraction
-from functools import lru_cache, partial
-from itertools import pairwise
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,29 +19,30 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymart.llm import signature_tree
+from tallymart.llm import neighbourhoods, signature_tree
 from tallymart.llm.batches import with_fields
 from tallymart.llm.screens import screened
-from tallymart.llm.words import scramble, shingle_hashes, spaced_words
+from tallymart.llm.words import shingle_sets
 from tallymart.operators.components import component_roots
 from tallymart.operators.skew import Lookup, attach
 from tallymart.sources.scratch import materialize
 
-# Sets are cut into the same parts if their sizes fall between the same powers of this number.
-SIZE_CLASS_RATIO = 1.6
-# Having this many more parts than it needs lets a set leave out its emptiest ones.
-SPARE_PARTS = 1.15
-# A member weighs this many shingles besides its own, which bounds the members of a block.
-MEMBER_WEIGHT = 128
+# Up to this many blocks, comparing all their pairs is cheaper than a second round.
+FEW_BLOCKS = 12
 
 
 def jaccard_join(
-    docs: DataFrame, width: int = 5, threshold: float = 0.8, block_size: int = 2**17
+    docs: DataFrame,
+    width: int = 5,
+    threshold: float = 0.8,
+    count_links: bool = False,
+    block_size: int = 2**17,
 ) -> DataFrame:
     """Link the documents whose sets of ``width``-word shingles are at least this similar.
 
-    Returns a row per ``doc_id`` with ``n_shingles``, ``component_id`` (the least id that its
-    links lead to, or its own) and ``n_links`` (the documents linked to it directly).
+    Returns a row per ``doc_id`` with ``n_shingles`` and ``component_id``: the least id that its
+    links lead to, or its own. ``count_links`` adds ``n_links``, the documents linked to it
+    directly, at the price of comparing all blocks of a group of unequal near copies.
 
     Words stand between ASCII white space, and A to Z count as lower case. A text of fewer than
     ``width`` words is one shingle; a null or blank one has none and no links. Shingles are
@@ -53,7 +50,7 @@ def jaccard_join(
     document with the text of least hash, and other columns are ignored. ``block_size``, in
     shingles, bounds the memory of a task and changes no result.
     """
-    return _join(docs, width, threshold, block_size).drop("n_rows")
+    return _join(docs, width, threshold, count_links, block_size).drop("n_rows")
 
 
 def drop_near_duplicates(
@@ -63,7 +60,7 @@ def drop_near_duplicates(
 
     Documents without words and rows without an id all stay, and so do all columns.
     """
-    joined = _join(docs, width, threshold, block_size)
+    joined = _join(docs, width, threshold, count_links=False, block_size=block_size)
     stays = (F.col("component_id") == F.col("doc_id")).alias("stays")
     verdicts = materialize(joined.filter(~stays | (F.col("n_rows") > 1)).select("doc_id", stays))
     named = F.isnotnull("doc_id")
@@ -78,47 +75,9 @@ def drop_near_duplicates(
     return untouched.union(kept.select("row.*")).union(docs.filter(~named))
 
 
-def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
-    """The distinct shingle hashes of each text, in order."""
-    rows, hashes = shingle_hashes(spaced_words(texts), width)
-    bounds = np.searchsorted(rows, np.arange(len(texts) + 1))
-    for start, end in pairwise(bounds.tolist()):
-        hashes[start:end].sort()
-    new = np.diff(rows, prepend=-1) != 0
-    new[1:] |= hashes[1:] != hashes[:-1]
-    return np.split(hashes[new], np.searchsorted(rows[new], np.arange(1, len(texts))))
-
-
-def part_keys(shingles: np.ndarray, threshold: Fraction) -> np.ndarray:
-    """Hashes of parts of a set, of which it shares at least one with every similar, unequal set.
-
-    Sets that differ in ``d`` shingles differ in at most ``d`` parts. So with the parts in one
-    order for all sets, here the fullest first, they agree on one of their first ``d + 1``.
-    A pair meets in the size class of its smaller set.
-    """
-    part, whole = threshold.as_integer_ratio()
-    sums = np.zeros(len(shingles) + 1, np.uint64)
-    np.cumsum(shingles, out=sums[1:])
-    keys, top = [sums[:0]], 0
-    while top < len(shingles):
-        top = math.floor(top * SIZE_CLASS_RATIO) + 1
-        differences = min(top, len(shingles)) * (whole - part) // part
-        if differences and top * whole >= len(shingles) * part:
-            edges, salts = _parts(top, top * (whole - part) // part)
-            bounds = np.append(shingles.searchsorted(edges), len(shingles))
-            fullest = (bounds[:-1] - bounds[1:]).argsort(kind="stable")[: differences + 1]
-            keys.append(sums[bounds[fullest + 1]] - sums[bounds[fullest]] + salts[fullest])
-    return np.concatenate(keys).view(np.int64)
-
-
-@lru_cache(maxsize=64)
-def _parts(top_size: int, differences: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where the hash ranges of a size class begin, and what tells their keys apart."""
-    numbers = np.arange(math.ceil(differences * SPARE_PARTS) + 1, dtype=np.uint64)
-    return numbers * np.uint64(2**64 // len(numbers)), scramble(numbers + np.uint64(top_size << 32))
-
-
-def _join(docs: DataFrame, width: int, similarity: float, block_size: int) -> DataFrame:
+def _join(
+    docs: DataFrame, width: int, similarity: float, count_links: bool, block_size: int
+) -> DataFrame:
     threshold = Fraction(similarity).limit_denominator(10**6)
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("the width must be positive and the threshold above 0 and at most 1")
@@ -141,13 +100,18 @@ def _join(docs: DataFrame, width: int, similarity: float, block_size: int) -> Da
             F.count("*").alias("copies"),
         )
     )
-    members = _neighbourhoods(profiles, originals, block_size)
-    forests = materialize(_walk_trees(texts, members, width, threshold))
-    return attach(documents, Lookup(_components(originals, forests), ["digest"])).select(
+    sets = _candidate_sets(texts, neighbourhoods.leaders_by_parts(profiles), originals, width)
+    linked = originals.join(_link(sets, threshold, count_links, block_size), "doc_id", "left")
+    classes = linked.select(
+        "digest",
+        F.coalesce("root", "doc_id").alias("component_id"),
+        (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"),
+    )
+    return attach(documents, Lookup(materialize(classes.filter("n_links > 0")), ["digest"])).select(
         "doc_id",
         "n_shingles",
         F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.zeroifnull("n_links").alias("n_links"),
+        *([F.zeroifnull("n_links").alias("n_links")] if count_links else []),
         "n_rows",
     )
 
@@ -155,58 +119,63 @@ def _join(docs: DataFrame, width: int, similarity: float, block_size: int) -> Da
 def _profile(texts: pa.Array, width: int, threshold: Fraction) -> tuple[list, list, list]:
     sets = shingle_sets(texts, width)
     digests = [xxhash.xxh3_128_digest(shingles.tobytes()) for shingles in sets]
-    return list(map(len, sets)), digests, [part_keys(shingles, threshold) for shingles in sets]
-
-
-def _neighbourhoods(profiles: DataFrame, originals: DataFrame, block_size: int) -> DataFrame:
-    """The originals that meet another, with the leader and block count of each ``seat``."""
-    holders = profiles.select("doc_id", F.explode("keys").alias("key"))
-    keys = holders.groupBy("key").agg(F.min("doc_id").alias("leader"), F.count("*").alias("held"))
-    shared = materialize(keys.filter("held > 1").drop("held"))
-    seats = attach(holders, Lookup(shared, ["key"], "inner")).select("doc_id", "leader").distinct()
-    seats = materialize(seats.join(originals.drop("digest"), "doc_id"))
-    sizes = seats.groupBy("leader").agg(
-        F.count("*").alias("seated"),
-        F.ceil(F.sum(F.col("n_shingles") + MEMBER_WEIGHT) / block_size).alias("blocks"),
-    )
-    sizes = sizes.filter("seated > 1").select("leader", F.least("seated", "blocks").alias("blocks"))
-    return materialize(
-        attach(seats, Lookup(materialize(sizes), ["leader"], "inner"))
-        .groupBy("doc_id", "version", "copies")
-        .agg(F.sort_array(F.collect_list(F.struct("leader", "blocks"))).alias("seats"))
-    )
+    keys = [neighbourhoods.part_keys(shingles, threshold) for shingles in sets]
+    return list(map(len, sets)), digests, keys
 
 
-def _walk_trees(texts: DataFrame, members: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """Per pair of blocks, each linked member with its ``n_links`` and the ``root`` of its tree."""
+def _candidate_sets(
+    texts: DataFrame, led: DataFrame, originals: DataFrame, width: int
+) -> DataFrame:
+    """Read again the texts of the originals that share a key, for their shingles as ``tokens``."""
 
     def sets_of(batch: pa.Array) -> list[list[np.ndarray]]:
         return [[shingles.view(np.int64) for shingles in shingle_sets(batch, width)]]
 
+    candidates = materialize(led.join(originals.select("doc_id", "version", "copies"), "doc_id"))
+    wanted, _ = screened(texts, F.col("doc_id"), candidates.select("doc_id"))
+    wanted = wanted.dropDuplicates(["doc_id", "version"]).join(candidates, ["doc_id", "version"])
+    return materialize(with_fields(wanted, sets_of, "tokens array<long>").drop("text", "version"))
+
+
+def _link(sets: DataFrame, threshold: Fraction, count_links: bool, block_size: int) -> DataFrame:
+    """Each linked ``doc_id`` with the ``n_links`` found and, unless it is one, its ``root``."""
+
+    def roots_of(links: DataFrame) -> DataFrame:
+        return component_roots(links, "doc_id", "root").withColumnRenamed("node", "doc_id")
+
+    seats = neighbourhoods.take_seats(sets, threshold, block_size)
+    at_once = F.lit(count_links) | (F.col("blocks") <= FEW_BLOCKS)
+    hubs = F.when(at_once, F.col("blocks")).otherwise(1)
+    forests = _walk_trees(sets, neighbourhoods.in_blocks(seats, hubs), threshold)
+    roots = roots_of(forests)
+    if not (large := seats.filter(~at_once)).isEmpty():
+        more = _walk_trees(sets, neighbourhoods.strays_as_hubs(large, roots, block_size), threshold)
+        if not more.isEmpty():
+            forests, roots = forests.union(more), roots_of(roots.union(more.drop("n_links")))
+    links = forests.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
+    return links.join(roots, "doc_id", "left")
+
+
+def _walk_trees(sets: DataFrame, seats: DataFrame, threshold: Fraction) -> DataFrame:
+    """Per hub and block, each linked member with its ``n_links`` and the ``root`` of its tree."""
+
     def compare(tile: pa.Table) -> pa.Table:
         return _compare_blocks(tile, threshold)
 
-    wanted, _ = screened(texts, F.col("doc_id"), members.select("doc_id"))
-    wanted = wanted.dropDuplicates(["doc_id", "version"]).join(members, ["doc_id", "version"])
-    seated = with_fields(wanted, sets_of, "shingles array<long>").select(
-        "doc_id", "copies", "shingles", "seats", F.posexplode("seats").alias("earlier", "seat")
+    partners = F.when(F.col("block") < F.col("hubs"), F.col("blocks")).otherwise(F.col("hubs"))
+    tiles = (
+        seats.join(sets, "doc_id")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .select("leader", "low", "high", "block", "doc_id", "copies", "tokens", "met")
     )
-    tiles = seated.select(
-        "doc_id",
-        "copies",
-        "shingles",
-        "seat.leader",
-        F.slice("seats.leader", 1, F.col("earlier")).alias("met"),
-        F.pmod(F.xxhash64("doc_id"), F.col("seat.blocks")).alias("block"),
-        F.explode(F.sequence(F.lit(0), F.col("seat.blocks") - 1)).alias("other"),
-    ).withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    id_type = texts.schema["doc_id"].dataType.simpleString()
+    id_type = sets.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, root {id_type}, n_links long"
-    return tiles.groupBy("leader", "low", "high").applyInArrow(compare, schema)
+    return materialize(tiles.groupBy("leader", "low", "high").applyInArrow(compare, schema))
 
 
 def _compare_blocks(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    sets, earlier = tile["shingles"].combine_chunks(), tile["met"].combine_chunks()
+    sets, earlier = tile["tokens"].combine_chunks(), tile["met"].combine_chunks()
     tokens, met = signature_tree.token_bitmaps(sets), signature_tree.token_bitmaps(earlier)
     sizes = pc.list_value_length(sets).to_numpy().astype(np.int64)
     order = signature_tree.leaf_order(tokens, met)
@@ -233,17 +202,3 @@ def _roots(linked: np.ndarray) -> np.ndarray:
             roots[reached], unseen[reached] = member, False
             reached = np.flatnonzero(linked[reached].any(axis=0) & unseen)
     return roots
-
-
-def _components(originals: DataFrame, forests: DataFrame) -> DataFrame:
-    """The ``component_id`` and ``n_links`` of every ``digest`` that has a copy or a link."""
-    roots = component_roots(forests, "doc_id", "root").withColumnRenamed("node", "doc_id")
-    links = forests.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
-    linked = originals.join(links, "doc_id", "left").join(roots, "doc_id", "left")
-    return materialize(
-        linked.select(
-            "digest",
-            F.coalesce("root", "doc_id").alias("component_id"),
-            (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"),
-        ).filter("n_links > 0")
-    )

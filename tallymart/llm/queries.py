@@ -52,10 +52,8 @@ WITH RECURSIVE worded AS (
     UNION
     SELECT reached.doc_id, other_id FROM reached JOIN links ON links.doc_id = reached_id
 )
-SELECT doc_id, n_shingles,
-    (SELECT min(reached_id) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id,
-    (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
-FROM sizes
+SELECT doc_id, n_shingles, min(reached_id) AS component_id
+FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
 """
 
 

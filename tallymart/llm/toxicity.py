@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from tallymart.llm.batches import distinct, lists_by_row, tally, with_fields
 from tallymart.llm.deobfuscation import Decoder, train_decoder
-from tallymart.llm.jaccard import shingle_sets
-from tallymart.llm.words import plain_words
+from tallymart.llm.words import plain_words, shingle_sets
 from tallymart.sources.scratch import materialize
 
 # Beginnings of these lengths are cues too, so that unseen forms of a word are caught.

@@ -1,5 +1,6 @@
 """Splitting arrays of texts into words, and hashing runs of words."""
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -58,6 +59,17 @@ def shingle_hashes(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     return rows[kept], scramble(combined[kept])
 
 
+def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
+    """For each text, the distinct hashes of the shingles of its spaced words, in order."""
+    rows, hashes = shingle_hashes(spaced_words(texts), width)
+    bounds = np.searchsorted(rows, np.arange(len(texts) + 1))
+    for start, end in pairwise(bounds.tolist()):
+        hashes[start:end].sort()
+    new = np.diff(rows, prepend=-1) != 0
+    new[1:] |= hashes[1:] != hashes[:-1]
+    return np.split(hashes[new], np.searchsorted(rows[new], np.arange(1, len(texts))))
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finalizer, after which sums of hashes are good hashes of sets."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -11,9 +11,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallymart.llm import signature_tree
-from tallymart.llm.jaccard import drop_near_duplicates, jaccard_join, part_keys, shingle_sets
+from tallymart.llm import jaccard, signature_tree
+from tallymart.llm.jaccard import drop_near_duplicates, jaccard_join
+from tallymart.llm.neighbourhoods import part_keys
 from tallymart.llm.queries import SIMILAR_DOCUMENTS_SQL, similar_documents
+from tallymart.llm.words import shingle_sets
 from tests.llm.support import documents, prose, text_of, with_clashes
 from tests.support import rows_of
 
@@ -46,8 +48,8 @@ def family(seed, length, size):
     return [" ".join(words) for words in members]
 
 
-@pytest.mark.usefixtures("as_if_large")
-def test_links_and_components_equal_brute_force_when_neighbourhoods_are_cut_into_blocks(spark):
+@pytest.fixture(scope="module")
+def texts():
     passage = text_of("shared", 60)
     texts = [
         *family(1, 70, 90),
@@ -58,15 +60,50 @@ def test_links_and_components_equal_brute_force_when_neighbourhoods_are_cut_into
         *(None, "", " \t\n", "one", "ONE", "one two", "one\x0btwo ", "one\xa0two", "É", "é"),
     ]
     random.Random(0).shuffle(texts)
-    joined = jaccard_join(with_clashes(documents(spark, texts)), 3, 0.8, block_size=4_000)
+    return texts
+
+
+@pytest.fixture
+def dealt_seats(monkeypatch):
+    """The seats of every round of tree walks, as they come."""
+    rounds, walk = [], jaccard._walk_trees
+
+    def recording(sets, seats, threshold):
+        rounds.append(seats.collect())
+        return walk(sets, seats, threshold)
+
+    monkeypatch.setattr(jaccard, "_walk_trees", recording)
+    return rounds
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_link_counts_equal_brute_force_when_neighbourhoods_are_cut_into_blocks(spark, texts):
+    docs = with_clashes(documents(spark, texts))
+    joined = jaccard_join(docs, 3, 0.8, count_links=True, block_size=4_000)
     assert rows_of(joined) == brute_force(texts, 3, Fraction(4, 5))
 
 
+def test_a_second_round_finds_the_links_that_the_first_block_misses(spark, texts, dealt_seats):
+    joined = jaccard_join(documents(spark, texts), 3, 0.8, block_size=400)
+    assert rows_of(joined) == [row[:3] for row in brute_force(texts, 3, Fraction(4, 5))]
+    assert len(dealt_seats) == 2 and dealt_seats[1]
+
+
+def test_floods_of_near_copies_and_of_boilerplate_cost_linear_work(spark, dealt_seats):
+    original, passage = text_of("original", 100), text_of("passage", 70)
+    copies = [f"{original} copy{n}" for n in range(1_000)]
+    others = [f"{passage} {text_of(n, 30)}" for n in range(1_000)]
+    joined = jaccard_join(documents(spark, copies + others), block_size=5_000)
+    assert rows_of(joined, "component_id") == [(0,)] * 1_000 + [(n,) for n in range(1_000, 2_000)]
+    seats = [seat for dealt in dealt_seats for seat in dealt]
+    assert sum(seat.blocks if seat.block < seat.hubs else seat.hubs for seat in seats) < 3_000
+
+
 def test_a_similarity_of_exactly_the_threshold_links_and_odd_ids_are_defined(spark):
     words = prose(5, 12)
     rows = [(7, " ".join(words)), (-3, " ".join(words[:11])), (9, " ".join(words[1:10]))]
     rows += [rows[0], (None, rows[0][1])]
-    joined = jaccard_join(documents(spark, rows), 3, 0.9)
+    joined = jaccard_join(documents(spark, rows), 3, 0.9, count_links=True)
     assert rows_of(joined) == [(-3, 9, -3, 1), (7, 10, -3, 1), (9, 7, 9, 0)]
 
 
