@@ -128,8 +128,7 @@ class Decoder:
         """The next context and the reading's cost, each order smoothed towards the one below."""
         if not reading:
             return context, 0.0
-        is_word = unicodedata.category(reading)[0] in "LNM"
-        symbol = int(_symbols(reading)[0]) if is_word else BOUNDARY
+        symbol = _symbol(reading)
         if symbol == context == BOUNDARY:
             return BOUNDARY, 0.0
         gram, probability = context * SYMBOLS + symbol, 1 / SYMBOLS
@@ -138,7 +137,7 @@ class Decoder:
             count = min(float(self._counts[own]), seen)
             probability = (count + PRIOR_COUNT * probability) / (seen + PRIOR_COUNT)
         surprise = -math.log(probability / (10 if symbol == DIGIT else 1))
-        return (gram % SYMBOLS ** (ORDER - 1) if is_word else BOUNDARY), surprise
+        return (BOUNDARY if symbol == BOUNDARY else gram % SYMBOLS ** (ORDER - 1)), surprise
 
 
 def train_decoder(docs: DataFrame) -> Decoder:
@@ -175,6 +174,11 @@ def _slots(gram):
         yield (suffix * 16 + order) % SLOTS, (context * 16 + 8 + order) % SLOTS
 
 
+@lru_cache(maxsize=4096)
+def _symbol(character: str) -> int:
+    return int(_symbols(character)[0]) if unicodedata.category(character)[0] in "LNM" else BOUNDARY
+
+
 def _symbols(words: str) -> np.ndarray:
     points = np.frombuffer(words.encode("utf-32-le"), np.uint32).astype(np.int64)
     kinds = [points > ord("z"), points >= ord("a"), points >= ord("0")]
