@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymart.operators.skew import Lookup, attach, fits_broadcast, shuffle_width
+from tallymart.operators.skew import Lookup, attach, fits_broadcast, hot_keys, shuffle_width
 from tallymart.sources.scratch import materialize
 
 
@@ -43,12 +43,18 @@ def rank_within_key(
 ) -> DataFrame:
     """Number each key's rows from 1 without gaps. Identical rows get consecutive numbers.
 
-    The rows are written down first. Their place in those files then breaks ties, so that even
-    a flood of copies from a single task is cut into slices, and in the same way on a retry.
+    Only hot keys are too large for a window. The rows are written down first, and their place in
+    those files breaks ties, so that even a flood of copies from a single task is cut into slices,
+    and in the same way on a retry.
     """
-    placed = materialize(rows).withColumn("_row", F.col("_metadata.row_index"))
-    numbered = running_totals(placed, [*order, "_row"], {name: F.lit(1)}, keys, shuffle_width(rows))
-    return numbered.drop("_row")
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long")
+    rows, key = materialize(rows), F.struct(*keys).alias("_key")
+    hot = hot_keys(rows, keys)[0].select(key)
+    placed = rows.select("*", key, F.col("_metadata.row_index").alias("_row"))
+    ordinary, flooded = (placed.join(hot, "_key", how) for how in ("left_anti", "left_semi"))
+    sliced = running_totals(flooded, [*order, "_row"], {name: F.lit(1)}, keys, shuffle_width(rows))
+    numbered = ordinary.repartition(shuffle_width(rows), *keys).withColumn(name, number)
+    return numbered.unionByName(sliced).drop("_key", "_row")
 
 
 def assign_surrogate_keys(
