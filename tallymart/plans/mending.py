@@ -53,7 +53,7 @@ def mend_dimension(
     known = known.withColumn("origin", F.when(F.col(ACTION) == "inserted", "placeholder"))
     absent = materialize(missing_keys(drop_null_rows(fact, [key]), known, [key]))
     offered = load.merge(stored.limit(0), sales).withColumn("origin", F.lit("recovered"))
-    recovered = materialize(offered.join(absent, key, "left_semi"))
+    recovered = materialize(offered.join(absent, key))
     unknown = absent.join(recovered, key, "left_anti")
     mended = known.unionByName(recovered).drop(ACTION)
     return append_rows(mended, with_constants(unknown, **placeholder, origin="placeholder"))
