@@ -1,6 +1,6 @@
 """How demand answers to discounts, and which discount therefore pays best."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -92,6 +92,14 @@ def seasonal_demand(star: Tables) -> DataFrame:
     return compared.withColumns({"demand_lift": lift, "usual_discount": usual})
 
 
+def best_level(levels: Sequence[Decimal], profit_at: Callable[[Column], Column]) -> Column:
+    """The least of the levels up to ``deepest_tried`` with most profit; null if that is unknown."""
+    offered = F.array(*(F.lit(level).cast(FACT_SALES["discount"].dataType) for level in levels))
+    tried = F.filter(offered, lambda level: level <= F.col("deepest_tried"))
+    outcomes = F.transform(tried, lambda level: F.struct(-profit_at(level), level.alias("level")))
+    return F.when(profit_at(F.col("deepest_tried")).isNotNull(), F.array_min(outcomes)["level"])
+
+
 def recommend_discount_levels(
     spark: SparkSession, data_dir: str, levels: Sequence[Decimal] = DISCOUNT_LEVELS
 ) -> DataFrame:
@@ -110,14 +118,9 @@ def recommend_discount_levels(
         units = F.col("mean_units") * demand_at(discount) / demand_at(F.col("mean_discount"))
         return units * (F.col("unit_price") * (1 - discount.cast("double")) - F.col("unit_cost"))
 
-    offered = F.array(*(F.lit(level).cast(FACT_SALES["discount"].dataType) for level in levels))
-    tried = F.filter(offered, lambda level: level <= F.col("deepest_tried"))
-    outcomes = F.transform(tried, lambda level: F.struct(-profit_at(level), level.alias("level")))
-    current = profit_at(F.col("mean_discount"))
-    best = F.when(current.isNotNull(), F.array_min(outcomes)["level"])
     return (
         seasonal_demand(Warehouse(spark, data_dir))
-        .withColumn("recommended_discount", best)
+        .withColumn("recommended_discount", best_level(levels, profit_at))
         .select(
             "product_id",
             "quarter",
@@ -128,7 +131,7 @@ def recommend_discount_levels(
             "mean_discount",
             "demand_lift",
             "recommended_discount",
-            current.alias("current_profit"),
+            profit_at(F.col("mean_discount")).alias("current_profit"),
             profit_at(F.col("recommended_discount")).alias("expected_profit"),
         )
     )

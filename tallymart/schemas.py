@@ -105,6 +105,9 @@ SCHEMAS = {
         location_id=BIGINT, customer_id=TEXT, city=TEXT, state=TEXT, country=TEXT, region=TEXT
     ),
     "product_costs": schema_of(product_id=TEXT, unit_cost=DecimalType(12, 4)),
+    "product_offers": schema_of(
+        offer_id=BIGINT, product_id=TEXT, offer_date=DATE, discount=DecimalType(5, 2), shoppers=INT
+    ),
     "slicer_selections": schema_of(
         selection_id=BIGINT,
         year_list=ArrayType(INT),

@@ -120,6 +120,10 @@ def write_awkward_warehouse(folder, seed=0):
         ],
         product_costs=[(key, pick(PRICES)) for key in dice.sample(PRODUCTS, 7)],
         slicer_selections=SELECTIONS,
+        product_offers=[
+            (number, pick([None, *PRODUCTS]), pick(DATES)[1], pick(DISCOUNTS), pick(QUANTITIES))
+            for number in range(400)
+        ],
     )
 
 

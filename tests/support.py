@@ -28,6 +28,7 @@ INPUT_TABLES = (
     "dim_dates",
     "dim_locations",
     "product_costs",
+    "product_offers",
     "slicer_selections",
 )
 # The jobs whose input is a folder of CSV exports rather than of tables.
