@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallymart.schemas import EXPORTED_SALE, SCHEMAS
 from tallymart.session import concurrently
 from tallymart.sources.scans import FORMAT_OPTIONS, save_table, scan_table
-from tallymart.sources.scratch import materialize, scratch_scope, shared_folder
+from tallymart.sources.scratch import materialize, materialize_result, scratch_scope, shared_folder
 from tallymart.sources.warehouse import Warehouse
 from tests.support import files_under, frame, raw_sale, rows_of, stopping_at, write_warehouse
 
@@ -150,6 +150,18 @@ def test_a_scope_removes_only_the_intermediates_made_in_it(spark):
     assert not any(folder.exists() for folder in inside)
 
 
+def test_a_result_outlasts_the_intermediates_that_it_was_made_from(spark):
+    files = []
+
+    def build():
+        intermediate = materialize(spark.range(3))
+        files.extend(intermediate.inputFiles())
+        return intermediate.filter("id > 0")
+
+    assert rows_of(materialize_result(spark, build)) == [(1,), (2,)]
+    assert not any(Path(urlparse(file).path).exists() for file in files)
+
+
 def test_concurrent_steps_all_finish_before_a_failure_is_raised(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
