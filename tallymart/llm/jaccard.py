@@ -5,8 +5,9 @@ documents into neighbourhoods, with one standing for all that have equal sets. A
 neighbourhood is cut into blocks, and a task walks the trees of two blocks. It returns a spanning
 forest, never the pairs, and Spark joins the forests into components.
 
-In a very large neighbourhood, one block is compared with the others first. The near copies that
-this connects need no further comparison with each other, so a flood of them costs linear work.
+If only components are wanted, a very large neighbourhood first compares one block with the
+others. The near copies that this connects need no further comparison with each other, so a flood
+of them costs linear work.
 """
 
 from fractions import Fraction
@@ -25,7 +26,7 @@ from tallymart.llm.screens import screened
 from tallymart.llm.words import shingle_sets
 from tallymart.operators.components import component_roots
 from tallymart.operators.skew import Lookup, attach
-from tallymart.sources.scratch import materialize
+from tallymart.sources.scratch import materialize, materialize_result
 
 # Up to this many blocks, comparing all their pairs is cheaper than a second round.
 FEW_BLOCKS = 12
@@ -35,14 +36,15 @@ def jaccard_join(
     docs: DataFrame,
     width: int = 5,
     threshold: float = 0.8,
-    count_links: bool = False,
+    count_links: bool = True,
     block_size: int = 2**17,
 ) -> DataFrame:
     """Link the documents whose sets of ``width``-word shingles are at least this similar.
 
-    Returns a row per ``doc_id`` with ``n_shingles`` and ``component_id``: the least id that its
-    links lead to, or its own. ``count_links`` adds ``n_links``, the documents linked to it
-    directly, at the price of comparing all blocks of a group of unequal near copies.
+    Returns a row per ``doc_id`` with ``n_shingles``, ``component_id`` (the least id that its links
+    lead to, or its own) and ``n_links`` (the documents linked to it directly). Counting those takes
+    all pairs of blocks in a group of unequal near copies, so turn ``count_links`` off where the
+    components are enough.
 
     Words stand between ASCII white space, and A to Z count as lower case. A text of fewer than
     ``width`` words is one shingle; a null or blank one has none and no links. Shingles are
@@ -50,7 +52,8 @@ def jaccard_join(
     document with the text of least hash, and other columns are ignored. ``block_size``, in
     shingles, bounds the memory of a task and changes no result.
     """
-    return _join(docs, width, threshold, count_links, block_size).drop("n_rows")
+    join = partial(_join, docs, width, threshold, count_links, block_size)
+    return materialize_result(docs.sparkSession, join).drop("n_rows")
 
 
 def drop_near_duplicates(
@@ -60,9 +63,13 @@ def drop_near_duplicates(
 
     Documents without words and rows without an id all stay, and so do all columns.
     """
-    joined = _join(docs, width, threshold, count_links=False, block_size=block_size)
-    stays = (F.col("component_id") == F.col("doc_id")).alias("stays")
-    verdicts = materialize(joined.filter(~stays | (F.col("n_rows") > 1)).select("doc_id", stays))
+
+    def ids_with_spare_rows() -> DataFrame:
+        joined = _join(docs, width, threshold, count_links=False, block_size=block_size)
+        stays = (F.col("component_id") == F.col("doc_id")).alias("stays")
+        return joined.filter(~stays | (F.col("n_rows") > 1)).select("doc_id", stays)
+
+    verdicts = materialize_result(docs.sparkSession, ids_with_spare_rows)
     named = F.isnotnull("doc_id")
     doubtful, untouched = screened(docs.filter(named), F.col("doc_id"), verdicts.select("doc_id"))
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy("version", F.to_json("row")))

@@ -73,7 +73,8 @@ def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> Toxic
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share nine tenths of their three-word shingles."""
-    return jaccard_join(read_table(spark, data_dir, "documents"), width=3, threshold=0.9)
+    docs = read_table(spark, data_dir, "documents")
+    return jaccard_join(docs, width=3, threshold=0.9, count_links=False)
 
 
 def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:

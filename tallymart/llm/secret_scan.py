@@ -51,6 +51,7 @@ COMMON_IDENTIFIERS = (
     " 0123456789 abcdefghijklmnopqrstuvwxyz"
 )
 
+MARKER = "[SECRET]"
 MIN_LENGTH = 12
 # Six bits per character, which random base64 cannot go below.
 MIN_NOVELTY = 0.75
@@ -112,7 +113,7 @@ def redact_secrets(
     docs: DataFrame,
     identifiers: bytes | None = None,
     min_novelty: float = MIN_NOVELTY,
-    marker: str = "[SECRET]",
+    marker: str = MARKER,
 ) -> DataFrame:
     """Put the marker in place of each span of :func:`scan_secrets`, once where they overlap.
 

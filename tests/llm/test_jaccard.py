@@ -79,12 +79,12 @@ def dealt_seats(monkeypatch):
 @pytest.mark.usefixtures("as_if_large")
 def test_link_counts_equal_brute_force_when_neighbourhoods_are_cut_into_blocks(spark, texts):
     docs = with_clashes(documents(spark, texts))
-    joined = jaccard_join(docs, 3, 0.8, count_links=True, block_size=4_000)
+    joined = jaccard_join(docs, 3, 0.8, block_size=4_000)
     assert rows_of(joined) == brute_force(texts, 3, Fraction(4, 5))
 
 
 def test_a_second_round_finds_the_links_that_the_first_block_misses(spark, texts, dealt_seats):
-    joined = jaccard_join(documents(spark, texts), 3, 0.8, block_size=400)
+    joined = jaccard_join(documents(spark, texts), 3, 0.8, count_links=False, block_size=400)
     assert rows_of(joined) == [row[:3] for row in brute_force(texts, 3, Fraction(4, 5))]
     assert len(dealt_seats) == 2 and dealt_seats[1]
 
@@ -93,7 +93,7 @@ def test_floods_of_near_copies_and_of_boilerplate_cost_linear_work(spark, dealt_
     original, passage = text_of("original", 100), text_of("passage", 70)
     copies = [f"{original} copy{n}" for n in range(1_000)]
     others = [f"{passage} {text_of(n, 30)}" for n in range(1_000)]
-    joined = jaccard_join(documents(spark, copies + others), block_size=5_000)
+    joined = jaccard_join(documents(spark, copies + others), count_links=False, block_size=5_000)
     assert rows_of(joined, "component_id") == [(0,)] * 1_000 + [(n,) for n in range(1_000, 2_000)]
     seats = [seat for dealt in dealt_seats for seat in dealt]
     assert sum(seat.blocks if seat.block < seat.hubs else seat.hubs for seat in seats) < 3_000
@@ -103,7 +103,7 @@ def test_a_similarity_of_exactly_the_threshold_links_and_odd_ids_are_defined(spa
     words = prose(5, 12)
     rows = [(7, " ".join(words)), (-3, " ".join(words[:11])), (9, " ".join(words[1:10]))]
     rows += [rows[0], (None, rows[0][1])]
-    joined = jaccard_join(documents(spark, rows), 3, 0.9, count_links=True)
+    joined = jaccard_join(documents(spark, rows), 3, 0.9)
     assert rows_of(joined) == [(-3, 9, -3, 1), (7, 10, -3, 1), (9, 7, 9, 0)]
 
 
