@@ -12,7 +12,7 @@ from tallymart.llm.decontamination import drop_contaminated
 from tallymart.llm.jaccard import drop_near_duplicates
 from tallymart.llm.mixing import mix_sources
 from tallymart.llm.queries import read_table, toxicity_model
-from tallymart.llm.secret_scan import redact_secrets
+from tallymart.llm.secret_scan import MARKER, redact_secrets
 from tallymart.llm.toxicity import drop_toxic
 from tallymart.sources.scratch import materialize
 
@@ -33,8 +33,9 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, replace its secrets by a marker, and bring ``n_chars`` up to date."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Keep every row, replace its secrets by a marker, and recount ``n_chars`` where one is."""
+    n_chars = F.when(F.col("text").contains(MARKER), F.length("text")).otherwise(F.col("n_chars"))
+    return redact_secrets(docs).withColumn("n_chars", n_chars)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
