@@ -76,15 +76,14 @@ def _history(monthly: DataFrame, half_life: float) -> DataFrame:
     early sale nor the pause after it is taken for trade.
     """
     age, count = F.col("age"), F.col("sale_count")
+    fading = F.pow(0.5, (age - monthly.agg(F.min(age)).scalar()) / half_life)
     calendar = monthly.groupBy("age").agg(F.sum(count).alias("all_sales"))
-    spans = monthly.groupBy("group").agg(
-        F.max(age).alias("first"), F.min(age).alias("last"), F.avg(count).alias("typical")
-    )
+    spans = monthly.groupBy("group").agg(F.max(age).alias("first"), F.avg(count).alias("typical"))
     timeline = Window.partitionBy("group").orderBy(-age)
     year_before = timeline.rangeBetween(-12, -12)
     return (
         spans.withColumn("age", F.explode(F.sequence(F.lit(1), "first")))
-        .join(calendar, "age")
+        .join(calendar.withColumn("fading", fading), "age")
         .join(monthly, ["group", "age"], "left")
         .select(
             "group",
@@ -93,7 +92,7 @@ def _history(monthly: DataFrame, half_life: float) -> DataFrame:
             F.zeroifnull(count).alias("sales"),
             F.zeroifnull("net_revenue").cast("double").alias("net"),
             F.least(F.sum(count).over(timeline) / F.col("typical"), F.lit(1.0)).alias("maturity"),
-            F.pow(0.5, (age - F.col("last")) / half_life).alias("fading"),
+            "fading",
         )
         .withColumn("weight", F.col("fading") * F.col("maturity") * F.col("all_sales"))
         .withColumn("before", F.max(F.struct("net", "sales", "maturity")).over(year_before))
@@ -125,41 +124,45 @@ def _weighted_mean(amount: Column, base: Column | int = 1) -> Column:
     return ratio(F.sum(weight * amount), F.sum(weight * base))
 
 
-def _carried(ahead: int) -> Column:
-    """What growth makes of a month's net revenue by a coming month."""
-    return F.col("net") * F.pow(F.coalesce("growth", F.lit(1.0)), (F.col("age") + ahead) / 12)
+def _grown(months: Column | int) -> Column:
+    """What ``growth`` multiplies by in so many months, held finite even over centuries."""
+    return F.exp(F.least(F.zeroifnull(F.log("growth")) * months / 12, F.lit(200.0)))
+
+
+def _without_growth(history: DataFrame) -> DataFrame:
+    """Carry each month to the cutoff as ``flat``. The more that inflates it, the less it weighs."""
+    factor = _grown(F.col("age"))
+    weight = F.col("weight") / F.greatest(factor, F.lit(1.0))
+    ahead = F.pmod(-F.col("age"), 12)
+    return history.withColumns({"flat": F.col("net") * factor, "weight": weight, "ahead": ahead})
 
 
 def _own_forecasts(history: DataFrame, months: int) -> DataFrame:
-    same_months = (F.when((F.col("age") + n) % 12 == 0, _carried(n)) for n in range(months))
-    error = F.max("noise") / (F.sum("fading") / 12)
+    forecasts = (
+        _weighted_mean(F.when(F.col("ahead") == ahead, F.col("flat"))) * _grown(ahead)
+        for ahead in range(months)
+    )
+    error = F.try_divide(F.max("noise"), F.sum("fading") / 12)
     return (
-        history.join(_growth(history, "group"), "group", "left")
-        .groupBy("group")
+        _without_growth(history.join(_growth(history, "group"), "group", "left"))
+        .groupBy("group", "growth")
         .agg(
-            F.array(*map(_weighted_mean, same_months)).alias("own"),
+            F.array(*forecasts).alias("own"),
             (OWN_CHARACTER**2 / (OWN_CHARACTER**2 + error)).alias("trust"),
         )
+        .drop("growth")
     )
 
 
 def _shared_forecasts(history: DataFrame, months: int) -> DataFrame:
     """Fit a level per group and a factor per month of the year in turn, with growth taken out."""
-    flat = history.withColumn("growth", _growth(history).select("growth").scalar())
-    flat = flat.withColumns({"flat": _carried(0), "ahead": F.pmod(-F.col("age"), 12)})
+    growth = _growth(history).first().growth
+    flat = _without_growth(history.withColumn("growth", F.lit(growth).cast("double")))
     levels = flat.groupBy("group").agg(_weighted_mean(F.col("flat")).alias("level"))
     factor = _weighted_mean(F.col("flat"), F.col("level")).alias("factor")
     seasons = flat.join(levels, "group").groupBy("ahead").agg(factor)
-    factors = F.map_from_entries(F.collect_list(F.struct("ahead", "factor")))
-
-    def season(factors: Column, ahead: Column) -> Column:
-        return F.coalesce(F.try_element_at(factors, ahead), F.lit(1.0))
-
-    level = F.zeroifnull(_weighted_mean(F.col("flat"), season(F.col("factors"), F.col("ahead"))))
-    growth = F.coalesce(F.first("growth"), F.lit(1.0))
-    forecasts = (
-        level * season(F.first("factors"), F.lit(ahead)) * F.pow(growth, ahead / 12)
-        for ahead in range(months)
-    )
-    seasonal = flat.withColumn("factors", seasons.agg(factors).scalar())
-    return seasonal.groupBy("group").agg(F.array(*forecasts).alias("shared"))
+    factors = dict(seasons.dropna().collect())
+    season = F.lit([factors.get(ahead, 1.0) for ahead in range(12)])
+    level = F.zeroifnull(_weighted_mean(F.col("flat"), season[F.col("ahead")]))
+    forecasts = (level * season[ahead] * _grown(ahead) for ahead in range(months))
+    return flat.groupBy("group", "growth").agg(F.array(*forecasts).alias("shared")).drop("growth")

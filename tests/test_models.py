@@ -261,6 +261,12 @@ def test_a_late_start_is_not_taken_for_growth_at_any_volume(spark, tmp_path, cop
     assert amounts == pytest.approx([100] * 6 + [300] * 6)
 
 
+def test_a_sale_dated_centuries_ago_does_not_swamp_fast_growth(spark, tmp_path):
+    totals = {("TOYS", n): 100 * 3 ** (n // 12) for n in range(42)} | {("TOYS", -12_006): 100}
+    forecasts = forecast_category_revenue(spark, monthly_sales(tmp_path, totals))
+    assert [row[-1] for row in rows_of(forecasts)] == pytest.approx([2_700] * 6)
+
+
 def test_a_forecast_starts_on_the_first_of_a_month(spark, empty_dir):
     with pytest.raises(ValueError, match="first of a month"):
         forecast_category_revenue(spark, empty_dir, cutoff=day("2023-07-02"))
