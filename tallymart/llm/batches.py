@@ -20,6 +20,8 @@ from tallymart.sources.scratch import new_folder
 # A task's working memory is a small multiple of a slice, or of its longest text if that is more.
 SLICE_BYTES = 2**21
 ROW_BYTES = 128
+# Batches lie outside the JVM's heap, several times over, and by default hold up to 64 MB each.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**20
 # A task hands its running totals to Spark once they hold this many keys.
 TALLY_KEYS = 2**20
 
@@ -27,7 +29,14 @@ PACKAGE = Path(__file__).resolve().parent.parent
 ARCHIVE = "tallymart-executors.zip"
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_session(spark: SparkSession) -> None:
+    """Keep Arrow batches small, unless the session says otherwise, and ship the library."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Make the library importable on the executors, once per application."""
     context = spark.sparkContext
     if not PACKAGE.is_dir() or any(path.endswith(ARCHIVE) for path in context.listFiles):
@@ -61,7 +70,7 @@ def with_fields(docs: DataFrame, compute: Callable[[pa.Array], Sequence], fields
 
     Input columns of the same names are replaced, and the others never leave the JVM.
     """
-    ship_package(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     struct = StructType.fromDDL(fields)
     schema = to_arrow_schema(struct)
 
@@ -82,7 +91,7 @@ def tally(
 
     The first of the ``fields`` is the key. Each task sums its own slices before the shuffle.
     """
-    ship_package(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     struct = StructType.fromDDL(fields)
     schema = to_arrow_schema(struct)
     key, *amounts = struct.names
@@ -123,4 +132,7 @@ def distinct(values: np.ndarray) -> np.ndarray:
 def _slices(texts: pa.Array) -> Iterator[slice]:
     ends = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64) + ROW_BYTES)
     cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1
-    return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)]))
+    for start, end in pairwise([0, *cuts.tolist(), len(texts)]):
+        yield slice(start, end)
+        # Workers are reused, and Arrow's allocator would keep their peak for good.
+        pa.default_memory_pool().release_unused()

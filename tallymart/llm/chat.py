@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallymart.llm.batches import ship_package, whole_text
+from tallymart.llm.batches import prepare_session, whole_text
 from tallymart.operators.sequences import running_totals
 from tallymart.operators.skew import Lookup, attach
 from tallymart.sources.scratch import materialize
@@ -102,7 +102,7 @@ def format_chats(
     """
     if part_bytes < 1 or not all(0 <= cost < math.inf for cost in costs):
         raise ValueError("part_bytes must be positive, and costs finite and not negative")
-    ship_package(turns.sparkSession)
+    prepare_session(turns.sparkSession)
     turns = turns.select(
         F.struct("conv_id").alias("chat"),
         F.isnull("turn").alias("unnumbered"),

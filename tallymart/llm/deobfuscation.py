@@ -91,11 +91,11 @@ class Decoder:
 
     @cached_property
     def _recall(self):
-        return lru_cache(maxsize=2**16)(self._decode)
+        return lru_cache(maxsize=2**14)(self._decode)
 
     @cached_property
     def _step(self):
-        return lru_cache(maxsize=2**17)(self._transition)
+        return lru_cache(maxsize=2**15)(self._transition)
 
     def _decode(self, observed: str) -> str:
         """Viterbi: per model context, the cheapest path so far as a linked list of readings."""

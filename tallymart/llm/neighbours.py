@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymart.llm.batches import ship_package
+from tallymart.llm.batches import prepare_session
 from tallymart.sources.scratch import materialize
 
 MAX_PROBES = 256
@@ -89,7 +89,7 @@ def build_index(
     """
     if not 0 < target_recall <= 1 or min(k, tables, sample_queries) < 1:
         raise ValueError("counts must be positive, and the recall above 0 and at most 1")
-    ship_package(vectors.sparkSession)
+    prepare_session(vectors.sparkSession)
     vectors = _usable(vectors)
     count, dimension = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
     sample = materialize(vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_queries))
@@ -228,7 +228,7 @@ def _best(
     rows: DataFrame, queries: DataFrame, k: int, choose: Chooser, shard_rows: int, block_rows: int
 ) -> DataFrame:
     """Score the chosen rows of every shard for every block of queries, and merge the best."""
-    ship_package(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     counts = {"shard": rows.count() // shard_rows + 1, "block": queries.count() // block_rows + 1}
 
     def dealt(side: DataFrame, own: str, other: str):
