@@ -84,7 +84,10 @@ def source_rates(
         named = (F.when(F.col("source").eqNullSafe(name), float(w)) for name, w in weights.items())
         wanted = F.coalesce(*named, wanted)
     sizes = sizes.withColumn("wanted", F.when(F.col("size") > 0, wanted))
-    share = F.zeroifnull(F.try_divide("wanted", sizes.agg(F.sum("wanted")).scalar()))
+    # A sum of doubles would depend on their order, and with it the rates and perhaps a count.
+    unit = 2.0 ** math.frexp(sizes.agg(F.max("wanted")).first()[0] or 1)[1]
+    total = F.sum((F.col("wanted") / unit).cast("decimal(25, 24)")).cast("double") * unit
+    share = F.zeroifnull(F.try_divide("wanted", sizes.agg(total).scalar()))
     rate = F.zeroifnull(F.try_divide(share * epochs * sizes.agg(F.sum("size")).scalar(), "size"))
     return sizes.select("source", "size", share.alias("target_weight"), rate.alias("rate"))
 
