@@ -132,10 +132,9 @@ def query(folder, sql):
     """Run DuckDB SQL over the input tables in a folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in INPUT_TABLES:
-            path = Path(folder) / f"{name}.parquet"
+        for path in (path for path in Path(folder).glob("*.parquet") if path.stem in sql):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).to_view(name)
+            connection.read_parquet(str(files)).to_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
