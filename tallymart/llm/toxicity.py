@@ -1,10 +1,12 @@
 """Scoring toxicity on text whose disguised words have been restored.
 
-The classifier is a noisy OR: each cue, a word or the beginning of one, has its own chance of
-making a text toxic. Unlike an average over words, that does not fade in a long text.
+A cue is a word, or the beginning of one, and weighs what it adds to the log odds of toxicity.
+The classifier is a logistic regression on a text's few heaviest words and its length. So a word
+that also has an innocent use needs others beside it, while a plain insult is enough in any text.
 """
 
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -20,19 +22,58 @@ from tallymart.sources.scratch import materialize
 
 # Beginnings of these lengths are cues too, so that unseen forms of a word are caught.
 STEM_LENGTHS = (4, 5, 6, 7)
-# A cue that may be chance is discounted by half a toxic text, which silences it unless it explains
-# some alone. One that cannot be chance is credited a quarter, even if others explain its texts.
-DISCOUNT, CREDIT = 0.5, 0.25
-FITTING_ROUNDS = 60
+# The classifier reads the weights of this many of a text's heaviest words.
+WITNESSES = 3
+# Before their counts are seen, this many of all cues tried are expected to be more than chance.
+EXPECTED_CUES = 30
+# A lighter cue is taken for chance.
+MIN_WEIGHT = 0.1
+# A cue whose texts are toxic this often needs no other beside it.
+DECISIVE_SHARE = 0.97
+# Without examples, toxicity is rare and the heaviest word decides. The fit is drawn towards that.
+PRIOR_COEFFICIENTS = np.array([-4.0, 1.0, *[0.0] * WITNESSES])
+PRIOR_STRENGTH = 0.3
+FITTING_ROUNDS = 25
 
 
 class ToxicityModel(NamedTuple):
-    """The decoder, the cues with their strengths, and the chance of toxicity without any cue."""
+    """The decoder, the cues with their weights and least scores, and the regression.
+
+    No text counts as longer than the ``longest`` example, past which nothing has been learned.
+    """
 
     decoder: Decoder
     cues: pa.Array
-    strengths: np.ndarray
-    background: float
+    weights: np.ndarray
+    floors: np.ndarray
+    coefficients: np.ndarray
+    longest: int
+
+
+class _CueCounts(NamedTuple):
+    """Each cue's examples and toxic ones, the ``usual`` share of those, and all cues ``tried``."""
+
+    texts: np.ndarray
+    toxic: np.ndarray
+    usual: float
+    tried: int
+
+    def shares(self) -> np.ndarray:
+        return (self.toxic + self.usual) / (self.texts + 1)
+
+    def weights(self) -> np.ndarray:
+        """The log odds ratio of each cue, times the belief that it is not chance."""
+        clean, shares = self.texts - self.toxic, self.shares()
+        evidence = self.toxic * np.log(self.toxic / self.texts / self.usual)
+        evidence += clean * np.log(np.maximum(clean, 1) / self.texts / (1 - self.usual))
+        odds_ratio = shares / (1 - shares) * (1 - self.usual) / self.usual
+        weights = np.log(odds_ratio) / (1 + self.tried / EXPECTED_CUES * np.exp(-evidence))
+        return np.where(weights >= MIN_WEIGHT, weights, 0.0)
+
+    def without_one(self, is_toxic: bool) -> "_CueCounts":
+        """The counts less one example of this kind, for the cues that have one."""
+        toxic = self.toxic - is_toxic
+        return self._replace(texts=np.maximum(self.texts - 1, toxic), toxic=toxic)
 
 
 def train_toxicity(
@@ -55,17 +96,27 @@ def train_toxicity(
     restored = restore_texts(examples, decoder)
     examples = materialize(restored.select("doc_id", "toxic", F.col("restored").alias("text")))
     examples = examples.join(F.broadcast(_near_copies(examples)), "doc_id", "left_anti")
-    cues, beliefs = _likely_cues(examples, max_cues)
+    cues, counts = _likely_cues(examples, max_cues)
 
-    def cues_of(texts: pa.Array) -> list[pa.Array]:
-        return [lists_by_row(*_cues_in(texts, cues), len(texts))]
+    def described(is_toxic: bool) -> DataFrame:
+        # An example is weighed by the counts of the others, as a new text will be.
+        weights = counts.without_one(is_toxic).weights()
 
-    found = with_fields(examples, cues_of, "cues array<int>").drop("text").toArrow()
-    found = found.sort_by("doc_id")
-    strengths, background = _fit_noisy_or(
-        found["cues"].combine_chunks(), found["toxic"].to_numpy(), beliefs
-    )
-    return ToxicityModel(decoder, cues.filter(strengths > 0), strengths[strengths > 0], background)
+        def weighed(texts: pa.Array) -> list:
+            witnesses, lengths, *_ = _weigh(texts, cues, weights)
+            return [list(witnesses), lengths]
+
+        alike = examples.filter(F.col("toxic") == is_toxic)
+        return with_fields(alike, weighed, "witnesses array<double>, length long").drop("text")
+
+    found = described(True).union(described(False)).toArrow().sort_by("doc_id")
+    witnesses = pc.list_flatten(found["witnesses"]).to_numpy().reshape(-1, WITNESSES)
+    lengths = found["length"].to_numpy()
+    coefficients = _fit_regression(_features(witnesses, lengths), found["toxic"].to_numpy())
+    weights, shares = counts.weights(), counts.shares()
+    floors, kept = np.where(shares >= DECISIVE_SHARE, shares, 0.0), weights > 0
+    learned = cues.filter(kept), weights[kept], floors[kept]
+    return ToxicityModel(decoder, *learned, coefficients, int(lengths.max(initial=0)))
 
 
 def restore_texts(docs: DataFrame, decoder: Decoder) -> DataFrame:
@@ -78,14 +129,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add the ``score``, the chance that the restored text is toxic, and the ``cues`` found in it.
 
     Only the text counts, so every row is scored, repeated or without an id, and equal texts tie.
-    A null or empty text gets the background chance. Input columns of the two names are replaced.
+    A null or empty text scores like any without cues. Input columns of the two names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def scored(texts: pa.Array) -> list:
-        decoder, cues, strengths, background = shared.value
-        rows, found = _cues_in(decoder.restore(texts), cues)
-        score = _noisy_or(rows, strengths[found], background, len(texts))
+        decoder, cues, weights, floors, coefficients, longest = shared.value
+        witnesses, lengths, rows, found = _weigh(decoder.restore(texts), cues, weights)
+        score = _chance(_features(witnesses, np.minimum(lengths, longest)), coefficients)
+        np.maximum.at(score, rows, floors[found])
         return [score, lists_by_row(rows, cues.take(found), len(texts))]
 
     return with_fields(docs, scored, "score double, cues array<string>")
@@ -113,13 +165,29 @@ def _holders(rows: np.ndarray, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return pairs >> 32, pairs.astype(np.int32)
 
 
-def _cues_in(texts: pa.Array, cues: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _weigh(texts: pa.Array, cues: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The weights of each text's heaviest words, its length, and the pairs of text and cue.
+
+    A word counts as the heaviest of its cues, and does so each time that it is used.
+    """
     words = plain_words(texts)
     forms = _cue_forms(words.vocabulary)
-    numbers = np.stack([pc.index_in(form, cues).fill_null(-1).to_numpy() for form in forms], axis=1)
-    telling = (numbers >= 0).any(axis=1)[words.codes]
-    rows = words.rows[telling].repeat(numbers.shape[1])
-    return _holders(rows, numbers[words.codes[telling]].ravel())
+    numbers = np.stack([pc.index_in(form, cues).fill_null(-1).to_numpy() for form in forms])
+    weights = np.append(weights, 0.0)
+    heaviest = np.choose(weights[numbers].argmax(axis=0), numbers)
+    telling = (weights[heaviest] > 0)[words.codes]
+    rows, found = words.rows[telling], heaviest[words.codes[telling]]
+    ranked = weights[found][np.lexsort((-weights[found], rows))]
+    places = np.arange(len(rows)) - rows.searchsorted(rows)
+    witnesses, heard = np.zeros((len(texts), WITNESSES)), places < WITNESSES
+    witnesses[rows[heard], places[heard]] = ranked[heard]
+    return witnesses, np.bincount(words.rows, minlength=len(texts)), *_holders(rows, found)
+
+
+def _features(witnesses: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A constant, the witnesses' weights, and how far the length of the text dilutes them."""
+    dilution = -np.log1p(lengths) * np.minimum(witnesses[:, 0], 1)
+    return np.column_stack([np.ones(len(lengths)), witnesses, dilution])
 
 
 def _count_cues(texts: pa.Array, toxic: pa.Array) -> list[pa.Array]:
@@ -148,8 +216,8 @@ def _near_copies(examples: DataFrame) -> DataFrame:
     return materialize(holders.filter("doc_id != first").select("doc_id"))
 
 
-def _likely_cues(examples: DataFrame, max_cues: int) -> tuple[pa.Array, np.ndarray]:
-    """The cues that go with toxicity by likelihood ratio, and the belief that it is not chance."""
+def _likely_cues(examples: DataFrame, max_cues: int) -> tuple[pa.Array, _CueCounts]:
+    """The cues that go most clearly with toxicity by likelihood ratio, and their counts."""
     counts = tally(examples, _count_cues, "cue string, texts long, toxic long", F.col("toxic"))
     counts = materialize(counts.filter("texts > 1"))
     tried, texts, toxic = counts.agg(F.count("*"), F.sum("texts"), F.sum("toxic")).fillna(0).first()
@@ -158,26 +226,36 @@ def _likely_cues(examples: DataFrame, max_cues: int) -> tuple[pa.Array, np.ndarr
         (F.col("texts") - F.col("toxic")) * F.log((1 - share) / (1 - usual))
     )
     likely = counts.filter((F.col("toxic") > 1) & (share > usual + (1 - usual) / 3))
-    best = likely.orderBy(evidence.desc(), "cue").limit(max_cues)
-    best = best.select("cue", (1 / (1 + tried * F.exp(-evidence))).alias("belief")).toArrow()
-    return best["cue"].combine_chunks(), best["belief"].to_numpy()
-
-
-def _noisy_or(rows: np.ndarray, strengths: np.ndarray, background: float, count: int) -> np.ndarray:
-    return 1 - (1 - background) * np.exp(np.bincount(rows, np.log1p(-strengths), count))
-
-
-def _fit_noisy_or(
-    found: pa.ListArray, is_toxic: np.ndarray, beliefs: np.ndarray
-) -> tuple[np.ndarray, float]:
-    """Expectation maximisation: share the blame for each toxic text among its cues."""
-    rows, cues = pc.list_parent_indices(found).to_numpy(), found.flatten().to_numpy()
-    cue_count, prior = len(beliefs), beliefs * CREDIT - (1 - beliefs) * DISCOUNT
-    holders = np.bincount(cues, minlength=cue_count)
-    strengths, background = np.bincount(cues, is_toxic[rows], cue_count) / (holders + 10), 0.01
-    for _ in range(FITTING_ROUNDS):
-        blame = is_toxic / _noisy_or(rows, strengths[cues], background, len(is_toxic))
-        caused = strengths * np.bincount(cues, blame[rows], cue_count)
-        strengths = np.maximum(caused + prior, 0) / (holders + 1)
-        background = (background * blame.sum() + 0.01) / (len(is_toxic) + 1)
-    return strengths, float(background)
+    best = likely.orderBy(evidence.desc(), "cue").limit(max_cues).toArrow()
+    held = (best[name].to_numpy() for name in ("texts", "toxic"))
+    return best["cue"].combine_chunks(), _CueCounts(*held, usual, tried)
+
+
+def _chance(features: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
+    # Unlike a matrix product, this rounds equal rows alike, so that equal texts tie.
+    return np.exp(-np.logaddexp(0, -(features * coefficients).sum(axis=1)))
+
+
+def _loss(
+    features: np.ndarray, is_toxic: np.ndarray, prior: np.ndarray, coefficients: np.ndarray
+) -> float:
+    misfit = np.logaddexp(0, np.where(is_toxic, -1, 1) * (features @ coefficients)).sum()
+    return misfit + PRIOR_STRENGTH / 2 * np.square(coefficients - prior).sum()
+
+
+def _fit_regression(features: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
+    """Damped Newton steps. A feature that would count the wrong way round is left out."""
+    used = np.ones(len(PRIOR_COEFFICIENTS), bool)
+    while True:
+        inputs, prior = features * used, PRIOR_COEFFICIENTS * used
+        coefficients = prior
+        for _ in range(FITTING_ROUNDS):
+            chance = _chance(inputs, coefficients)
+            slope = inputs.T @ (is_toxic - chance) + PRIOR_STRENGTH * (prior - coefficients)
+            curvature = inputs.T * (chance * (1 - chance)) @ inputs
+            step = np.linalg.solve(curvature + PRIOR_STRENGTH * np.eye(len(used)), slope)
+            tries = (coefficients + step / 2**halvings for halvings in range(8))
+            coefficients = min(tries, key=partial(_loss, inputs, is_toxic, prior))
+        if coefficients[1:].min() >= 0:
+            return coefficients
+        used[1 + coefficients[1:].argmin()] = False

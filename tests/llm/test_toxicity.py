@@ -86,6 +86,33 @@ def test_copies_of_one_toxic_text_do_not_turn_its_other_words_into_cues(spark):
     assert rows_of(drop_toxic(documents(spark, ["zebra", "idiot"]), model)) == [(0, "zebra")]
 
 
+def test_a_word_with_an_innocent_use_needs_company_and_a_plain_insult_does_not(spark):
+    doubtful = ("trash", "clown", "snake", "sheep")
+    endings = [
+        *(f"{doubtful[n % 4]} {doubtful[n // 4 % 4]} {doubtful[n // 16 % 4]}" for n in range(64)),
+        *["idiot idiot"] * 40,
+        *doubtful * 6,
+        *[""] * 500,
+    ]
+    texts = [f"{text_of(n, 30)} {ending}" for n, ending in enumerate(endings)]
+    labels = [(n, int(n < 104)) for n in range(len(texts))]
+    model = train_toxicity(documents(spark, texts), frame(spark, LABELS, labels))
+    new = [
+        f"{text_of('once', 30)} trash",
+        f"{text_of('thrice', 30)} tr4sh c l o w n snaaaake",
+        f"{text_of('long', 50_000)} idiot",
+    ]
+    assert rows_of(drop_toxic(documents(spark, new), model), "doc_id") == [(0,)]
+
+
+def test_labels_of_one_kind_give_scores_between_zero_and_one(spark):
+    docs = documents(spark, [text_of(n, 30) for n in range(20)])
+    for label in (0, 1):
+        model = train_toxicity(docs, frame(spark, LABELS, [(n, label) for n in range(20)]))
+        scores = [score for (score,) in rows_of(score_toxicity(docs, model), "score")]
+        assert all(0 < score < 1 and round(score) == label for score in scores)
+
+
 def test_held_out_sample_labels_are_predicted(spark, sample_dir):
     # The smaller sample holds out only six toxic documents, too few to measure by.
     data_dir = str(Path(sample_dir).with_name("sf0.1"))
@@ -95,5 +122,5 @@ def test_held_out_sample_labels_are_predicted(spark, sample_dir):
     held = [(row.toxic, scored[row.doc_id]) for row in labels if scored[row.doc_id]["held_out"]]
     caught = [row["predicted"] for toxic, row in held if toxic]
     wronged = [row["predicted"] for toxic, row in held if not toxic]
-    assert sum(caught) >= 0.88 * len(caught)
-    assert sum(wronged) <= 0.01 * len(wronged)
+    assert sum(caught) >= 0.92 * len(caught)
+    assert sum(wronged) <= 0.005 * len(wronged)
