@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallymart.llm.columns import other_columns, whole_text
 from tallymart.sources.folders import locate
 from tallymart.sources.scratch import new_folder
 
@@ -54,17 +55,6 @@ def _ship_package(spark: SparkSession) -> None:
     context.addPyFile(files.makeQualified(location).toString())
 
 
-def whole_text() -> Column:
-    """The ``text`` column with null as empty, and invalid UTF-8 as replacement characters."""
-    return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
-
-
-def other_columns(rows: DataFrame, replaced: Sequence[str]) -> list[Column]:
-    """The columns of the rows, whatever their names, but for those about to be replaced."""
-    kept = (name for name in rows.columns if name.lower() not in replaced)
-    return [F.col("`" + name.replace("`", "``") + "`") for name in kept]
-
-
 def with_fields(docs: DataFrame, compute: Callable[[pa.Array], Sequence], fields: str) -> DataFrame:
     """Add the ``fields``, which ``compute`` returns as one array each for an array of texts.
 

@@ -15,7 +15,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallymart.llm.batches import prepare_session, whole_text
+from tallymart.llm.batches import prepare_session
+from tallymart.llm.columns import whole_text
 from tallymart.operators.sequences import running_totals
 from tallymart.operators.skew import Lookup, attach
 from tallymart.sources.scratch import materialize

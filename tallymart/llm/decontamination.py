@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymart.llm.batches import lists_by_row, whole_text, with_fields
+from tallymart.llm.batches import lists_by_row, with_fields
+from tallymart.llm.columns import whole_text
 from tallymart.llm.screens import HashScreen, screened
 from tallymart.llm.words import ODD_MULTIPLIER, plain_words, shingle_hashes
 from tallymart.operators.skew import Lookup, attach

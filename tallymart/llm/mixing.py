@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.llm.batches import other_columns
+from tallymart.llm.columns import other_columns
 from tallymart.llm.gamma import log_gamma
 from tallymart.operators.skew import Lookup, attach, shuffle_width
 from tallymart.sources.scratch import materialize
