@@ -16,4 +16,6 @@ def sample_texts(sample_dir):
 
 @pytest.fixture(scope="session")
 def tokenizer_file():
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.fail(f"set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}", pytrace=False)
     return str(Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
