@@ -1,5 +1,6 @@
 """Joining a large table to others when one key may hold a large share of its rows."""
 
+import math
 import re
 from collections.abc import Sequence
 from itertools import groupby
@@ -17,6 +18,9 @@ from tallymart.sources.scratch import materialize
 PIECES_PER_TASK = 8
 PROBE_FRACTION = 0.01
 
+# A task can sum this many rows in memory even if each is a group of its own.
+ROWS_PER_TASK = 500_000
+
 # A right or full join would return the salted copies of an unmatched row.
 JOIN_TYPES = ("left", "inner", "left_semi", "left_anti")
 BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
@@ -35,6 +39,15 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(rows: DataFrame, multiplied_to: int) -> int:
+    """The number of tasks in which to sum rows that a join or explode turns into so many.
+
+    Spark sizes a task by the bytes that it reads, whatever it makes of them.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(multiplied_to / ROWS_PER_TASK))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark puts the table's size within the session's broadcast threshold."""
     setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from tallymart.functions import measures as m
 from tallymart.functions.money import discount_or_zero
 from tallymart.functions.rows import is_grouped_by
-from tallymart.operators.shaping import union_all, with_constants
+from tallymart.operators.shaping import union_all
+from tallymart.operators.skew import tasks_for
 from tallymart.reports.condensed import condense, condensed_order_count, with_order_spread
-from tallymart.reports.selections import per_selection
+from tallymart.reports.selections import per_selection, selected_order_count
 from tallymart.reports.slicers import CLEAR, SLICER_COLUMNS, Slicers
 from tallymart.reports.view import ALL_ATTRIBUTES, FLAT_SALES, flat_sales_label
-from tallymart.schemas import FACT_SALES
+from tallymart.schemas import FACT_SALES, SALE_KEY
 from tallymart.session import concurrently
 from tallymart.sources.scratch import materialize, scratch_scope
 from tallymart.sources.warehouse import Tables, Warehouse
@@ -52,22 +53,21 @@ def sliced_dashboard_measures(star: Tables) -> DataFrame:
     """The same for every saved ``selection_id``, with a total even where it matches nothing.
 
     Sales are summed per group and combination of the filters' values first, and only those sums
-    are repeated for the selections that they pass.
+    are repeated for the selections that they pass. Both steps multiply rows, so both take more
+    tasks for more sales, rather than larger ones.
     """
-    groups = (
-        F.struct(
-            F.lit(name).alias("grain"),
-            *(F.when(F.lit(key in grain), F.col(key)).alias(key) for key in GROUP_COLUMNS),
-        )
-        for name, grain in GRAINS.items()
+    sales = _dashboard_sales(star, *SLICER_COLUMNS)
+    sales = sales.repartition(tasks_for(sales, star["fact_sales"].count() * len(GRAINS)), *SALE_KEY)
+    grouped = sales.withColumn("group", F.explode(F.array(*map(_group_at, GRAINS))))
+    amounts = ["total_price", "net_revenue", "profit"]
+    totals = condense(grouped, [*SLICER_COLUMNS, "group"], amounts)
+    return (
+        per_selection(totals, star["slicer_selections"], amounts, by=["group"])
+        .groupBy("selection_id", "group")
+        .agg(m.revenue(), m.net_revenue(), m.profit(), selected_order_count())
+        .select("selection_id", "group.*", *MEASURES)
+        .fillna({"grain": "total"})
     )
-    sales = _dashboard_sales(star, *SLICER_COLUMNS).withColumn("group", F.explode(F.array(*groups)))
-    totals = condense(sales, [*SLICER_COLUMNS, "group"], ["total_price", "net_revenue", "profit"])
-    selections = star["slicer_selections"]
-    passing = per_selection(totals, selections).drop(*SLICER_COLUMNS).select("*", "group.*")
-    nothing = with_constants(selections.select("selection_id"), grain="total")
-    every = union_all([passing.drop("group"), nothing])
-    return every.groupBy("selection_id", "grain", *GROUP_COLUMNS).agg(*_measures())
 
 
 def refresh_dashboard(
@@ -107,6 +107,14 @@ def _dashboard_sales(star: Tables, *attributes: str, slicers: Slicers = CLEAR) -
     return with_order_spread(star, *attributes, slicers=slicers).withColumn("discount", discount)
 
 
+def _group_at(grain: str) -> Column:
+    """A sale's group at the grain. The total is the null group, which every selection has."""
+    if not (keys := GRAINS[grain]):
+        return F.lit(None)
+    values = (F.when(F.lit(key in keys), F.col(key)).alias(key) for key in GROUP_COLUMNS)
+    return F.struct(F.lit(grain).alias("grain"), *values)
+
+
 def _measures() -> list[Column]:
     return [m.revenue(), m.net_revenue(), m.profit(), condensed_order_count()]
 

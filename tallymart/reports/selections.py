@@ -4,34 +4,66 @@ A ``cell`` is one combination of year, category, state and region. Sales are sum
 first, so that filters are evaluated on cells rather than on sales.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.functions import measures as m
 from tallymart.operators.joins import lookup_join
 from tallymart.operators.ranking import top_bottom
+from tallymart.operators.shaping import union_all
+from tallymart.operators.skew import PIECES_PER_TASK, fits_broadcast, tasks_for
 from tallymart.reports.condensed import condense, condensed_order_count, with_order_spread
 from tallymart.reports.slicers import SLICER_COLUMNS, comparable, cube_grain
 from tallymart.reports.view import sales_with, with_member_name
 from tallymart.sources.scratch import materialize
 from tallymart.sources.warehouse import Warehouse
 
+# Totals take far more room in a shuffle's buffer than in a file. Spark gives a task only so many
+# files, 32 by default, so short ones bound the rows that it reads however well they compress.
+TOTALS_PER_FILE = 50_000
+
 
-def per_selection(totals: DataFrame, selections: DataFrame) -> DataFrame:
-    """Repeat rows that carry the four slicer columns for each ``selection_id`` that they pass."""
-    totals = materialize(totals).withColumn("cell", F.struct(*SLICER_COLUMNS))
-    passing = materialize(_passing_cells(totals.select("cell").distinct(), selections))
-    return lookup_join(totals, passing, "cell", ["selection_id"]).drop("cell")
+def per_selection(
+    totals: DataFrame, selections: DataFrame, amounts: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
+    """Subtotals of rows with the four slicer columns, for each ``selection_id`` that they pass.
+
+    They add up per selection and ``by`` without another shuffle, in as many tasks as their number
+    calls for. Condensed sales also give an ``order_count``, which adds up likewise. Each selection
+    has one row of nulls besides, so that it has its null group even if nothing passes it.
+    """
+    totals = materialize(totals, rows_per_file=TOTALS_PER_FILE)
+    totals = totals.withColumn("cell", F.struct(*SLICER_COLUMNS))
+    cells = totals.groupBy("cell").agg(F.count("*").alias("size"))
+    passing = materialize(_passing_cells(cells, selections))
+    tasks = tasks_for(totals, passing.agg(F.zeroifnull(F.sum("size"))).first()[0])
+    keys, sums = list(by), [F.sum(name).alias(name) for name in amounts]
+    if "split_order" in totals.columns:
+        # Lots spread a large group over the tasks. An order lies in one, and so counts once.
+        lot = F.pmod(F.xxhash64("split_order"), F.lit(tasks * PIECES_PER_TASK))
+        totals = totals.withColumn("lot", lot)
+        keys, sums = [*keys, "lot"], [*sums, condensed_order_count()]
+    repeated = _repeat(totals, passing.drop("size"), tasks, keys)
+    subtotals = repeated.groupBy("selection_id", *keys).agg(*sums).drop("lot")
+    every = union_all([subtotals, selections.select("selection_id")])
+    return every.repartition(tasks, "selection_id", *by)
+
+
+def selected_order_count() -> Column:
+    """The exact number of orders among the subtotals of one selection and group."""
+    return F.zeroifnull(F.sum("order_count")).alias("order_count")
 
 
 def sliced_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline measures under every saved filter state, even one that matches nothing."""
     star = Warehouse(spark, data_dir)
-    selections, orders = star["slicer_selections"], condensed_order_count()
-    sales = with_order_spread(star, *SLICER_COLUMNS)
-    totals = condense(sales, SLICER_COLUMNS, ["total_price", "net_revenue"])
+    selections, orders = star["slicer_selections"], selected_order_count()
+    sales, amounts = with_order_spread(star, *SLICER_COLUMNS), ["total_price", "net_revenue"]
+    totals = condense(sales, SLICER_COLUMNS, amounts)
     kpis = (
-        per_selection(totals, selections)
+        per_selection(totals, selections, amounts)
         .groupBy("selection_id")
         .agg(orders, m.revenue(), m.net_revenue(), m.aov(orders), m.discount_pct())
     )
@@ -44,7 +76,7 @@ def sliced_top_bottom_salespeople(spark: SparkSession, data_dir: str, places: in
     star = Warehouse(spark, data_dir)
     sales = sales_with(star, *SLICER_COLUMNS, "profit", where=F.isnotnull("salesperson_id"))
     totals = sales.groupBy(*SLICER_COLUMNS, "salesperson_id").agg(m.profit())
-    sliced = per_selection(totals, star["slicer_selections"])
+    sliced = per_selection(totals, star["slicer_selections"], ["profit"], by=["salesperson_id"])
     people = sliced.groupBy("selection_id", "salesperson_id").agg(m.profit())
     extremes = top_bottom(people, "profit", "salesperson_id", places, within=["selection_id"])
     return with_member_name(star, extremes, "salesperson_id")
@@ -60,17 +92,28 @@ def slicer_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return cube.select("grain", *cube.drop("grain").columns)
 
 
+def _repeat(totals: DataFrame, passing: DataFrame, tasks: int, keys: Sequence[str]) -> DataFrame:
+    """Each total once per selection that its cell passes, dealt to the tasks by the keys.
+
+    A broadcast join leaves rows where they are, so they can be dealt before they multiply.
+    """
+    if fits_broadcast(passing):
+        dealt = totals.repartition(tasks, *keys)
+        return lookup_join(dealt, F.broadcast(passing), "cell", ["selection_id"])
+    return lookup_join(totals, passing, "cell", ["selection_id"]).repartition(tasks, *keys)
+
+
 def _passing_cells(cells: DataFrame, selections: DataFrame) -> DataFrame:
-    """Which cell passes which selection, found by an equi-join on choices.
+    """Which cell, of which ``size``, passes which selection, found by an equi-join on choices.
 
     For each slicer a selection makes the choices that it lists or, if clear, the choice
     "any". A cell answers to its own value and to "any", and must do so on all four slicers.
     """
     made = F.explode(F.concat(*map(_choices_made, SLICER_COLUMNS))).alias("choice")
     answered = F.explode(F.concat(*map(_choices_answered, SLICER_COLUMNS))).alias("choice")
-    offers, wishes = cells.select("cell", answered), selections.select("selection_id", made)
+    offers, wishes = cells.select("cell", "size", answered), selections.select("selection_id", made)
     matches = lookup_join(offers, wishes, "choice", ["selection_id"])
-    counted = matches.groupBy("cell", "selection_id").count()
+    counted = matches.groupBy("cell", "size", "selection_id").count()
     return counted.filter(F.col("count") == len(SLICER_COLUMNS)).drop("count")
 
 

@@ -31,7 +31,9 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tallymart/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(
+    rows: DataFrame, partition_by: Sequence[str] = (), rows_per_file: int | None = None
+) -> DataFrame:
     """Write the rows to a new folder in the shared one and read them back.
 
     This cuts their lineage, fixes them for every later reader and tells Spark their true size.
@@ -39,7 +41,8 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, "stage")
-    rows.write.partitionBy(*partition_by).parquet(path)
+    options = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
+    rows.write.options(**options).partitionBy(*partition_by).parquet(path)
     if (made := _made_in_scope.get()) is None:
         files, location = locate(spark, path)
         files.deleteOnExit(location)
