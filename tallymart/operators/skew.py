Shuffle sales before they multiply in refresh_sliced_dashboard

Symptom: refresh_sliced_dashboard shuffled 949 MB to report on 15 MB of tables.
Evidence: 718 MB of that came from three shuffles of rows already repeated per grain or per selection (300, 182 and 236 MB).
Fix: Deal the sales to tasks first, by customer and by filter cell or order, with a short id for the cell, then repeat and sum them in place. Only subtotals of shared groups and hot customers move again. sliced_kpis and sliced_top_bottom_salespeople share the dealing; all three return the same rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1465 -> 1138 s, shuffle 9.18 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 2.38 -> 1.68 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 420 -> 319 MB; at 6 GB of input CPU 7907 -> 6048 s, shuffle 65.93 -> 21.27 GB, spill 0.00 -> 0.00 GB, read 16.43 -> 11.03 GB, longest task 34 -> 23 s, peak JVM execution memory of a task 491 -> 373 MB; with hot keys, at 1 GB of input CPU 1364 -> 1147 s, shuffle 8.60 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 2.19 -> 1.61 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 420 -> 319 MB.

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.functions.rows import any_null, is_grouped_by
@@ -48,6 +48,16 @@ def tasks_for(rows: DataFrame, multiplied_to: int) -> int:
     return max(cores, math.ceil(multiplied_to / ROWS_PER_TASK))
 
 
+def in_lots(rows: DataFrame, tasks: int, *keys: Column | str) -> DataFrame:
+    """Deal the rows into one ``lot`` per task: by the keys or, without any, by the lot they have.
+
+    Whatever is then grouped by the lot, among other columns, is summed without a shuffle.
+    """
+    if keys:
+        rows = rows.withColumn("lot", F.pmod(F.xxhash64(*keys), F.lit(tasks)).cast("int"))
+    return rows.repartitionById(tasks, "lot")
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark puts the table's size within the session's broadcast threshold."""
     setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
@@ -101,6 +111,14 @@ def hot_keys(rows: DataFrame, *key_sets: Sequence[str]) -> list[DataFrame]:
     ]
 
 
+def with_pieces(rows: DataFrame, *keys: str) -> DataFrame:
+    """Add for each key ``<key>_pieces``, which is null unless the value, even a null, is hot."""
+    for key, hot in zip(keys, hot_keys(rows, *([key] for key in keys))):
+        hot = hot.toDF("_hot", f"{key}_pieces")
+        rows = rows.join(hot, F.col(key).eqNullSafe(F.col("_hot")), "left").drop("_hot")
+    return rows
+
+
 def _join_each(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     for table, keys, how in lookups:
         rows = rows.join(table, list(keys), how)

@@ -1,6 +1,6 @@
 """Refreshing the tables behind the report pages."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,9 +10,15 @@ from tallymart.functions import measures as m
 from tallymart.functions.money import discount_or_zero
 from tallymart.functions.rows import is_grouped_by
 from tallymart.operators.shaping import union_all
-from tallymart.operators.skew import tasks_for
+from tallymart.operators.skew import in_lots, tasks_for, with_pieces
 from tallymart.reports.condensed import condense, condensed_order_count, with_order_spread
-from tallymart.reports.selections import per_selection, selected_order_count
+from tallymart.reports.selections import (
+    Passing,
+    match_selections,
+    per_selection,
+    per_selection_and_lot,
+    selected_order_count,
+)
 from tallymart.reports.slicers import CLEAR, SLICER_COLUMNS, Slicers
 from tallymart.reports.view import ALL_ATTRIBUTES, FLAT_SALES, flat_sales_label
 from tallymart.schemas import FACT_SALES, SALE_KEY
@@ -31,6 +37,9 @@ GRAINS = {
     "customer_category": ("customer_id", "category"),
     "discount": ("discount",),
 }
+CUSTOMER_GRAINS = tuple(grain for grain, keys in GRAINS.items() if "customer_id" in keys)
+SHARED_GRAINS = tuple(grain for grain in GRAINS if grain not in CUSTOMER_GRAINS)
+AMOUNTS = ("total_price", "net_revenue", "profit")
 MEASURES = ("revenue", "net_revenue", "profit", "order_count")
 
 
@@ -52,22 +61,18 @@ def dashboard_measures(star: Tables, slicers: Slicers = CLEAR) -> DataFrame:
 def sliced_dashboard_measures(star: Tables) -> DataFrame:
     """The same for every saved ``selection_id``, with a total even where it matches nothing.
 
-    Sales are summed per group and combination of the filters' values first, and only those sums
-    are repeated for the selections that they pass. Both steps multiply rows, so both take more
-    tasks for more sales, rather than larger ones.
+    A sale is shuffled once for its customer's groups and once for those that customers share.
+    Only then is it repeated per grain and summed per combination of the filters' values, and only
+    those sums are repeated for the selections that they pass. Both steps multiply rows, so more
+    sales or selections take more tasks, rather than larger ones.
     """
-    sales = _dashboard_sales(star, *SLICER_COLUMNS)
-    sales = sales.repartition(tasks_for(sales, star["fact_sales"].count() * len(GRAINS)), *SALE_KEY)
-    grouped = sales.withColumn("group", F.explode(F.array(*map(_group_at, GRAINS))))
-    amounts = ["total_price", "net_revenue", "profit"]
-    totals = condense(grouped, [*SLICER_COLUMNS, "group"], amounts)
-    return (
-        per_selection(totals, star["slicer_selections"], amounts, by=["group"])
-        .groupBy("selection_id", "group")
-        .agg(m.revenue(), m.net_revenue(), m.profit(), selected_order_count())
-        .select("selection_id", "group.*", *MEASURES)
-        .fillna({"grain": "total"})
-    )
+    sales, selections = _dashboard_sales(star, *SLICER_COLUMNS), star["slicer_selections"]
+    keys = dict.fromkeys([*SLICER_COLUMNS, *GROUP_COLUMNS, "split_order"])
+    sales = sales.select(*keys, "whole_orders", *AMOUNTS)
+    sales, passing = match_selections(sales, selections, _totals_per_sale())
+    sales = with_pieces(sales, "customer_id", "cell_id")
+    parts = _customer_measures(sales, passing), _shared_measures(sales, selections, passing)
+    return union_all(parts).select("selection_id", "group.*", *MEASURES).fillna({"grain": "total"})
 
 
 def refresh_dashboard(
@@ -107,6 +112,47 @@ def _dashboard_sales(star: Tables, *attributes: str, slicers: Slicers = CLEAR) -
     return with_order_spread(star, *attributes, slicers=slicers).withColumn("discount", discount)
 
 
+def _totals_per_sale() -> Column:
+    """How many totals of its own a sale may make after either shuffle.
+
+    An order's only sale makes two: at the customer grains, or by salesperson and by discount.
+    The other grains have few groups in a cell, unless they must keep the id of a split order.
+    """
+    return F.when(F.isnull("split_order"), len(CUSTOMER_GRAINS)).otherwise(len(GRAINS))
+
+
+def _customer_measures(sales: DataFrame, passing: Passing) -> DataFrame:
+    """The groups of all but the hot customers, each finished in the task that has its customer."""
+    dealt = in_lots(sales.filter(F.isnull("customer_id_pieces")), passing.tasks, "customer_id")
+    totals = _cell_totals(dealt, _groups_at(CUSTOMER_GRAINS))
+    return per_selection_and_lot(totals, passing, ["group"], *_measures())
+
+
+def _shared_measures(sales: DataFrame, selections: DataFrame, passing: Passing) -> DataFrame:
+    """The groups that are too large for a task, a hot customer's included, from their subtotals."""
+    is_hot = F.isnotnull("customer_id_pieces")
+    sales = sales.withColumn("customer_id", F.when(is_hot, F.col("customer_id")))
+    # An order's sales must meet to count once. The others sum to the fewest totals by cell.
+    piece = F.xxhash64("cell_id", F.spark_partition_id() % F.col("cell_id_pieces"))
+    together = F.when(F.isnull("split_order"), piece).otherwise(F.xxhash64("split_order"))
+    groups = F.when(is_hot, _groups_at(GRAINS)).otherwise(_groups_at(SHARED_GRAINS))
+    totals = _cell_totals(in_lots(sales, passing.tasks, together), groups)
+    return (
+        per_selection(totals, selections, AMOUNTS, ["group"], passing)
+        .groupBy("selection_id", "group")
+        .agg(m.revenue(), m.net_revenue(), m.profit(), selected_order_count())
+    )
+
+
+def _cell_totals(dealt: DataFrame, groups: Column) -> DataFrame:
+    grouped = dealt.withColumn("group", F.explode(groups))
+    return condense(grouped, ["lot", "cell_id", "group"], AMOUNTS)
+
+
+def _groups_at(grains: Iterable[str]) -> Column:
+    return F.array(*map(_group_at, grains))
+
+
 def _group_at(grain: str) -> Column:
     """A sale's group at the grain. The total is the null group, which every selection has."""
     if not (keys := GRAINS[grain]):

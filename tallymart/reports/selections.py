@@ -5,6 +5,7 @@ first, so that filters are evaluated on cells rather than on sales.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from tallymart.functions import measures as m
 from tallymart.operators.joins import lookup_join
 from tallymart.operators.ranking import top_bottom
 from tallymart.operators.shaping import union_all
-from tallymart.operators.skew import PIECES_PER_TASK, fits_broadcast, tasks_for
+from tallymart.operators.skew import fits_broadcast, in_lots, tasks_for
 from tallymart.reports.condensed import condense, condensed_order_count, with_order_spread
 from tallymart.reports.slicers import SLICER_COLUMNS, comparable, cube_grain
 from tallymart.reports.view import sales_with, with_member_name
@@ -25,30 +26,62 @@ from tallymart.sources.warehouse import Warehouse
 TOTALS_PER_FILE = 50_000
 
 
+class Passing(NamedTuple):
+    """Which ``cell_id`` passes which ``selection_id``, and in how many tasks to sum their rows."""
+
+    cells: DataFrame
+    tasks: int
+
+
+def match_selections(
+    rows: DataFrame, selections: DataFrame, weight: Column | int = 1
+) -> tuple[DataFrame, Passing]:
+    """Write down rows with the four slicer columns, and find the selections that they pass.
+
+    The rows get a ``cell_id``, which is far shorter in a shuffle than the four values. A row's
+    ``weight`` is the number of totals that it may turn into.
+    """
+    rows = materialize(rows, rows_per_file=TOTALS_PER_FILE)
+    rows = rows.withColumn("cell", F.struct(*SLICER_COLUMNS))
+    cells = rows.groupBy("cell").agg(F.sum(F.lit(weight)).alias("size"))
+    cells = materialize(cells.withColumn("cell_id", F.monotonically_increasing_id()))
+    passing = materialize(_passing_cells(cells, selections))
+    # A cell's rows may be summed before they are repeated, even if they pass nothing.
+    to_sum = union_all([cells, passing]).agg(F.zeroifnull(F.sum("size"))).first()[0]
+    numbered = lookup_join(rows, cells, "cell", ["cell_id"])
+    return numbered, Passing(passing.drop("size"), tasks_for(rows, to_sum))
+
+
 def per_selection(
-    totals: DataFrame, selections: DataFrame, amounts: Sequence[str], by: Sequence[str] = ()
+    totals: DataFrame,
+    selections: DataFrame,
+    amounts: Sequence[str],
+    by: Sequence[str] = (),
+    passing: Passing | None = None,
 ) -> DataFrame:
     """Subtotals of rows with the four slicer columns, for each ``selection_id`` that they pass.
 
     They add up per selection and ``by`` without another shuffle, in as many tasks as their number
     calls for. Condensed sales also give an ``order_count``, which adds up likewise. Each selection
     has one row of nulls besides, so that it has its null group even if nothing passes it.
+    Totals that are made from the rows of :func:`match_selections` come with its ``passing``.
     """
-    totals = materialize(totals, rows_per_file=TOTALS_PER_FILE)
-    totals = totals.withColumn("cell", F.struct(*SLICER_COLUMNS))
-    cells = totals.groupBy("cell").agg(F.count("*").alias("size"))
-    passing = materialize(_passing_cells(cells, selections))
-    tasks = tasks_for(totals, passing.agg(F.zeroifnull(F.sum("size"))).first()[0])
-    keys, sums = list(by), [F.sum(name).alias(name) for name in amounts]
+    if passing is None:
+        totals, passing = match_selections(totals, selections)
+    sums = [F.sum(name).alias(name) for name in amounts]
     if "split_order" in totals.columns:
-        # Lots spread a large group over the tasks. An order lies in one, and so counts once.
-        lot = F.pmod(F.xxhash64("split_order"), F.lit(tasks * PIECES_PER_TASK))
-        totals = totals.withColumn("lot", lot)
-        keys, sums = [*keys, "lot"], [*sums, condensed_order_count()]
-    repeated = _repeat(totals, passing.drop("size"), tasks, keys)
-    subtotals = repeated.groupBy("selection_id", *keys).agg(*sums).drop("lot")
+        sums.append(condensed_order_count())
+    subtotals = per_selection_and_lot(totals, passing, by, *sums)
     every = union_all([subtotals, selections.select("selection_id")])
-    return every.repartition(tasks, "selection_id", *by)
+    return every.repartition(passing.tasks, "selection_id", *by)
+
+
+def per_selection_and_lot(
+    totals: DataFrame, passing: Passing, by: Sequence[str], *measures: Column
+) -> DataFrame:
+    """The measures per selection and ``by`` in each lot: final for a group that lies in one."""
+    repeated = _repeat(totals, passing.cells, passing.tasks, by)
+    return repeated.groupBy("selection_id", "lot", *by).agg(*measures).drop("lot")
 
 
 def selected_order_count() -> Column:
@@ -92,15 +125,22 @@ def slicer_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return cube.select("grain", *cube.drop("grain").columns)
 
 
-def _repeat(totals: DataFrame, passing: DataFrame, tasks: int, keys: Sequence[str]) -> DataFrame:
-    """Each total once per selection that its cell passes, dealt to the tasks by the keys.
+def _repeat(totals: DataFrame, passing: DataFrame, tasks: int, by: Sequence[str]) -> DataFrame:
+    """Each total once per selection that its cell passes, in one ``lot`` per task.
 
-    A broadcast join leaves rows where they are, so they can be dealt before they multiply.
+    A broadcast join leaves rows where they are, so they can be dealt before they multiply, and
+    totals that are in lots already need not move at all.
     """
+    is_dealt = "lot" in totals.columns
+    # Lots spread a large group over the tasks. An order lies in one, and so counts once.
+    keys = [*by, "split_order"] if "split_order" in totals.columns else by or ["cell_id"]
     if fits_broadcast(passing):
-        dealt = totals.repartition(tasks, *keys)
-        return lookup_join(dealt, F.broadcast(passing), "cell", ["selection_id"])
-    return lookup_join(totals, passing, "cell", ["selection_id"]).repartition(tasks, *keys)
+        dealt = totals if is_dealt else in_lots(totals, tasks, *keys)
+        return lookup_join(dealt, F.broadcast(passing), "cell_id", ["selection_id"])
+    if is_dealt:
+        # This join reads the totals twice, first for their hot cells.
+        totals, keys = materialize(totals, rows_per_file=TOTALS_PER_FILE), []
+    return in_lots(lookup_join(totals, passing, "cell_id", ["selection_id"]), tasks, *keys)
 
 
 def _passing_cells(cells: DataFrame, selections: DataFrame) -> DataFrame:
@@ -111,9 +151,10 @@ def _passing_cells(cells: DataFrame, selections: DataFrame) -> DataFrame:
     """
     made = F.explode(F.concat(*map(_choices_made, SLICER_COLUMNS))).alias("choice")
     answered = F.explode(F.concat(*map(_choices_answered, SLICER_COLUMNS))).alias("choice")
-    offers, wishes = cells.select("cell", "size", answered), selections.select("selection_id", made)
+    offers = cells.select("cell_id", "size", answered)
+    wishes = selections.select("selection_id", made)
     matches = lookup_join(offers, wishes, "choice", ["selection_id"])
-    counted = matches.groupBy("cell", "size", "selection_id").count()
+    counted = matches.groupBy("cell_id", "size", "selection_id").count()
     return counted.filter(F.col("count") == len(SLICER_COLUMNS)).drop("count")
 
 

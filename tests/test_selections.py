@@ -60,3 +60,38 @@ def test_no_task_grows_with_sales_or_selections(
     assert max(rows for _, rows in tasks.collect()) <= 4_000
     assert not sized_by_session.search(plan_of(measures))
     assert_crosschecks(measures, folder, "refresh_sliced_dashboard")
+
+
+def test_sales_are_shuffled_before_they_are_repeated_for_their_groups(spark, tmp_path):
+    folder = write_star(tmp_path, customers=20, selections=4)
+    plan = plan_of(sliced_dashboard_measures(Warehouse(spark, folder)))
+    # Only the subtotals of the groups that no single task can finish travel by group.
+    assert len(re.findall(r"Exchange \w+\(.*group#", plan)) == 1
+
+
+@pytest.mark.usefixtures("either_join")
+def test_hot_null_and_repeated_keys_count_an_order_once_per_group(spark, tmp_path):
+    """Orders span customers, and one customer, like the null one, holds a third of the sales."""
+    sales = [
+        fact_sale(
+            f"O{n // 4}" if n % 5 else f"single-{n}",
+            customer_id=("hot", None, f"C{n % 400}")[n % 3],
+            product_id=f"P{n % 4}",
+            salesperson_id=(None, "", "S1")[n % 7 % 3],
+            date_id=(1, 1, 2, None)[n % 11 % 4],
+            total_price=None if n % 13 == 0 else n,
+            discount=None if n % 17 == 0 else "0.10",
+        )
+        for n in range(3_000)
+    ]
+    folder = write_warehouse(
+        tmp_path,
+        fact_sales=[*sales, *sales[:50]],
+        dim_customers=[("hot", None, None, "Kent", "South"), ("C5",), ("C5",)],
+        dim_products=[("P0", "Kite", "TOYS"), ("P1", "Ball", "toys "), ("P2",)],
+        dim_dates=[date_row(1, "2022-05-01"), date_row(2, "2023-06-01")],
+        product_costs=[("P1", "5")],
+        slicer_selections=[(1,), (2, [1999]), (3, [2022], ["Toys"]), (4, [], [], [], ["south"])],
+    )
+    measures = sliced_dashboard_measures(Warehouse(spark, folder))
+    assert_crosschecks(measures, folder, "refresh_sliced_dashboard")
