@@ -5,12 +5,13 @@ partition before the shuffle, so a key that holds a third of the table reaches i
 task as a few rows per partition.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymart.functions.rows import nulls_last
+from tallymart.functions.rows import any_null, nulls_last
 from tallymart.operators.repairs import drop_null_rows, incomplete_rows
 
 # Up to this row number, Spark applies a window's limit before the shuffle.
@@ -22,19 +23,23 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column])
     return _leading_rows(rows, keys, order, 1)
 
 
-def dedupe_keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Keep the first row of each key. Rows without a key repeat nothing, so all of them stay."""
-    kept = first_per_key(drop_null_rows(rows, keys), keys, order)
-    return kept.unionByName(incomplete_rows(rows, keys))
+def dedupe_keep_first(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], from_files: bool = False
+) -> DataFrame:
+    """Keep the first row of each key. Rows without a key repeat nothing, so all of them stay.
 
+    ``from_files`` promises that the rows come from files without a shuffle, which saves a second
+    scan for those without a key.
+    """
+    return _sparing_keyless(rows, keys, partial(first_per_key, order=order), from_files)
 
-def purge_duplicated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Remove every row of a key that occurs more than once. Rows without a key stay."""
-    # Any two rows of a key prove that it repeats, so no more of them need to be shuffled.
-    witnesses = _leading_rows(drop_null_rows(rows, keys), keys, [], 2)
-    counted = witnesses.withColumn("_copies", F.count("*").over(Window.partitionBy(*keys)))
-    single = counted.filter(F.col("_copies") == 1).drop("_copies")
-    return single.unionByName(incomplete_rows(rows, keys))
+
+def purge_duplicated(rows: DataFrame, keys: Sequence[str], from_files: bool = False) -> DataFrame:
+    """Remove every row of a key that occurs more than once. Rows without a key stay.
+
+    ``from_files`` is the same promise as for :func:`dedupe_keep_first`.
+    """
+    return _sparing_keyless(rows, keys, _unrepeated_rows, from_files)
 
 
 def latest_per_key(rows: DataFrame, key: str, time: str) -> DataFrame:
@@ -80,6 +85,30 @@ def preview(rows: DataFrame, count: int, order: Sequence[Column | str] = ()) ->
     return (rows.orderBy(*order) if order else rows).limit(count)
 
 
+def _sparing_keyless(
+    rows: DataFrame,
+    keys: Sequence[str],
+    choose: Callable[[DataFrame, Sequence[str]], DataFrame],
+    from_files: bool,
+) -> DataFrame:
+    """What ``choose`` keeps of each key, and all rows without a key.
+
+    A keyless row can take its position as a key of its own only if a retry finds it in the same
+    position. That holds for files, but not after a shuffle.
+    """
+    if not from_files:
+        return choose(drop_null_rows(rows, keys), keys).unionByName(incomplete_rows(rows, keys))
+    own_key = F.when(any_null(keys), F.monotonically_increasing_id())
+    return choose(rows.withColumn("_own_key", own_key), [*keys, "_own_key"]).drop("_own_key")
+
+
+def _unrepeated_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    # Any two rows of a key prove that it repeats, so no more of them need to be shuffled.
+    witnesses = _leading_rows(rows, keys, [], 2)
+    counted = witnesses.withColumn("_copies", F.count("*").over(Window.partitionBy(*keys)))
+    return counted.filter(F.col("_copies") == 1).drop("_copies")
+
+
 def _leading_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int
 ) -> DataFrame:

@@ -64,19 +64,22 @@ def clean(
     raw: DataFrame,
     columns: Sequence[str] = tuple(CLEAN_SALES.names),
     duplicates: Duplicates = "keep_first",
+    from_files: bool = False,
 ) -> DataFrame:
     """Repair the sales, resolve repeated orders and standardise labels, in one shuffle.
 
     A repeated order keeps its first row by ``PRECEDENCE`` or, with ``purge``, none at all.
     Asking for fewer ``columns`` gives the same rows from a narrower shuffle: a tie-break
     beyond the last requested column cannot change what is returned, so it is skipped.
+    ``from_files`` promises that the raw rows come from files without a shuffle, and saves a scan.
     """
     repaired = repair(raw)
     if duplicates == "keep_first":
         last = max((PRECEDENCE.index(name) for name in columns if name in PRECEDENCE), default=0)
-        kept = dedupe_keep_first(repaired, ["order_id"], nulls_last(PRECEDENCE[: last + 1]))
+        order = nulls_last(PRECEDENCE[: last + 1])
+        kept = dedupe_keep_first(repaired, ["order_id"], order, from_files)
     elif duplicates == "purge":
-        kept = purge_duplicated(repaired, ["order_id"])
+        kept = purge_duplicated(repaired, ["order_id"], from_files)
     else:
         raise ValueError(f"unknown rule for duplicates {duplicates!r}")
     return normalize_text(kept.select(*columns), [c for c in LABEL_COLUMNS if c in columns])

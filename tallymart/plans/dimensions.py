@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.functions.dates import calendar_parts
-from tallymart.functions.rows import all_of
+from tallymart.functions.rows import all_of, is_grouped_by
 from tallymart.operators.constraints import Unique, require
 from tallymart.operators.joins import missing_keys, update_from
 from tallymart.operators.ranking import latest_non_null, latest_per_key
@@ -29,6 +29,7 @@ from tallymart.schemas import (
     UNKNOWN_LOCATION,
     UNKNOWN_PRODUCT,
 )
+from tallymart.sources.scratch import materialize
 from tallymart.sources.warehouse import Warehouse
 
 ACTION = "load_action"
@@ -126,6 +127,19 @@ DATES = DimensionLoad("dim_dates", merge_dates, SALE_DATES)
 PRODUCT_PLACEHOLDERS = DimensionLoad("dim_products", merge_product_placeholders, ("product_id",))
 
 
+def staff_and_dates(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What the salespeople and the dates need of the sales, from one scan that sorts none of them.
+
+    That is each name of a salesperson with its last ``order_date``, and each pair of dates.
+    """
+    columns = (*SALESPERSON_DETAILS, *SALE_DATES)
+    is_pair = is_grouped_by(SALE_DATES, columns).alias("is_pair")
+    groups = sales.groupingSets([SALESPERSON_DETAILS, SALE_DATES], *columns)
+    seen = materialize(groups.agg(is_pair, F.max("order_date").alias("last_sale")))
+    staff = seen.filter(~F.col("is_pair")).withColumn("order_date", F.col("last_sale"))
+    return staff.select(*SALESPEOPLE.sales_columns), seen.filter("is_pair").select(*SALE_DATES)
+
+
 def write_dimension(
     load: DimensionLoad, stored: DataFrame, sales: DataFrame, target: Warehouse, label: str = ""
 ) -> DataFrame:

@@ -30,8 +30,8 @@ class Rules:
         """Raw sales with their ids as the star spells them."""
         return fold_ids(raw) if self.ignore_case else raw
 
-    def clean(self, raw: DataFrame) -> DataFrame:
-        return clean(self.spell(raw), duplicates=self.duplicates)
+    def clean(self, raw: DataFrame, from_files: bool = False) -> DataFrame:
+        return clean(self.spell(raw), duplicates=self.duplicates, from_files=from_files)
 
     def record(self, target: Warehouse, label: str = "") -> None:
         target.table(RULES_TABLE).replace(constant_rows(target.spark, [asdict(self)]), label)

@@ -1,12 +1,13 @@
 """Building the whole star from an extract, and loading further extracts into it."""
 
 import datetime
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymart.operators.constraints import ForeignKey, primary_key, require
+from tallymart.operators.constraints import ForeignKey, not_null, primary_key, require
 from tallymart.operators.shaping import union_all
 from tallymart.operators.skew import Lookup, attach
 from tallymart.plans.cleaning import Duplicates
@@ -18,6 +19,7 @@ from tallymart.plans.dimensions import (
     SALESPEOPLE,
     DimensionLoad,
     append_missing_locations,
+    staff_and_dates,
     write_dimension,
 )
 from tallymart.plans.facts import (
@@ -47,26 +49,32 @@ def write_star(
 ) -> None:
     """Write four dimensions, the fact and the rejects from cleaned sales, and record the rules."""
 
-    def build_dimension(load: DimensionLoad) -> DataFrame:
+    def build_dimension(load: DimensionLoad, rows: DataFrame) -> DataFrame:
         table = target.table(load.table)
-        return table.replace(load.merge(empty_table(target.spark, table.schema), sales), label)
+        return table.replace(load.merge(empty_table(target.spark, table.schema), rows), label)
 
-    def build_dates_and_fact() -> None:
-        rows = fact_rows(sales, build_dimension(DATES), rules.date_match)
+    def build_staff_dates_and_fact() -> None:
+        staff, dates = staff_and_dates(sales)
+        build_dimension(SALESPEOPLE, staff)
+        rows = fact_rows(sales, build_dimension(DATES, dates), rules.date_match)
         target.table("fact_sales").replace(rows, label)
 
     concurrently(
         target.spark,
-        build_dates_and_fact,
-        *(partial(build_dimension, load) for load in (CUSTOMERS, PRODUCTS, SALESPEOPLE)),
+        build_staff_dates_and_fact,
+        *(partial(build_dimension, load, sales) for load in (CUSTOMERS, PRODUCTS)),
         partial(write_rejects, sales, target, label),
         partial(rules.record, target, label),
     )
 
 
-def verify_star(star: Warehouse) -> None:
-    """Raise unless every table holds to its primary key and every sale's references resolve."""
+def verify_star(star: Warehouse, checked_unique: Iterable[str] = ()) -> None:
+    """Raise unless every table holds to its primary key and every sale's references resolve.
+
+    The tables in ``checked_unique`` have just been searched for repeated keys by their load.
+    """
     rules = {name: primary_key(KEYS[name]) for name in STAR_TABLES}
+    rules |= {name: [*map(not_null, KEYS[name])] for name in checked_unique}
     rules["fact_sales"] += foreign_keys(star)
     concurrently(star.spark, *(partial(require, name, star[name], rules[name]) for name in rules))
 
@@ -80,8 +88,11 @@ def extend_star(
     """
 
     def load_dimension(load: DimensionLoad) -> DataFrame:
-        return write_dimension(load, target.stored(load.table, source), sales, target, label)
+        rows = condensed.get(load.table, sales)
+        return write_dimension(load, target.stored(load.table, source), rows, target, label)
 
+    staff, dates = staff_and_dates(sales)
+    condensed = {SALESPEOPLE.table: staff, DATES.table: dates}
     loads = [partial(load_dimension, load) for load in DIMENSION_LOADS]
     loaded = concurrently(target.spark, *loads, partial(append_rejects, sales, target, label))
     dimensions = {load.table: rows for load, rows in zip(DIMENSION_LOADS, loaded)}
@@ -161,13 +172,13 @@ def build_and_extend_star(
     raw, target = Warehouse(spark, data_dir)["raw_sales"], Warehouse(spark, output_dir)
     is_early = F.col("loaded_at") < datetime.datetime.combine(cutoff, datetime.time(), datetime.UTC)
     cleaned = target.table("sales_clean")
-    write_star(cleaned.replace(rules.clean(raw.filter(is_early))), target, rules)
+    write_star(cleaned.replace(rules.clean(raw.filter(is_early), from_files=True)), target, rules)
     built = target["fact_sales"]
 
     recorded = rules_for_load(target, target)
-    later = cleaned.replace(recorded.clean(raw.filter(~is_early)))
+    later = cleaned.replace(recorded.clean(raw.filter(~is_early), from_files=True))
     added = extend_star(later, target, target, recorded.date_match)["fact_sales"]
-    verify_star(target)
+    verify_star(target, checked_unique=[load.table for load in DIMENSION_LOADS])
     numbered = (rows.withColumn("extract_no", F.lit(n)) for n, rows in enumerate([built, added], 1))
     sales = with_members(union_all(numbered), target)
     return sales.select(*sales.drop("extract_no").columns, "extract_no")

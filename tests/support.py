@@ -2,6 +2,8 @@
 
 import datetime
 import math
+import re
+from collections import Counter
 from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
@@ -11,6 +13,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -178,6 +181,17 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def scans_for_writes(spark):
+    """Count, by table, the scans in the plans of everything that the block writes."""
+    scans, write = Counter(), DataFrameWriter.parquet
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        with patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=write) as writes:
+            yield scans
+        plans = "".join(plan_of(call.args[0]._df) for call in writes.call_args_list)
+    scans.update(re.findall(r"Location: [^]]*?/(\w+)(?:\.parquet|/\d{8}-)", plans))
+
+
 class Stopped(Exception):
     """A stop that a test brings about."""
 

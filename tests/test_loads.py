@@ -26,8 +26,10 @@ from tests.support import (
     day,
     fact_sale,
     files_under,
+    frame,
     raw_sale,
     rows_of,
+    scans_for_writes,
     settings,
     stopping_at,
     write_warehouse,
@@ -238,6 +240,31 @@ def test_a_second_extract_is_purged_on_its_own_and_keeps_its_delivery_dates(spar
     ]
 
 
+def test_each_extract_is_scanned_once_and_staff_and_dates_share_a_scan(spark, awkward_dir):
+    with scans_for_writes(spark) as scans:
+        star = build_and_extend_star(spark, awkward_dir)
+    assert (scans["raw_sales"], scans["sales_clean"]) == (2, 12)
+    assert_crosschecks(star, awkward_dir, "build_and_extend_star")
+
+
+def test_the_shared_scan_loads_the_same_staff_and_dates_as_the_sales(spark):
+    early, late = "2024-01-01", "2024-02-01"
+    rows = [("S1", "Zoe", late, late), ("S1", "Abe", early, late), ("S1", None, late, None)]
+    rows += [("S2", "Bo", None, None), ("S2", "Al", None, late), (None, None, early, early)]
+    schema = "salesperson_id string, salesperson_name string, order_date date, delivery_date date"
+    sales = frame(spark, schema, rows * 2)
+    loads = dimensions.SALESPEOPLE, dimensions.DATES
+    for load, condensed in zip(loads, dimensions.staff_and_dates(sales)):
+        stored = frame(spark, load.table, [])
+        assert rows_of(load.merge(stored, condensed)) == rows_of(load.merge(stored, sales))
+
+
+def test_a_dimension_checked_for_repeats_is_still_checked_for_null_keys(spark, tmp_path):
+    star = Warehouse(spark, write_warehouse(tmp_path, dim_products=[("P1",), ("P1",), (None,)]))
+    with pytest.raises(ConstraintError, match=r"breaks not_null on product_id \(1 rows\)$"):
+        verify_star(star, checked_unique=["dim_products"])
+
+
 def test_corrections_in_place_write_only_the_rows_that_change(spark, tmp_path):
     facts = [fact_sale("O1"), fact_sale("O2"), fact_sale("O3")]
     resent = [raw_sale("O1", return_status="Returned"), raw_sale("O2")]

@@ -1,5 +1,7 @@
 """Choosing, numbering and totalling rows in order."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -52,6 +54,16 @@ def test_ties_go_to_the_least_key_on_both_sides(spark):
     ]
 
 
+def test_one_scan_of_files_keeps_every_keyless_row_and_its_copies(repeats):
+    stored = materialize(repeats.union(repeats.filter("key is null")).coalesce(2))
+    keep_first = partial(ranking.dedupe_keep_first, order=nulls_last(["value"]))
+    for choose in keep_first, ranking.purge_duplicated:
+        kept = choose(stored, ["key"], from_files=True)
+        assert plan_of(kept).count("FileScan") == 1
+        assert rows_of(kept) == rows_of(choose(stored, ["key"]))
+        assert rows_of(kept).count((None, 1)) == 4
+
+
 def test_a_preview_can_be_ordered(repeats):
     assert ranking.preview(repeats, 100).count() == 8
     assert rows_of(ranking.preview(repeats, 1, [F.desc("value")])) == [("c", 5)]
@@ -61,7 +73,9 @@ def test_a_preview_can_be_ordered(repeats):
     "choose",
     [
         lambda rows: ranking.dedupe_keep_first(rows, ["key"], [F.asc("value")]),
+        lambda rows: ranking.dedupe_keep_first(rows, ["key"], [F.asc("value")], from_files=True),
         lambda rows: ranking.purge_duplicated(rows, ["key"]),
+        lambda rows: ranking.purge_duplicated(rows, ["key"], from_files=True),
         lambda rows: ranking.latest_per_key(rows, "key", "value"),
         lambda rows: ranking.top_bottom(rows, "value", "key", 10),
     ],
