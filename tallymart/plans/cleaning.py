@@ -86,10 +86,15 @@ def clean(
 
 
 def write_clean_sales(
-    raw: DataFrame, target: Warehouse, duplicates: Duplicates = "keep_first", label: str = ""
+    raw: DataFrame,
+    target: Warehouse,
+    duplicates: Duplicates = "keep_first",
+    label: str = "",
+    from_files: bool = False,
 ) -> DataFrame:
     """Write ``sales_clean``, check that no order repeats, and keep the ``cleaning_counts``."""
-    sales = target.table("sales_clean").replace(clean(raw, duplicates=duplicates), label)
+    cleaned = clean(raw, duplicates=duplicates, from_files=from_files)
+    sales = target.table("sales_clean").replace(cleaned, label)
 
     def report_counts() -> None:
         counts = target.table("cleaning_counts").replace(before_after_counts(raw, sales), label)

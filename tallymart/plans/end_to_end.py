@@ -42,7 +42,9 @@ def raw_to_report(
         write_audit(target, target, label)
         write_published_sales(target, target, label, target["audit_findings"])
 
-    sales = write_clean_sales(rules.spell(source["raw_sales"]), target, rules.duplicates, label)
+    sales = write_clean_sales(
+        rules.spell(source["raw_sales"]), target, rules.duplicates, label, from_files=True
+    )
     concurrently(
         spark,
         lambda: write_star(sales, target, rules, label),

@@ -14,7 +14,15 @@ from tallymart.plans.star import build_star
 from tallymart.reports.overview import kpi_cards, revenue_vs_profit
 from tallymart.reports.view import sales_with
 from tallymart.sources.warehouse import Warehouse
-from tests.support import day, files_under, raw_sale, rows_of, stopping_at, write_warehouse
+from tests.support import (
+    day,
+    files_under,
+    raw_sale,
+    rows_of,
+    scans_for_writes,
+    stopping_at,
+    write_warehouse,
+)
 
 COLUMNS = (
     "order_id order_date delivery_date customer_id product_id salesperson_id "
@@ -135,6 +143,14 @@ def test_discounts_in_other_units(built, unit, net):
     assert sales_with(built, discount_unit=unit).agg(m.net_revenue()).first()[0] == Decimal(net)
 
 
+def test_the_extract_is_scanned_once_to_clean_it_and_once_to_count_it(spark, awkward_dir, output):
+    with scans_for_writes(spark) as scans:
+        raw_to_report(spark, awkward_dir, output.root)
+    assert scans["raw_sales"] == 2
+    raw = Warehouse(spark, awkward_dir)["raw_sales"]
+    assert rows_of(output["sales_clean"]) == rows_of(clean(raw))
+
+
 def test_a_stopped_run_resumes_and_new_input_starts_a_new_one(spark, tmp_path, output):
     folder = write_extract(tmp_path / "extract")
     for table_name in ("dim_products", "fact_sales", "sales_published"):
